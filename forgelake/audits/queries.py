@@ -97,4 +97,4 @@ def repo_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand totals of the daily fact."""
-    return star_schema.metric_totals(open_lake(spark, data_dir).daily_counts)
+    return star_schema.metric_totals(open_lake(spark, data_dir).measures)

@@ -57,7 +57,7 @@ def repo_version_counts(repo_versions: DataFrame) -> DataFrame:
     )
 
 
-def metric_totals(daily: DataFrame) -> DataFrame:
+def metric_totals(measures: DataFrame) -> DataFrame:
     """The grand totals of the daily fact's event counts."""
     counted = ("stars", "forks", "pushes", "prs_opened", "prs_merged", "issues_opened", "releases")
-    return daily.agg(total("events_total").alias("events"), *(total(name).alias(name) for name in counted))
+    return measures.agg(total("events_total").alias("events"), *(total(name).alias(name) for name in counted))

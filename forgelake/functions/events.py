@@ -53,11 +53,6 @@ def latest(value: Column | str) -> Column:
     return F.max_by(value, event_order())
 
 
-def latest_known(column: str) -> Column:
-    """Aggregate: ``column`` of the group's latest event in which it is not null."""
-    return F.max_by(column, F.when(F.col(column).isNotNull(), event_order()))
-
-
 def last_date(rows: DataFrame) -> Column:
     """The highest ``event_date`` of a whole table, as a value that any query can use."""
     return rows.agg(F.max("event_date")).scalar()
@@ -71,8 +66,3 @@ def payload_at(path: str, value_type: str = "string") -> Column:
 def payload_integer(path: str) -> Column:
     """The whole number at a dotted path of an event's payload; null for any other value."""
     return parse_integer(payload_at(path))
-
-
-def stated_language() -> Column:
-    """The repository's language as a pull-request event states it. Other payloads are not parsed."""
-    return F.when(is_type(PULL_REQUEST), payload_at(LANGUAGE_PATH))

@@ -12,10 +12,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 def parse_json(text: Column, value_type: str) -> Column:
     """JSON text as a value of a SQL type; null if the text is broken or any part of it has another shape."""
-    # Spark stops reading at the end of the first value. Inside an envelope, whatever trails it is a syntax error.
-    envelope = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {value_type}, broken string", _STRICT)
-    # The lambda looks at the parsed envelope twice without parsing twice.
-    return F.transform(F.array(envelope), lambda parsed: F.when(parsed["broken"].isNull(), parsed["v"]))[0]
+    # Spark stops reading at the end of the first value. In an envelope, whatever trails it hides the closing mark.
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"closed":true}'))
+    envelope = F.from_json(wrapped, f"v {value_type}, closed boolean, broken string", _STRICT)
+    # The lambda looks at the parsed envelope three times without parsing it again.
+    return F.transform(F.array(envelope), lambda got: F.when(got["closed"] & got["broken"].isNull(), got["v"]))[0]
 
 
 def json_members(text: Column) -> Column:

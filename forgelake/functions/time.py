@@ -70,6 +70,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def utc_week(instant: Column | str) -> Column:
+    """Monday of the week that holds a timestamp."""
+    return week_start(utc_date(instant))
+
+
 def month_start(day: Column | str) -> Column:
     """First day of the month that holds a date."""
     return F.trunc(day, "month")

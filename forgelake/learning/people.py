@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.events import is_human, last_date, latest
-from forgelake.functions.time import SECONDS_PER_HOUR, is_weekend, period_number
-from forgelake.learning.features import TYPE_SHARES, type_shares
+from forgelake.functions.events import is_human, is_type, last_date, latest
+from forgelake.functions.time import SECONDS_PER_HOUR, is_weekend
+from forgelake.learning.features import TYPE_SHARES
 from forgelake.learning.models import Learned, areas_under_roc, fit_logistic, is_holdout
 from forgelake.storage.scratch import materialize
 
@@ -81,24 +81,29 @@ def _early_activity(events: DataFrame) -> DataFrame:
 
 
 def _behaviour(events: DataFrame) -> DataFrame:
-    rows = F.count("*")
+    """Hours, repositories and labels are aggregated apart: together they would triple and sort all events."""
+    known = events.where(F.col("actor_id").isNotNull())
+    at_top_of_hour = F.pmod(F.unix_seconds("created_at"), SECONDS_PER_HOUR) < _TOP_OF_HOUR_SECONDS
+    shares = {
+        "weekend_share": is_weekend("event_date"),
+        "top_of_hour_share": at_top_of_hour,
+        **{name: is_type(kind) for name, kind in TYPE_SHARES.items()},
+    }
+    hours = known.groupBy("actor_id", "event_date", "event_hour").agg(
+        F.count("*").alias("events"), *(F.count_if(counts).alias(name) for name, counts in shares.items())
+    )
+    rows = F.sum("events")
     # The mean of the hours as points on a clock face is far from its centre for anyone who sleeps.
     angle = F.col("event_hour") * (math.tau / 24)
-    at_top_of_hour = F.pmod(F.unix_seconds("created_at"), SECONDS_PER_HOUR) < _TOP_OF_HOUR_SECONDS
-    return (
-        events.where(F.col("actor_id").isNotNull())
-        .groupBy("actor_id")
-        .agg(
-            rows.alias("events"),
-            latest("is_bot").alias("is_bot"),
-            F.log(rows).alias("log_events"),
-            F.log(F.count_distinct(period_number("created_at", SECONDS_PER_HOUR))).alias("log_active_hours"),
-            F.log(F.count_distinct("repo_id")).alias("log_repos"),
-            F.log1p(F.date_diff(F.max("event_date"), F.min("event_date"))).alias("log_days_spanned"),
-            (F.count_if(is_weekend("event_date")) / rows).alias("weekend_share"),
-            (F.count_if(at_top_of_hour) / rows).alias("top_of_hour_share"),
-            F.hypot(F.avg(F.sin(angle)), F.avg(F.cos(angle))).alias("daily_rhythm"),
-            *type_shares(),
-        )
-        .withColumn("is_holdout", is_holdout())
+    off_centre = F.hypot(F.sum(F.col("events") * F.sin(angle)), F.sum(F.col("events") * F.cos(angle))) / rows
+    timing = hours.groupBy("actor_id").agg(
+        rows.alias("events"),
+        F.log(rows).alias("log_events"),
+        F.log(F.count("*")).alias("log_active_hours"),
+        F.log1p(F.date_diff(F.max("event_date"), F.min("event_date"))).alias("log_days_spanned"),
+        off_centre.alias("daily_rhythm"),
+        *((F.sum(name) / rows).alias(name) for name in shares),
     )
+    spread = known.groupBy("actor_id").agg(F.log(F.count_distinct("repo_id")).alias("log_repos"))
+    labels = known.groupBy("actor_id").agg(latest("is_bot").alias("is_bot"))
+    return timing.join(spread, "actor_id").join(labels, "actor_id").withColumn("is_holdout", is_holdout())

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.functions.events import event_order, latest, latest_known, stated_language
+from forgelake.functions.events import LANGUAGE_PATH, PULL_REQUEST, event_order, is_type, payload_at
 from forgelake.functions.time import date_key, is_weekend
+from forgelake.operators.columns import with_costly_column
 from forgelake.operators.versioning import Versioning
 
 # A rename opens a version of a repository, while a new language corrects the current one.
@@ -43,7 +44,7 @@ def actor_sightings(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_sightings(sightings: DataFrame) -> DataFrame:
+def merge_actor_sightings(sightings: DataFrame) -> DataFrame:
     """Merge sightings into one per actor. The result can be merged again, in any order and any number of times."""
     merged = sightings.groupBy("actor_id").agg(
         F.max(F.struct("as_of", "actor_login", "is_bot")).alias("newest"),
@@ -55,7 +56,7 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
 
 def actors(events: DataFrame) -> DataFrame:
     """One row per actor: login and bot flag of their latest event, and the first and last day seen."""
-    return merge_sightings(actor_sightings(events)).drop("as_of")
+    return merge_actor_sightings(actor_sightings(events)).drop("as_of")
 
 
 def event_types(events: DataFrame) -> DataFrame:
@@ -63,24 +64,48 @@ def event_types(events: DataFrame) -> DataFrame:
     return events.select("event_type").dropna().distinct()
 
 
+def repo_sightings(events: DataFrame) -> DataFrame:
+    """What events say of their repository's name (``named``) and language (``stated``), each with its place in time.
+
+    Languages come from a scan of their own, so that no payload but a pull request's has to be read.
+    """
+    known, as_of = events.where(F.col("repo_id").isNotNull()), event_order().alias("as_of")
+    names = known.select(
+        "repo_id", F.struct(as_of, "repo_name").alias("named"), F.col("created_at").alias("first_seen_ts")
+    )
+    languages = (
+        with_costly_column(known.where(is_type(PULL_REQUEST)), "language", payload_at(LANGUAGE_PATH))
+        .where(F.col("language").isNotNull())
+        .select("repo_id", F.struct(as_of, "language").alias("stated"))
+    )
+    return names.unionByName(languages, allowMissingColumns=True)
+
+
+def merge_repo_sightings(sightings: DataFrame) -> DataFrame:
+    """Merge sightings into one per repository. Like those of actors, they can be merged again in any order."""
+    return sightings.groupBy("repo_id").agg(
+        F.max("named").alias("named"), F.min("first_seen_ts").alias("first_seen_ts"), F.max("stated").alias("stated")
+    )
+
+
+def as_repo_states(merged: DataFrame) -> DataFrame:
+    """Merged sightings in the shape in which the repository history takes them."""
+    return merged.select(
+        "repo_id",
+        "named.repo_name",
+        F.substring_index("named.repo_name", "/", 1).alias("owner"),
+        F.col("named.as_of.created_at").alias("observed_at"),
+        "first_seen_ts",
+        "stated.language",
+    )
+
+
 def repo_states(events: DataFrame) -> DataFrame:
     """Per repository: its latest name and owner, when it was last and first seen, and its latest stated language.
 
-    It takes one scan and one shuffle, which carries a single row per repository and task.
+    It takes one shuffle, which carries a single row per repository and task.
     """
-    states = (
-        events.where(F.col("repo_id").isNotNull())
-        .withColumn("language", stated_language())
-        .groupBy("repo_id")
-        .agg(
-            latest("repo_name").alias("repo_name"),
-            F.max("created_at").alias("observed_at"),
-            F.min("created_at").alias("first_seen_ts"),
-            latest_known("language").alias("language"),
-        )
-    )
-    owner = F.substring_index("repo_name", "/", 1).alias("owner")
-    return states.select("repo_id", "repo_name", owner, "observed_at", "first_seen_ts", "language")
+    return as_repo_states(merge_repo_sightings(repo_sightings(events)))
 
 
 def current_attribute(repo_versions: DataFrame, attribute: str) -> DataFrame:

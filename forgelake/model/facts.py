@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import FORK, ISSUE, PULL_REQUEST, PUSH, RELEASE, STAR, is_human, is_type
-from forgelake.functions.numbers import total
 from forgelake.functions.time import date_key
 from forgelake.model.dimensions import current_attribute
 from forgelake.model.tables import FACT_EVENTS, FACT_LANGUAGE_TRENDS, FACT_REPO_DAILY_METRICS
@@ -30,9 +29,19 @@ def event_facts(events: DataFrame) -> DataFrame:
     return _as_fact(events, FACT_EVENTS)
 
 
+def event_measures(events: DataFrame) -> DataFrame:
+    """Events with their part of each additive measure, for readers that sum them at a grain of their own."""
+    return events.where(F.col("repo_id").isNotNull()).withColumns(_measures_of_event())
+
+
+def measure_sums() -> list[Column]:
+    """Aggregates: the sum of each additive measure, under its own name."""
+    return [F.sum(name).alias(name) for name in ADDITIVE_MEASURES]
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """The additive measures alone per repository and day, which takes one shuffle less than ``daily_metrics``."""
-    return events.where(F.col("repo_id").isNotNull()).groupBy("repo_id", "event_date").agg(*_additive_measures())
+    return event_measures(events).groupBy("repo_id", "event_date").agg(*measure_sums())
 
 
 def daily_metrics(events: DataFrame) -> DataFrame:
@@ -42,11 +51,8 @@ def daily_metrics(events: DataFrame) -> DataFrame:
 
 def actor_days(events: DataFrame) -> DataFrame:
     """The additive measures per repository, day and actor, and whether the actor was a human in any of the events."""
-    return (
-        events.where(F.col("repo_id").isNotNull())
-        .groupBy("repo_id", "event_date", "actor_id")
-        .agg(*_additive_measures(), F.bool_or(is_human()).alias("is_human"))
-    )
+    per_actor = event_measures(events).groupBy("repo_id", "event_date", "actor_id")
+    return per_actor.agg(*measure_sums(), F.bool_or(is_human()).alias("is_human"))
 
 
 def roll_up_actor_days(per_actor: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def roll_up_actor_days(per_actor: DataFrame) -> DataFrame:
     where two ``count_distinct`` calls would triple the rows before the shuffle.
     """
     per_day = per_actor.groupBy("repo_id", "event_date").agg(
-        *(F.sum(name).alias(name) for name in ADDITIVE_MEASURES),
+        *measure_sums(),
         F.count("actor_id").alias("unique_actors"),
         F.count_if("is_human").alias("unique_human_actors"),
     )
@@ -77,12 +83,13 @@ def language_trends(daily: DataFrame, repo_versions: DataFrame) -> DataFrame:
     return _as_fact(per_language.withColumn("share_of_events", F.col("events") / whole_day), FACT_LANGUAGE_TRENDS)
 
 
-def _additive_measures() -> list[Column]:
-    return [
-        F.count("*").alias("events_total"),
-        *(F.count_if(is_type(*counted)).alias(name) for name, counted in _COUNTED.items()),
-        total(F.when(is_type(PUSH), F.col("push_size"))).alias("commits_pushed"),
-    ]
+def _measures_of_event() -> dict[str, Column]:
+    """What a single event adds to each additive measure."""
+    return {
+        "events_total": F.lit(1),
+        **{name: F.when(is_type(*counted), 1).otherwise(0) for name, counted in _COUNTED.items()},
+        "commits_pushed": F.when(is_type(PUSH), F.zeroifnull("push_size")).otherwise(0),
+    }
 
 
 def _as_fact(rows: DataFrame, fact: TableSpec) -> DataFrame:

@@ -1,75 +1,96 @@
-"""Give each row the version that was valid at its time, without comparing rows and versions pair by pair."""
+"""Give each row the version that was valid at its time. No row is multiplied, and no key is sorted in one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.operators.skew import ROWS_PER_SALT, SALT, Salting
+from forgelake.functions.time import MICROS_PER_SECOND, SECONDS_PER_HOUR
+from forgelake.operators.ranking import number_values
+from forgelake.operators.skew import lookup
+from forgelake.storage.scratch import Scratch, materialize
 
+# A key with more versions than this is crowded.
+FEW_VERSIONS = 32
 
-def timeline(versions: DataFrame, key: str, start: str, end: str, value: Column) -> DataFrame:
-    """Resolve validity ranges into change points: per key and time ``at``, the ``value`` in force from then on.
+_MINUTE = 60 * MICROS_PER_SECOND
+_NEVER = 2**62
 
-    A range includes its start and excludes its end, which is null while it is open. Where ranges overlap, the
-    greatest value wins; where there is none, the value is null.
 
-    The times of a key are numbered, and a range is covered by a logarithmic number of aligned blocks of 1, 2, 4, ...
-    times. A time lies in one block of each size, so an equi-join on blocks finds its ranges.
+def join_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, few_versions: int = FEW_VERSIONS
+) -> DataFrame:
+    """Add ``value`` to each row: that of the version of its key that was valid at ``time``, or null if none was.
+
+    ``versions`` has the key, a unique integer ``rank``, a ``value``, and the times ``start`` and ``end``. The end is
+    excluded, and null while a version is open. Where versions overlap, the highest rank wins.
+
+    Nearly every key has few versions, and its rows choose from that short list. The versions of a crowded key are
+    resolved into a timeline first, of which a row meets only its own minute.
     """
-    has_length = F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(start) < F.col(end)))
-    bounds = (
-        versions.where(F.col(key).isNotNull() & has_length)
-        .select(key, start, end, value.alias("value"), F.explode(F.array_compact(F.array(start, end))).alias("at"))
-        .withColumn("_place", F.dense_rank().over(Window.partitionBy(key).orderBy("at")) - 1)
-        .withColumn("_places", F.max("_place").over(Window.partitionBy(key)) + 1)
-    )
-    ranges = bounds.groupBy(key, start, end, "value").agg(
-        F.min("_place").alias("_from"),
-        F.when(F.col(end).isNull(), F.max("_places")).otherwise(F.max("_place")).alias("_to"),
-    )
-    first_block, last_block = _block(F.col("_from") - 1) + 1, _block(F.col("_to")) - 1
-    covered = (
-        ranges.withColumn("_level", _levels(F.col("_to") - F.col("_from")))
-        .where(first_block <= last_block)
-        .withColumn("_block", F.explode(F.array(first_block, last_block)))
-        .groupBy(key, "_level", "_block")
-        .agg(F.max("value").alias("value"))
-    )
-    return (
-        bounds.select(key, "at", "_place", "_places")
-        .distinct()
-        .withColumn("_level", _levels(F.col("_places")))
-        .withColumn("_block", _block(F.col("_place")))
-        .join(covered, [key, "_level", "_block"], "left")
-        .groupBy(key, "at")
-        .agg(F.max("value").alias("value"))
+    at = F.unix_micros(time)
+    as_numbers = {"start": F.unix_micros("start"), "end": F.coalesce(F.unix_micros("end"), F.lit(_NEVER))}
+    spans = versions.withColumns(as_numbers).where(F.col(key).isNotNull() & (F.col("start") < F.col("end")))
+    crowded = spans.groupBy(key).count().where(F.col("count") > few_versions).select(key)
+    if crowded.isEmpty():
+        return _from_short_lists(rows, spans, key, at)
+
+    crowded = materialize(crowded, "crowded-keys")
+    minutes = lookup(rows.select(key, _minute_of(at).alias("_at")), crowded, key, "left_semi")
+    with Scratch(rows.sparkSession, "cuts") as scratch:
+        timeline = materialize(_timeline(lookup(spans, crowded, key, "left_semi"), minutes, key, scratch), "timeline")
+    listed = _from_short_lists(rows, lookup(spans, crowded, key, "left_anti"), key, at)
+    within = (F.col("_at") <= at) & (at < F.col("_until"))
+    timed = lookup(listed.withColumn("_minute", _minute_of(at)), timeline, [key, "_minute"], "left", within)
+    return timed.select(*rows.columns, F.coalesce("value", "_value").alias("value"))
+
+
+def _from_short_lists(rows: DataFrame, spans: DataFrame, key: str, at: Column) -> DataFrame:
+    """The answer for keys that are not crowded, which bounds the length of their lists."""
+    lists = spans.groupBy(key).agg(F.collect_list(F.struct("rank", "start", "end", "value")).alias("_versions"))
+    valid = F.filter("_versions", lambda version: (version["start"] <= at) & (at < version["end"]))
+    return lookup(rows, lists, key, "left").select(*rows.columns, F.array_max(valid)["value"].alias("value"))
+
+
+def _timeline(spans: DataFrame, minutes: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Cut each key's time at the given minutes and at every start and end, and find the ``_value`` of each piece."""
+    bounds = spans.select(key, "rank", F.explode(F.array("start", "end")).alias("_at"))
+    cuts = bounds.drop("rank").unionByName(minutes)
+    cuts = scratch.save(number_values(cuts, key, "_at", band_width=SECONDS_PER_HOUR * MICROS_PER_SECOND))
+    ranges = (
+        lookup(bounds, cuts, [key, "_at"])
+        .groupBy(key, "rank")
+        .agg(F.min("place").alias("from_place"), F.max("place").alias("to_place"))
     )
+    values = spans.select("rank", F.col("value").alias("_value"))
+    next_cut = F.lead("_at", default=_NEVER).over(Window.partitionBy(key, "_minute").orderBy("_at"))
+    pieces = _highest_rank_at(cuts, ranges, key).withColumn("_minute", _minute_of(F.col("_at")))
+    return lookup(pieces.withColumn("_until", next_cut), values, "rank").drop("rank")
 
 
-def join_as_of(
-    rows: DataFrame, changes: DataFrame, key: str, time: str, row_id: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Add ``value`` to each row: that of the key's last change at or before ``time``, from a ``timeline``.
+def _highest_rank_at(cuts: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """For each numbered cut, the highest rank among the ranges of places that hold it.
 
-    Rows and changes are sorted together and the last change is carried forward, so no row is ever multiplied. A hot
-    key is dealt out by ``row_id`` over many tasks, each with its own copy of that key's changes.
+    A range is covered by a logarithmic number of aligned blocks of 1, 2, 4, ... places. A place lies in one block of
+    each size, so an equi-join on blocks finds its ranges however much they overlap.
     """
-    salting = Salting.of(rows, key, rows_per_salt)
-    marks = salting.copy(changes).select(key, SALT, F.col("at").alias(time), F.struct("value").alias("_change"))
-    is_row = F.col("_change").isNull()
-    so_far = Window.partitionBy(key, SALT).orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        salting.deal(rows, row_id)
-        .unionByName(marks, allowMissingColumns=True)
-        .withColumn("value", F.last("_change", ignorenulls=True).over(so_far)["value"])
-        .where(is_row)
-        .select(*rows.columns, "value")
-    )
 
+    def levels(length: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.length(F.bin(length)) - 1))
+
+    def block(place: Column) -> Column:
+        return F.call_function("shiftright", place, F.col("level"))
 
-def _levels(length: Column) -> Column:
-    """One row per block size, as an exponent of two, that fits into ``length``."""
-    return F.explode(F.sequence(F.lit(0), F.length(F.bin(length)) - 1))
+    first_block, last_block = block(F.col("from_place") - 1) + 1, block(F.col("to_place")) - 1
+    covered = (
+        ranges.withColumn("level", levels(F.col("to_place") - F.col("from_place")))
+        .where(first_block <= last_block)
+        .withColumn("block", F.explode(F.array(first_block, last_block)))
+        .groupBy(key, "level", "block")
+        .agg(F.max("rank").alias("rank"))
+    )
+    probes = cuts.withColumn("level", levels(F.col("places"))).withColumn("block", block(F.col("place")))
+    found = lookup(probes, covered, [key, "level", "block"], "left")
+    return found.groupBy(key, "_at").agg(F.max("rank").alias("rank"))
 
 
-def _block(place: Column) -> Column:
-    return F.call_function("shiftright", place, F.col("_level"))
+def _minute_of(micros: Column) -> Column:
+    return micros - F.pmod(micros, _MINUTE)

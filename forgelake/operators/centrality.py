@@ -1,13 +1,26 @@
 """Rank the items of a two-sided network by a damped random walk from items to members and back."""
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.skew import ROWS_PER_SALT, SALT, Salting, lookup
+from forgelake.session import temporary_settings
 from forgelake.storage.scratch import Scratch, materialize
 
 # Scores are saved this often, which keeps plans short and limits what a lost executor costs.
-_STEPS_PER_SAVE = 4
+_STEPS_PER_SAVE = 5
+
+# A task of a step gets at most this many links, so that the scores it looks them up in always fit in memory.
+_MOST_LINKS_PER_TASK = 2_000_000
+
+# A hub is cut into pieces of which a task holds about this many.
+_SALTS_PER_TASK = 4
+
+type Flow = Callable[[DataFrame], DataFrame]
 
 
 def bipartite_rank(links: DataFrame, steps: int, damping: float, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
@@ -17,49 +30,62 @@ def bipartite_rank(links: DataFrame, steps: int, damping: float, rows_per_salt:
     what they got among their items, and the part ``1 - damping`` of all score is spread evenly again. Score moves
     along the links themselves, so the items of one member are never paired.
     """
-    with Scratch(links.sparkSession, "rank") as scratch:
-        links = scratch.save(links)
-        items = scratch.save(links.groupBy("item").agg(F.count("*").alias("members")))
-        even_share = 1 / max(items.count(), 1)
-        to_members = _Flow(links, "item", "member", rows_per_salt, scratch)
-        to_items = _Flow(links, "member", "item", rows_per_salt, scratch)
-        try:
+    spark = links.sparkSession
+    with Scratch(spark, "rank") as scratch:
+        links = scratch.save(_with_degree(_with_degree(links, links, "item"), links, "member"))
+        items = links.select("item", F.col("item_degree").alias("members")).distinct()
+        item_count, link_count = items.agg(F.count("*"), F.sum("members")).first()
+        even_share = 1 / max(item_count, 1)
+        tasks = _task_count(link_count or 1, spark.sparkContext.defaultParallelism, rows_per_salt)
+        hub_degree = max(rows_per_salt, (link_count or 0) // (tasks * _SALTS_PER_TASK))
+
+        # All steps have the same, known size. Planning each stage anew would only cost time and the links' layout.
+        fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+        with (
+            temporary_settings(spark, fixed_plans),
+            _flow(links, "item", "member", hub_degree, scratch) as to_members,
+            _flow(links, "member", "item", hub_degree, scratch) as to_items,
+        ):
             scores = items.select("item", F.lit(even_share).alias("score"))
-            for step in range(steps):
-                if step and step % _STEPS_PER_SAVE == 0:
+            damped = (1 - damping) * even_share + damping * F.col("score")
+            for step in range(1, steps + 1):
+                scores = to_items(to_members(scores)).withColumn("score", damped)
+                if step % _STEPS_PER_SAVE == 0 or step == steps:
                     scores = scratch.save(scores)
-                received = to_items.pass_on(to_members.pass_on(scores))
-                scores = received.withColumn("score", (1 - damping) * even_share + damping * F.col("score"))
-            return materialize(items.join(scores, "item"), "rank")
-        finally:
-            to_members.release()
-            to_items.release()
+        return materialize(items.join(scores, "item"), "rank")
 
 
-class _Flow:
-    """The links in one direction, cached by sender, so that a step shuffles only scores and never links.
+def _with_degree(rows: DataFrame, links: DataFrame, side: str) -> DataFrame:
+    return lookup(rows, links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side)
 
-    The links of a hub are salted over many partitions. A network without hubs is spared the shuffle that this adds.
+
+def _task_count(links: int, cores: int, fewest_links_per_task: int) -> int:
+    """One task per core, but fewer for a tiny network and more for a huge one."""
+    return max(min(cores, math.ceil(links / fewest_links_per_task)), math.ceil(links / _MOST_LINKS_PER_TASK))
+
+
+@contextmanager
+def _flow(links: DataFrame, sender: str, receiver: str, hub_degree: int, scratch: Scratch) -> Iterator[Flow]:
+    """A function from the senders' scores to what each receiver gets when every sender splits its score equally.
+
+    The links are cached by sender, so a step shuffles only scores. Those of a hub are salted over many partitions;
+    a network without hubs is spared the shuffle that this adds.
     """
+    degree = F.col(f"{sender}_degree")
+    shares = links.select(sender, receiver, (1 / degree).alias("share"))
+    of_hubs = links.where(degree > hub_degree)
+    salting, keys = None, [sender]
+    if not of_hubs.isEmpty():
+        salting = Salting(sender, scratch.save(Salting.of(of_hubs, sender, hub_degree).hot_keys))
+        shares, keys = salting.deal(shares, receiver), [sender, SALT]
+    shares = shares.repartition(*keys).persist()
+    received = F.sum(F.col("score") * F.col("share")).alias("score")
+
+    def pass_on(scores: DataFrame) -> DataFrame:
+        scores = salting.copy(scores) if salting else scores
+        return shares.join(scores.hint("shuffle_hash"), keys).groupBy(receiver).agg(received)
 
-    def __init__(self, links: DataFrame, sender: str, receiver: str, rows_per_salt: int, scratch: Scratch):
-        self._receiver = receiver
-        shares = links.groupBy(sender).agg((1 / F.count("*")).alias("share"))
-        weighted = lookup(links, shares, sender)
-        hubs = scratch.save(Salting.of(links, sender, rows_per_salt).hot_keys)
-        self._salting = None if hubs.isEmpty() else Salting(sender, hubs)
-        self._keys = [sender, SALT] if self._salting else [sender]
-        if self._salting:
-            weighted = self._salting.deal(weighted, receiver)
-        self._links = weighted.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
-        # Once the cache is filled, Spark knows its size and layout when it plans the steps.
-        self._links.count()
-
-    def pass_on(self, scores: DataFrame) -> DataFrame:
-        """What each receiver gets when every sender splits its score equally."""
-        sent = self._links.join(self._salting.copy(scores) if self._salting else scores, self._keys)
-        return sent.groupBy(self._receiver).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-
-    def release(self) -> None:
-        """Free the cache."""
-        self._links.unpersist()
+    try:
+        yield pass_on
+    finally:
+        shares.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.time import SECONDS_PER_HOUR, period_number
 from forgelake.operators.skew import lookup
+from forgelake.storage.scratch import materialize
 
 
 def with_first_follower(starts: DataFrame, followers: DataFrame, keys: Sequence[str], since: str, at: str) -> DataFrame:
@@ -23,13 +24,28 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: str)
 
     A run has its ``run_no`` from 1, its number of ``rows``, its ``start``, and as ``end`` the start of the next run.
 
-    Rows are ordered only within their hour. A second pass, over one summary per key and hour, finds the runs that
-    carry on across hours and the number of runs before each hour.
+    Most keys never change their value. An aggregate settles those, and only the rows of the others are put in order.
+    """
+    rows = rows.select(key, value, time, tiebreak).dropna(subset=[key, value, time])
+    per_value = rows.groupBy(key, value).agg(F.count("*").alias("rows"), F.min(time).alias("start"))
+    per_key = per_value.groupBy(key).agg(
+        (F.count("*") > 1).alias("_changes"), F.min(F.struct(value, "rows", "start")).alias("_only")
+    )
+    per_key = materialize(per_key, "values-per-key")
+    steady = per_key.where("NOT _changes").select(key, F.lit(1).cast("bigint").alias("run_no"), "_only.*")
+    changing = lookup(rows, materialize(per_key.where("_changes").select(key), "changing-keys"), key, "left_semi")
+    return _ordered_runs(changing, key, value, time, tiebreak).unionByName(steady, allowMissingColumns=True)
+
+
+def _ordered_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: str) -> DataFrame:
+    """Rows are ordered only within their hour.
+
+    A second pass, over one summary per key and hour, finds the runs that carry on across hours and the number of
+    runs before each hour.
     """
     in_hour = Window.partitionBy(key, "_hour").orderBy(time, tiebreak)
     pieces = (
-        rows.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-        .select(key, value, time, tiebreak, period_number(time, SECONDS_PER_HOUR).alias("_hour"))
+        rows.withColumn("_hour", period_number(time, SECONDS_PER_HOUR))
         .where(F.col("_hour").isNotNull())
         .withColumn("_changed", ~F.lag(value).over(in_hour).eqNullSafe(F.col(value)))
         .withColumn("_piece", F.count_if("_changed").over(in_hour))

@@ -15,16 +15,24 @@ MOST_HOT_KEYS = 10_000
 _MOST_SALTS = 4_096
 
 
-def lookup(rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, attributes: DataFrame, on: str | Sequence[str], how: str = "inner", only_if: Column | None = None
+) -> DataFrame:
     """Equi-join in which Spark is always free to split the rows of a hot key over many tasks.
 
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``only_if`` is a further condition for a match.
+
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing downstream
     reuses that shuffle. An aggregate on the same key, before or after the join, silently rules that out. Joining on
     the key and its hash gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, attributes))
-    return left.join(right, [*keys, "_hash"], how).drop("_hash")
+    if only_if is None:
+        return left.join(right, [*keys, "_hash"], how).drop("_hash")
+    theirs = {name: f"_their_{name}" for name in (*keys, "_hash")}
+    same = [F.col(name) == F.col(renamed) for name, renamed in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), [*same, only_if], how).drop("_hash", *theirs.values())
 
 
 @dataclass(frozen=True)

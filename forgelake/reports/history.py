@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.operators.as_of import join_as_of, timeline
+from forgelake.operators.as_of import join_as_of
 from forgelake.operators.sequences import value_runs
 
 
@@ -12,10 +12,14 @@ def events_name_as_of(events: DataFrame, repo_versions: DataFrame) -> DataFrame:
 
     ``name_matches`` shows where the stored history disagrees with the name that the event itself carries.
     """
-    version = F.struct("repo_sk", "repo_name", "owner")
-    changes = timeline(repo_versions, "repo_id", "effective_from", "effective_to", version)
-    slim = events.select("event_id", "repo_id", "created_at", "repo_name")
-    return join_as_of(slim, changes, "repo_id", "created_at", row_id="event_id").select(
+    versions = repo_versions.select(
+        "repo_id",
+        F.col("repo_sk").alias("rank"),
+        F.col("effective_from").alias("start"),
+        F.col("effective_to").alias("end"),
+        F.struct("repo_sk", "repo_name", "owner").alias("value"),
+    )
+    return join_as_of(events, versions, "repo_id", "created_at").select(
         "event_id",
         "repo_id",
         "value.repo_sk",

@@ -1,6 +1,7 @@
 """Which repositories are on the rise?
 
-These reports start from the daily fact, where the calendar bounds the rows of even the busiest repository.
+These reports take ``measures``: the daily fact, or any finer rows with its additive columns. They sum those per day or
+week before any window, so the calendar bounds the rows of even the busiest repository.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,14 +15,14 @@ from forgelake.model.dimensions import current_attribute
 TOP = 20
 
 
-def star_momentum(daily: DataFrame, repo_versions: DataFrame, limit: int = TOP) -> DataFrame:
+def star_momentum(measures: DataFrame, repo_versions: DataFrame, limit: int = TOP) -> DataFrame:
     """The repository-weeks with the largest gain in stars, under the repository's current name.
 
     A week is set against the repository's previous week with any event, however long ago. All weeks compete.
     """
     week_before = F.lag("stars_wk").over(Window.partitionBy("repo_id").orderBy("week"))
     return (
-        daily.groupBy("repo_id", week_start("event_date").alias("week"))
+        measures.groupBy("repo_id", week_start("event_date").alias("week"))
         .agg(F.sum("stars").alias("stars_wk"))
         .withColumn("stars_prev_wk", week_before)
         .where(F.col("stars_wk") > 0)
@@ -33,13 +34,13 @@ def star_momentum(daily: DataFrame, repo_versions: DataFrame, limit: int = TOP)
     )
 
 
-def fork_momentum(daily: DataFrame, repo_versions: DataFrame, limit: int = TOP) -> DataFrame:
+def fork_momentum(measures: DataFrame, repo_versions: DataFrame, limit: int = TOP) -> DataFrame:
     """The repositories whose forks grew most from the calendar week before to the latest one, complete or not."""
-    this_week = week_start(last_date(daily))
+    this_week = week_start(last_date(measures))
     is_current = F.col("event_date") >= F.col("this_week")
     ranking = [F.desc("fork_delta"), "repo_id"]
     leaders = (
-        daily.where((F.col("forks") > 0) & (F.col("event_date") >= F.date_sub(this_week, 7)))
+        measures.where((F.col("forks") > 0) & (F.col("event_date") >= F.date_sub(this_week, 7)))
         .withColumn("this_week", this_week)
         .groupBy("repo_id")
         .agg(
@@ -57,14 +58,14 @@ def fork_momentum(daily: DataFrame, repo_versions: DataFrame, limit: int = TOP)
     )
 
 
-def rising_stars(daily: DataFrame, repo_versions: DataFrame, limit: int = TOP, min_stars: int = 20) -> DataFrame:
+def rising_stars(measures: DataFrame, repo_versions: DataFrame, limit: int = TOP, min_stars: int = 20) -> DataFrame:
     """The repositories with most recent stars, and the part of all their stars that those make up.
 
     Recent days are the last date of the table and the seven before it. A repository needs an event on one of them,
     though not a star, and ``min_stars`` in all.
     """
     per_repo = (
-        daily.withColumn("is_recent", F.date_diff(last_date(daily), "event_date") <= 7)
+        measures.withColumn("is_recent", F.date_diff(last_date(measures), "event_date") <= 7)
         .groupBy("repo_id")
         .agg(F.sum(F.when(F.col("is_recent"), F.col("stars"))).alias("stars_7d"), F.sum("stars").alias("stars_total"))
         .where(F.col("stars_7d").isNotNull() & (F.col("stars_total") >= min_stars))
@@ -78,12 +79,14 @@ def rising_stars(daily: DataFrame, repo_versions: DataFrame, limit: int = TOP, m
     )
 
 
-def star_spikes(daily: DataFrame, min_stars: int = 5, factor: int = 3) -> DataFrame:
+def star_spikes(measures: DataFrame, min_stars: int = 5, factor: int = 3) -> DataFrame:
     """Each repository's star curve. A spike has ``min_stars`` and ``factor`` times the mean of the week before."""
     by_day = Window.partitionBy("repo_id").orderBy(F.unix_date("event_date"))
     stars = F.col("stars")
     return (
-        daily.where(stars > 0)
+        measures.where(stars > 0)
+        .groupBy("repo_id", "event_date")
+        .agg(F.sum(stars).alias("stars"))
         .select(
             "repo_id",
             "event_date",

@@ -13,24 +13,24 @@ from forgelake.sources.lake import open_lake
 def star_momentum(spark: SparkSession, data_dir: str, limit: int = TOP) -> DataFrame:
     """The repository-weeks that gained most stars over the repository's previous active week."""
     lake = open_lake(spark, data_dir)
-    return momentum.star_momentum(lake.daily_counts, lake.repo_versions, limit)
+    return momentum.star_momentum(lake.measures, lake.repo_versions, limit)
 
 
 def fork_momentum(spark: SparkSession, data_dir: str, limit: int = TOP) -> DataFrame:
     """The repositories that gain forks fastest this week against last week."""
     lake = open_lake(spark, data_dir)
-    return momentum.fork_momentum(lake.daily_counts, lake.repo_versions, limit)
+    return momentum.fork_momentum(lake.measures, lake.repo_versions, limit)
 
 
 def rising_stars(spark: SparkSession, data_dir: str, limit: int = TOP) -> DataFrame:
     """The repositories with most stars in the last eight days, and what part of all their stars those are."""
     lake = open_lake(spark, data_dir)
-    return momentum.rising_stars(lake.daily_counts, lake.repo_versions, limit)
+    return momentum.rising_stars(lake.measures, lake.repo_versions, limit)
 
 
 def star_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's star curve, with a flag on days far above the week before."""
-    return momentum.star_spikes(open_lake(spark, data_dir).daily_counts)
+    return momentum.star_spikes(open_lake(spark, data_dir).measures)
 
 
 def language_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def language_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly activity per repository topic."""
     lake = open_lake(spark, data_dir)
-    return technology.topic_trends(lake.daily_counts, technology.repo_topics(lake.events))
+    return technology.topic_trends(lake.measures, technology.repo_topics(lake.events))
 
 
 def contributor_cohorts(

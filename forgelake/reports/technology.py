@@ -88,13 +88,13 @@ def repo_topics(events: DataFrame) -> DataFrame:
     )
 
 
-def topic_trends(daily: DataFrame, topics: DataFrame) -> DataFrame:
+def topic_trends(measures: DataFrame, topics: DataFrame) -> DataFrame:
     """Per week and topic: active repositories, events, and the share of that week's events that have any topic.
 
     A repository counts fully for each of its topics, so the shares of a week may add up to more than 1.
     """
     repo_weeks = (
-        daily.groupBy("repo_id", week_start("event_date").alias("week_start"))
+        measures.groupBy("repo_id", week_start("event_date").alias("week_start"))
         .agg(F.sum("events_total").alias("events"))
         .join(topics, "repo_id")
     )

@@ -65,6 +65,11 @@ class Lake(ABC):
         """The daily fact for readers that need only its additive measures."""
         return facts.daily_counts(self.events)
 
+    @property
+    def measures(self) -> DataFrame:
+        """The additive measures by repository and date, in any number of rows, for readers that sum them anyway."""
+        return facts.event_measures(self.events)
+
     @property
     def language_trends(self) -> DataFrame:
         """The language fact."""
@@ -142,6 +147,10 @@ class StoredLake(Lake):
     def daily_counts(self) -> DataFrame:
         return self.daily_metrics
 
+    @property
+    def measures(self) -> DataFrame:
+        return self.daily_metrics
+
     @property
     def language_trends(self) -> DataFrame:
         return self._warehouse.read(tables.FACT_LANGUAGE_TRENDS)

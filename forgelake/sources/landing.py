@@ -8,6 +8,9 @@ from forgelake.storage.table import NEVER_TOO_OLD
 
 FILE_SUFFIX = ".json.gz"
 
+# A file above this size would hold up its batch if one task had to parse it.
+LARGE_FILE_BYTES = 256 * 2**20
+
 # The filter keeps out the temporary files of unfinished downloads.
 _LANDED_LINES = {"lineSep": "\n", "pathGlobFilter": f"*{FILE_SUFFIX}", "recursiveFileLookup": True}
 
@@ -28,17 +31,24 @@ def lines_per_file(spark: SparkSession, landing: str) -> DataFrame:
     return names.groupBy("file_name").agg(F.count("*").alias("lines"))
 
 
-def stream_records(spark: SparkSession, landing: str, max_files_per_batch: int) -> DataFrame:
+def stream_records(
+    spark: SparkSession, landing: str, max_files_per_batch: int, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """One row per non-blank line of each landed file, with its lineage.
 
     ``fields`` maps the line's top-level fields to their text. For a line that is no JSON object it is null, and
-    ``_corrupt_record`` keeps the line. A gzip file cannot be split, so the work spreads over the files of a batch.
+    ``_corrupt_record`` keeps the line. One task has to unpack a whole gzip file, but parsing costs far more, so the
+    lines of a large file are dealt out to all cores first. No other line is shuffled.
     """
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=NEVER_TOO_OLD)
+    lines = reader.text(landing, **_LANDED_LINES).select("value", "_metadata.file_path", "_metadata.file_size")
+    is_large = F.col("file_size") > large_file_bytes
+    dealt_out = lines.where(is_large).repartition(spark.sparkContext.defaultParallelism)
     return (
-        reader.text(landing, **_LANDED_LINES)
+        lines.where(~is_large)
+        .unionByName(dealt_out)
         .where(F.col("value").rlike(r"(?U)\S"))
-        .select("value", json_members(F.col("value")).alias("fields"), "_metadata.file_path")
+        .select("value", json_members(F.col("value")).alias("fields"), "file_path")
         .select(
             "fields",
             F.when(F.col("fields").isNull(), F.col("value")).alias("_corrupt_record"),

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 # File streams ignore files that are much older than the newest one they have seen, unless told not to.
 NEVER_TOO_OLD = "36500d"
 
+# A backlog is worked off in batches of at most this much Parquet, so that a batch can be cached and a retry is short.
+MAX_BYTES_PER_BATCH = 256 * 2**30
+
 _GENERATION = "_generation-"
 _WRITE_SETTINGS = {
     # Output becomes visible when the job succeeds, not task by task.
@@ -76,11 +79,9 @@ class Table:
         """The rows of an inclusive range of the date partition. No file of another date is opened."""
         return self.read().where(self._date_range(start, end))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of appended rows, oldest files first."""
-        reader = self.spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    def stream(self, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+        """The table as a stream of appended rows, oldest files first. A batch has at least one file."""
+        reader = self.spark.readStream.options(maxFileAge=NEVER_TOO_OLD, maxBytesPerTrigger=max_bytes_per_batch)
         return reader.table(self.name)
 
     def add_columns(self, columns: dict[str, str]) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from forgelake.model.dimensions import actor_sightings, merge_sightings
+from forgelake.model.dimensions import actor_sightings, merge_actor_sightings
 from forgelake.model.tables import DIM_ACTOR
 from forgelake.storage.schema import TableSpec
 from forgelake.storage.warehouse import Warehouse
@@ -27,6 +27,6 @@ def follow_actors(warehouse: Warehouse, events: DataFrame) -> None:
     actors = warehouse.table(ACTORS)
 
     def upsert(sightings: DataFrame, _batch_id: int) -> None:
-        actors.replace(merge_sightings(actors.read().unionByName(sightings)))
+        actors.replace(merge_actor_sightings(actors.read().unionByName(sightings)))
 
     drain(actor_sightings(events), warehouse.progress(ACTORS.name), upsert)

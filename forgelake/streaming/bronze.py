@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.time import utc_date
 from forgelake.model.tables import RAW_EVENTS
-from forgelake.sources.landing import file_date, stream_records
+from forgelake.sources.landing import LARGE_FILE_BYTES, file_date, stream_records
 from forgelake.sources.raw_schema import MAX_FIELDS, learn_fields
 from forgelake.storage.table import Table
 from forgelake.storage.warehouse import Warehouse
@@ -16,37 +16,38 @@ from forgelake.streaming.runner import drain
 MAX_FILES_PER_BATCH = 10_000
 
 
-def load_bronze(warehouse: Warehouse, landing: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
+def load_bronze(
+    warehouse: Warehouse,
+    landing: str,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> None:
     """Append the files that are new in the landing folder to the raw table.
 
     Fields are discovered in the batch that brings them, so a new one needs no restart and loses no value, and each
-    file is unpacked and parsed once. Every field is stored as text; nothing is validated and nothing is shuffled.
+    file is unpacked and parsed once. Every field is stored as text; nothing is validated.
     """
-    records = stream_records(warehouse.spark, landing, max_files_per_batch)
+    records = stream_records(warehouse.spark, landing, max_files_per_batch, large_file_bytes)
     drain(records, warehouse.progress("bronze"), partial(_append_records, warehouse, warehouse.table(RAW_EVENTS)))
 
 
 def _append_records(warehouse: Warehouse, raw: Table, records: DataFrame, _batch_id: int) -> None:
-    sample = records.select(F.unix_micros("_ingest_ts")).first()
-    if sample is None:
-        return
-    ingest_ts = F.timestamp_micros(F.lit(sample[0]))
-
-    # A batch keeps its time when it is replayed, and one task wrote all rows of a source file into one data file.
-    # So the rows with that time tell which files, of at most one batch, an interrupted try has loaded.
-    this_batch = (F.col("_ingest_date") == utc_date(ingest_ts)) & (F.col("_ingest_ts") == ingest_ts)
-    loaded = raw.read().where(this_batch).select("_ingest_file").distinct()
-
     fields = learn_fields(warehouse, _first_dates(records))
     names = {"id": "id", "payload": "payload"} | {field.column_name: name for name, field in fields.items()}
-    rows = records.join(F.broadcast(loaded), "_ingest_file", "left_anti").select(
+    rows = records.select(
         *(F.col("fields")[name].alias(column) for column, name in names.items()),
         "_corrupt_record",
         "_ingest_file",
         "_ingest_ts",
-        utc_date(ingest_ts).alias("_ingest_date"),
     )
-    raw.append(rows, rebalance=False)
+    if (first := records.select(F.unix_micros("_ingest_ts")).first()) is None:
+        return
+    ingest_ts = F.timestamp_micros(F.lit(first[0]))
+    rows = rows.withColumn("_ingest_date", utc_date(ingest_ts))
+
+    # A batch keeps its time when it is replayed, so the rows with that time are what an interrupted try has stored.
+    stored = raw.read().where((F.col("_ingest_date") == utc_date(ingest_ts)) & (F.col("_ingest_ts") == ingest_ts))
+    raw.append(rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns)), rebalance=False)
 
 
 def _first_dates(records: DataFrame) -> dict:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.time import week_start
 from forgelake.model import facts
 from forgelake.model.tables import FACT_REPO_DAILY_METRICS
 from forgelake.storage.schema import TableSpec
@@ -13,8 +14,8 @@ from forgelake.streaming.runner import drain, store_batch
 
 INPUT_COLUMNS = ("repo_id", "event_date", "actor_id", "is_bot", "event_type", "action", "push_size")
 
-# What each batch added per repository, day and actor. Exact counts of distinct actors need this grain. Sorting by
-# date lets a reader of a few dates skip the row groups of all others.
+# What each batch added per repository, day and actor. Exact counts of distinct actors need this grain. A reader
+# of a few dates opens only the files of their weeks, and skips the row groups of the other days.
 ACTOR_DAYS = TableSpec(
     "live",
     "repo_actor_days",
@@ -24,10 +25,11 @@ ACTOR_DAYS = TableSpec(
         "actor_id": "bigint",
         **dict.fromkeys(facts.ADDITIVE_MEASURES, "bigint"),
         "is_human": "boolean",
+        "event_week": "date",
         "batch_id": "bigint",
     },
     required=("repo_id", "event_date"),
-    partition_by=("batch_id",),
+    partition_by=("event_week", "batch_id"),
     cluster_by="event_date",
 )
 
@@ -39,13 +41,14 @@ def follow_daily_metrics(warehouse: Warehouse, events: DataFrame) -> None:
     actor_days, metrics = warehouse.table(ACTOR_DAYS), warehouse.table(DAILY_METRICS)
 
     def update_dates(batch: DataFrame, batch_id: int) -> None:
-        store_batch(actor_days, facts.actor_days(batch), batch_id)
-        dates = batch.agg(F.collect_set("event_date")).first()[0]
+        week = week_start("event_date")
+        store_batch(actor_days, facts.actor_days(batch).withColumn("event_week", week), batch_id)
+        weeks, dates = batch.agg(F.collect_set(week), F.collect_set("event_date")).first()
         all_batches = (
             actor_days.read()
-            .where(F.col("event_date").isin(dates))
+            .where(F.col("event_week").isin(weeks) & F.col("event_date").isin(dates))
             .groupBy("repo_id", "event_date", "actor_id")
-            .agg(*(F.sum(name).alias(name) for name in facts.ADDITIVE_MEASURES), F.max("is_human").alias("is_human"))
+            .agg(*facts.measure_sums(), F.max("is_human").alias("is_human"))
         )
         metrics.replace_partitions(facts.roll_up_actor_days(all_batches))
 

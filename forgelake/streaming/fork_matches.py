@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import FORK, PULL_REQUEST, is_type
-from forgelake.functions.time import period_number, shifted, whole_seconds
+from forgelake.functions.time import period_number, shifted, utc_week, whole_seconds
 from forgelake.operators.skew import lookup
 from forgelake.storage.schema import TableSpec
 from forgelake.storage.warehouse import Warehouse
-from forgelake.streaming.runner import drain, store_batch
+from forgelake.streaming.runner import drain, store_batch, weeks_within_reach
 
 INPUT_COLUMNS = ("event_id", "event_type", "action", "repo_id", "actor_id", "created_at")
 
@@ -27,10 +27,10 @@ CANDIDATES = TableSpec(
         "repo_id": "bigint",
         "actor_id": "bigint",
         "created_at": "timestamp",
+        "week": "date",
         "batch_id": "bigint",
     },
-    partition_by=("batch_id",),
-    cluster_by="created_at",
+    partition_by=("week", "batch_id"),
 )
 
 FORK_MATCHES = TableSpec(
@@ -54,13 +54,11 @@ def follow_fork_matches(warehouse: Warehouse, events: DataFrame, max_wait: timed
     candidates, matches = warehouse.table(CANDIDATES), warehouse.table(FORK_MATCHES)
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
-        reach = shifted(F.min("created_at"), -max_wait), shifted(F.max("created_at"), max_wait)
-        bounds = (F.timestamp_micros(F.lit(at).cast("bigint")) for at in batch.agg(*map(F.unix_micros, reach)).first())
-        within_reach = (F.col("batch_id") < batch_id) & F.col("created_at").between(*bounds)
-        earlier = candidates.read().where(within_reach).drop("batch_id")
+        within_reach = F.col("week").isin(weeks_within_reach(batch, max_wait))
+        earlier = candidates.read().where(within_reach & (F.col("batch_id") < batch_id)).drop("week", "batch_id")
         of_new_forks = match_forks(batch, earlier.unionByName(batch), max_wait)
         store_batch(matches, of_new_forks.unionByName(match_forks(earlier, batch, max_wait)), batch_id)
-        store_batch(candidates, batch, batch_id)
+        store_batch(candidates, batch.withColumn("week", utc_week("created_at")), batch_id)
 
     relevant = events.where(F.col("actor_id").isNotNull() & (is_type(FORK) | is_type(PULL_REQUEST, "opened")))
     drain(relevant.select(*INPUT_COLUMNS).drop("action"), warehouse.progress(FORK_MATCHES.name), match_batch)

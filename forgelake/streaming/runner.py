@@ -1,10 +1,12 @@
-"""Run a stream until it has caught up."""
+"""Run a stream until it has caught up, and keep what its batches have to remember."""
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.time import shifted, utc_week
 from forgelake.storage.files import Folder
 from forgelake.storage.table import Table
 
@@ -34,4 +36,17 @@ def drain(stream: DataFrame, progress: Folder, handle: BatchHandler) -> None:
 
 def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Write a batch's rows to a table partitioned by ``batch_id``, replacing those of an earlier try at the batch."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    # All rows share the batch's number, so a shuffle by that would send them all the same way.
+    spread = rows.hint("rebalance", *(name for name in table.spec.partition_by if name != "batch_id"))
+    table.replace_partitions(spread.withColumn("batch_id", F.lit(batch_id).cast("bigint")), rebalance=False)
+
+
+def weeks_within_reach(events: DataFrame, reach: timedelta) -> set[date]:
+    """The Mondays of all weeks that come within ``reach`` of an event. The calendar bounds their number.
+
+    With these a batch reads only the state near its own events, even if one of them is years late.
+    """
+    nearest = events.select(utc_week(shifted("created_at", -reach)), utc_week(shifted("created_at", reach))).distinct()
+    return {
+        first + timedelta(days) for first, last in nearest.collect() for days in range(0, (last - first).days + 1, 7)
+    }

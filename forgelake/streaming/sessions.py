@@ -2,18 +2,18 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import is_human
-from forgelake.functions.time import shifted, utc_date, week_start
+from forgelake.functions.time import shifted, utc_week
 from forgelake.operators.sessions import merge_spans
 from forgelake.operators.skew import lookup
 from forgelake.session import run_side_by_side
 from forgelake.storage.schema import TableSpec
 from forgelake.storage.staging import Staging
 from forgelake.storage.warehouse import Warehouse
-from forgelake.streaming.runner import drain
+from forgelake.streaming.runner import drain, weeks_within_reach
 
 INPUT_COLUMNS = ("actor_id", "is_bot", "created_at", "repo_id")
 
@@ -44,8 +44,8 @@ SESSIONS = TableSpec(
 def follow_sessions(warehouse: Warehouse, events: DataFrame, gap: timedelta = SESSION_GAP) -> None:
     """Take a stream of typed events into the stored sessions of humans. A late event may extend or unite sessions.
 
-    Sessions are partitioned by the week in which they end. They only ever grow, so a batch reads and rewrites no
-    week before that of its oldest event.
+    Sessions are partitioned by the week in which they end. A batch rewrites only the weeks of its own events, and those
+    whose sessions reach back into them.
     """
     visits, sessions = warehouse.table(SESSION_REPOS), warehouse.table(SESSIONS)
     progress = warehouse.progress(SESSIONS.name)
@@ -57,16 +57,16 @@ def follow_sessions(warehouse: Warehouse, events: DataFrame, gap: timedelta = SE
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         release_confirmed()
-        first_week: date | None = batch.agg(_week_of(shifted(F.min("created_at"), -gap))).first()[0]
-        if first_week is None:
+        touched = weeks_within_reach(batch, gap)
+        if not touched:
             return
-        weeks = F.col("end_week") >= first_week
-        stored = visits.read().where(weeks)
         # Counts add up, so a batch may be merged only once. Until its progress is saved, the merged rows stay staged
         # and a replay publishes them again.
-        staging = Staging(progress / f"merged/{batch_id}")
+        stored, staging = visits.read(), Staging(progress / f"merged/{batch_id}")
         if (merged := staging.pending(stored.schema)) is None:
-            merged = staging.stage(merge_visits(stored, batch, gap))
+            affected = stored.where(F.col("end_week").isin(touched | _weeks_reaching_into(stored, touched)))
+            merged = staging.stage(merge_visits(affected, batch, gap))
+        weeks = F.col("end_week").isin(touched.union(merged.agg(F.collect_set("end_week")).first()[0]))
         run_side_by_side(
             warehouse.spark,
             lambda: visits.replace_where(merged, weeks),
@@ -84,12 +84,13 @@ def merge_visits(stored: DataFrame, events: DataFrame, gap: timedelta) -> DataFr
     judged = lookup(stored, reach, "actor_id", "left")
     reachable = (F.col("session_end") >= F.col("reach")).eqNullSafe(True)
     moments = {"session_start": F.col("created_at"), "session_end": F.col("created_at"), "events": F.lit(1)}
-    spans = judged.where(reachable).drop("reach", "end_week").unionByName(events.withColumns(moments).drop("created_at"))
+    new_spans = events.withColumns(moments).drop("created_at")
+    spans = judged.where(reachable).drop("reach", "end_week").unionByName(new_spans)
     return (
         merge_spans(spans, "actor_id", "session_start", "session_end", gap)
         .groupBy(*_SESSION, "repo_id")
         .agg(F.sum("events").alias("events"))
-        .withColumn("end_week", _week_of(F.col("session_end")))
+        .withColumn("end_week", utc_week("session_end"))
         .unionByName(judged.where(~reachable).drop("reach"))
     )
 
@@ -98,5 +99,8 @@ def _per_session(visits: DataFrame) -> DataFrame:
     return visits.groupBy(*_SESSION, "end_week").agg(F.sum("events").alias("events"), F.count("repo_id").alias("repos"))
 
 
-def _week_of(instant: Column) -> Column:
-    return week_start(utc_date(instant))
+def _weeks_reaching_into(stored: DataFrame, weeks: set[date]) -> set[date]:
+    """The other weeks that hold a session that was already running in one of ``weeks``."""
+    later = stored.where((F.col("end_week") > min(weeks)) & ~F.col("end_week").isin(weeks))
+    spans = later.groupBy("end_week").agg(utc_week(F.min("session_start"))).collect()
+    return {last for last, first in spans if any(first <= week < last for week in weeks)}

@@ -8,6 +8,7 @@ from forgelake.model import cleansing
 from forgelake.model.tables import EVENTS, QUARANTINE
 from forgelake.operators.dedupe import first_unseen
 from forgelake.sources.raw_schema import raw_table
+from forgelake.storage.table import MAX_BYTES_PER_BATCH
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain, store_batch
 
@@ -24,9 +25,9 @@ class SilverLoad:
         self._events = warehouse.table(EVENTS)
         self._quarantine = warehouse.table(QUARANTINE)
 
-    def run(self, run_time: datetime, max_files_per_batch: int | None = None) -> None:
+    def run(self, run_time: datetime, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
         """Take in the raw rows that are new since the last run. Times up to a day after ``run_time`` are valid."""
-        deliveries = raw_table(self._warehouse).stream(max_files_per_batch)
+        deliveries = raw_table(self._warehouse).stream(max_bytes_per_batch)
         tagged = cleansing.tag_faults(cleansing.flatten(deliveries), run_time)
         drain(tagged, self._warehouse.progress("silver"), self._store)
 
@@ -44,6 +45,6 @@ class SilverLoad:
         self.quarantine(rejected, batch_id)
 
 
-def load_silver(warehouse: Warehouse, run_time: datetime, max_files_per_batch: int | None = None) -> None:
+def load_silver(warehouse: Warehouse, run_time: datetime, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
     """Bring the typed event table and the quarantine up to date with the raw table, creating them if need be."""
-    SilverLoad(warehouse).run(run_time, max_files_per_batch)
+    SilverLoad(warehouse).run(run_time, max_bytes_per_batch)
