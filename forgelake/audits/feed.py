@@ -1,6 +1,6 @@
-"""Watch the feed itself: how late its events come, and what its payloads hold."""
+"""Watch the feed itself: which hours it lacks, how late its events come, and what its payloads hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import LANGUAGE_PATH, PULL_REQUEST, is_type, payload_at
@@ -12,6 +12,26 @@ from forgelake.operators.skew import lookup
 ON_TIME_DAYS = 1
 
 
+def feed_gaps(events: DataFrame, shortfall: int = 4, least_expected: int = 10) -> DataFrame:
+    """Every hour from the first date to the last, with its events and those of that hour on the seven days before.
+
+    A file that never landed leaves no row to count, so hours come from the calendar. One is a gap if the week before
+    had a mean of ``least_expected`` or more in that hour, and it has under one ``shortfall``-th of that mean.
+    """
+    days = events.agg(F.sequence(F.min("event_date"), F.max("event_date")).alias("days"))
+    hours = days.select(F.explode("days").alias("event_date")).withColumn(
+        "event_hour", F.explode(F.sequence(F.lit(0), F.lit(23)))
+    )
+    week_before = Window.partitionBy("event_hour").orderBy("event_date").rowsBetween(-7, -1)
+    before = F.col("events_prev_7d")
+    return (
+        hours.join(events.groupBy(*hours.columns).count(), hours.columns, "left")
+        .select(*hours.columns, F.zeroifnull("count").alias("events"))
+        .withColumn("events_prev_7d", F.zeroifnull(F.sum("events").over(week_before)))
+        .withColumn("is_gap", (before >= 7 * least_expected) & (7 * shortfall * F.col("events") < before))
+    )
+
+
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Per date: the events and repositories that missed the next morning's load, and so call for a rebuild."""
     lag_days = F.date_diff(utc_date("_ingest_ts"), "event_date")

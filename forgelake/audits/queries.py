@@ -43,6 +43,11 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.redelivery_conflicts(open_lake(spark, data_dir).deliveries)
 
 
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour's events against the same hour of the week before, with a flag on hours that look unloaded."""
+    return feed.feed_gaps(open_lake(spark, data_dir).events)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the events that arrived after the next morning's load."""
     return feed.late_arrivals(open_lake(spark, data_dir).events)
@@ -95,6 +100,23 @@ def repo_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema.repo_version_counts(open_lake(spark, data_dir).repo_versions)
 
 
+def repo_history_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each repository's versions form one unbroken chain that ends in a single current version."""
+    return star_schema.repo_history_health(open_lake(spark, data_dir).repo_versions)
+
+
+def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that reports silently lose because a dimension lacks their key."""
+    lake = open_lake(spark, data_dir)
+    keys = {
+        "dim_date": lake.calendar.select("date_key"),
+        "dim_actor": lake.actors.select("actor_id"),
+        "dim_event_type": lake.event_types,
+        "dim_repo": lake.repo_versions.where("is_current").select("repo_id"),
+    }
+    return star_schema.orphan_facts(lake.event_facts, keys)
+
+
 def metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand totals of the daily fact."""
     return star_schema.metric_totals(open_lake(spark, data_dir).measures)

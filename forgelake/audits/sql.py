@@ -48,6 +48,21 @@ REDELIVERY_CONFLICTS = """
     GROUP BY id
     HAVING count(*) > 1"""
 
+FEED_GAPS = """
+    WITH hours AS (
+        SELECT slot::DATE AS event_date, hour(slot)::INTEGER AS event_hour
+        FROM (
+            SELECT unnest(range(min(event_date)::TIMESTAMP, (max(event_date) + 1)::TIMESTAMP, INTERVAL 1 HOUR)) AS slot
+            FROM silver_events
+        )
+    )
+    SELECT h.*, count(*) FILTER (e.event_date = h.event_date) AS events,
+           count(*) FILTER (e.event_date < h.event_date) AS events_prev_7d,
+           events_prev_7d >= 70 AND 28 * events < events_prev_7d AS is_gap
+    FROM hours h
+    LEFT JOIN silver_events e ON e.event_hour = h.event_hour AND e.event_date BETWEEN h.event_date - 7 AND h.event_date
+    GROUP BY h.event_date, h.event_hour"""
+
 LATE_ARRIVALS = """
     SELECT event_date, count(*) AS events, count(*) FILTER (lag_days > 1) AS late_events,
            count(DISTINCT repo_id) FILTER (lag_days > 1) AS late_repos, max(lag_days)::INTEGER AS max_lag_days,
@@ -97,6 +112,32 @@ REPO_VERSION_COUNTS = """
     SELECT count(*) AS total, count(*) FILTER (is_current) AS current_rows, count(language) AS with_language
     FROM repo_versions"""
 
+REPO_HISTORY_HEALTH = """
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY repo_id, effective_to ORDER BY repo_sk) AS nth_to_end,
+               (SELECT count(*) FROM repo_versions n WHERE n.repo_id = v.repo_id AND n.effective_from = v.effective_to)
+                   AS successors
+        FROM repo_versions v
+    )
+    SELECT repo_id, count(*) AS versions, count(*) FILTER (is_current) AS current_versions,
+           count(*) FILTER (
+               effective_from IS NULL OR effective_to < effective_from OR is_current <> (effective_to IS NULL)
+           ) AS malformed,
+           count(effective_to) FILTER (nth_to_end > successors) AS loose_ends,
+           current_versions = 1 AND malformed = 0 AND loose_ends = 0 AS is_sound
+    FROM numbered
+    GROUP BY repo_id"""
+
+ORPHAN_FACTS = f"""
+    SELECT 'dim_date' AS dimension, count(DISTINCT event_date) AS missing_keys, count(*) AS events
+    FROM silver_events ANTI JOIN ({model.CALENDAR}) ON date = event_date
+    UNION ALL SELECT 'dim_actor', count(DISTINCT actor_id), count(actor_id)
+    FROM silver_events ANTI JOIN ({model.ACTORS}) USING (actor_id)
+    UNION ALL SELECT 'dim_event_type', count(DISTINCT event_type), count(event_type)
+    FROM silver_events ANTI JOIN ({model.EVENT_TYPES}) USING (event_type)
+    UNION ALL SELECT 'dim_repo', count(DISTINCT repo_id), count(*)
+    FROM silver_events ANTI JOIN ({model.CURRENT_VERSIONS}) USING (repo_id)"""
+
 METRIC_TOTALS = f"""
     SELECT coalesce(sum(events_total), 0)::BIGINT AS events,
            coalesce(sum(COLUMNS('^(stars|forks|pushes|prs_.*|issues_opened|releases)$')), 0)::BIGINT

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from forgelake.storage.warehouse import Warehouse
 
 def row_counts(named_tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, with its name and number of rows."""
-    counts = (
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in named_tables.items()
-    )
+    row_count = F.count("*").alias("row_count")
+    counts = (rows.agg(F.lit(name).alias("table_name"), row_count) for name, rows in named_tables.items())
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -57,6 +57,47 @@ def repo_version_counts(repo_versions: DataFrame) -> DataFrame:
     )
 
 
+def repo_history_health(repo_versions: DataFrame) -> DataFrame:
+    """Per repository, the counts that show whether its versions form one chain that ends in a single current one.
+
+    A version is ``malformed`` if it has no start, ends before it starts, or is flagged as current though closed or
+    the reverse. ``loose_ends`` are closed versions at whose end no successor starts, which leaves a gap or an overlap.
+    """
+    start, end = F.col("effective_from"), F.col("effective_to")
+    malformed = start.isNull() | (end < start) | (F.col("is_current") != end.isNull())
+    counts = repo_versions.groupBy("repo_id").agg(
+        F.count("*").alias("versions"),
+        F.count_if("is_current").alias("current_versions"),
+        F.count_if(malformed).alias("malformed"),
+    )
+    bounds = (F.struct(at.alias("at"), F.lit(excess).alias("excess")) for at, excess in ((start, -1), (end, 1)))
+    unmatched = (
+        repo_versions.select("repo_id", F.inline(F.array(*bounds)))
+        .groupBy("repo_id", "at")
+        .agg(F.sum("excess").alias("excess"))
+        .groupBy("repo_id")
+        .agg(total(F.when(F.col("at").isNotNull() & (F.col("excess") > 0), F.col("excess"))).alias("loose_ends"))
+    )
+    is_sound = (F.col("current_versions") == 1) & (F.col("malformed") + F.col("loose_ends") == 0)
+    return counts.join(unmatched, "repo_id").withColumn("is_sound", is_sound)
+
+
+def orphan_facts(event_facts: DataFrame, keys_by_dimension: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dimension, the keys that facts have and it lacks, and the events that an inner join to it would lose.
+
+    Each dimension is given as its key column alone, under the name that the facts use. A null key is no orphan.
+    """
+
+    def orphans(dimension: str, keys: DataFrame) -> DataFrame:
+        (key,) = keys.columns
+        unknown = event_facts.where(F.col(key).isNotNull()).groupBy(key).count().join(keys.distinct(), key, "left_anti")
+        return unknown.agg(
+            F.lit(dimension).alias("dimension"), F.count("*").alias("missing_keys"), total("count").alias("events")
+        )
+
+    return reduce(DataFrame.unionByName, starmap(orphans, keys_by_dimension.items()))
+
+
 def metric_totals(measures: DataFrame) -> DataFrame:
     """The grand totals of the daily fact's event counts."""
     counted = ("stars", "forks", "pushes", "prs_opened", "prs_merged", "issues_opened", "releases")

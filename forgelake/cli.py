@@ -14,6 +14,7 @@ from forgelake.model import queries as model_queries
 from forgelake.networks import queries as network_queries
 from forgelake.plans import daily, gold
 from forgelake.plans import queries as plan_queries
+from forgelake.plans.incremental import update_gold
 from forgelake.reports import queries as report_queries
 from forgelake.session import build_session
 from forgelake.sketches import queries as sketch_queries
@@ -22,7 +23,7 @@ from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming import queries as streaming_queries
 from forgelake.streaming.bronze import load_bronze
 from forgelake.streaming.live import LIVE_TABLES, update_live_table
-from forgelake.streaming.silver import load_silver
+from forgelake.streaming.silver import load_silver, readmit_quarantined
 
 _QUERY_MODULES = (
     report_queries,
@@ -35,6 +36,8 @@ _QUERY_MODULES = (
     streaming_queries,
 )
 
+_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the packages' ``queries`` modules, by name."""
@@ -48,11 +51,18 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the subcommand in ``arguments``, in a new session unless one is given."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in ready_made_queries().items():
-            print(f"{name:34} {inspect.getdoc(query).splitlines()[0]}")
+            settable = "".join(f" [{parameter}]" for parameter in _settable(query))
+            print(f"{name:34} {inspect.getdoc(query).splitlines()[0]}{settable}")
         return
+    if options.command == "query":
+        try:
+            options.set = _query_arguments(ready_made_queries()[options.name], options.set)
+        except ValueError as error:
+            parser.error(f"argument --set: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forgelake").setLevel(logging.INFO)
     options.run(spark or build_session(options.master), options)
@@ -75,15 +85,25 @@ def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
     load_silver(Warehouse.at(spark, options.warehouse), options.run_time)
 
 
+def _readmit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Insert the quarantined events that are valid by now."""
+    readmit_quarantined(Warehouse.at(spark, options.warehouse), options.run_time)
+
+
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the dimensions, and the facts of a date range."""
-    gold.build_gold(Warehouse.at(spark, options.warehouse), *options.dates, tuple(options.calendar))
+    gold.build_gold(Warehouse.at(spark, options.warehouse), *options.dates, options.calendar)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Update the star schema from the newly typed events alone, whatever their dates."""
+    update_gold(Warehouse.at(spark, options.warehouse))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run bronze, silver and gold in turn, retrying a stage that fails."""
     warehouse = Warehouse.at(spark, options.warehouse)
-    daily.refresh(warehouse, options.landing, options.run_time, *options.dates, tuple(options.calendar))
+    daily.refresh(warehouse, options.landing, options.run_time, *options.dates, options.calendar)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -104,13 +124,27 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = ready_made_queries()[options.name](spark, options.lake)
+    result = ready_made_queries()[options.name](spark, options.lake, **options.set)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=60)
 
 
+def _settable(query: Callable) -> dict[str, Callable[[str], object]]:
+    """The parameters of a query that can be given as text, each with the function that reads it."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: _READERS[each.annotation] for each in parameters if each.annotation in _READERS}
+
+
+def _query_arguments(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    readers = _settable(query)
+    texts = {name: text for name, _, text in (assignment.partition("=") for assignment in assignments)}
+    if unknown := sorted(texts.keys() - readers.keys()):
+        raise ValueError(f"{query.__name__} takes {', '.join(readers) or 'no parameters'}, not {', '.join(unknown)}")
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgelake", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names")
@@ -126,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = _option("warehouse", help="the warehouse's folder, whose last segment is its namespace")
     landing = _option("--landing", required=True, help="the folder of the hourly files")
     dates = _option("--dates", required=True, help="the fact dates to rebuild", **date_range)
-    calendar = _option("--calendar", default=gold.DEFAULT_CALENDAR, help="the span of the calendar", **date_range)
+    calendar = _option("--calendar", help="the span of the calendar; by default the years of the events", **date_range)
     run_time = _option(
         "--run-time",
         type=datetime.fromisoformat,
@@ -142,7 +176,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("bronze", _bronze, warehouse, landing)
     command("silver", _silver, warehouse, run_time)
+    command("readmit", _readmit, warehouse, run_time)
     command("gold", _gold, warehouse, dates, calendar)
+    command("update", _update, warehouse)
     command("refresh", _refresh, warehouse, landing, run_time, dates, calendar)
     command("compact", _compact, warehouse).add_argument("--dates", default=(), help="by default all", **date_range)
     command("follow", _follow, warehouse, run_time).add_argument("table", choices=LIVE_TABLES)
@@ -151,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="a name that `list` shows")
     query.add_argument("lake", help="a warehouse's folder, or a folder of exported tables")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter that `list` shows")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

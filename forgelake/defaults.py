@@ -8,6 +8,7 @@ RUN_TIME = datetime(2026, 7, 14, tzinfo=UTC)
 # First and last day of the calendar dimension.
 CALENDAR_START = date(2026, 5, 1)
 CALENDAR_END = date(2026, 12, 31)
+CALENDAR = (CALENDAR_START, CALENDAR_END)
 
 # Day that is looked up to check a calendar.
 CHECK_DAY = date(2026, 6, 1)

@@ -12,6 +12,7 @@ STAR = "WatchEvent"
 FORK = "ForkEvent"
 PULL_REQUEST = "PullRequestEvent"
 ISSUE = "IssuesEvent"
+ISSUE_COMMENT = "IssueCommentEvent"
 RELEASE = "ReleaseEvent"
 
 # Where a pull-request payload describes the repository that it targets.

@@ -15,6 +15,9 @@ from forgelake.operators.rules import split_tagged, tag_first_broken
 EARLIEST_EVENT = datetime(2011, 2, 12, tzinfo=UTC)
 CLOCK_TOLERANCE = timedelta(days=1)
 
+# The one reason for rejection that depends on the run time, and so may cease to apply.
+BAD_TIMESTAMP = "bad_timestamp"
+
 # Of several deliveries of one event, the first in this order counts.
 ARRIVAL_ORDER = ("_ingest_ts", "_ingest_file")
 
@@ -64,7 +67,7 @@ def tag_faults(events: DataFrame, run_time: datetime) -> DataFrame:
     """Add ``dq_reason`` to flat rows: the first quality rule that a row breaks, or null if it is valid."""
     rules = {
         "null_event_id": F.col("event_id").isNotNull(),
-        "bad_timestamp": F.col("created_at").between(EARLIEST_EVENT, as_utc(run_time) + CLOCK_TOLERANCE),
+        BAD_TIMESTAMP: F.col("created_at").between(EARLIEST_EVENT, as_utc(run_time) + CLOCK_TOLERANCE),
         "null_repo_id": F.col("repo_id").isNotNull(),
     }
     return tag_first_broken(events, "dq_reason", rules)

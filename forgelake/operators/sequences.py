@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.time import SECONDS_PER_HOUR, period_number
@@ -10,12 +10,14 @@ from forgelake.operators.skew import lookup
 from forgelake.storage.scratch import materialize
 
 
-def with_first_follower(starts: DataFrame, followers: DataFrame, keys: Sequence[str], since: str, at: str) -> DataFrame:
-    """Add ``at`` to ``starts``: the earliest time of a follower with the same keys at or after ``since``, or null.
+def with_first_follower(
+    starts: DataFrame, followers: DataFrame, keys: Sequence[str], at: str, follows: Column
+) -> DataFrame:
+    """Add ``at`` to ``starts``: the earliest time of a follower with the same keys that ``follows``, or null.
 
-    ``starts`` has one row per key, and ``followers`` has only the keys and ``at``.
+    ``starts`` has one row per key, and shares no other column with ``followers``.
     """
-    following = lookup(followers, starts, keys).where(F.col(at) >= F.col(since))
+    following = lookup(followers, starts, keys).where(follows).select(*starts.columns, at)
     return following.unionByName(starts, allowMissingColumns=True).groupBy(*starts.columns).agg(F.min(at).alias(at))
 
 

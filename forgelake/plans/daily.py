@@ -5,7 +5,7 @@ from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
-from forgelake.plans.gold import DEFAULT_CALENDAR, build_gold
+from forgelake.plans.gold import DateRange, build_gold
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.bronze import load_bronze
 from forgelake.streaming.silver import load_silver
@@ -21,7 +21,7 @@ def refresh(
     run_time: datetime,
     start: date,
     end: date,
-    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    calendar: DateRange | None = None,
     retries: int = RETRIES,
 ) -> None:
     """Load what has landed, and rebuild the facts from ``start`` through ``end``.

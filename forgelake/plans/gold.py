@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake import defaults
 from forgelake.model import dimensions, facts, tables
 from forgelake.model.dimensions import REPO_VERSIONING
 from forgelake.session import run_side_by_side
@@ -14,20 +13,22 @@ from forgelake.storage.compaction import TARGET_FILE_BYTES, compact
 from forgelake.storage.scratch import Scratch
 from forgelake.storage.warehouse import Warehouse
 
-DEFAULT_CALENDAR = (defaults.CALENDAR_START, defaults.CALENDAR_END)
+type DateRange = tuple[date, date]
+
+_NO_DATES = (date(1971, 1, 1), date(1970, 12, 31))
 
 
 def build_gold(
     warehouse: Warehouse,
     start: date,
     end: date,
-    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    calendar: DateRange | None = None,
     events: DataFrame | None = None,
 ) -> None:
     """Rebuild the dimensions from all events, and the facts for the dates from ``start`` through ``end``.
 
-    A late event reaches the facts when its date is rebuilt. ``calendar`` is the span of the date dimension, and
-    ``events`` defaults to the warehouse's own typed event table.
+    A late event reaches the facts when its date is rebuilt. ``calendar`` is the span of the date dimension, by default
+    the whole years of the events. ``events`` defaults to the warehouse's own typed event table.
     """
     if events is None:
         events = warehouse.read(tables.EVENTS)
@@ -35,7 +36,7 @@ def build_gold(
     def repositories_then_languages() -> None:
         run_side_by_side(
             warehouse.spark,
-            partial(merge_repo_versions, warehouse, events),
+            partial(merge_repo_versions, warehouse, dimensions.repo_states(events)),
             partial(rebuild_daily_metrics, warehouse, events, start, end),
         )
         daily = warehouse.read(tables.FACT_REPO_DAILY_METRICS)
@@ -47,14 +48,19 @@ def build_gold(
         partial(rebuild_event_facts, warehouse, events, start, end),
         partial(rebuild_actors, warehouse, events),
         partial(rebuild_event_types, warehouse, events),
-        partial(rebuild_calendar, warehouse, *calendar),
+        lambda: rebuild_calendar(warehouse, *(calendar or whole_years(*date_span(events)))),
     )
 
 
-def date_span(events: DataFrame) -> tuple[date, date]:
-    """The first and last date of ``events``, for a build of all dates; the default calendar if there are none."""
+def date_span(events: DataFrame) -> DateRange:
+    """The first and last date of ``events``, for a build of all dates; an empty range if there are none."""
     first, last = events.agg(F.min("event_date"), F.max("event_date")).first()
-    return DEFAULT_CALENDAR if first is None else (first, last)
+    return _NO_DATES if first is None else (first, last)
+
+
+def whole_years(first: date, last: date) -> DateRange:
+    """A range widened to the start of its first year and the end of its last."""
+    return date(first.year, 1, 1), date(last.year, 12, 31)
 
 
 def rebuild_calendar(warehouse: Warehouse, start: date, end: date) -> None:
@@ -72,15 +78,15 @@ def rebuild_event_types(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.table(tables.DIM_EVENT_TYPE).replace(dimensions.event_types(events))
 
 
-def merge_repo_versions(warehouse: Warehouse, events: DataFrame) -> None:
-    """Merge each repository's latest state in ``events`` into the stored history.
+def merge_repo_versions(warehouse: Warehouse, states: DataFrame) -> None:
+    """Merge the latest state of repositories, as ``dimensions.repo_states`` gives it, into the stored history.
 
     The history is replaced in one step, so a rename's closed and opened version appear together or not at all.
     """
     table = warehouse.table(tables.DIM_REPO)
     history = table.read()
     with Scratch(warehouse.spark, "repo-changes") as scratch:
-        changes = scratch.save(REPO_VERSIONING.changes(history, dimensions.repo_states(events)))
+        changes = scratch.save(REPO_VERSIONING.changes(history, states))
         if not changes.isEmpty():
             table.replace(REPO_VERSIONING.apply(history, changes))
 

@@ -11,7 +11,9 @@ from forgelake import defaults
 from forgelake.audits import star_schema
 from forgelake.functions.time import as_utc
 from forgelake.model import tables
+from forgelake.model.dimensions import repo_states
 from forgelake.plans import gold
+from forgelake.plans.incremental import update_gold
 from forgelake.sources.lake import open_lake
 from forgelake.storage.warehouse import Warehouse
 
@@ -61,7 +63,7 @@ def dim_repo_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's repository history after one merge. ``stored_sk`` is null for the versions that it opened."""
     lake, warehouse = open_lake(spark, data_dir), Warehouse.scratch(spark)
     warehouse.table(tables.DIM_REPO).replace(lake.repo_versions)
-    gold.merge_repo_versions(warehouse, lake.events)
+    gold.merge_repo_versions(warehouse, repo_states(lake.events))
     before = lake.repo_versions.select("repo_sk", F.col("repo_sk").alias("stored_sk"))
     return _versions_led_by("stored_sk", warehouse.read(tables.DIM_REPO).join(before, "repo_sk", "left"))
 
@@ -72,8 +74,8 @@ def dim_repo_successive_runs(
     """The repository history that grows from nothing: one merge at each of ``earlier_runs``, and one of all events."""
     events, warehouse = open_lake(spark, data_dir).events, Warehouse.scratch(spark)
     for run_time in earlier_runs:
-        gold.merge_repo_versions(warehouse, _arrived_before(events, run_time))
-    gold.merge_repo_versions(warehouse, events)
+        gold.merge_repo_versions(warehouse, repo_states(_arrived_before(events, run_time)))
+    gold.merge_repo_versions(warehouse, repo_states(events))
     as_opened = F.row_number().over(Window.partitionBy("repo_id").orderBy("repo_sk"))
     return _versions_led_by("version_no", warehouse.read(tables.DIM_REPO).withColumn("version_no", as_opened))
 
@@ -121,8 +123,17 @@ def gold_build(
     """What each table of the star schema holds after a build for all dates and a rerun for one date range."""
     lake, warehouse = open_lake(spark, data_dir), Warehouse.scratch(spark)
     warehouse.table(tables.DIM_REPO).replace(lake.repo_versions)
-    gold.build_gold(warehouse, *gold.date_span(lake.events), events=lake.events)
-    gold.build_gold(warehouse, start, end, events=lake.events)
+    gold.build_gold(warehouse, *gold.date_span(lake.events), defaults.CALENDAR, lake.events)
+    gold.build_gold(warehouse, start, end, defaults.CALENDAR, lake.events)
+    return star_schema.table_contents(warehouse)
+
+
+def gold_incremental(spark: SparkSession, data_dir: str, first_load: datetime = EARLIER_FACT_LOAD) -> DataFrame:
+    """What the star schema holds after an update at ``first_load``, and another from the later arrivals alone."""
+    events, warehouse = open_lake(spark, data_dir).events, Warehouse.scratch(spark)
+    for load in (_arrived_before(events, first_load), events.where(F.col("_ingest_ts") >= as_utc(first_load))):
+        warehouse.table(tables.EVENTS).append(load)
+        update_gold(warehouse)
     return star_schema.table_contents(warehouse)
 
 

@@ -1,5 +1,8 @@
 """What the star-schema jobs must leave in their tables, in DuckDB SQL over the exported tables, for the tests."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from forgelake.model import sql as model
 from forgelake.plans.queries import EARLIER_FACT_LOAD, EARLIER_MERGES
 
@@ -23,15 +26,17 @@ MERGED_REPO_VERSIONS = f"""
     FROM merged
     WHERE opens"""
 
-_STATES_BY_RUN = " UNION ALL ".join(
-    f"SELECT {run} AS run, * FROM ({model.repo_states(f'(SELECT * FROM silver_events WHERE {seen})')})"
-    for run, seen in enumerate([*(f"_ingest_ts < TIMESTAMPTZ '{moment}'" for moment in EARLIER_MERGES), "true"])
-)
 
-REPO_VERSIONS_OF_SUCCESSIVE_RUNS = f"""
+def _versions_after(earlier_runs: Sequence[datetime]) -> str:
+    """SQL for the history after a merge at each of ``earlier_runs`` and a last one of all events."""
+    states_by_run = " UNION ALL ".join(
+        f"SELECT {run} AS run, * FROM ({model.repo_states(f'(SELECT * FROM silver_events WHERE {seen})')})"
+        for run, seen in enumerate([*(f"_ingest_ts < TIMESTAMPTZ '{moment}'" for moment in earlier_runs), "true"])
+    )
+    return f"""
     WITH named AS (
         SELECT *, repo_name IS DISTINCT FROM lag(repo_name) OVER (PARTITION BY repo_id ORDER BY run) AS opens
-        FROM ({_STATES_BY_RUN})
+        FROM ({states_by_run})
         WHERE repo_name IS NOT NULL
     ), numbered AS (
         SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY repo_id ORDER BY run))::INTEGER AS version_no FROM named
@@ -46,14 +51,23 @@ REPO_VERSIONS_OF_SUCCESSIVE_RUNS = f"""
            effective_to IS NULL AS is_current
     FROM versions"""
 
-_COUNTED_AFTER_REBUILD = (
-    f"(SELECT * FROM silver_events WHERE {model.IN_REFRESH_RANGE} OR _ingest_ts < TIMESTAMPTZ '{EARLIER_FACT_LOAD}')"
-)
+
+REPO_VERSIONS_OF_SUCCESSIVE_RUNS = _versions_after(EARLIER_MERGES)
+
+_IN_FIRST_LOAD = f"_ingest_ts < TIMESTAMPTZ '{EARLIER_FACT_LOAD}'"
+
+_COUNTED_AFTER_REBUILD = f"(SELECT * FROM silver_events WHERE {model.IN_REFRESH_RANGE} OR {_IN_FIRST_LOAD})"
 
 DAILY_METRICS_AFTER_RANGE_REBUILD = f"""
     SELECT repo_id, event_date, events_total, stars, forks, pushes, unique_actors
     FROM ({model.daily_metrics(_COUNTED_AFTER_REBUILD)})"""
 
+_CONTENTS_FROM_EVENTS_ALONE = """
+    SELECT 'dim_actor' AS table_name, count(DISTINCT actor_id) AS row_count, NULL::BIGINT AS events FROM silver_events
+    UNION ALL SELECT 'dim_event_type', count(DISTINCT event_type), NULL FROM silver_events
+    UNION ALL SELECT 'fact_events', count(*), count(*) FROM silver_events
+    UNION ALL SELECT 'fact_repo_daily_metrics', count(DISTINCT (repo_id, event_date)), count(*) FROM silver_events"""
+
 STAR_SCHEMA_CONTENTS = f"""
     WITH versions AS ({MERGED_REPO_VERSIONS}), languages AS (
         SELECT repo_id, last(language ORDER BY stored_sk NULLS LAST) AS language
@@ -61,11 +75,27 @@ STAR_SCHEMA_CONTENTS = f"""
         WHERE is_current
         GROUP BY repo_id
     )
-    SELECT 'dim_date' AS table_name, count(*) AS row_count, NULL::BIGINT AS events FROM ({model.CALENDAR})
-    UNION ALL SELECT 'dim_actor', count(DISTINCT actor_id), NULL FROM silver_events
-    UNION ALL SELECT 'dim_event_type', count(DISTINCT event_type), NULL FROM silver_events
+    {_CONTENTS_FROM_EVENTS_ALONE}
+    UNION ALL SELECT 'dim_date', count(*), NULL FROM ({model.CALENDAR})
     UNION ALL SELECT 'dim_repo', count(*), NULL FROM versions
-    UNION ALL SELECT 'fact_events', count(*), count(*) FROM silver_events
-    UNION ALL SELECT 'fact_repo_daily_metrics', count(DISTINCT (repo_id, event_date)), count(*) FROM silver_events
     UNION ALL SELECT 'fact_language_trends', count(DISTINCT (event_date, language)), count(*)
               FROM silver_events JOIN languages USING (repo_id) WHERE language IS NOT NULL"""
+
+# A date that the second load does not touch keeps the languages that the first update knew.
+STAR_SCHEMA_CONTENTS_AFTER_UPDATES = f"""
+    WITH versions AS ({_versions_after([EARLIER_FACT_LOAD])}), with_language AS (
+        SELECT event_date,
+               if(bool_and({_IN_FIRST_LOAD}) OVER (PARTITION BY event_date), earlier.language, v.language) AS language
+        FROM silver_events e
+        LEFT JOIN ({model.repo_states(f"(SELECT * FROM silver_events WHERE {_IN_FIRST_LOAD})")}) earlier
+            ON earlier.repo_id = e.repo_id AND earlier.repo_name IS NOT NULL
+        LEFT JOIN versions v ON v.repo_id = e.repo_id AND v.is_current
+    )
+    {_CONTENTS_FROM_EVENTS_ALONE}
+    UNION ALL SELECT 'dim_date',
+                     coalesce(make_date(max(year(event_date)) + 1, 1, 1) - make_date(min(year(event_date)), 1, 1), 0),
+                     NULL
+              FROM silver_events
+    UNION ALL SELECT 'dim_repo', count(*), NULL FROM versions
+    UNION ALL SELECT 'fact_language_trends', count(DISTINCT (event_date, language)), count(*)
+              FROM with_language WHERE language IS NOT NULL"""

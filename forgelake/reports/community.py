@@ -125,7 +125,7 @@ def star_to_contribution_funnel(events: DataFrame) -> DataFrame:
     )
     forks = human.where(is_type(FORK)).select(*person, at.alias("forked_at"))
     return (
-        with_first_follower(stargazers, forks, person, since="starred_at", at="forked_at")
+        with_first_follower(stargazers, forks, person, "forked_at", F.col("forked_at") >= F.col("starred_at"))
         .groupBy("repo_id")
         .agg(
             F.count("*").alias("stargazers"),

@@ -132,6 +132,16 @@ def issue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.issue_backlog(open_lake(spark, data_dir).events)
 
 
+def issue_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each repository's issues get an answer from another person, and how long that takes."""
+    return workflow.issue_response_times(open_lake(spark, data_dir).events)
+
+
+def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each repository releases, and how long ago it last did."""
+    return workflow.release_cadence(open_lake(spark, data_dir).events)
+
+
 def events_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the repository version that was valid when it happened."""
     lake = open_lake(spark, data_dir)

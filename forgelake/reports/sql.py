@@ -2,7 +2,7 @@
 
 from forgelake import defaults
 from forgelake.model import sql as model
-from forgelake.model.sql import CURRENT_VERSIONS, EVENTS_WITH_LANGUAGE, HUMAN_EVENTS, json_integer
+from forgelake.model.sql import CURRENT_VERSIONS, EVENTS_WITH_LANGUAGE, HUMAN_EVENTS, json_integer, json_text
 
 _WEEK = "date_trunc('week', event_date)::DATE"
 _MONTH = "date_trunc('month', event_date)::DATE"
@@ -268,6 +268,39 @@ ISSUE_BACKLOG = f"""
         GROUP BY ALL
     ) d"""
 
+ISSUE_RESPONSE_TIMES = f"""
+    WITH numbered AS (
+        SELECT *, {json_integer("payload", "issue.number")} AS number FROM silver_events WHERE number IS NOT NULL
+    ), issues AS (
+        SELECT * FROM numbered
+        WHERE event_type = 'IssuesEvent' AND action = 'opened'
+        QUALIFY row_number() OVER (PARTITION BY repo_id, number ORDER BY created_at, event_id) = 1
+    ), waits AS (
+        SELECT i.repo_id, min(epoch_us(c.created_at) - epoch_us(i.created_at)) // 1000000 AS seconds
+        FROM issues i
+        LEFT JOIN numbered c ON c.repo_id = i.repo_id AND c.number = i.number AND c.created_at >= i.created_at
+            AND c.event_type = 'IssueCommentEvent' AND c.action = 'created' AND NOT c.is_bot
+            AND c.actor_id IS NOT NULL AND c.actor_id IS DISTINCT FROM i.actor_id
+        GROUP BY i.repo_id, i.number
+    )
+    SELECT repo_id, count(*) AS opened, count(seconds) AS answered, median(seconds)::DOUBLE AS median_seconds,
+           max(seconds) AS max_seconds
+    FROM waits
+    GROUP BY repo_id"""
+
+RELEASE_CADENCE = f"""
+    WITH releases AS (
+        SELECT *, nullif(event_date - lag(event_date) OVER (PARTITION BY repo_id ORDER BY event_date), 0) AS pause
+        FROM silver_events
+        WHERE event_type = 'ReleaseEvent'
+    )
+    SELECT repo_id, count(*) AS releases,
+           last({json_text("payload", "release.tag_name")} ORDER BY event_date, created_at, event_id) AS latest_tag,
+           max(event_date) AS last_release_date, avg(pause) AS mean_pause_days,
+           max(pause)::INTEGER AS longest_pause_days, ({_LAST_DATE} - max(event_date))::INTEGER AS days_since_release
+    FROM releases
+    GROUP BY repo_id"""
+
 EVENTS_WITH_NAME_AS_OF = """
     SELECT e.event_id, e.repo_id, v.repo_sk, v.repo_name AS name_as_of, v.owner AS owner_as_of,
            v.repo_name = e.repo_name AS name_matches

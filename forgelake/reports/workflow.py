@@ -1,14 +1,28 @@
-"""What the payloads tell about the work itself: commits, pull requests and issues."""
+"""What the payloads tell about the work itself: commits, pull requests, issues and releases."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.events import ISSUE, PULL_REQUEST, PUSH, is_type, latest, payload_at, payload_integer
+from forgelake.functions.events import (
+    ISSUE,
+    ISSUE_COMMENT,
+    PULL_REQUEST,
+    PUSH,
+    RELEASE,
+    event_order,
+    is_human,
+    is_type,
+    last_date,
+    latest,
+    payload_at,
+    payload_integer,
+)
 from forgelake.functions.json import json_at, parse_json
 from forgelake.functions.time import SECONDS_PER_HOUR, whole_seconds
 from forgelake.operators.columns import with_costly_column
 from forgelake.operators.ranking import exact_median
 from forgelake.operators.sequences import with_first_follower
+from forgelake.storage.scratch import materialize
 
 _COMMIT = "struct<sha: string, author: struct<name: string>, message: string, `distinct`: string>"
 
@@ -42,20 +56,32 @@ def pr_merge_times(events: DataFrame) -> DataFrame:
     """
     pull_request = ["repo_id", "number"]
     openings, merges = (_numbered(events, is_type(PULL_REQUEST, action), "number") for action in ("opened", "merged"))
-    waits = with_first_follower(
+    ended = with_first_follower(
         openings.groupBy(*pull_request).agg(F.min("created_at").alias("opened_at")),
-        merges.select(*pull_request, F.col("created_at").alias("merged_at")),
+        merges.select(*pull_request, F.col("created_at").alias("ended_at")),
         pull_request,
-        since="opened_at",
-        at="merged_at",
-    ).select("repo_id", whole_seconds("opened_at", "merged_at").alias("seconds"))
-    counts = waits.groupBy("repo_id").agg(
-        F.count("*").alias("opened"), F.count("seconds").alias("merged"), F.max("seconds").alias("max_seconds")
+        "ended_at",
+        F.col("ended_at") >= F.col("opened_at"),
     )
-    medians = exact_median(waits, "repo_id", "seconds", band_width=SECONDS_PER_HOUR)
-    return counts.join(medians, "repo_id", "left").select(
-        "repo_id", "opened", "merged", F.col("median").alias("median_seconds"), "max_seconds"
+    return _waits_per_repo(ended, "merged")
+
+
+def issue_response_times(events: DataFrame) -> DataFrame:
+    """Per repository: issues opened and answered, and the exact median and the longest wait for the first answer.
+
+    An answer is a comment at or after the issue's first ``opened`` action, by a human other than its author.
+    """
+    issue = ["repo_id", "number"]
+    openings = _numbered(events, is_type(ISSUE, "opened"), "issue.number").groupBy(*issue)
+    comments = _numbered(events, is_type(ISSUE_COMMENT, "created") & is_human(), "issue.number")
+    ended = with_first_follower(
+        openings.agg(F.min("created_at").alias("opened_at"), F.min_by("actor_id", event_order()).alias("author_id")),
+        comments.select(*issue, "actor_id", F.col("created_at").alias("ended_at")),
+        issue,
+        "ended_at",
+        (F.col("ended_at") >= F.col("opened_at")) & ~F.col("actor_id").eqNullSafe(F.col("author_id")),
     )
+    return _waits_per_repo(ended, "answered")
 
 
 def issue_backlog(events: DataFrame) -> DataFrame:
@@ -83,6 +109,43 @@ def issue_backlog(events: DataFrame) -> DataFrame:
     )
 
 
+def release_cadence(events: DataFrame) -> DataFrame:
+    """Per repository with a release: how many it has made, its latest tag, and the pauses between and since them.
+
+    Pauses are counted in days between the dates that have a release, and the last one runs to the table's last date.
+    """
+    pause = F.date_diff("event_date", F.lag("event_date").over(Window.partitionBy("repo_id").orderBy("event_date")))
+    return (
+        events.where(is_type(RELEASE))
+        .withColumn("tag", payload_at("release.tag_name"))
+        .groupBy("repo_id", "event_date")
+        .agg(F.count("*").alias("releases"), latest("tag").alias("tag"))
+        .withColumn("pause", pause)
+        .groupBy("repo_id")
+        .agg(
+            F.sum("releases").alias("releases"),
+            F.max_by("tag", "event_date").alias("latest_tag"),
+            F.max("event_date").alias("last_release_date"),
+            F.avg("pause").alias("mean_pause_days"),
+            F.max("pause").alias("longest_pause_days"),
+        )
+        .withColumn("days_since_release", F.date_diff(last_date(events), "last_release_date"))
+    )
+
+
+def _waits_per_repo(items: DataFrame, ended: str) -> DataFrame:
+    """Count the items that were opened and those that ``ended``, and sum up the seconds in between."""
+    # Counts and median read the waits several times, which must not parse the payloads again.
+    waits = materialize(items.select("repo_id", whole_seconds("opened_at", "ended_at").alias("seconds")), "waits")
+    counts = waits.groupBy("repo_id").agg(
+        F.count("*").alias("opened"), F.count("seconds").alias(ended), F.max("seconds").alias("max_seconds")
+    )
+    medians = exact_median(waits, "repo_id", "seconds", band_width=SECONDS_PER_HOUR)
+    return counts.join(medians, "repo_id", "left").select(
+        "repo_id", "opened", ended, F.col("median").alias("median_seconds"), "max_seconds"
+    )
+
+
 def _numbered(events: DataFrame, wanted: Column, path: str) -> DataFrame:
     """The wanted events whose payload has an integer at ``path``, with that as ``number``."""
     candidates = events.where(wanted & F.col("repo_id").isNotNull())

@@ -43,13 +43,18 @@ class Lake(ABC):
     @property
     def calendar(self) -> DataFrame:
         """The date dimension."""
-        return dimensions.calendar(self.spark, defaults.CALENDAR_START, defaults.CALENDAR_END)
+        return dimensions.calendar(self.spark, *defaults.CALENDAR)
 
     @property
     def actors(self) -> DataFrame:
         """The actor dimension."""
         return dimensions.actors(self.events)
 
+    @property
+    def event_types(self) -> DataFrame:
+        """The event-type dimension."""
+        return dimensions.event_types(self.events)
+
     @property
     def event_facts(self) -> DataFrame:
         """The slim event fact."""
@@ -135,6 +140,10 @@ class StoredLake(Lake):
     def actors(self) -> DataFrame:
         return self._warehouse.read(tables.DIM_ACTOR)
 
+    @property
+    def event_types(self) -> DataFrame:
+        return self._warehouse.read(tables.DIM_EVENT_TYPE)
+
     @property
     def event_facts(self) -> DataFrame:
         return self._warehouse.read(tables.FACT_EVENTS)

@@ -24,7 +24,9 @@ _CHUNK_BYTES = 2**20
 _HEADERS = {"User-Agent": "forgelake"}
 
 
-def land_files(batches: Iterable[pa.RecordBatch], source: str, landing: str, timeout: float) -> Iterator[pa.RecordBatch]:
+def land_files(
+    batches: Iterable[pa.RecordBatch], source: str, landing: str, timeout: float
+) -> Iterator[pa.RecordBatch]:
     """Land the file of each ``path``, given relative to the landing folder, and yield what became of it."""
     store, root = open_store(landing)
     schema = pa.schema([(name, pa.string()) for name in OUTCOME_COLUMNS])

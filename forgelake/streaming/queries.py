@@ -5,7 +5,7 @@ and returns what the job stored.
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,10 @@ from forgelake.sources.lake import open_lake
 from forgelake.sources.replay import plain_feed, raw_feed, replay
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming import actors, daily_metrics, fork_matches, hourly_activity, sessions
-from forgelake.streaming.silver import load_silver
+from forgelake.streaming.silver import load_silver, readmit_quarantined
+
+# A run time that lies before the newest events, as that of a job whose clock or parameter was wrong.
+STALE_RUN_TIME = defaults.RUN_TIME - timedelta(days=4)
 
 
 def silver_build(
@@ -40,6 +43,17 @@ def silver_quarantine(
     return rejected.select("dq_reason", "_ingest_file", *checked, "raw")
 
 
+def quarantine_readmission(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = STALE_RUN_TIME, run_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """The events that a load as of ``loaded_at`` rejects as future ones, and that are readmitted at ``run_time``."""
+    warehouse = Warehouse.scratch(spark)
+    _cleanse(warehouse, open_lake(spark, data_dir).deliveries, loaded_at, batches=1)
+    readmit_quarantined(warehouse, run_time)
+    _, readmitted = cleansing.split_faults(cleansing.tag_faults(warehouse.read(tables.EVENTS), loaded_at))
+    return readmitted.drop("dq_reason")
+
+
 def stream_hourly_activity(
     spark: SparkSession, data_dir: str, run_time: datetime = defaults.RUN_TIME, batches: int = 3
 ) -> DataFrame:

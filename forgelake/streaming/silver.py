@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgelake.model import cleansing
 from forgelake.model.tables import EVENTS, QUARANTINE
 from forgelake.operators.dedupe import first_unseen
 from forgelake.sources.raw_schema import raw_table
+from forgelake.storage.scratch import Scratch
 from forgelake.storage.table import MAX_BYTES_PER_BATCH
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain, store_batch
@@ -48,3 +50,16 @@ class SilverLoad:
 def load_silver(warehouse: Warehouse, run_time: datetime, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
     """Bring the typed event table and the quarantine up to date with the raw table, creating them if need be."""
     SilverLoad(warehouse).run(run_time, max_bytes_per_batch)
+
+
+def readmit_quarantined(warehouse: Warehouse, run_time: datetime) -> None:
+    """Check the quarantine again as of ``run_time``, and insert the events that have become valid.
+
+    Events that a load with too early a run time took for future ones would otherwise be lost for good, as the stream
+    never returns to them. The quarantine stays as it is, as the record of what was once rejected.
+    """
+    untimely = warehouse.read(QUARANTINE).where(F.col("dq_reason") == cleansing.BAD_TIMESTAMP).select("raw")
+    rows = cleansing.from_quarantine(untimely, *EVENTS.columns).drop("raw")
+    valid, _ = cleansing.split_faults(cleansing.tag_faults(rows, run_time))
+    with Scratch(warehouse.spark, "readmitted") as scratch:
+        SilverLoad(warehouse).insert_events(scratch.save(valid))

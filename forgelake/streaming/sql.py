@@ -2,6 +2,7 @@
 
 from forgelake.model import sql as model
 from forgelake.model.tables import EVENTS
+from forgelake.streaming.queries import STALE_RUN_TIME
 
 _VALID_DELIVERIES = f"SELECT * EXCLUDE (dq_reason) FROM ({model.TAGGED_DELIVERIES}) WHERE dq_reason IS NULL"
 _ALL_COLUMNS_NULLS_FIRST = ", ".join(f"{name} NULLS FIRST" for name in EVENTS.columns)
@@ -22,6 +23,12 @@ QUARANTINED_DELIVERIES = f"""
     FROM ({model.TAGGED_DELIVERIES})
     WHERE dq_reason IS NOT NULL"""
 
+_ONCE_IN_THE_FUTURE = f"created_at > TIMESTAMPTZ '{STALE_RUN_TIME}' + INTERVAL 24 HOURS"
+
+READMITTED_EVENTS = f"""
+    SELECT * FROM ({FIRST_VALID_DELIVERIES})
+    WHERE event_id NOT IN (SELECT event_id FROM ({_VALID_DELIVERIES}) WHERE NOT {_ONCE_IN_THE_FUTURE})"""
+
 HOURLY_ACTIVITY = f"""
     SELECT timezone('UTC', date_trunc('hour', timezone('UTC', created_at))) AS hour_start, event_type,
            count(*) AS events
