@@ -1,4 +1,4 @@
-"""Compare a Spark result with what DuckDB computes from the same Parquet files."""
+"""Compare a Spark result with plain rows, or with what DuckDB computes from the same Parquet files."""
 
 import math
 from pathlib import Path
@@ -8,33 +8,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with one view per table of an export."""
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-    return connection
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a result, or of some of its columns, sorted with nulls first. Times are in UTC."""
+    return sorted(_rows(result.select(*columns or "*").toArrow()), key=_key)
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    """The values of one column, sorted with nulls first."""
+    return [value for (value,) in rows_of(result, column)]
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     """The result of ``sql`` over an export."""
-    return _rows(connect(data_dir).sql(sql).to_arrow_table())
+    return _rows(_run(sql, data_dir))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     """Require the same column names, types and rows. Doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
-    assert _columns(actual) == _columns(expected)
-    actual_rows, expected_rows = (rows if ordered else sorted(rows, key=_key) for rows in map(_rows, (actual, expected)))
-    assert len(actual_rows) == len(expected_rows)
-    for got, wanted in zip(actual_rows, expected_rows, strict=True):
+    actual, expected = result.toArrow(), _run(sql, data_dir)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+    in_order = (rows if ordered else sorted(rows, key=_key) for rows in map(_rows, (actual, expected)))
+    for got, wanted in zip(*in_order, strict=True):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _run(sql: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        return connection.sql(sql).to_arrow_table()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(each.name, "timestamp" if pa.types.is_timestamp(each.type) else str(each.type)) for each in table.schema]
 
 
 def _rows(table: pa.Table) -> list[tuple]:
