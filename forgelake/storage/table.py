@@ -111,13 +111,13 @@ class Table:
             raise ValueError(f"{self.name} has no partitions; replace it whole")
         self._insert(rows, overwrite=True, rebalance=rebalance)
 
-    def replace_where(self, rows: DataFrame, partitions: Column) -> None:
+    def replace_where(self, rows: DataFrame, partitions: Column, rebalance: bool = True) -> None:
         """Make the partitions that meet a condition hold exactly ``rows``.
 
         A row outside them refuses the whole write. A partition among them that gets no row is cleared.
         """
         old_files = set(self.read().where(partitions).inputFiles())
-        self.replace_partitions(guard(rows, self.spec.partition_by[0], partitions, OutOfRange))
+        self.replace_partitions(guard(rows, self.spec.partition_by[0], partitions, OutOfRange), rebalance)
         if old_files:
             surviving = old_files.intersection(self.read().where(partitions).inputFiles())
             for folder in sorted({file.rpartition("/")[0] for file in surviving}):

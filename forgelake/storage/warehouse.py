@@ -4,6 +4,7 @@ import re
 import threading
 import uuid
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,7 +82,7 @@ class Warehouse:
             location = (self.folder / layer).path
             if not self.spark.catalog.databaseExists(name):
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
-            elif (known := self.spark.catalog.getDatabase(name).locationUri) != location:
+            elif (known := unquote(self.spark.catalog.getDatabase(name).locationUri)) != location:
                 raise ValueError(f"The catalog already has {name} at {known}, so it cannot be at {location}")
             self._databases.add(name)
         return name

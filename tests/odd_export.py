@@ -17,7 +17,7 @@ _TYPES = (
     *("ForkEvent", "IssuesEvent") * 2,
     *("ReleaseEvent", "IssueCommentEvent", "watchevent", "", None),
 )
-_ACTIONS = ("opened", "opened", "opened", "merged", "merged", "closed", "reopened", "created", "Opened", "closed ", None)
+_ACTIONS = (*["opened"] * 3, *["merged"] * 2, "closed", "reopened", "created", "Opened", "closed ", None)
 _LOGINS = ("wren", "wren", "ansel", "robot", "tidy[BOT]", "élan", "", None, "tidy[bot]", "night-BoT")
 _NAMES = ("wren/kiln", "wren/kiln", "wren/Kiln", "guild/kiln", "lone", "a/b/c", "/bare", "öl/werk", "")
 _LANGUAGES = ("Ash", "Ash", "ash", "Birch", "Çedar", "", None)
