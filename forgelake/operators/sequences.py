@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.time import SECONDS_PER_HOUR, period_number
 from forgelake.operators.skew import lookup
 from forgelake.storage.scratch import materialize
 
@@ -40,43 +39,45 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: str)
 
 
 def _ordered_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: str) -> DataFrame:
-    """Rows are ordered only within their hour.
+    """Find runs within evenly sized chunks of the order, which split a key even if all its rows share one instant.
 
-    A second pass, over one summary per key and hour, finds the runs that carry on across hours and the number of
-    runs before each hour.
+    A second pass, over one summary per key and chunk, finds the runs that carry on across chunks and the number of
+    runs before each chunk.
     """
-    in_hour = Window.partitionBy(key, "_hour").orderBy(time, tiebreak)
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(time, tiebreak)
     pieces = (
-        rows.withColumn("_hour", period_number(time, SECONDS_PER_HOUR))
-        .where(F.col("_hour").isNotNull())
-        .withColumn("_changed", ~F.lag(value).over(in_hour).eqNullSafe(F.col(value)))
-        .withColumn("_piece", F.count_if("_changed").over(in_hour))
-        .groupBy(key, "_hour", "_piece", value)
+        rows.repartitionByRange(key, time, tiebreak)
+        .withColumn("_chunk", F.spark_partition_id())
+        .withColumn("_changed", ~F.lag(value).over(in_chunk).eqNullSafe(F.col(value)))
+        .withColumn("_piece", F.count_if("_changed").over(in_chunk))
+        .groupBy(key, "_chunk", "_piece", value)
         .agg(F.count("*").alias("rows"), F.min(time).alias("start"))
     )
+    # The chunks' bounds come from a sample, so both readers of the pieces must see one and the same evaluation.
+    pieces = materialize(pieces, "run-pieces")
 
-    by_hour = Window.partitionBy(key).orderBy("_hour")
-    hours = (
-        pieces.groupBy(key, "_hour")
+    by_chunk = Window.partitionBy(key).orderBy("_chunk")
+    chunks = (
+        pieces.groupBy(key, "_chunk")
         .agg(
             F.max("_piece").alias("_pieces"),
             F.min_by(value, "_piece").alias("_first"),
             F.max_by(value, "_piece").alias("_last"),
             F.min("start").alias("start"),
         )
-        .withColumn("_carries_on", F.lag("_last").over(by_hour).eqNullSafe(F.col("_first")).cast("int"))
+        .withColumn("_carries_on", F.lag("_last").over(by_chunk).eqNullSafe(F.col("_first")).cast("int"))
         .select(
             key,
-            "_hour",
-            (F.sum(F.col("_pieces") - F.col("_carries_on")).over(by_hour) - F.col("_pieces")).alias("_runs_before"),
-            F.lead("start").over(by_hour).alias("_next_hour_start"),
+            "_chunk",
+            (F.sum(F.col("_pieces") - F.col("_carries_on")).over(by_chunk) - F.col("_pieces")).alias("_runs_before"),
+            F.lead("start").over(by_chunk).alias("_next_chunk_start"),
         )
     )
 
-    next_piece_start = F.lead("start").over(Window.partitionBy(key, "_hour").orderBy("_piece"))
+    next_piece_start = F.lead("start").over(Window.partitionBy(key, "_chunk").orderBy("_piece"))
     return (
-        pieces.join(hours, [key, "_hour"])
-        .withColumn("end", F.coalesce(next_piece_start, "_next_hour_start"))
+        pieces.join(chunks, [key, "_chunk"])
+        .withColumn("end", F.coalesce(next_piece_start, "_next_chunk_start"))
         .groupBy(key, (F.col("_runs_before") + F.col("_piece")).alias("run_no"), value)
-        .agg(F.sum("rows").alias("rows"), F.min("start").alias("start"), F.max_by("end", "_hour").alias("end"))
+        .agg(F.sum("rows").alias("rows"), F.min("start").alias("start"), F.max_by("end", "_chunk").alias("end"))
     )

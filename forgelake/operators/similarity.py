@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.ranking import top_per_key
-from forgelake.operators.skew import SALT, Salting, lookup
+from forgelake.operators.skew import Salting, lookup
 from forgelake.storage.scratch import Scratch, materialize
 
 # A member of more items than this is a hub.
@@ -100,9 +100,7 @@ def _as_other(items: DataFrame) -> DataFrame:
 
 
 def _meet(left: DataFrame, right: DataFrame, salting: Salting, spread_by: str) -> DataFrame:
-    """Join on the salting's key. A large group is worked through in blocks, by many tasks."""
-    met = salting.deal(left, spread_by).join(salting.copy(right), [salting.key, SALT])
-    return met.withColumn("common_hubs", F.col("hubs").bitwiseAND(F.col("other_hubs")))
+    return salting.join(left, right, spread_by).withColumn("common_hubs", F.col("hubs").bitwiseAND(F.col("other_hubs")))
 
 
 def _most_similar(pairs: DataFrame, keys: list[str], count: int) -> DataFrame:

@@ -39,7 +39,7 @@ def lookup(
 class Salting:
     """Splits the hot keys of a table, for windows and for joins that multiply rows, where ``lookup`` cannot help.
 
-    Both methods add the column ``SALT``. Group or join on it together with the key.
+    ``deal`` and ``copy`` add the column ``SALT``. Group or join on it together with the key.
 
     Attributes:
         key: The column whose values may be hot.
@@ -65,6 +65,15 @@ class Salting:
         """Repeat each row for all of its key's salts."""
         return self._salted(rows, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
+    def join(self, dealt: DataFrame, copied: DataFrame, spread_by: str) -> DataFrame:
+        """Inner join of many rows to many, in which a hot key's matches are made in blocks by many tasks.
+
+        The number of tasks is fixed, since adaptive execution would go by the small input and not the large output.
+        """
+        tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = self.deal(dealt, spread_by).repartition(tasks, self.key, SALT)
+        return blocks.join(self.copy(copied).hint("merge"), [self.key, SALT]).drop(SALT)
+
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(F.broadcast(self.hot_keys), self.key, "left").withColumn(SALT, salt).drop("_salts")
 

@@ -9,6 +9,7 @@ from forgelake.functions.time import month_start, week_start
 from forgelake.model.dimensions import current_attribute
 from forgelake.operators.columns import with_costly_column
 from forgelake.operators.skew import lookup
+from forgelake.storage.scratch import materialize
 
 
 def language_share(language_trends: DataFrame) -> DataFrame:
@@ -24,9 +25,8 @@ def language_weekly_shift(language_trends: DataFrame) -> DataFrame:
 
     A language has a row even in a week without its events, so that its fall to nothing shows.
     """
-    weekly = language_trends.groupBy(week_start("event_date").alias("week_start"), "language").agg(
-        F.sum("events").alias("events")
-    )
+    by_language = language_trends.groupBy(week_start("event_date").alias("week_start"), "language")
+    weekly = materialize(by_language.agg(F.sum("events").alias("events")), "language-weeks")
     # The calendar bounds both collections.
     all_weeks = weekly.agg(F.collect_set("week_start")).scalar()
     by_week = F.map_from_entries(F.collect_list(F.struct("week_start", "events")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import FORK, PULL_REQUEST, is_type
 from forgelake.functions.time import period_number, shifted, utc_week, whole_seconds
-from forgelake.operators.skew import lookup
+from forgelake.operators.skew import Salting
 from forgelake.storage.schema import TableSpec
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain, store_batch, weeks_within_reach
@@ -17,6 +17,9 @@ INPUT_COLUMNS = ("event_id", "event_type", "action", "repo_id", "actor_id", "cre
 # A pull request belongs to a fork if it is opened at most this long after it.
 MAX_WAIT = timedelta(hours=168)
 
+# More pull requests than this by one actor in one repository and period are matched by several tasks.
+_PULL_REQUESTS_PER_TASK = 256
+
 # Every fork and opened pull request so far, waiting for partners that may arrive at any time.
 CANDIDATES = TableSpec(
     "live",
@@ -56,38 +59,37 @@ def follow_fork_matches(warehouse: Warehouse, events: DataFrame, max_wait: timed
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         within_reach = F.col("week").isin(weeks_within_reach(batch, max_wait))
         earlier = candidates.read().where(within_reach & (F.col("batch_id") < batch_id)).drop("week", "batch_id")
-        of_new_forks = match_forks(batch, earlier.unionByName(batch), max_wait)
-        store_batch(matches, of_new_forks.unionByName(match_forks(earlier, batch, max_wait)), batch_id)
+        store_batch(matches, new_matches(earlier, batch, max_wait), batch_id)
         store_batch(candidates, batch.withColumn("week", utc_week("created_at")), batch_id)
 
     relevant = events.where(F.col("actor_id").isNotNull() & (is_type(FORK) | is_type(PULL_REQUEST, "opened")))
     drain(relevant.select(*INPUT_COLUMNS).drop("action"), warehouse.progress(FORK_MATCHES.name), match_batch)
 
 
-def match_forks(with_forks: DataFrame, with_pull_requests: DataFrame, max_wait: timedelta) -> DataFrame:
-    """Pair the forks of one set of candidates with the pull requests of another, per repository and actor.
+def new_matches(earlier: DataFrame, arriving: DataFrame, max_wait: timedelta) -> DataFrame:
+    """The pairs of a fork and a pull request, per repository and actor, of which at least one is ``arriving``.
 
     Time is part of the join key, in periods as long as the wait, so a fork meets only the pull requests of its own
-    period and the next, and not all that its actor ever opened.
+    period and the next. So is whether the pull request is new, so that earlier pairs are never formed again.
     """
+    candidates = earlier.withColumn("is_new", F.lit(False)).unionByName(arriving.withColumn("is_new", F.lit(True)))
     period = period_number("created_at", int(max_wait.total_seconds()))
-    forks = with_forks.where(is_type(FORK)).select(
-        "repo_id",
-        "actor_id",
-        F.explode(F.array(period, period + 1)).alias("period"),
-        F.col("event_id").alias("fork_event_id"),
-        F.col("created_at").alias("forked_at"),
+    place = F.struct("repo_id", "actor_id", "period", "is_new").alias("place")
+    forks = (
+        candidates.where(is_type(FORK))
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumn("is_new", F.explode(F.when(F.col("is_new"), F.lit([False, True])).otherwise(F.lit([True]))))
+        .select(place, F.col("event_id").alias("fork_event_id"), F.col("created_at").alias("forked_at"))
     )
-    pull_requests = with_pull_requests.where(is_type(PULL_REQUEST)).select(
-        "repo_id",
-        "actor_id",
-        period.alias("period"),
-        F.col("event_id").alias("pr_event_id"),
-        F.col("created_at").alias("opened_at"),
+    pull_requests = (
+        candidates.where(is_type(PULL_REQUEST))
+        .withColumn("period", period)
+        .select(place, F.col("event_id").alias("pr_event_id"), F.col("created_at").alias("opened_at"))
     )
     return (
-        lookup(forks, pull_requests, ["repo_id", "actor_id", "period"])
+        Salting.of(pull_requests, "place", _PULL_REQUESTS_PER_TASK)
+        .join(pull_requests, forks, spread_by="pr_event_id")
         .where(F.col("opened_at").between(F.col("forked_at"), shifted("forked_at", max_wait)))
         .withColumn("wait_seconds", whole_seconds("forked_at", "opened_at"))
-        .select("fork_event_id", "pr_event_id", "repo_id", "actor_id", "wait_seconds")
+        .select("fork_event_id", "pr_event_id", "place.repo_id", "place.actor_id", "wait_seconds")
     )

@@ -13,7 +13,7 @@ from forgelake.reports import queries as reports
 from forgelake.session import temporary_settings
 from forgelake.sources.lake import open_lake
 from tests.building import event, events
-from tests.test_queries_match_sql import READERS, each_of
+from tests.statements import READERS, each_of
 
 
 @pytest.fixture

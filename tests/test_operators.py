@@ -15,6 +15,7 @@ from forgelake.operators.ranking import exact_median, number_values
 from forgelake.operators.sequences import value_runs
 from forgelake.operators.sessions import merge_spans
 from forgelake.operators.skew import SALT, Salting, lookup
+from forgelake.session import temporary_settings
 from tests.building import at
 from tests.comparing import rows_of, values_of
 
@@ -62,7 +63,7 @@ def test_salting_splits_only_hot_keys_and_loses_no_match(spark):
     dealt, copied = salting.deal(rows, "id"), salting.copy(rows.select("k").distinct())
     assert max(Counter(rows_of(dealt, "k", SALT)).values()) < 150
     assert copied.count() == 2_000 + 10
-    assert values_of(dealt.join(copied, ["k", SALT]), "id") == list(range(3_000))
+    assert values_of(salting.join(rows, rows.select("k").distinct(), "id"), "id") == list(range(3_000))
 
 
 @pytest.mark.parametrize("band_width", [1, 7, 1_000])
@@ -111,7 +112,7 @@ def test_as_of_join_finds_the_highest_valid_version(spark, few_versions):
     assert rows_of(joined, "id", "value") == [*((number, valid(key, time)) for number, key, time in given), (400, None)]
 
 
-def test_runs_of_a_value_carry_on_across_hours(spark):
+def test_runs_of_a_value_carry_on_across_chunks(spark):
     random = Random(3)
     given = []
     for number in range(400):
@@ -124,7 +125,9 @@ def test_runs_of_a_value_carry_on_across_hours(spark):
         ends = [times[0] for _, times in runs[1:]] + [None]
         for number, ((value, times), end) in enumerate(zip(runs, ends, strict=True), start=1):
             expected.append((key, number, value, len(times), times[0], end))
-    assert rows_of(value_runs(rows, "k", "v", "t", "id")) == expected
+    many_chunks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    with temporary_settings(spark, many_chunks):
+        assert rows_of(value_runs(rows, "k", "v", "t", "id")) == expected
 
 
 def test_spans_merge_up_to_exactly_the_gap(spark):
