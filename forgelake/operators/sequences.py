@@ -16,7 +16,7 @@ def with_first_follower(
 
     ``starts`` has one row per key, and shares no other column with ``followers``.
     """
-    following = lookup(followers, starts, keys).where(follows).select(*starts.columns, at)
+    following = lookup(followers.distinct(), starts, keys).where(follows).select(*starts.columns, at)
     return following.unionByName(starts, allowMissingColumns=True).groupBy(*starts.columns).agg(F.min(at).alias(at))
 
 

@@ -1,22 +1,34 @@
 """Merge time spans that lie close together into sessions."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.time import period_number, shifted
 from forgelake.operators.skew import lookup
 
 
+def bursts(rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+    """Collapse the rows that share their keys and a ``gap``-long slot of the clock, and so surely share a session.
+
+    A burst has its ``start``, ``end`` and number of ``rows``.
+    """
+    spans = rows.groupBy(*keys, _slot(time, gap)).agg(
+        F.min(time).alias("start"), F.max(time).alias("end"), F.count("*").alias("rows")
+    )
+    return spans.drop("_slot")
+
+
 def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
     """Widen each row's ``start`` and ``end`` to those of its session: the key's spans chained by at most ``gap``.
 
-    A single event is a span without length, and a stored session is a span too, so this also extends and unites
-    sessions. Spans that start in the same ``gap``-long slot of the clock always share a session. Only one row per
+    A burst of events is a span, and a stored session is a span too, so this also extends and unites sessions.
+    Spans that start in the same ``gap``-long slot of the clock always share a session. Only one row per
     key and slot is therefore put in order, which the clock bounds however busy the key is.
     """
-    slotted = spans.withColumn("_slot", period_number(start, int(gap.total_seconds())))
+    slotted = spans.select("*", _slot(start, gap))
     slots = slotted.groupBy(key, "_slot").agg(F.min(start).alias(start), F.max(end).alias(end))
 
     in_order = Window.partitionBy(key).orderBy("_slot")
@@ -28,3 +40,7 @@ def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: timedelta
         .select(key, "_slot", F.min(start).over(session).alias(start), F.max(end).over(session).alias(end))
     )
     return lookup(slotted.drop(start, end), bounds, [key, "_slot"]).select(*spans.columns)
+
+
+def _slot(time: str, gap: timedelta) -> Column:
+    return period_number(time, int(gap.total_seconds())).alias("_slot")

@@ -24,7 +24,8 @@ def lookup(
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing downstream
     reuses that shuffle. An aggregate on the same key, before or after the join, silently rules that out. Joining on
-    the key and its hash gives the join shuffles of its own.
+    the key and its hash gives the join shuffles of its own. Skew is measured in compressed bytes, and so misses a
+    flood of identical rows: collapse those first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, attributes))

@@ -61,7 +61,7 @@ def language_overlap(events: DataFrame, repo_versions: DataFrame) -> DataFrame:
     Every language shrinks to one theta sketch, which can be intersected as well as merged. Only these sketches are
     set against each other, so the pairs depend on the list of languages and not on the number of people or events.
     """
-    visits = events.where(is_human()).select("repo_id", "actor_id")
+    visits = events.where(is_human()).select("repo_id", "actor_id").distinct()
     audiences = (
         lookup(visits, current_attribute(repo_versions, "language"), "repo_id")
         .groupBy("language")

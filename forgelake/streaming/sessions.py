@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import is_human
 from forgelake.functions.time import shifted, utc_week
-from forgelake.operators.sessions import merge_spans
+from forgelake.operators.sessions import bursts, merge_spans
 from forgelake.operators.skew import lookup
 from forgelake.session import run_side_by_side
 from forgelake.storage.schema import TableSpec
@@ -83,8 +83,8 @@ def merge_visits(stored: DataFrame, events: DataFrame, gap: timedelta) -> DataFr
     reach = events.groupBy("actor_id").agg(shifted(F.min("created_at"), -gap).alias("reach"))
     judged = lookup(stored, reach, "actor_id", "left")
     reachable = (F.col("session_end") >= F.col("reach")).eqNullSafe(True)
-    moments = {"session_start": F.col("created_at"), "session_end": F.col("created_at"), "events": F.lit(1)}
-    new_spans = events.withColumns(moments).drop("created_at")
+    names = {"start": "session_start", "end": "session_end", "rows": "events"}
+    new_spans = bursts(events, ["actor_id", "repo_id"], "created_at", gap).withColumnsRenamed(names)
     spans = judged.where(reachable).drop("reach", "end_week").unionByName(new_spans)
     return (
         merge_spans(spans, "actor_id", "session_start", "session_end", gap)
