@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.audits import queries as audit_queries
 from forgelake.learning import queries as learning_queries
 from forgelake.model import queries as model_queries
+from forgelake.model.tables import DIMENSIONS, EVENTS, FACTS, QUARANTINE, RAW_EVENTS
 from forgelake.networks import queries as network_queries
 from forgelake.plans import daily, gold
 from forgelake.plans import queries as plan_queries
@@ -19,6 +20,7 @@ from forgelake.reports import queries as report_queries
 from forgelake.session import build_session
 from forgelake.sketches import queries as sketch_queries
 from forgelake.sources import archive
+from forgelake.sources.raw_schema import raw_table
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming import queries as streaming_queries
 from forgelake.streaming.bronze import load_bronze
@@ -103,7 +105,7 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run bronze, silver and gold in turn, retrying a stage that fails."""
     warehouse = Warehouse.at(spark, options.warehouse)
-    daily.refresh(warehouse, options.landing, options.run_time, *options.dates, options.calendar)
+    daily.refresh(warehouse, options.landing, options.run_time, options.dates, options.calendar)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,8 +120,14 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the tables of a warehouse."""
-    print(*Warehouse.at(spark, options.warehouse).table_names(), sep="\n")
+    """List the tables of a warehouse, with the stored columns of those of the event model."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    specs = {f"{spec.layer}.{spec.name}": spec for spec in (RAW_EVENTS, EVENTS, QUARANTINE, *DIMENSIONS, *FACTS)}
+    for name in warehouse.table_names():
+        print(name)
+        if spec := specs.get(name):
+            rows = raw_table(warehouse).read() if spec is RAW_EVENTS else warehouse.read(spec)
+            print(*(f"    {column} {kind}" for column, kind in rows.dtypes), sep="\n")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -159,7 +167,6 @@ def _parser() -> argparse.ArgumentParser:
     date_range = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
     warehouse = _option("warehouse", help="the warehouse's folder, whose last segment is its namespace")
     landing = _option("--landing", required=True, help="the folder of the hourly files")
-    dates = _option("--dates", required=True, help="the fact dates to rebuild", **date_range)
     calendar = _option("--calendar", help="the span of the calendar; by default the years of the events", **date_range)
     run_time = _option(
         "--run-time",
@@ -177,9 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     command("bronze", _bronze, warehouse, landing)
     command("silver", _silver, warehouse, run_time)
     command("readmit", _readmit, warehouse, run_time)
-    command("gold", _gold, warehouse, dates, calendar)
+    build = command("gold", _gold, warehouse, calendar)
+    build.add_argument("--dates", required=True, help="the fact dates to rebuild", **date_range)
     command("update", _update, warehouse)
-    command("refresh", _refresh, warehouse, landing, run_time, dates, calendar)
+    refresh = command("refresh", _refresh, warehouse, landing, run_time, calendar)
+    refresh.add_argument("--dates", help="the fact dates to rebuild; without them, update replaces gold", **date_range)
     command("compact", _compact, warehouse).add_argument("--dates", default=(), help="by default all", **date_range)
     command("follow", _follow, warehouse, run_time).add_argument("table", choices=LIVE_TABLES)
     command("tables", _tables, warehouse)

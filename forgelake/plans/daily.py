@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from forgelake.plans.gold import DateRange, build_gold
+from forgelake.plans.incremental import update_gold
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.bronze import load_bronze
 from forgelake.streaming.silver import load_silver
@@ -19,19 +20,21 @@ def refresh(
     warehouse: Warehouse,
     landing: str,
     run_time: datetime,
-    start: date,
-    end: date,
+    dates: DateRange | None = None,
     calendar: DateRange | None = None,
     retries: int = RETRIES,
 ) -> None:
-    """Load what has landed, and rebuild the facts from ``start`` through ``end``.
+    """Load what has landed, and rebuild the star schema with the facts of an inclusive range of ``dates``.
+
+    Without a range, the star schema is updated from the new events alone, and the calendar follows them.
 
     The three stages share data only through tables, and each starts once the one before has succeeded. A stage that
     fails is tried again from its saved progress.
     """
     _run_stage("bronze", partial(load_bronze, warehouse, landing), retries)
     _run_stage("silver", partial(load_silver, warehouse, run_time), retries)
-    _run_stage("gold", partial(build_gold, warehouse, start, end, calendar), retries)
+    gold = partial(build_gold, warehouse, *dates, calendar) if dates else partial(update_gold, warehouse)
+    _run_stage("gold", gold, retries)
 
 
 def _run_stage(name: str, stage: Callable[[], None], retries: int) -> None:

@@ -4,7 +4,7 @@
 one mergeable row per actor and repository instead, and finds the dates itself, those of late events included.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -17,6 +17,7 @@ from forgelake.model import dimensions, facts, tables
 from forgelake.plans import gold
 from forgelake.session import run_side_by_side
 from forgelake.storage.schema import TableSpec
+from forgelake.storage.table import MAX_BYTES_PER_BATCH
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.actors import ACTORS
 from forgelake.streaming.runner import drain
@@ -35,33 +36,53 @@ REPO_SIGHTINGS = TableSpec(
     required=("repo_id",),
 )
 
+# The dates and types of the events that have been taken in but not published yet.
+UNPUBLISHED = TableSpec("gold", "unpublished", {"event_date": "date", "event_type": "string"})
+
 _DESCRIBING = ("event_type", "event_date", "actor_id", "actor_login", "is_bot", "repo_id", "repo_name")
 
 
-def update_gold(warehouse: Warehouse) -> None:
+def update_gold(warehouse: Warehouse, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
     """Take the typed events that are new since the last update into the star schema.
 
-    The tables end up as if ``build_gold`` had run for exactly the dates of those events. Every step may be repeated,
-    so a failed update is simply started again.
+    The tables end up as if ``build_gold`` had run for exactly the dates of those events. Nothing is published until
+    the last batch is in, as a part of a backlog may show names that are long out of date. Every step may be
+    repeated, so a failed update is simply started again.
     """
     payload = F.when(is_type(PULL_REQUEST), F.col("payload")).alias("payload")
-    arriving = warehouse.table(tables.EVENTS).stream().select("event_id", "created_at", *_DESCRIBING, payload)
+    events = warehouse.table(tables.EVENTS).stream(max_bytes_per_batch)
+    arriving = events.select("event_id", "created_at", *_DESCRIBING, payload)
     drain(arriving, warehouse.progress("gold"), partial(_take_in, warehouse))
 
+    unpublished = warehouse.table(UNPUBLISHED)
+    if dates := unpublished.read().agg(F.collect_set("event_date")).first()[0]:
+        _publish(warehouse, dates, unpublished.read().select("event_type"))
+        unpublished.replace(unpublished.read().limit(0))
+
 
 def _take_in(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
-    dates = batch.agg(F.collect_set("event_date")).first()[0]
-    if not dates:
-        return
+    def merge(spec: TableSpec, new_rows: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
+        table = warehouse.table(spec)
+        table.replace(merged(table.read().unionByName(new_rows)))
+
+    run_side_by_side(
+        warehouse.spark,
+        partial(merge, REPO_SIGHTINGS, dimensions.repo_sightings(batch), dimensions.merge_repo_sightings),
+        partial(merge, ACTOR_SIGHTINGS, dimensions.actor_sightings(batch), dimensions.merge_actor_sightings),
+        partial(merge, UNPUBLISHED, batch.select(*UNPUBLISHED.columns), lambda rows: rows.distinct()),
+    )
+
+
+def _publish(warehouse: Warehouse, dates: list[date], new_types: DataFrame) -> None:
     touched = F.col("event_date").isin(dates)
     events = warehouse.read(tables.EVENTS).where(touched)
     run_side_by_side(
         warehouse.spark,
-        lambda: _merge_repos(warehouse, batch),
+        lambda: gold.merge_repo_versions(warehouse, dimensions.as_repo_states(warehouse.read(REPO_SIGHTINGS))),
         lambda: warehouse.table(tables.FACT_REPO_DAILY_METRICS).replace_where(facts.daily_metrics(events), touched),
         lambda: warehouse.table(tables.FACT_EVENTS).replace_where(facts.event_facts(events), touched),
-        lambda: _merge_actors(warehouse, batch),
-        lambda: _merge_event_types(warehouse, batch),
+        lambda: warehouse.table(tables.DIM_ACTOR).replace(warehouse.read(ACTOR_SIGHTINGS).drop("as_of")),
+        lambda: gold.rebuild_event_types(warehouse, warehouse.read(tables.DIM_EVENT_TYPE).unionByName(new_types)),
         lambda: _extend_calendar(warehouse, dates),
     )
     daily = warehouse.read(tables.FACT_REPO_DAILY_METRICS).where(touched)
@@ -69,22 +90,6 @@ def _take_in(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
     warehouse.table(tables.FACT_LANGUAGE_TRENDS).replace_where(languages, touched)
 
 
-def _merge_repos(warehouse: Warehouse, batch: DataFrame) -> None:
-    known = warehouse.table(REPO_SIGHTINGS)
-    known.replace(dimensions.merge_repo_sightings(known.read().unionByName(dimensions.repo_sightings(batch))))
-    gold.merge_repo_versions(warehouse, dimensions.as_repo_states(known.read()))
-
-
-def _merge_actors(warehouse: Warehouse, batch: DataFrame) -> None:
-    known = warehouse.table(ACTOR_SIGHTINGS)
-    known.replace(dimensions.merge_actor_sightings(known.read().unionByName(dimensions.actor_sightings(batch))))
-    warehouse.table(tables.DIM_ACTOR).replace(known.read().drop("as_of"))
-
-
-def _merge_event_types(warehouse: Warehouse, batch: DataFrame) -> None:
-    gold.rebuild_event_types(warehouse, warehouse.read(tables.DIM_EVENT_TYPE).unionByName(batch.select("event_type")))
-
-
 def _extend_calendar(warehouse: Warehouse, dates: Collection[date]) -> None:
     stored = tuple(warehouse.read(tables.DIM_DATE).agg(F.min("date"), F.max("date")).first())
     days = [*dates, *filter(None, stored)]

@@ -28,7 +28,7 @@ class Folder:
 
     def holds(self, name: str) -> bool:
         """Whether the folder has a file or folder of that name."""
-        return self._store.exists(self._new_path(self._path, name))
+        return self._store.exists(self._child(name))
 
     def names(self, pattern: str = "*") -> list[str]:
         """Names of the entries that match a glob pattern; none if the folder is missing."""
@@ -43,7 +43,14 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Put an empty file in the folder. It appears at once or not at all."""
-        self._store.create(self._new_path(self._path, name)).close()
+        self._store.create(self._child(name)).close()
+
+    def marked_at(self, name: str) -> int | None:
+        """When a file of the folder was last written, in milliseconds; None if there is no such file."""
+        return self._store.getFileStatus(self._child(name)).getModificationTime() if self.holds(name) else None
+
+    def _child(self, name: str):
+        return self._new_path(self._path, name)
 
 
 class OwnFolder(Folder):
@@ -57,5 +64,5 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         """Delete the folder. Spark's success marker goes first, so that a half-deleted copy never looks complete."""
-        self._store.delete(self._new_path(self._path, "_SUCCESS"), False)
+        self._store.delete(self._child("_SUCCESS"), False)
         self._store.delete(self._path, True)

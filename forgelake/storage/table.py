@@ -2,6 +2,8 @@
 
 import logging
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
@@ -23,6 +25,7 @@ NEVER_TOO_OLD = "36500d"
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 _GENERATION = "_generation-"
+_LAST_WRITE = ".last-write"
 _WRITE_SETTINGS = {
     # Output becomes visible when the job succeeds, not task by task.
     "mapreduce.fileoutputcommitter.algorithm.version": "1",
@@ -52,9 +55,11 @@ class Table:
         self.name = name
         self.folder = folder
         self.spark = folder.spark
+        self._last_write: int | None = None
 
     def register(self) -> None:
         """Create the table if it is missing. Files from an earlier session are adopted, so no metastore is needed."""
+        self._last_write = self.folder.marked_at(_LAST_WRITE)
         had_files = self.folder.exists()
         location = self.folder if self.spec.partition_by else self._generation_folder(self._generation())
         location.create()
@@ -68,6 +73,11 @@ class Table:
         elif had_files:
             self._point_at(location)
 
+    def catch_up(self) -> None:
+        """Adopt what another process has written since, of which a catalog without a metastore knows nothing."""
+        if self.folder.marked_at(_LAST_WRITE) != self._last_write:
+            self.register()
+
     def read(self) -> DataFrame:
         """The rows as they are stored now, with the declared columns first and in their order."""
         self.spark.catalog.refreshTable(self.name)
@@ -100,10 +110,10 @@ class Table:
             raise ValueError(f"{self.name} is partitioned; replace a range of its partitions")
         generation = self._generation() + 1
         idle = self._generation_folder(generation)
-        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS), refusing_broken_rows(self.name):
+        with self._writing(rows):
             self._conformed(rows).write.parquet(idle.path, mode="overwrite")
-        idle.mark(f"{_GENERATION}{generation}")
-        self._point_at(idle)
+            idle.mark(f"{_GENERATION}{generation}")
+            self._point_at(idle)
 
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions for which there are rows, and leave all others alone."""
@@ -159,10 +169,19 @@ class Table:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         if self.spec.cluster_by:
             rows = rows.sortWithinPartitions(*self.spec.partition_by, self.spec.cluster_by)
+        with self._writing(rows):
+            rows.write.insertInto(self.name, overwrite=overwrite)
+
+    @contextmanager
+    def _writing(self, rows: DataFrame) -> Iterator[None]:
+        """The settings of a write, and the notice to other processes: before it too, in case this one is killed."""
         # Under the default attempt number, a commit would adopt the task output that a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**30) + 1)}
+        self.folder.mark(_LAST_WRITE)
         with temporary_settings(rows.sparkSession, _WRITE_SETTINGS | attempt), refusing_broken_rows(self.name):
-            rows.write.insertInto(self.name, overwrite=overwrite)
+            yield
+        self.folder.mark(_LAST_WRITE)
+        self._last_write = self.folder.marked_at(_LAST_WRITE)
 
     def _clear_partition(self, folder: str) -> None:
         named = (unquote(unquote(part)).split("=", 1) for part in folder.split("/")[-len(self.spec.partition_by) :])

@@ -70,7 +70,9 @@ class Warehouse:
     def _registered(self, spec: TableSpec) -> Table:
         with self._registering:
             name = f"{self._database(spec.layer)}.{spec.name}"
-            if name not in self._tables:
+            if name in self._tables:
+                self._tables[name].catch_up()
+            else:
                 table = Table(spec, name, self.folder / f"{spec.layer}/{spec.name}")
                 table.register()
                 self._tables[name] = table

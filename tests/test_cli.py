@@ -26,7 +26,7 @@ def test_files_of_the_archive_end_up_in_the_reports(spark, tmp_path, capsys):
     assert query("star_momentum") == [("wren/kiln", 2, None, 2)]
     assert query("activity_patterns", "--set", "limit=1") == [("Wednesday", 12, "WatchEvent", 2)]
     assert query("quarantine_reasons") == [("null_event_id", 1)]
-    assert "gold.fact_language_trends" in run("tables", warehouse)
+    assert {"gold.fact_language_trends", "    share_of_events double"} < set(run("tables", warehouse))
 
     write_lines(source / "2026-07-02-0.json.gz", record("late", "2025-06-01T00:00:00Z"))
     run(*fetch, "--hours", "2026-07-02-0", "2026-07-02-0")

@@ -80,8 +80,9 @@ def test_updates_equal_full_builds_and_rewrite_only_the_dates_they_touch(spark,
     update_gold(warehouse)
     untouched = warehouse.table(tables.FACT_EVENTS).read_dates(date(2026, 6, 9), date(2026, 6, 9)).inputFiles()
     warehouse.table(tables.EVENTS).append(late)
-    with crashing_before_progress_is_saved():
-        update_gold(warehouse)
+    for crash in (crashing_before_progress_is_saved(), crashing_at(gold, "merge_repo_versions")):
+        with crash:
+            update_gold(warehouse)
     update_gold(warehouse)
 
     for spec in (*tables.DIMENSIONS, *tables.FACTS):
@@ -90,6 +91,14 @@ def test_updates_equal_full_builds_and_rewrite_only_the_dates_they_touch(spark,
     assert set(untouched) < set(warehouse.read(tables.FACT_EVENTS).inputFiles())
 
 
+def test_a_backlog_in_many_batches_does_not_bring_back_old_names(spark, warehouse):
+    merge(warehouse, "2026-06-02", (1, "new/name", None))
+    for day, name in (("2026-06-01", "old/name"), ("2026-06-02", "new/name")):
+        warehouse.table(tables.EVENTS).append(events(spark, event(day, repo_name=name)))
+    update_gold(warehouse, max_bytes_per_batch=1)
+    assert rows_of(warehouse.read(tables.DIM_REPO), *VERSION) == [(1, FIRST_SEEN, None, True, "new/name", None)]
+
+
 @pytest.mark.parametrize(("failures", "last_stages"), [(2, ["build_gold"]), (3, [])])
 def test_a_stage_is_retried_twice_and_the_next_waits_for_it(warehouse, failures, last_stages):
     stages = Mock()
@@ -97,5 +106,5 @@ def test_a_stage_is_retried_twice_and_the_next_waits_for_it(warehouse, failures,
     names = ("load_bronze", "load_silver", "build_gold")
     outcome = nullcontext() if last_stages else pytest.raises(OSError, match="made up")
     with patch.multiple(daily, **{name: getattr(stages, name) for name in names}), outcome:
-        daily.refresh(warehouse, "landing", at("2026-07-14"), date(2026, 7, 1), date(2026, 7, 1))
+        daily.refresh(warehouse, "landing", at("2026-07-14"), (date(2026, 7, 1), date(2026, 7, 1)))
     assert [name for name, *_ in stages.mock_calls] == ["load_bronze", *["load_silver"] * 3, *last_stages]

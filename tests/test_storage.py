@@ -109,6 +109,17 @@ def test_a_new_catalog_finds_the_stored_tables(spark, tmp_path):
         Warehouse(spark, "reopened", str(tmp_path / "elsewhere")).read(PLAIN)
 
 
+@pytest.mark.parametrize(("spec", "write"), [(PLAIN, Table.replace), (DATED, Table.replace_partitions)])
+def test_a_long_lived_session_sees_what_another_process_wrote(spark, warehouse, spec, write):
+    ours = warehouse.table(spec)
+    write(ours, notes(spark, "ours", 1))
+    # A second catalog entry over the same folder stands for the other process.
+    theirs = Table(spec, f"{ours.name}_elsewhere", ours.folder)
+    theirs.register()
+    write(theirs, notes(spark, "theirs", 1, 2))
+    assert values_of(warehouse.read(spec), "note") == ["theirs", "theirs"]
+
+
 def test_a_namespace_must_be_a_plain_name(spark):
     with pytest.raises(ValueError, match="namespace"):
         Warehouse(spark, "../other")
