@@ -20,30 +20,65 @@ def nearest_by_overlap(memberships: DataFrame, count: int, min_shared: int, hub_
     A row has ``item``, ``other``, ``shared`` members (at least ``min_shared``), their Jaccard ``similarity``, and its
     ``place``; ties go to the lower ``other``.
 
-    Pairing all items of a member costs the square of their number, so one member of nearly everything would cost
-    more than all the rest. The largest hubs are therefore never expanded, though they count in full. Each item
-    carries its hubs as a bit mask, which adds their part to the pairs that ordinary members bring together; and of
-    the pairs that share only hubs, just those are formed that can still reach the top.
+    Pairs are found through the members that they share, at a cost that grows with the square of a member's items.
+    Two things would make that explode, and both are answered without forming their pairs: a crowd of items with the
+    same members, and a member of nearly everything.
     """
     with Scratch(memberships.sparkSession, "overlap") as scratch:
         memberships = scratch.save(memberships)
-        hubs = scratch.save(_largest_hubs(memberships, hub_degree))
-        marked = memberships.join(F.broadcast(hubs), "member", "left")
-        items = scratch.save(
-            marked.groupBy("item")
-            .agg(F.count("*").alias("size"), F.zeroifnull(F.bit_or("bit")).alias("hubs"))
-            .where(F.col("size") >= min_shared)
+        stand_ins = scratch.save(_stand_ins(memberships, count, min_shared))
+        if stand_ins.isEmpty():
+            return materialize(_nearest(memberships, count, min_shared, hub_degree, scratch), "nearest")
+        searched = scratch.save(lookup(memberships, stand_ins, "item", "left_anti"))
+        nearest = scratch.save(_nearest(searched, count, min_shared, hub_degree, scratch))
+        copied = lookup(stand_ins, nearest.withColumnRenamed("item", "stand_in"), "stand_in").drop("stand_in")
+        return materialize(nearest.unionByName(copied), "nearest")
+
+
+def _stand_ins(memberships: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Each ``item`` that need not be searched, with the ``stand_in`` that has the very same neighbours.
+
+    Twins have the same size and the same members, apart from members of no other item. Any other item finds twins
+    equally similar and prefers the lower ones. So a twin after the first ``count`` is nobody's neighbour, and all
+    such twins have the same neighbours. Sets of members are compared by a 128-bit digest.
+    """
+    degrees = memberships.groupBy("member").count()
+    is_common = F.col("count") > 1
+    digest = F.array(*(F.bit_xor(F.when(is_common, F.xxhash64(F.lit(seed), "member"))) for seed in (1, 2)))
+    items = (
+        lookup(memberships, degrees, "member")
+        .groupBy("item")
+        .agg(F.count("*").alias("size"), F.count_if(is_common).alias("common"), digest.alias("digest"))
+        .where(F.col("common") >= min_shared)
+    )
+    twins = ["size", "common", "digest"]
+    stand_ins = top_per_key(items, twins, ["item"], count + 1).where(F.col("place") > count)
+    paired = lookup(items, stand_ins.withColumnRenamed("item", "stand_in"), twins)
+    return paired.where(F.col("item") > F.col("stand_in")).select("item", "stand_in")
+
+
+def _nearest(memberships: DataFrame, count: int, min_shared: int, hub_degree: int, scratch: Scratch) -> DataFrame:
+    """The search itself, in which the largest hubs are never expanded, though they count in full.
+
+    Each item carries its hubs as a bit mask, which adds their part to the pairs that ordinary members bring
+    together. Of the pairs that share only hubs, just those are formed that can still reach the top.
+    """
+    hubs = scratch.save(_largest_hubs(memberships, hub_degree))
+    marked = memberships.join(F.broadcast(hubs), "member", "left")
+    items = scratch.save(
+        marked.groupBy("item")
+        .agg(F.count("*").alias("size"), F.zeroifnull(F.bit_or("bit")).alias("hubs"))
+        .where(F.col("size") >= min_shared)
+    )
+    ordinary = marked.where(F.col("bit").isNull()).drop("bit")
+    pairs = _through_ordinary_members(ordinary, items, hub_degree).where(F.col("shared") >= min_shared)
+    if hubs.count() >= min_shared:
+        pairs = (
+            pairs.unionByName(_through_hubs_alone(items, count, min_shared, hub_degree))
+            .groupBy("item", "size", "other", "other_size")
+            .agg(F.max("shared").alias("shared"))
         )
-        ordinary = marked.where(F.col("bit").isNull()).drop("bit")
-        pairs = _through_ordinary_members(ordinary, items, hub_degree).where(F.col("shared") >= min_shared)
-        if hubs.count() >= min_shared:
-            pairs = (
-                pairs.unionByName(_through_hubs_alone(items, count, min_shared, hub_degree))
-                .groupBy("item", "size", "other", "other_size")
-                .agg(F.max("shared").alias("shared"))
-            )
-        nearest = _most_similar(pairs, ["item"], count)
-        return materialize(nearest.select("item", "other", "place", "shared", "similarity"), "nearest")
+    return _most_similar(pairs, ["item"], count).select("item", "other", "place", "shared", "similarity")
 
 
 def _largest_hubs(memberships: DataFrame, hub_degree: int) -> DataFrame:

@@ -28,6 +28,8 @@ def lookup(
     flood of identical rows: collapse those first.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if unlike := [key for key in keys if dict(rows.dtypes)[key] != dict(attributes.dtypes)[key]]:
+        raise TypeError(f"Keys must have the same type on both sides to have the same hash, unlike {unlike}")
     left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, attributes))
     if only_if is None:
         return left.join(right, [*keys, "_hash"], how).drop("_hash")

@@ -65,9 +65,7 @@ def test_rank_equals_the_walk_taken_step_by_step(spark, rows_per_salt):
     assert spark.conf.getAll == settings_before
 
 
-@pytest.mark.parametrize("hubs", [1, 5, 70])
-def test_nearest_items_are_exact_although_hubs_are_not_expanded(spark, hubs):
-    links = memberships(seed=hubs, hubs=hubs)
+def assert_nearest_are_exact(spark, links: set[tuple[int, int]]) -> None:
     members_of, expected = grouped(links), []
     for item, mine in members_of.items():
         shared_with = {other: len(mine & theirs) for other, theirs in members_of.items() if other != item}
@@ -76,3 +74,21 @@ def test_nearest_items_are_exact_although_hubs_are_not_expanded(spark, hubs):
 
     given = spark.createDataFrame(list(links), "item bigint, member bigint")
     assert rows_of(nearest_by_overlap(given, count=3, min_shared=2, hub_degree=10)) == sorted(expected)
+
+
+@pytest.mark.parametrize("hubs", [1, 5, 70])
+def test_nearest_items_are_exact_although_hubs_are_not_expanded(spark, hubs):
+    assert_nearest_are_exact(spark, memberships(seed=hubs, hubs=hubs))
+
+
+def test_nearest_items_are_exact_although_most_twins_are_not_searched(spark):
+    crowd = {(item, member) for item in range(100, 130) for member in (1, 2, 3)}
+    private_members = {(item, 1_000 + item) for item in range(100, 130, 2)}
+    assert_nearest_are_exact(spark, memberships(seed=2, hubs=2) | crowd | private_members)
+
+
+def test_a_crowd_of_twins_is_not_paired(spark):
+    # Pairing these would take ten billion rows.
+    crowd = spark.range(10_000 * 100).selectExpr("id div 100 AS item", "id % 100 AS member")
+    nearest = nearest_by_overlap(crowd, count=1, min_shared=2)
+    assert rows_of(nearest) == [(item, 0 if item else 1, 1, 100, 1.0) for item in range(10_000)]

@@ -57,6 +57,11 @@ def test_lookup_is_a_plain_join(spark, how):
     assert rows_of(lookup(left, right, "k", how, smaller)) == rows_of(expected)
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
+
+
 def test_salting_splits_only_hot_keys_and_loses_no_match(spark):
     rows = spark.range(3_000).withColumn("k", F.when(F.col("id") < 1_000, 0).otherwise(F.col("id")))
     salting = Salting.of(rows, "k", rows_per_salt=100)
