@@ -1,11 +1,10 @@
 """Sort repositories into segments by the kind of activity that they see."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.learning.features import TYPE_SHARES, type_shares
-from forgelake.learning.models import Learned, as_vector
+from forgelake.learning.models import Learned, cluster
 from forgelake.storage.scratch import materialize
 
 
@@ -16,14 +15,8 @@ def segment_repos(events: DataFrame, segments: int = 5, min_events: int = 10, se
     """
     shares = list(TYPE_SHARES)
     per_repo = events.groupBy("repo_id").agg(F.count("*").alias("events"), *type_shares())
-    points = materialize(per_repo.where(F.col("events") >= min_events).drop("events"), "repo-mix")
-    lowest, highest = points.agg(F.min(F.struct(*shares)), F.max(F.struct(*shares))).first()
-    if lowest == highest:
-        # Spark's k-means fails unless at least two points differ.
-        assigned = points.withColumn("segment", F.lit(0))
-    else:
-        vectors = points.select("*", as_vector(shares))
-        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-        assigned = kmeans.fit(vectors).transform(vectors).drop("features")
+    active = materialize(per_repo.where(F.col("events") >= min_events).drop("events"), "repo-mix")
+    points = active.withColumn("point", F.array(*shares))
+    assigned = cluster(points, "segment", k=segments, seed=seed, maxIter=100, tol=1e-3)
     profiles = assigned.groupBy("segment").agg(F.count("*").alias("repos"), *(F.avg(s).alias(s) for s in shares))
     return Learned(assigned, {"segments": [row.asDict() for row in sorted(profiles.collect())]})

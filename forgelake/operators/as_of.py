@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.functions.time import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from forgelake.operators.ranking import number_values
+from forgelake.functions.time import MICROS_PER_SECOND
+from forgelake.operators.ranking import with_places
 from forgelake.operators.skew import lookup
 from forgelake.storage.scratch import Scratch, materialize
 
@@ -53,8 +53,7 @@ def _from_short_lists(rows: DataFrame, spans: DataFrame, key: str, at: Column) -
 def _timeline(spans: DataFrame, minutes: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Cut each key's time at the given minutes and at every start and end, and find the ``_value`` of each piece."""
     bounds = spans.select(key, "rank", F.explode(F.array("start", "end")).alias("_at"))
-    cuts = bounds.drop("rank").unionByName(minutes)
-    cuts = scratch.save(number_values(cuts, key, "_at", band_width=SECONDS_PER_HOUR * MICROS_PER_SECOND))
+    cuts = scratch.save(with_places(bounds.drop("rank").unionByName(minutes).distinct(), key, ["_at"], scratch))
     ranges = (
         lookup(bounds, cuts, [key, "_at"])
         .groupBy(key, "rank")

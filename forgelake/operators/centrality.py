@@ -1,22 +1,19 @@
 """Rank the items of a two-sided network by a damped random walk from items to members and back."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.numbers import total
 from forgelake.operators.skew import ROWS_PER_SALT, SALT, Salting, lookup
-from forgelake.session import temporary_settings
+from forgelake.session import task_count, temporary_settings
 from forgelake.storage.scratch import Scratch, materialize
 
 # Scores are saved this often, which keeps plans short and limits what a lost executor costs.
 _STEPS_PER_SAVE = 5
 
-# A task of a step gets at most this many links, so that the scores it looks them up in always fit in memory.
-_MOST_LINKS_PER_TASK = 2_000_000
-
 # A hub is cut into pieces of which a task holds about this many.
 _SALTS_PER_TASK = 4
 
@@ -34,10 +31,10 @@ def bipartite_rank(links: DataFrame, steps: int, damping: float, rows_per_salt:
     with Scratch(spark, "rank") as scratch:
         links = scratch.save(_with_degree(_with_degree(links, links, "item"), links, "member"))
         items = links.select("item", F.col("item_degree").alias("members")).distinct()
-        item_count, link_count = items.agg(F.count("*"), F.sum("members")).first()
+        item_count, link_count = items.agg(F.count("*"), total("members")).first()
         even_share = 1 / max(item_count, 1)
-        tasks = _task_count(link_count or 1, spark.sparkContext.defaultParallelism, rows_per_salt)
-        hub_degree = max(rows_per_salt, (link_count or 0) // (tasks * _SALTS_PER_TASK))
+        tasks = task_count(spark, link_count, fewest_rows=rows_per_salt)
+        hub_degree = max(rows_per_salt, link_count // (tasks * _SALTS_PER_TASK))
 
         # All steps have the same, known size. Planning each stage anew would only cost time and the links' layout.
         fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
@@ -59,11 +56,6 @@ def _with_degree(rows: DataFrame, links: DataFrame, side: str) -> DataFrame:
     return lookup(rows, links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side)
 
 
-def _task_count(links: int, cores: int, fewest_links_per_task: int) -> int:
-    """One task per core, but fewer for a tiny network and more for a huge one."""
-    return max(min(cores, math.ceil(links / fewest_links_per_task)), math.ceil(links / _MOST_LINKS_PER_TASK))
-
-
 @contextmanager
 def _flow(links: DataFrame, sender: str, receiver: str, hub_degree: int, scratch: Scratch) -> Iterator[Flow]:
     """A function from the senders' scores to what each receiver gets when every sender splits its score equally.
@@ -83,6 +75,7 @@ def _flow(links: DataFrame, sender: str, receiver: str, hub_degree: int, scratch
 
     def pass_on(scores: DataFrame) -> DataFrame:
         scores = salting.copy(scores) if salting else scores
+        # A task has no more senders than links, which are limited, so its hash table of scores fits in memory.
         return shares.join(scores.hint("shuffle_hash"), keys).groupBy(receiver).agg(received)
 
     try:

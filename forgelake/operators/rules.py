@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.operators.columns import with_costly_column
+
 
 def tag_first_broken(rows: DataFrame, tag: str, rules: Mapping[str, Column]) -> DataFrame:
     """Add the column ``tag``: the name of the first rule that is not true for the row, or null if all are."""
     broken = (F.when(~holds.eqNullSafe(True), F.lit(name)) for name, holds in rules.items())
-    return rows.withColumn(tag, F.coalesce(*broken))
+    return with_costly_column(rows, tag, F.coalesce(*broken))
 
 
 def split_tagged(rows: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from forgelake.storage.warehouse import Warehouse
 
 type DateRange = tuple[date, date]
 
+# A reversed range holds no date. This one stays reversed when it is widened to whole years.
 _NO_DATES = (date(1971, 1, 1), date(1970, 12, 31))
 
 

@@ -1,5 +1,6 @@
 """Start a Spark session, and share one between jobs that run side by side."""
 
+import math
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -30,6 +31,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: int, fewest_rows: int = 20_000, most_rows: int = 2_000_000) -> int:
+    """Tasks for each step of an iterative job: one per core, but fewer for a tiny input and more for a huge one."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_rows))
+    return max(1, busy_cores, math.ceil(rows / most_rows))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block. When threads overlap, the last one out restores the caller's values."""

@@ -1,6 +1,7 @@
 """The models: their quality on held-out data, measured apart from their own reports, and what they must not see."""
 
-from datetime import timedelta
+import itertools
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from forgelake.learning.forecast import forecast_stars
 from forgelake.learning.people import predict_returns, score_bots
-from forgelake.learning.recommendations import recommend_repos
+from forgelake.learning.recommendations import Recommender, best_offers, first_visits, recommend_repos
 from forgelake.learning.segments import segment_repos
 from forgelake.model.sql import ACTORS, HUMAN_EVENTS
 from forgelake.sources.lake import open_lake
+from forgelake.storage.scratch import Scratch
 from tests.building import event, events
 from tests.comparing import assert_matches_sql, rows_of, sql_rows
 
@@ -110,7 +112,19 @@ def test_recommendations_are_unstarred_and_hit_more_stars_than_the_trend(lake, l
     assert {actor for actor, _ in starred} <= set(offers.actor_id)
     assert (offers.groupby("actor_id").repo_id.nunique() == 10).all()
     assert not (offers.groupby("actor_id").score.diff() > 0).any()
-    assert learned.quality["hit_rate"] > learned.quality["trending_hit_rate"] > 0
+    assert learned.quality["hit_rate"] > 1.05 * learned.quality["trending_hit_rate"] > 0
+
+
+def test_the_candidates_hold_the_best_of_all_repositories(spark, odd_export):
+    with Scratch(spark, "test") as scratch:
+        visits = scratch.save(first_visits(open_lake(spark, odd_export).events))
+        recommender = Recommender(visits, date(2026, 7, 1), scratch)
+        people, repos = map(set, zip(*rows_of(visits, "actor_id", "repo_id"), strict=True))
+        all_pairs = spark.createDataFrame(list(itertools.product(people, repos)), "actor_id bigint, repo_id bigint")
+        few, every = scratch.save(recommender.candidates(3)), scratch.save(recommender.chances(all_pairs))
+        assert few.count() < every.count() / 2
+        for weights in ({"trend": 0.9, "interest": 0.1}, {"trend": 0.1, "interest": 0.8, "own_work": 0.1}):
+            assert rows_of(best_offers(few, weights, 3)) == rows_of(best_offers(every, weights, 3))
 
 
 def test_with_one_kind_of_label_there_is_a_score_but_no_quality(spark):

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.as_of import join_as_of
 from forgelake.operators.dedupe import first_unseen, keep_first, sift
-from forgelake.operators.ranking import exact_median, number_values
+from forgelake.operators.ranking import exact_median, with_places
 from forgelake.operators.sequences import value_runs
 from forgelake.operators.sessions import merge_spans
 from forgelake.operators.skew import SALT, Salting, lookup
 from forgelake.session import temporary_settings
+from forgelake.storage.scratch import Scratch
 from tests.building import at
 from tests.comparing import rows_of, values_of
 
 START = at("2026-03-08 00:00")
+MANY_CHUNKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
 
 
 def hot_key(random: Random) -> int:
@@ -72,18 +74,23 @@ def test_salting_splits_only_hot_keys_and_loses_no_match(spark):
 
 
 @pytest.mark.parametrize("band_width", [1, 7, 1_000])
-def test_medians_and_places_do_not_depend_on_the_bands(spark, band_width):
+def test_medians_do_not_depend_on_the_bands(spark, band_width):
     random = Random(band_width)
     given = [(hot_key(random), random.randrange(-40, 40)) for _ in range(150)] + [(7, 3), (8, 1), (8, 900)]
     rows = spark.createDataFrame([*given, (7, None), (9, None), (None, 1)], "k int, v bigint")
     groups = {key: [value for other, value in given if other == key] for key, _ in given}
     medians = {key: statistics.median(values) for key, values in groups.items()}
     assert dict(rows_of(exact_median(rows, "k", "v", band_width))) == medians
-    assert rows_of(number_values(rows, "k", "v", band_width)) == [
-        (key, value, place, len(set(values)))
-        for key, values in sorted(groups.items())
-        for place, value in enumerate(sorted(set(values)))
-    ]
+
+
+def test_places_run_on_across_chunks(spark):
+    random = Random(5)
+    given = {(hot_key(random), random.randrange(500)) for _ in range(300)}
+    groups = {key: sorted((value for other, value in given if other == key), reverse=True) for key, _ in given}
+    expected = [(key, value, groups[key].index(value), len(groups[key])) for key, value in sorted(given)]
+    with temporary_settings(spark, MANY_CHUNKS), Scratch(spark, "test") as scratch:
+        rows = spark.createDataFrame(list(given), "k int, v int")
+        assert rows_of(with_places(rows, "k", [F.desc("v")], scratch)) == expected
 
 
 @pytest.mark.parametrize("few_versions", [0, 20, 1_000], ids=["all crowded", "one crowded", "none crowded"])
@@ -130,8 +137,7 @@ def test_runs_of_a_value_carry_on_across_chunks(spark):
         ends = [times[0] for _, times in runs[1:]] + [None]
         for number, ((value, times), end) in enumerate(zip(runs, ends, strict=True), start=1):
             expected.append((key, number, value, len(times), times[0], end))
-    many_chunks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
-    with temporary_settings(spark, many_chunks):
+    with temporary_settings(spark, MANY_CHUNKS):
         assert rows_of(value_runs(rows, "k", "v", "t", "id")) == expected
 
 
