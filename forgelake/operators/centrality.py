@@ -17,6 +17,9 @@ _STEPS_PER_SAVE = 5
 # A hub is cut into pieces of which a task holds about this many.
 _SALTS_PER_TASK = 4
 
+# All steps have the same, known size and shape, so they share one layout and one copy of the generated code.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 type Flow = Callable[[DataFrame], DataFrame]
 
 
@@ -36,10 +39,8 @@ def bipartite_rank(links: DataFrame, steps: int, damping: float, rows_per_salt:
         tasks = task_count(spark, link_count, fewest_rows=rows_per_salt)
         hub_degree = max(rows_per_salt, link_count // (tasks * _SALTS_PER_TASK))
 
-        # All steps have the same, known size. Planning each stage anew would only cost time and the links' layout.
-        fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
         with (
-            temporary_settings(spark, fixed_plans),
+            temporary_settings(spark, _FIXED_PLANS | {"spark.sql.shuffle.partitions": str(tasks)}),
             _flow(links, "item", "member", hub_degree, scratch) as to_members,
             _flow(links, "member", "item", hub_degree, scratch) as to_items,
         ):
