@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A sieve has at most this many rows of two integers, whatever the number of keys, which makes it safe to broadcast.
-# With ten million keys it lets about one foreign key in a hundred pass, and with fifty million one in ten.
+# With ten million keys it lets one foreign key in four hundred pass, and with fifty million one in ten.
 SIEVE_WORDS = 2**22
 
 

@@ -32,7 +32,7 @@ def lines_per_file(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def stream_records(
-    spark: SparkSession, landing: str, max_files_per_batch: int, large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, landing: str, max_bytes_per_batch: int, large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
     """One row per non-blank line of each landed file, with its lineage.
 
@@ -40,7 +40,7 @@ def stream_records(
     ``_corrupt_record`` keeps the line. One task has to unpack a whole gzip file, but parsing costs far more, so the
     lines of a large file are dealt out to all cores first. No other line is shuffled.
     """
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=NEVER_TOO_OLD)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=NEVER_TOO_OLD)
     lines = reader.text(landing, **_LANDED_LINES).select("value", "_metadata.file_path", "_metadata.file_size")
     is_large = F.col("file_size") > large_file_bytes
     dealt_out = lines.where(is_large).repartition(spark.sparkContext.defaultParallelism)

@@ -41,7 +41,7 @@ def test_each_file_is_loaded_once_even_if_it_looks_years_old(warehouse, tmp_path
     load_bronze(warehouse, str(tmp_path))
     os.utime(land(tmp_path, "2015-01-01-0.json.gz", record("2")), (10**9, 10**9))
     land(tmp_path, "2026-07-01-1.json.gz")
-    load_bronze(warehouse, str(tmp_path), max_files_per_batch=1)
+    load_bronze(warehouse, str(tmp_path), max_bytes_per_batch=1)
     load_bronze(warehouse, str(tmp_path))
     assert values_of(raw_table(warehouse).read(), "id") == ["1", "2"]
 
