@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.time import MICROS_PER_SECOND
 from forgelake.operators.ranking import with_places
-from forgelake.operators.skew import lookup
+from forgelake.operators.skew import ROWS_PER_SALT, SALT, Salting, lookup
 from forgelake.storage.scratch import Scratch, materialize
 
 # A key with more versions than this is crowded.
@@ -16,42 +16,65 @@ _NEVER = 2**62
 
 
 def join_as_of(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, few_versions: int = FEW_VERSIONS
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    row_id: str,
+    few_versions: int = FEW_VERSIONS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Add ``value`` to each row: that of the version of its key that was valid at ``time``, or null if none was.
 
     ``versions`` has the key, a unique integer ``rank``, a ``value``, and the times ``start`` and ``end``. The end is
     excluded, and null while a version is open. Where versions overlap, the highest rank wins.
 
-    Nearly every key has few versions, and its rows choose from that short list. The versions of a crowded key are
-    resolved into a timeline first, of which a row meets only its own minute.
+    A key's time is cut into pieces that each have one value, and a row joins the piece that holds it. Nearly every key
+    has few pieces. Of a crowded key's, a row meets only those of its own minute. The rows of a hot key are dealt out
+    by ``row_id``.
     """
     at = F.unix_micros(time)
     as_numbers = {"start": F.unix_micros("start"), "end": F.coalesce(F.unix_micros("end"), F.lit(_NEVER))}
     spans = versions.withColumns(as_numbers).where(F.col(key).isNotNull() & (F.col("start") < F.col("end")))
-    crowded = spans.groupBy(key).count().where(F.col("count") > few_versions).select(key)
+    crowded = spans.groupBy(key).count().where(F.col("count") > few_versions).select(key, F.lit(True).alias("_crowded"))
     if crowded.isEmpty():
-        return _from_short_lists(rows, spans, key, at)
-
-    crowded = materialize(crowded, "crowded-keys")
-    minutes = lookup(rows.select(key, _minute_of(at).alias("_at")), crowded, key, "left_semi")
-    with Scratch(rows.sparkSession, "cuts") as scratch:
-        timeline = materialize(_timeline(lookup(spans, crowded, key, "left_semi"), minutes, key, scratch), "timeline")
-    listed = _from_short_lists(rows, lookup(spans, crowded, key, "left_anti"), key, at)
-    within = (F.col("_at") <= at) & (at < F.col("_until"))
-    timed = lookup(listed.withColumn("_minute", _minute_of(at)), timeline, [key, "_minute"], "left", within)
-    return timed.select(*rows.columns, F.coalesce("value", "_value").alias("value"))
-
-
-def _from_short_lists(rows: DataFrame, spans: DataFrame, key: str, at: Column) -> DataFrame:
-    """The answer for keys that are not crowded, which bounds the length of their lists."""
-    lists = spans.groupBy(key).agg(F.collect_list(F.struct("rank", "start", "end", "value")).alias("_versions"))
-    valid = F.filter("_versions", lambda version: (version["start"] <= at) & (at < version["end"]))
-    return lookup(rows, lists, key, "left").select(*rows.columns, F.array_max(valid)["value"].alias("value"))
+        timed, pieces = rows.withColumn("_minute", F.lit(_NEVER)), _few_pieces(spans, key)
+    else:
+        crowded = materialize(crowded, "crowded-keys")
+        minute = F.when(F.col("_crowded"), _minute_of(at)).otherwise(_NEVER)
+        timed = lookup(rows, crowded, key, "left").withColumn("_minute", minute)
+        minutes = timed.where("_crowded").select(key, F.col("_minute").alias("_at")).dropna()
+        with Scratch(rows.sparkSession, "cuts") as scratch:
+            cut = materialize(_many_pieces(lookup(spans, crowded, key, "left_semi"), minutes, key, scratch), "pieces")
+        pieces = cut.unionByName(_few_pieces(lookup(spans, crowded, key, "left_anti"), key))
+
+    timed, pieces = (side.withColumn("_place", F.xxhash64(key, "_minute")) for side in (timed, pieces))
+    salting, within = Salting.of(timed, "_place", rows_per_salt), (F.col("_at") <= at) & (at < F.col("_until"))
+    joined = lookup(salting.deal(timed, row_id), salting.copy(pieces), [key, "_minute", SALT], "left", within)
+    return joined.select(*rows.columns, "value")
+
+
+def _few_pieces(spans: DataFrame, key: str) -> DataFrame:
+    """The pieces of keys that are not crowded, which bounds the length of their lists. They belong to no minute."""
+    lists = spans.groupBy(key).agg(F.collect_list(F.struct("rank", "start", "end", "value")).alias("versions"))
+    at = F.col("_at")
+    valid = F.filter("versions", lambda version: (version["start"] <= at) & (at < version["end"]))
+    return (
+        lists.withColumn("cuts", F.array_sort(F.array_union("versions.start", "versions.end")))
+        .select("*", F.posexplode("cuts").alias("position", "_at"))
+        .where(at < _NEVER)
+        .select(
+            key,
+            F.lit(_NEVER).alias("_minute"),
+            "_at",
+            F.get("cuts", F.col("position") + 1).alias("_until"),
+            F.array_max(valid)["value"].alias("value"),
+        )
+    )
 
 
-def _timeline(spans: DataFrame, minutes: DataFrame, key: str, scratch: Scratch) -> DataFrame:
-    """Cut each key's time at the given minutes and at every start and end, and find the ``_value`` of each piece."""
+def _many_pieces(spans: DataFrame, minutes: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Cut each key's time at the given minutes and at every start and end, and find the value of each piece."""
     bounds = spans.select(key, "rank", F.explode(F.array("start", "end")).alias("_at"))
     cuts = scratch.save(with_places(bounds.drop("rank").unionByName(minutes).distinct(), key, ["_at"], scratch))
     ranges = (
@@ -59,10 +82,9 @@ def _timeline(spans: DataFrame, minutes: DataFrame, key: str, scratch: Scratch)
         .groupBy(key, "rank")
         .agg(F.min("place").alias("from_place"), F.max("place").alias("to_place"))
     )
-    values = spans.select("rank", F.col("value").alias("_value"))
     next_cut = F.lead("_at", default=_NEVER).over(Window.partitionBy(key, "_minute").orderBy("_at"))
     pieces = _highest_rank_at(cuts, ranges, key).withColumn("_minute", _minute_of(F.col("_at")))
-    return lookup(pieces.withColumn("_until", next_cut), values, "rank").drop("rank")
+    return lookup(pieces.withColumn("_until", next_cut), spans.select("rank", "value"), "rank").drop("rank")
 
 
 def _highest_rank_at(cuts: DataFrame, ranges: DataFrame, key: str) -> DataFrame:

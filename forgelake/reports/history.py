@@ -19,7 +19,7 @@ def events_name_as_of(events: DataFrame, repo_versions: DataFrame) -> DataFrame:
         F.col("effective_to").alias("end"),
         F.struct("repo_sk", "repo_name", "owner").alias("value"),
     )
-    return join_as_of(events, versions, "repo_id", "created_at").select(
+    return join_as_of(events, versions, "repo_id", "created_at", row_id="event_id").select(
         "event_id",
         "repo_id",
         "value.repo_sk",

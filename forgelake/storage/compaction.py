@@ -44,7 +44,7 @@ def compact(
 
     No row changes, no date ends up with more files than it had, and dates that are in good shape are left alone.
     Rows are staged before their files are replaced, so a run that is stopped midway loses none: the next
-    ``Warehouse.table`` call puts them back.
+    ``Warehouse.table`` call puts them back. Do not compact a table that a stream reads: it would see new files.
     """
     if len(table.spec.partition_by) != 1 or not table.spec.cluster_by:
         raise ValueError(f"{table.name} needs one partition column and a cluster column to be compacted")

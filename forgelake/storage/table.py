@@ -177,9 +177,17 @@ class Table:
         """The settings of a write, and the notice to other processes: before it too, in case this one is killed."""
         # Under the default attempt number, a commit would adopt the task output that a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**30) + 1)}
-        self.folder.mark(_LAST_WRITE)
-        with temporary_settings(rows.sparkSession, _WRITE_SETTINGS | attempt), refusing_broken_rows(self.name):
-            yield
+        self._note_write()
+        try:
+            with temporary_settings(rows.sparkSession, _WRITE_SETTINGS | attempt), refusing_broken_rows(self.name):
+                yield
+        except BaseException:
+            # The folder may now hold more than the catalog knows, so the next use has to look again.
+            self._last_write = None
+            raise
+        self._note_write()
+
+    def _note_write(self) -> None:
         self.folder.mark(_LAST_WRITE)
         self._last_write = self.folder.marked_at(_LAST_WRITE)
 

@@ -114,7 +114,9 @@ def test_as_of_join_finds_the_highest_valid_version(spark, few_versions):
         ),
         "k",
         "t",
+        "id",
         few_versions,
+        rows_per_salt=5,
     )
 
     def valid(key, time):
