@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.json import json_members
+from forgelake.storage.files import Folder
 from forgelake.storage.table import NEVER_TOO_OLD
 
 FILE_SUFFIX = ".json.gz"
 
-# A file above this size would hold up its batch if one task had to parse it.
-LARGE_FILE_BYTES = 256 * 2**20
+# A file above the second size always holds up its batch if one task parses it. One below the first never does.
+_SMALL_FILE_BYTES = 2**20
+_HUGE_FILE_BYTES = 256 * 2**20
 
 # The filter keeps out the temporary files of unfinished downloads.
 _LANDED_LINES = {"lineSep": "\n", "pathGlobFilter": f"*{FILE_SUFFIX}", "recursiveFileLookup": True}
@@ -31,9 +33,13 @@ def lines_per_file(spark: SparkSession, landing: str) -> DataFrame:
     return names.groupBy("file_name").agg(F.count("*").alias("lines"))
 
 
-def stream_records(
-    spark: SparkSession, landing: str, max_bytes_per_batch: int, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
+def large_file_bytes(spark: SparkSession, landing: str) -> int:
+    """The size above which a file is large: more than one core's fair part of the landing folder."""
+    fair_part = Folder(spark, landing).size() // spark.sparkContext.defaultParallelism
+    return min(max(fair_part, _SMALL_FILE_BYTES), _HUGE_FILE_BYTES)
+
+
+def stream_records(spark: SparkSession, landing: str, max_bytes_per_batch: int) -> DataFrame:
     """One row per non-blank line of each landed file, with its lineage.
 
     ``fields`` maps the line's top-level fields to their text. For a line that is no JSON object it is null, and
@@ -42,7 +48,7 @@ def stream_records(
     """
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=NEVER_TOO_OLD)
     lines = reader.text(landing, **_LANDED_LINES).select("value", "_metadata.file_path", "_metadata.file_size")
-    is_large = F.col("file_size") > large_file_bytes
+    is_large = F.col("file_size") > large_file_bytes(spark, landing)
     dealt_out = lines.where(is_large).repartition(spark.sparkContext.defaultParallelism)
     return (
         lines.where(~is_large)

@@ -37,6 +37,10 @@ class Folder:
         matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path, matching))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._store.mkdirs(self._path)

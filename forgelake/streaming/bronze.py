@@ -7,25 +7,20 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.time import utc_date
 from forgelake.model.tables import RAW_EVENTS
-from forgelake.sources.landing import LARGE_FILE_BYTES, file_date, stream_records
+from forgelake.sources.landing import file_date, stream_records
 from forgelake.sources.raw_schema import MAX_FIELDS, learn_fields
 from forgelake.storage.table import MAX_BYTES_PER_BATCH, Table
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain
 
 
-def load_bronze(
-    warehouse: Warehouse,
-    landing: str,
-    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
-    large_file_bytes: int = LARGE_FILE_BYTES,
-) -> None:
+def load_bronze(warehouse: Warehouse, landing: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
     """Append the files that are new in the landing folder to the raw table.
 
     Fields are discovered in the batch that brings them, so a new one needs no restart and loses no value, and each
     file is unpacked and parsed once. Every field is stored as text; nothing is validated.
     """
-    records = stream_records(warehouse.spark, landing, max_bytes_per_batch, large_file_bytes)
+    records = stream_records(warehouse.spark, landing, max_bytes_per_batch)
     drain(records, warehouse.progress("bronze"), partial(_append_records, warehouse, warehouse.table(RAW_EVENTS)))
 
 

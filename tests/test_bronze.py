@@ -3,12 +3,13 @@
 import json
 import os
 from datetime import date
+from random import Random
 from unittest.mock import patch
 
 import pytest
 
 from forgelake.audits.loads import field_usage
-from forgelake.sources import raw_schema
+from forgelake.sources import landing, raw_schema
 from forgelake.sources.raw_schema import raw_table
 from forgelake.storage.table import Table
 from forgelake.storage.warehouse import Warehouse
@@ -24,7 +25,8 @@ def test_every_line_with_content_is_kept_with_its_lineage(warehouse, tmp_path, l
     repeated = record(7, payload={"size": 2, "text": "é\n"})
     land(tmp_path, "2026-07-01-9.json.gz", repeated, repeated, record("8", payload="as text"), "", " \t", *broken)
     land(tmp_path, "2026-07-01-10.json.gz.tmp", record("unfinished"))
-    load_bronze(warehouse, str(tmp_path), large_file_bytes=large_file_bytes)
+    with patch.object(landing, "large_file_bytes", return_value=large_file_bytes):
+        load_bronze(warehouse, str(tmp_path))
 
     raw = raw_table(warehouse).read()
     assert values_of(raw, "id") == [None] * 4 + ["7", "7", "8"]
@@ -36,6 +38,15 @@ def test_every_line_with_content_is_kept_with_its_lineage(warehouse, tmp_path, l
     assert loaded_on == loaded_at.date()
 
 
+def test_a_file_with_most_of_the_lines_is_parsed_by_all_cores(spark, warehouse, tmp_path):
+    random = Random(1)
+    land(tmp_path, "2026-07-01-0.json.gz", *(record(n, payload=random.randbytes(1_000).hex()) for n in range(2_000)))
+    load_bronze(warehouse, str(tmp_path))
+    raw = raw_table(warehouse).read()
+    assert len(raw.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert sorted(map(int, values_of(raw, "id"))) == list(range(2_000))
+
+
 def test_each_file_is_loaded_once_even_if_it_looks_years_old(warehouse, tmp_path):
     land(tmp_path, "2026-07-01-0.json.gz", record("1"))
     load_bronze(warehouse, str(tmp_path))

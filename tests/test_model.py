@@ -53,6 +53,14 @@ def test_every_shape_of_delivery_flattens_alike(spark):
         assert rows_of(cleansing.flatten(shape)) == rows_of(cleansing.flatten(structs))
 
 
+def test_a_broken_text_spoils_no_other_and_two_halves_make_no_whole(spark):
+    # The texts are cut on purpose.
+    cut_actor = as_text(delivery("1", actor='{"id":5,"login":"cu'))
+    halves = as_text(delivery("2", actor='{"id":5,"more":{"a":1', repo='{"id":6}}}'))
+    flat = cleansing.flatten(frame(spark, "bronze_text_events", [cut_actor, halves, as_text(delivery("3", repo=None))]))
+    assert rows_of(flat, "event_id", "actor_id", "repo_id") == [("1", None, 1), ("2", None, None), ("3", 1, None)]
+
+
 def test_absent_columns_and_fields_become_null(spark):
     bare = deliveries(spark, delivery("1")).select(F.struct("actor.id").alias("actor"), "_ingest_file", "_ingest_ts")
     flat = cleansing.flatten(bare)
