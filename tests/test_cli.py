@@ -32,6 +32,11 @@ def test_files_of_the_archive_end_up_in_the_reports(spark, tmp_path, capsys):
     run(*fetch, "--hours", "2026-07-02-0", "2026-07-02-0")
     run("bronze", warehouse, "--landing", landing)
     run("silver", warehouse, "--run-time", "2026-07-03")
+    run("readmit", warehouse, "--run-time", "2026-07-04")
+    run("gold", warehouse, "--dates", "2026-07-01", "2026-07-01", "--calendar", "2026-07-01", "2026-07-31")
+    assert ("gold.dim_date", 31) in query("layer_row_counts")
+    run("follow", warehouse, "dim_actor")
+    assert rows_of(spark.table("from_the_shell_live.dim_actor"), "actor_login") == [("wren",)]
     run("update", warehouse)
     run("compact", warehouse)
     assert query("metric_totals") == [(4, 3, 0, 0, 1, 0, 0, 0)]
