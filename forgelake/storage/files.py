@@ -49,6 +49,14 @@ class Folder:
         """Put an empty file in the folder. It appears at once or not at all."""
         self._store.create(self._child(name)).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Put a small new file in the folder."""
+        stream = self._store.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def marked_at(self, name: str) -> int | None:
         """When a file of the folder was last written, in milliseconds; None if there is no such file."""
         return self._store.getFileStatus(self._child(name)).getModificationTime() if self.holds(name) else None

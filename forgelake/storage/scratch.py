@@ -37,10 +37,10 @@ class Scratch:
         self._folder = scratch_folder(spark, purpose)
         self._numbers = itertools.count()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, **options: str) -> DataFrame:
         """Write ``rows`` and return them as a scan, which has no lineage and a true size for join planning."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
