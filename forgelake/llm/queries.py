@@ -8,16 +8,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelake.llm.boilerplate import extract_main_text
+from forgelake.llm.decontamination import find_contamination
+from forgelake.llm.mixing import Mixture, fit_mixture, tempered_weights
+from forgelake.llm.near_duplicates import near_duplicate_groups
+from forgelake.llm.neighbours import nearest_neighbours
 from forgelake.llm.pii import find_personal_data
 from forgelake.llm.quality import score_quality
+from forgelake.llm.repeats import remove_repeats
+from forgelake.llm.tasks import keep
 from forgelake.llm.token_files import read_token_files, write_token_files
 from forgelake.llm.toxicity import TOXIC_SCORE, fit_toxicity_model
+from forgelake.llm.vector_index import build_index
 from forgelake.storage.scratch import scratch_folder
 
 GOOD_SCORE = 0.7
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
 COUNTED_KINDS = ("email", "ip", "card", "phone")
+JUNK, JUNK_SHARE = "low_quality", 0.05
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +39,38 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template and the furniture around it."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_repeated", "n_marked")
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to draw each document for a corpus of the same size, with small languages lifted and little junk."""
+    rates = language_mixture(spark, read_table(spark, data_dir, "documents"), data_dir).rates
+    return rates.withColumn("posterior", F.to_json("posterior"))
+
+
+def language_mixture(spark: SparkSession, docs: DataFrame, data_dir: str, **bounds: float) -> Mixture:
+    """Mix ``docs`` over the domains that the labels tell apart: good text in each language, and junk in any.
+
+    Junk gets ``JUNK_SHARE`` of the tokens, and the languages share the rest by the square roots of their sizes.
+    """
+    rated = docs.select("doc_id", "lang").join(read_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    domain = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, F.coalesce("lang", F.lit("unknown")))
+    labelled = keep(rated.select("doc_id", domain.alias("domain")), "domains")
+    weights = tempered_weights(labelled.where(F.col("domain") != JUNK))
+    weights[JUNK] = sum(weights.values()) * JUNK_SHARE / (1 - JUNK_SHARE)
+    return fit_mixture(docs, labelled, weights, **bounds)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest cosine."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(rows), rows.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of its e-mail, IP, card and phone spans."""
 
@@ -70,6 +111,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_verdict(scores, GOOD_SCORE)
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in a 400-byte string that occurs twice, and a digest of what remains."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), window=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, and where, learned from three quarters of the labels."""
     docs = read_table(spark, data_dir, "documents")
@@ -78,6 +130,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_verdict(scores, TOXIC_SCORE, places.alias("offending_sentences"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their five-word shingles are shared."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), percent=85, width=5)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
