@@ -67,7 +67,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_SCOR
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, most_documents: int = 40_000, most_terms: int = 5_000, sparsity: float = 0.3
+    docs: DataFrame, labels: DataFrame, most_documents: int = 40_000, most_terms: int = 5_000, sparsity: float = 0.6
 ) -> ToxicityModel:
     """Learn sentence scores from document ``labels`` (``doc_id``, ``label``). Null labels are ignored.
 
