@@ -8,15 +8,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_MARK = "envelope_mark"
+
+# A number with a fraction or an exponent: the first pattern may take part of a string for one, the second skips strings.
+_ANY_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=\s*+[,}\]])"
+)
 
 
 def parse_json(text: Column, value_type: str) -> Column:
-    """JSON text as a value of a SQL type; null if the text is broken or any part of it has another shape."""
-    # Spark stops reading at the end of the first value. In an envelope, whatever trails it hides the closing mark.
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"closed":true}'))
-    envelope = F.from_json(wrapped, f"v {value_type}, closed boolean, broken string", _STRICT)
-    # The lambda looks at the parsed envelope three times without parsing it again.
-    return F.transform(F.array(envelope), lambda got: F.when(got["closed"] & got["broken"].isNull(), got["v"]))[0]
+    """A JSON object as a struct, or a map of texts; null if the text is broken or any part of it has another shape."""
+    # Spark stops reading at the end of the first value. So the text goes between two marks in an array, which must
+    # come out with three elements. The mark is the text's own hash, which the text cannot imitate.
+    mark = F.xxhash64(text).cast("string")
+    pieces = f'{{"v":[{{"{_MARK}":"', mark, '"},', text, f',{{"{_MARK}":"', mark, '"}]}'
+    is_struct = value_type.startswith("struct<")
+    element = f"{value_type.removesuffix('>')}, {_MARK}: string>" if is_struct else value_type
+    envelope = F.from_json(F.concat(*map(F.lit, pieces)), f"v array<{element}>, broken string", _STRICT)
+
+    def opened(got: Column) -> Column:
+        first, value, last = (F.get(got["v"], index) for index in range(3))
+        is_whole = got["broken"].isNull() & (F.size(got["v"]) == 3) & (first[_MARK] == last[_MARK])
+        return F.when(is_whole & (last[_MARK] == mark), value.dropFields(_MARK) if is_struct else value)
+
+    # The lambda looks at the parsed envelope several times without parsing it again.
+    return F.transform(F.array(envelope), opened)[0]
 
 
 def json_members(text: Column) -> Column:
@@ -24,6 +42,19 @@ def json_members(text: Column) -> Column:
     return parse_json(text, "map<string, string>")
 
 
+def exact_members(text: Column) -> Column:
+    """``json_members`` with every number spelled as in the text.
+
+    Spark reads a fraction as a double and writes that out again. So in a text that has one, fractions pass through the
+    parser as marked strings.
+    """
+    opening, closing = (F.concat(F.lit(side), F.md5(text)) for side in "<>")
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"')))
+    marks = F.concat(F.lit('"?'), opening, F.lit("|"), closing, F.lit('"?'))
+    restored = F.transform_values(json_members(quoted), lambda _, value: F.regexp_replace(value, marks, ""))
+    return F.when(text.rlike(_ANY_FRACTION), restored).otherwise(json_members(text))
+
+
 def json_fields(text: Column, *names: str) -> Column:
     """The named top-level members of a JSON object, as a struct of texts. One pass reads them all."""
     return parse_json(text, "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">")

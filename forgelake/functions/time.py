@@ -12,8 +12,12 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 _SATURDAY = 5
 
-# ISO 8601 in extended format. The groups are the date, hour and minute, second, and zone.
-_ISO_INSTANT = r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?::(\d\d(?:\.\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# An ISO 8601 calendar date and time, in the extended or the basic format. The groups are the year, the date's
+# separator, month, day, hour, minute, second, its fraction, and the zone.
+_ISO_INSTANT = (
+    r"\A(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 _USUAL_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
@@ -21,12 +25,15 @@ def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text as a timestamp: UTC if it has no zone, midnight if it has no time, null if unreadable.
 
     A plain cast would not do, as it takes ``2026`` and ``10:15`` for times and reads zoneless text as local time.
+    Week dates, ordinal dates, and fractions of an hour or a minute are not read.
     """
 
     def part(group: int, default: str | None) -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_INSTANT, group), F.lit("")), F.lit(default))
 
-    spelled_out = F.concat(part(1, None), F.lit("T"), part(2, "00:00"), F.lit(":"), part(3, "00"), part(4, "Z"))
+    day = part(1, None), "-", part(3, None), "-", part(4, None)
+    time = part(5, "00"), ":", part(6, "00"), ":", part(7, "00"), ".", part(8, "0"), part(9, "Z")
+    spelled_out = F.concat(*map(F.lit, (*day, "T", *time)))
     return F.when(text.rlike(_USUAL_INSTANT), text).otherwise(spelled_out).try_cast("timestamp")
 
 

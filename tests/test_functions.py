@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import is_bot_login
-from forgelake.functions.json import json_at
+from forgelake.functions.json import exact_members, json_at
 from forgelake.functions.numbers import parse_integer, rounded_ratio
 from forgelake.functions.time import date_key, hour_start, parse_instant, shifted, utc_date, utc_hour, utc_week
 from tests.building import at
@@ -30,6 +30,9 @@ def test_instants_are_read_as_iso_8601_and_default_to_utc(spark):
         "2026-07-01T23:30:00-02:00": at("2026-07-02 01:30"),
         "2026-07-01T12:30+0530": at("2026-07-01 07:00"),
         "2026-07-01T12:30:05.123456Z": at("2026-07-01 12:30:05.123456"),
+        "20260701T120000Z": at("2026-07-01 12:00"),
+        "2026-07-01T12:00:00,5Z": at("2026-07-01 12:00:00.5"),
+        "2026-07-01T12Z": at("2026-07-01 12:00"),
         "2026-07-01": at("2026-07-01 00:00"),
     }
     unreadable = ["2026", "10:15", "2026-02-30T00:00:00Z", "2026-07-01T25:00:00Z", "2026-7-1", "now", "", None]
@@ -51,9 +54,18 @@ def test_json_holds_nothing_unless_all_of_it_is_well_formed(spark):
     }
     absent = ['{"a":{"b":null}}', '{"a":"b"}', '{"b":"x"}', '[{"a":{"b":"x"}}]', "null", "", None]
     broken = ['{"a":{"b":"x"}', '{"a":{"b":"x"},"z":', '{"a":{"b":"x"}}}', '{"a":{"b":"x"}}{}', "{'a':{'b':'x'}}"]
+    tails = [',"x":1', ',"v":{"a":{"b":"y"}}', ",{}", '],"v":[{},{"a":{"b":"y"}}', ",{}]}"]
+    broken += ['{"a":{"b":"x"}}' + tail for tail in tails]
     assert_maps(spark, lambda text: json_at(text, "a.b"), found | dict.fromkeys(absent + broken))
 
 
+def test_members_keep_their_numbers_as_spelled(spark):
+    values = ["0.12345678901234567890123", "1e400", '{"a":[1.50,-2E-3,7],"b":"c:1.50, \\"[2.0]"}', "1" * 30]
+    kept = {f'{{"id":1.0,"payload":{value}}}': value for value in values} | {'{"payload":"[1.0]"}': "[1.0]"}
+    broken = ['{"payload":1},"k":1', '{"payload":1.5},"k":1', '{"payload":01.5}', '{"payload":1.}', '{"payload":1,2.5:1}']
+    assert_maps(spark, lambda text: exact_members(text)["payload"], kept | dict.fromkeys(broken))
+
+
 def test_ratios_go_half_up_on_their_exact_value(spark):
     # The double nearest to 1.005 lies just below it.
     expected = {1_005: 1.01, 1_004: 1.0, 0: 0.0, 5: 0.01}
