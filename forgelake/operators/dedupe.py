@@ -2,13 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A sieve has at most this many rows of two integers, whatever the number of keys, which makes it safe to broadcast.
-# With ten million keys it lets one foreign key in four hundred pass, and with fifty million one in ten.
-SIEVE_WORDS = 2**22
-
 
 def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per key, null included: the lowest by ``order`` and then by all other columns, nulls first.
@@ -20,30 +16,14 @@ def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return first.select(key, "_first.*").select(*rows.columns)
 
 
-def first_unseen(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def first_unseen(
+    batch: DataFrame, stored: DataFrame, key: str, order: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """``keep_first`` of those batch rows whose ``key`` is not stored yet: the rows of an insert-only merge.
 
-    ``batch`` is read more than once, so it should be cached. Of ``stored``, only the key column is read, and only row
-    groups that reach into the batch's range of keys. Those keys are sifted where they lie, so what is shuffled
-    depends on the size of the batch and hardly on that of the table.
+    ``batch`` is read twice, so it should be cached. If ``stored`` lies in ``buckets`` by the key, the batch's keys are
+    brought to those, and no stored key is shuffled unless the batch has it too.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    taken = sift(stored.select(key).where(F.col(key).between(F.lit(low), F.lit(high))), batch, key)
+    asked = batch.select(key).distinct()
+    taken = stored.select(key).join(asked.repartition(buckets, key) if buckets else asked, key, "left_semi")
     return keep_first(batch, key, order).join(taken, key, "left_anti").select(*batch.columns)
-
-
-def sift(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
-    """All rows whose key occurs in ``wanted``, and a few others, without shuffling ``rows``. An exact join must follow.
-
-    The sieve is a blocked Bloom filter: each wanted key sets a few bits in one of ``words`` 64-bit words.
-    """
-    word = F.pmod(F.hash(key), words)
-    bits = _bit(key, 0).bitwiseOR(_bit(key, 1)).bitwiseOR(_bit(key, 2))
-    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
-
-
-def _bit(key: str, seed: int) -> Column:
-    position = F.pmod(F.xxhash64(key, F.lit(seed)), 64).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.functions.json import json_members
-from forgelake.storage.files import Folder
+from forgelake.functions.json import exact_members
 from forgelake.storage.table import NEVER_TOO_OLD
 
 FILE_SUFFIX = ".json.gz"
@@ -33,32 +32,36 @@ def lines_per_file(spark: SparkSession, landing: str) -> DataFrame:
     return names.groupBy("file_name").agg(F.count("*").alias("lines"))
 
 
-def large_file_bytes(spark: SparkSession, landing: str) -> int:
-    """The size above which a file is large: more than one core's fair part of the landing folder."""
-    fair_part = Folder(spark, landing).size() // spark.sparkContext.defaultParallelism
-    return min(max(fair_part, _SMALL_FILE_BYTES), _HUGE_FILE_BYTES)
+def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Each landed line as ``value``, with its ``file_path`` and ``file_size`` and the batch's time as ``_ingest_ts``.
+
+    All new files form one batch and share that time, so only their names say which of them was delivered first.
+    """
+    lines = spark.readStream.option("maxFileAge", NEVER_TOO_OLD).text(landing, **_LANDED_LINES)
+    lineage = "_metadata.file_path", "_metadata.file_size", F.current_timestamp().alias("_ingest_ts")
+    return lines.select("value", *lineage)
+
+
+def large_file_bytes(batch_bytes: int, cores: int) -> int:
+    """The size above which a file is large: more than one core's fair part of its batch."""
+    return min(max(batch_bytes // cores, _SMALL_FILE_BYTES), _HUGE_FILE_BYTES)
 
 
-def stream_records(spark: SparkSession, landing: str, max_bytes_per_batch: int) -> DataFrame:
-    """One row per non-blank line of each landed file, with its lineage.
+def parse_lines(lines: DataFrame, batch_bytes: int, largest_file: int) -> DataFrame:
+    """One record per non-blank line of a batch, with its lineage.
 
     ``fields`` maps the line's top-level fields to their text. For a line that is no JSON object it is null, and
     ``_corrupt_record`` keeps the line. One task has to unpack a whole gzip file, but parsing costs far more, so the
     lines of a large file are dealt out to all cores first. No other line is shuffled.
     """
-    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=NEVER_TOO_OLD)
-    lines = reader.text(landing, **_LANDED_LINES).select("value", "_metadata.file_path", "_metadata.file_size")
-    is_large = F.col("file_size") > large_file_bytes(spark, landing)
-    dealt_out = lines.where(is_large).repartition(spark.sparkContext.defaultParallelism)
-    return (
-        lines.where(~is_large)
-        .unionByName(dealt_out)
-        .where(F.col("value").rlike(r"(?U)\S"))
-        .select("value", json_members(F.col("value")).alias("fields"), "file_path")
-        .select(
-            "fields",
-            F.when(F.col("fields").isNull(), F.col("value")).alias("_corrupt_record"),
-            F.col("file_path").alias("_ingest_file"),
-            F.current_timestamp().alias("_ingest_ts"),
-        )
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if largest_file > (limit := large_file_bytes(batch_bytes, cores)):
+        is_large = F.col("file_size") > limit
+        lines = lines.where(~is_large).unionByName(lines.where(is_large).repartition(cores))
+    parsed = lines.where(F.col("value").rlike(r"(?U)\S")).withColumn("fields", exact_members(F.col("value")))
+    return parsed.select(
+        "fields",
+        F.when(F.col("fields").isNull(), F.col("value")).alias("_corrupt_record"),
+        F.col("file_path").alias("_ingest_file"),
+        "_ingest_ts",
     )

@@ -3,18 +3,15 @@
 import hashlib
 import re
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import functions as F
+import pyarrow as pa
 
 from forgelake.model.tables import RAW_EVENTS, RAW_FIELDS
 from forgelake.storage.table import Table
 from forgelake.storage.warehouse import Warehouse
 
-# A feed with more top-level fields uses data as keys. Loading stops, since a column per field no longer makes sense.
-MAX_FIELDS = 2_000
-
 
 @dataclass(frozen=True)
 class RawField:
@@ -37,7 +34,7 @@ def column_name(field_name: str) -> str:
 
 
 def known_fields(warehouse: Warehouse) -> dict[str, RawField]:
-    """The fields that earlier loads found, by name. There are at most ``MAX_FIELDS``."""
+    """The fields that earlier loads found, by name."""
     return {row.field_name: RawField(*row) for row in warehouse.read(RAW_FIELDS).collect()}
 
 
@@ -56,8 +53,6 @@ def learn_fields(warehouse: Warehouse, first_dates: Mapping[str, date | None]) -
     for name, seen in sorted(first_dates.items()):
         field = fields.get(name, RawField(name, column_name(name), seen))
         fields[name] = replace(field, first_date=min(filter(None, (field.first_date, seen)), default=None))
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The feed has more than {MAX_FIELDS} top-level fields")
     if fields != known:
         _store(warehouse, fields)
     _widen(warehouse.table(RAW_EVENTS), fields)
@@ -65,12 +60,8 @@ def learn_fields(warehouse: Warehouse, first_dates: Mapping[str, date | None]) -
 
 
 def _store(warehouse: Warehouse, fields: Mapping[str, RawField]) -> None:
-    def as_struct(field: RawField):
-        typed = zip(astuple(field), RAW_FIELDS.columns.items(), strict=True)
-        return F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in typed))
-
-    rows = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(*map(as_struct, fields.values()))))
-    warehouse.table(RAW_FIELDS).replace(rows)
+    rows = pa.Table.from_pylist(list(map(asdict, fields.values())))
+    warehouse.table(RAW_FIELDS).replace(warehouse.spark.createDataFrame(rows, RAW_FIELDS.ddl).coalesce(1))
 
 
 def _widen(table: Table, fields: Mapping[str, RawField]) -> None:

@@ -22,6 +22,7 @@ class TableSpec:
         required: Columns that may not be null.
         partition_by: Columns whose values name the table's folders.
         cluster_by: Column by which each file is sorted, so that a filter on it skips most row groups.
+        bucket_by: Column by whose hash rows are dealt to files, so that a join on it does not shuffle the table.
     """
 
     layer: str
@@ -30,6 +31,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: str | None = None
+    bucket_by: str | None = None
 
     @property
     def ddl(self) -> str:

@@ -37,11 +37,14 @@ class Scratch:
         self._folder = scratch_folder(spark, purpose)
         self._numbers = itertools.count()
 
-    def save(self, rows: DataFrame, **options: str) -> DataFrame:
-        """Write ``rows`` and return them as a scan, which has no lineage and a true size for join planning."""
+    def save(self, rows: DataFrame, reader: SparkSession | None = None, **options: str) -> DataFrame:
+        """Write ``rows`` and return them as a scan, which has no lineage and a true size for join planning.
+
+        The scan belongs to the session of ``rows``, unless another is named as its ``reader``.
+        """
         path = f"{self._folder.path}/{next(self._numbers)}"
         rows.write.options(**options).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
         return self

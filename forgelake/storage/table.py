@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,11 @@ log = logging.getLogger(__name__)
 # File streams ignore files that are much older than the newest one they have seen, unless told not to.
 NEVER_TOO_OLD = "36500d"
 
-# A backlog is worked off in batches of at most this much Parquet, so that a batch can be cached and a retry is short.
+# A job to which the order of rows is nothing works off a backlog in batches of this much Parquet, to keep retries short.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 _GENERATION = "_generation-"
+_BUCKETS = "_buckets-"
 _LAST_WRITE = ".last-write"
 _WRITE_SETTINGS = {
     # Output becomes visible when the job succeeds, not task by task.
@@ -33,9 +33,9 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every partition costs a file however few rows it has, so small writes keep all cores too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # An overwrite touches only the partitions for which it has rows.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
+# An overwrite touches only the partitions for which it has rows. As an option of the table, it affects no other write.
+_TABLE_OPTIONS = "('partitionOverwriteMode' = 'dynamic')"
 
 
 def sql_text(value: str) -> str:
@@ -55,6 +55,7 @@ class Table:
         self.name = name
         self.folder = folder
         self.spark = folder.spark
+        self.buckets: int | None = None
         self._last_write: int | None = None
 
     def register(self) -> None:
@@ -63,12 +64,15 @@ class Table:
         had_files = self.folder.exists()
         location = self.folder if self.spec.partition_by else self._generation_folder(self._generation())
         location.create()
+        self.buckets = self._bucket_count(is_new=not location.names("[^._]*")) if self.spec.bucket_by else None
         partitions = f"PARTITIONED BY ({', '.join(self.spec.partition_by)})" if self.spec.partition_by else ""
+        buckets = f"CLUSTERED BY ({self.spec.bucket_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.ddl}) USING parquet {partitions} "
-            f"LOCATION {sql_text(location.path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.ddl}) USING parquet OPTIONS {_TABLE_OPTIONS} "
+            f"{partitions} {buckets} LOCATION {sql_text(location.path)}"
         )
         if had_files and self.spec.partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES {_TABLE_OPTIONS}")
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         elif had_files:
             self._point_at(location)
@@ -78,6 +82,11 @@ class Table:
         if self.folder.marked_at(_LAST_WRITE) != self._last_write:
             self.register()
 
+    @property
+    def last_write(self) -> int:
+        """When the table was last written, in milliseconds by the clock of its store; 0 if never."""
+        return self.folder.marked_at(_LAST_WRITE) or 0
+
     def read(self) -> DataFrame:
         """The rows as they are stored now, with the declared columns first and in their order."""
         self.spark.catalog.refreshTable(self.name)
@@ -89,10 +98,18 @@ class Table:
         """The rows of an inclusive range of the date partition. No file of another date is opened."""
         return self.read().where(self._date_range(start, end))
 
-    def stream(self, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-        """The table as a stream of appended rows, oldest files first. A batch has at least one file."""
-        reader = self.spark.readStream.options(maxFileAge=NEVER_TOO_OLD, maxBytesPerTrigger=max_bytes_per_batch)
-        return reader.table(self.name)
+    def read_written_since(self, millis: int) -> DataFrame:
+        """The rows of the files that date from that time or later. No other file is opened."""
+        return self.read().where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(millis)))
+
+    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of appended rows. By default, all that is new comes as one batch.
+
+        A limit cuts the backlog by the age of its files, which says nothing of when their rows were delivered. Give one
+        only to a job whose result does not depend on the order of its batches.
+        """
+        limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+        return self.spark.readStream.options(maxFileAge=NEVER_TOO_OLD, **limit).table(self.name)
 
     def add_columns(self, columns: dict[str, str]) -> None:
         """Widen the table by those of ``columns`` that it lacks. Stored rows hold null in them."""
@@ -126,12 +143,24 @@ class Table:
 
         A row outside them refuses the whole write. A partition among them that gets no row is cleared.
         """
-        old_files = set(self.read().where(partitions).inputFiles())
+        emptied = self._partitions(partitions)
+        if emptied:
+            emptied -= set(map(tuple, rows.select(*self.spec.partition_by).distinct().collect()))
         self.replace_partitions(guard(rows, self.spec.partition_by[0], partitions, OutOfRange), rebalance)
-        if old_files:
-            surviving = old_files.intersection(self.read().where(partitions).inputFiles())
-            for folder in sorted({file.rpartition("/")[0] for file in surviving}):
-                self._clear_partition(folder)
+        self._clear_partitions(emptied)
+
+    def rewrite_where(self, rows: DataFrame, partitions: Column) -> None:
+        """``replace_where`` for rows that are computed from those very partitions, and so are staged first."""
+        self.replace_where(self.staging.stage(rows), partitions)
+        self.staging.release()
+
+    def clear(self, partitions: Column | None = None) -> None:
+        """Remove all rows, or those of the partitions that meet a condition, lowest partition first."""
+        if self.spec.partition_by:
+            self._note_write()
+            self._clear_partitions(self._partitions(F.lit(True) if partitions is None else partitions))
+        else:
+            self._insert(self.spark.createDataFrame([], self.spec.ddl).limit(0), overwrite=True, rebalance=False)
 
     def replace_dates(self, rows: DataFrame, start: date, end: date) -> None:
         """``replace_where`` for an inclusive range of the date partition."""
@@ -164,7 +193,9 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> None:
         rows = self._conformed(rows)
-        if rebalance:
+        if self.buckets:
+            rows = rows.repartition(self.buckets, self.spec.bucket_by)
+        elif rebalance:
             # Small partitions become one file each, and a large one is split over many tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)
         if self.spec.cluster_by:
@@ -191,12 +222,30 @@ class Table:
         self.folder.mark(_LAST_WRITE)
         self._last_write = self.folder.marked_at(_LAST_WRITE)
 
-    def _clear_partition(self, folder: str) -> None:
-        named = (unquote(unquote(part)).split("=", 1) for part in folder.split("/")[-len(self.spec.partition_by) :])
-        partition = ", ".join(f"{column} = {sql_text(value)}" for column, value in named)
-        nulls = ", ".join("NULL" for name in self.read().columns if name not in self.spec.partition_by)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({partition})")
+    def _partitions(self, condition: Column) -> set[tuple]:
+        """The values of the stored partitions that meet a condition. They come from the catalog, not from files."""
+        texts = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        values = (F.url_decode(texts[name]).try_cast(self.spec.columns[name]) for name in self.spec.partition_by)
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(*values).toDF(*self.spec.partition_by)
+        return set(map(tuple, listed.where(condition).collect()))
+
+    def _clear_partitions(self, partitions: set[tuple]) -> None:
+        for values in sorted(partitions):
+            named = zip(self.spec.partition_by, values, strict=True)
+            partition = ", ".join(f"{column} = {sql_text(str(value))}" for column, value in named)
+            nulls = ", ".join("NULL" for name in self.read().columns if name not in self.spec.partition_by)
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({partition})")
+
+    def _bucket_count(self, is_new: bool) -> int | None:
+        """It is fixed when the table is made: ``spark.forgelake.buckets``, or else one bucket per core."""
+        if marks := self.folder.names(f"{_BUCKETS}*"):
+            return int(marks[0].removeprefix(_BUCKETS))
+        if not is_new:
+            return None
+        count = int(self.spark.conf.get("spark.forgelake.buckets", None) or self.spark.sparkContext.defaultParallelism)
+        self.folder.mark(f"{_BUCKETS}{count}")
+        return count
 
     def _generation(self) -> int:
         """How many times the table has been replaced, by the markers that complete writes leave."""

@@ -65,7 +65,18 @@ class Warehouse:
 
     def progress(self, stream: str) -> Folder:
         """Where the named stream records what it has read. It belongs with the tables: keep or drop them together."""
-        return self.folder / f"_progress/{stream}"
+        restarts = self._restarts(stream)
+        return self.folder / (f"_progress/{stream}-{restarts}" if restarts else f"_progress/{stream}")
+
+    def restart(self, stream: str, *state: TableSpec) -> None:
+        """Empty the tables of a stream that has run, and give it a new record of progress, so that it begins again."""
+        if self.progress(stream).exists():
+            for spec in filter(self.holds, state):
+                self.table(spec).clear()
+            (self.folder / "_progress").mark(f"{stream}.restart-{self._restarts(stream) + 1}")
+
+    def _restarts(self, stream: str) -> int:
+        return len((self.folder / "_progress").names(f"{stream}.restart-*"))
 
     def _registered(self, spec: TableSpec) -> Table:
         with self._registering:

@@ -2,29 +2,41 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.time import utc_date
 from forgelake.model.tables import RAW_EVENTS
-from forgelake.sources.landing import file_date, stream_records
-from forgelake.sources.raw_schema import MAX_FIELDS, learn_fields
-from forgelake.storage.table import MAX_BYTES_PER_BATCH, Table
+from forgelake.sources.landing import file_date, parse_lines, stream_lines
+from forgelake.sources.raw_schema import learn_fields
+from forgelake.storage.table import Table
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain
 
 
-def load_bronze(warehouse: Warehouse, landing: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
+def load_bronze(warehouse: Warehouse, landing: str) -> None:
     """Append the files that are new in the landing folder to the raw table.
 
     Fields are discovered in the batch that brings them, so a new one needs no restart and loses no value, and each
     file is unpacked and parsed once. Every field is stored as text; nothing is validated.
     """
-    records = stream_records(warehouse.spark, landing, max_bytes_per_batch)
-    drain(records, warehouse.progress("bronze"), partial(_append_records, warehouse, warehouse.table(RAW_EVENTS)))
+    lines = stream_lines(warehouse.spark, landing)
+    drain(lines, warehouse.progress("bronze"), partial(_append_lines, warehouse, warehouse.table(RAW_EVENTS)))
 
 
-def _append_records(warehouse: Warehouse, raw: Table, records: DataFrame, _batch_id: int) -> None:
+def _append_lines(warehouse: Warehouse, raw: Table, lines: DataFrame, _batch_id: int) -> None:
+    files = lines.select("file_path", "file_size", F.unix_micros("_ingest_ts").alias("micros")).distinct()
+    n_bytes, largest, micros = files.agg(F.sum("file_size"), F.max("file_size"), F.max("micros")).first()
+    if micros is None:
+        return
+    records = parse_lines(lines, n_bytes, largest).persist()
+    try:
+        _append_records(warehouse, raw, records, F.timestamp_micros(F.lit(micros)))
+    finally:
+        records.unpersist()
+
+
+def _append_records(warehouse: Warehouse, raw: Table, records: DataFrame, ingest_ts: Column) -> None:
     fields = learn_fields(warehouse, _first_dates(records))
     names = {"id": "id", "payload": "payload"} | {field.column_name: name for name, field in fields.items()}
     rows = records.select(
@@ -32,11 +44,8 @@ def _append_records(warehouse: Warehouse, raw: Table, records: DataFrame, _batch
         "_corrupt_record",
         "_ingest_file",
         "_ingest_ts",
+        utc_date(ingest_ts).alias("_ingest_date"),
     )
-    if (first := records.select(F.unix_micros("_ingest_ts")).first()) is None:
-        return
-    ingest_ts = F.timestamp_micros(F.lit(first[0]))
-    rows = rows.withColumn("_ingest_date", utc_date(ingest_ts))
 
     # A batch keeps its time when it is replayed, so the rows with that time are what an interrupted try has stored.
     stored = raw.read().where((F.col("_ingest_date") == utc_date(ingest_ts)) & (F.col("_ingest_ts") == ingest_ts))
@@ -44,7 +53,7 @@ def _append_records(warehouse: Warehouse, raw: Table, records: DataFrame, _batch
 
 
 def _first_dates(records: DataFrame) -> dict:
-    """The earliest file date of each field. One more than the most allowed is enough for the load to refuse."""
+    """The earliest file date of each field. There is one row per column of the table."""
     sightings = records.select(file_date("_ingest_file").alias("day"), "fields")
     fields = sightings.select("day", F.explode(F.map_keys("fields")).alias("field")).groupBy("field").agg(F.min("day"))
-    return dict(fields.take(MAX_FIELDS + 1))
+    return dict(fields.collect())

@@ -19,7 +19,7 @@ COUNTED_EVENTS = TableSpec(
     {"event_id": "string", "hour_start": "timestamp", "event_type": "string", "batch_id": "bigint"},
     required=("event_id",),
     partition_by=("batch_id",),
-    cluster_by="event_id",
+    bucket_by="event_id",
 )
 
 # A row's batch_id is that of the last batch that added to it.
@@ -32,7 +32,10 @@ HOURLY_ACTIVITY = TableSpec(
 
 
 def follow_hourly_activity(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> None:
-    """Add a stream of raw deliveries to the hourly counts. Each id counts once, after any delay."""
+    """Add a stream of raw deliveries to the hourly counts. Each id counts once, after any delay.
+
+    An id's first batch decides its hour, so the stream must not cut its backlog by size.
+    """
     counted, activity = warehouse.table(COUNTED_EVENTS), warehouse.table(HOURLY_ACTIVITY)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +44,7 @@ def follow_hourly_activity(warehouse: Warehouse, deliveries: DataFrame, run_time
         if not totals.where(F.col("batch_id") == batch_id).isEmpty():
             return
         earlier = counted.read().where(F.col("batch_id") < batch_id)
-        unseen = first_unseen(batch, earlier, "event_id", cleansing.ARRIVAL_ORDER)
+        unseen = first_unseen(batch, earlier, "event_id", cleansing.ARRIVAL_ORDER, counted.buckets)
         hourly = unseen.select("event_id", hour_start("created_at").alias("hour_start"), "event_type")
         store_batch(counted, hourly, batch_id)
 

@@ -38,7 +38,7 @@ def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Write a batch's rows to a table partitioned by ``batch_id``, replacing those of an earlier try at the batch."""
     # All rows share the batch's number, so a shuffle by that would send them all the same way.
     spread = rows.hint("rebalance", *(name for name in table.spec.partition_by if name != "batch_id"))
-    numbered = spread.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    numbered = (rows if table.buckets else spread).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     table.replace_where(numbered, F.col("batch_id") == batch_id, rebalance=False)
 
 

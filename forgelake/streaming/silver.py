@@ -9,8 +9,8 @@ from forgelake.model import cleansing
 from forgelake.model.tables import EVENTS, QUARANTINE
 from forgelake.operators.dedupe import first_unseen
 from forgelake.sources.raw_schema import raw_table
+from forgelake.storage.key_index import KeyIndex
 from forgelake.storage.scratch import Scratch
-from forgelake.storage.table import MAX_BYTES_PER_BATCH
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain, store_batch
 
@@ -25,17 +25,22 @@ class SilverLoad:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._events = warehouse.table(EVENTS)
+        self._ids = KeyIndex(warehouse, EVENTS, "event_id")
         self._quarantine = warehouse.table(QUARANTINE)
 
-    def run(self, run_time: datetime, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
-        """Take in the raw rows that are new since the last run. Times up to a day after ``run_time`` are valid."""
-        deliveries = raw_table(self._warehouse).stream(max_bytes_per_batch)
+    def run(self, run_time: datetime) -> None:
+        """Take in the raw rows that are new since the last run. Times up to a day after ``run_time`` are valid.
+
+        They are one batch however many they are, so that all copies of an id among them compete by their arrival.
+        """
+        deliveries = raw_table(self._warehouse).stream()
         tagged = cleansing.tag_faults(cleansing.flatten(deliveries), run_time)
         drain(tagged, self._warehouse.progress("silver"), self._store)
 
     def insert_events(self, valid: DataFrame) -> None:
         """Add the first valid delivery of each id that is stored under no date. Stored events never change."""
-        self._events.append(first_unseen(valid, self._events.read(), "event_id", cleansing.ARRIVAL_ORDER))
+        ids = self._ids.current()
+        self._events.append(first_unseen(valid, ids.read(), "event_id", cleansing.ARRIVAL_ORDER, ids.buckets))
 
     def quarantine(self, rejected: DataFrame, batch_id: int) -> None:
         """Keep every rejected delivery, repeats included, even if a valid copy of it exists."""
@@ -47,9 +52,9 @@ class SilverLoad:
         self.quarantine(rejected, batch_id)
 
 
-def load_silver(warehouse: Warehouse, run_time: datetime, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
+def load_silver(warehouse: Warehouse, run_time: datetime) -> None:
     """Bring the typed event table and the quarantine up to date with the raw table, creating them if need be."""
-    SilverLoad(warehouse).run(run_time, max_bytes_per_batch)
+    SilverLoad(warehouse).run(run_time)
 
 
 def readmit_quarantined(warehouse: Warehouse, run_time: datetime) -> None:

@@ -40,13 +40,13 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture(scope="session")
 def sample_export() -> str:
     """About fourteen thousand events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_export() -> str:
     """Ten times as many, which models and estimates need to show their quality."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,9 @@ def odd_export(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
     """All tables without a row."""
     return write_export(tmp_path_factory.mktemp("empty"))
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample export {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

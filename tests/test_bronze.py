@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from forgelake.audits.loads import field_usage
-from forgelake.sources import landing, raw_schema
+from forgelake.sources import landing
 from forgelake.sources.raw_schema import raw_table
 from forgelake.storage.table import Table
 from forgelake.storage.warehouse import Warehouse
@@ -52,7 +52,7 @@ def test_each_file_is_loaded_once_even_if_it_looks_years_old(warehouse, tmp_path
     load_bronze(warehouse, str(tmp_path))
     os.utime(land(tmp_path, "2015-01-01-0.json.gz", record("2")), (10**9, 10**9))
     land(tmp_path, "2026-07-01-1.json.gz")
-    load_bronze(warehouse, str(tmp_path), max_bytes_per_batch=1)
+    load_bronze(warehouse, str(tmp_path))
     load_bronze(warehouse, str(tmp_path))
     assert values_of(raw_table(warehouse).read(), "id") == ["1", "2"]
 
@@ -76,11 +76,27 @@ def test_new_fields_widen_the_table_and_are_remembered(spark, warehouse, tmp_pat
     assert rows_of(raw_table(restarted).read(), "id", "zone") == [("1", None), ("2", "north")]
 
 
-def test_a_feed_that_uses_data_as_keys_stops_the_load(warehouse, tmp_path):
-    land(tmp_path, "2026-07-01-0.json.gz", {f"key{number}": 1 for number in range(raw_schema.MAX_FIELDS + 1)})
-    with pytest.raises(Exception, match="top-level fields"):
-        load_bronze(warehouse, str(tmp_path))
-    assert raw_table(warehouse).read().isEmpty()
+def test_a_line_with_thousands_of_fields_loads_whole_and_stops_no_later_file(warehouse, tmp_path):
+    wide = {f"key{number}": str(number) for number in range(2_001)}
+    land(tmp_path, "2026-07-01-0.json.gz", wide)
+    load_bronze(warehouse, str(tmp_path))
+    land(tmp_path, "2026-07-01-1.json.gz", record("1"))
+    load_bronze(warehouse, str(tmp_path))
+    stored = rows_of(raw_table(warehouse).read(), "id", *wide)
+    assert stored == [(None, *wide.values()), ("1", *(None for _ in wide))]
+
+
+def test_files_of_one_run_share_their_load_time_whatever_their_age(warehouse, tmp_path):
+    os.utime(land(tmp_path, "2026-07-01-1.json.gz", record("1")), (10**9, 10**9))
+    land(tmp_path, "2026-07-01-0.json.gz", record("1"))
+    load_bronze(warehouse, str(tmp_path))
+    first, second = values_of(raw_table(warehouse).read(), "_ingest_ts")
+    assert first == second
+
+
+def test_the_size_of_a_large_file_follows_the_batch():
+    assert landing.large_file_bytes(24 * 100 * 2**20, cores=4_000) < 100 * 2**20
+    assert landing.large_file_bytes(24_000 * 100 * 2**20, cores=4_000) > 100 * 2**20
 
 
 @pytest.mark.parametrize("stored", [2, 4])

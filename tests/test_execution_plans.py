@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from forgelake.model import dimensions, facts
 from forgelake.model.tables import EVENTS
+from forgelake.operators.dedupe import first_unseen
 from forgelake.operators.skew import lookup
 from forgelake.reports import queries as reports
 from forgelake.session import temporary_settings
 from forgelake.sources.lake import open_lake
+from forgelake.storage.key_index import KeyIndex
 from tests.building import event, events
 from tests.statements import READERS, each_of
 
@@ -61,6 +63,18 @@ def test_a_date_range_opens_only_its_own_partitions(spark, warehouse):
     assert "event_date=2026-06-02" in file
 
 
+def test_a_load_does_not_shuffle_the_stored_ids(spark, warehouse):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.forgelake.buckets": "3"}):
+        warehouse.table(EVENTS).append(events(spark, *(event(event_id=str(number)) for number in range(20))))
+        ids = KeyIndex(warehouse, EVENTS, "event_id").current()
+        batch = events(spark, event(event_id="7"), event(event_id="new"))
+        unseen = first_unseen(batch, ids.read(), "event_id", ["_ingest_ts"], ids.buckets)
+        assert [row.event_id for row in unseen.collect()] == ["new"]
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    from_join_to_scan = re.search(r"SortMergeJoin [^\n]*LeftSemi(.*?)FileScan parquet \S*event_ids", plan, re.DOTALL)[1]
+    assert "Exchange" not in from_join_to_scan
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, plan_of):
     like_a_large_job = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelake.operators.as_of import join_as_of
-from forgelake.operators.dedupe import first_unseen, keep_first, sift
+from forgelake.operators.dedupe import first_unseen, keep_first
 from forgelake.operators.ranking import exact_median, with_places
 from forgelake.operators.sequences import value_runs
 from forgelake.operators.sessions import merge_spans
@@ -41,14 +41,6 @@ def test_first_unseen_compares_keys_exactly(spark):
     assert first_unseen(batch.limit(0), stored, "id", ["n"]).isEmpty()
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(1, 50_000), (512, 2_000)])
-def test_a_sieve_keeps_every_wanted_key_however_full_it_is(spark, words, most_passing):
-    rows = spark.range(50_000).select(F.col("id").cast("string"))
-    passed = values_of(sift(rows, rows.where(F.col("id").cast("int") < 1_000), "id", words), "id")
-    assert set(passed) >= {str(number) for number in range(1_000)}
-    assert len(set(passed)) == len(passed) <= most_passing
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_a_plain_join(spark, how):
     left = spark.createDataFrame([(1, 1), (1, 5), (2, 1), (None, 1)], "k int, a int")

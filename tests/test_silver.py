@@ -4,6 +4,8 @@ import pytest
 
 from forgelake.model.tables import EVENTS, QUARANTINE
 from forgelake.sources.replay import raw_feed
+from forgelake.streaming.hourly_activity import HOURLY_ACTIVITY
+from forgelake.streaming.live import update_live_table
 from forgelake.streaming.silver import SilverLoad, load_silver, readmit_quarantined
 from tests.building import at, deliveries, delivery
 from tests.comparing import rows_of, values_of
@@ -30,11 +32,21 @@ def test_the_first_valid_copy_is_stored_and_never_changes(warehouse, deliver):
     load_silver(warehouse, RUN_TIME)
     deliver(delivery("1", type="on another date", created_at="2026-06-01T00:00:00Z"))
     deliver(delivery("01", type="years late", created_at="2012-01-01T00:00:00Z"))
-    load_silver(warehouse, RUN_TIME, max_bytes_per_batch=1)
+    load_silver(warehouse, RUN_TIME)
     assert rows_of(warehouse.read(EVENTS), "event_id", "event_type") == [("01", "years late"), ("1", "first as text")]
     assert rows_of(warehouse.read(QUARANTINE), "dq_reason", "_ingest_file") == [("null_repo_id", "hour-1")]
 
 
+def test_the_earliest_delivery_wins_even_from_the_newer_file(warehouse, deliver):
+    deliver(delivery("1", type="later", _ingest_ts=at("2026-07-03")))
+    deliver(delivery("1", type="earlier", _ingest_ts=at("2026-07-02")))
+    load_silver(warehouse, RUN_TIME)
+    update_live_table(warehouse, HOURLY_ACTIVITY.name, RUN_TIME)
+    for stream, table in (("silver", EVENTS), (HOURLY_ACTIVITY.name, HOURLY_ACTIVITY)):
+        assert values_of(warehouse.read(table), "event_type") == ["earlier"]
+        assert (warehouse.progress(stream) / "commits").names("[0-9]*") == ["0"]
+
+
 def test_crashes_at_any_point_lose_and_double_nothing(warehouse, deliver):
     deliver(delivery("1"), delivery("1"), delivery("2"), delivery(None), delivery(None))
     crashes = crashing_at(SilverLoad, "insert_events"), crashing_at(SilverLoad, "quarantine")
