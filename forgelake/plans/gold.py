@@ -43,13 +43,22 @@ def build_gold(
         daily = warehouse.read(tables.FACT_REPO_DAILY_METRICS)
         rebuild_language_trends(warehouse, daily, warehouse.read(tables.DIM_REPO), start, end)
 
+    def types_and_calendar() -> None:
+        if calendar:
+            rebuild_event_types(warehouse, events)
+            rebuild_calendar(warehouse, *calendar)
+            return
+        with Scratch(warehouse.spark, "types-by-date") as scratch:
+            occurring = scratch.save(events.select("event_date", "event_type").distinct())
+            rebuild_event_types(warehouse, occurring)
+            rebuild_calendar(warehouse, *whole_years(*date_span(occurring)))
+
     run_side_by_side(
         warehouse.spark,
         repositories_then_languages,
         partial(rebuild_event_facts, warehouse, events, start, end),
         partial(rebuild_actors, warehouse, events),
-        partial(rebuild_event_types, warehouse, events),
-        lambda: rebuild_calendar(warehouse, *(calendar or whole_years(*date_span(events)))),
+        types_and_calendar,
     )
 
 

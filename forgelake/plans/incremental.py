@@ -1,15 +1,15 @@
 """Bring the star schema up to date at a cost that follows the new events, and not the size of the event table.
 
 ``gold.build_gold`` reads all events for its dimensions and has to be told which fact dates to rebuild. This job keeps
-one mergeable row per actor and repository instead, and finds the dates itself, those of late events included.
+mergeable summaries of actors, repositories and their days instead, and never reads an event a second time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import PULL_REQUEST, is_type
@@ -17,14 +17,17 @@ from forgelake.model import dimensions, facts, tables
 from forgelake.plans import gold
 from forgelake.session import run_side_by_side
 from forgelake.storage.schema import TableSpec
+from forgelake.storage.scratch import Scratch
 from forgelake.storage.table import MAX_BYTES_PER_BATCH
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.actors import ACTORS
-from forgelake.streaming.runner import drain
+from forgelake.streaming.daily_metrics import ACTOR_DAYS, recompute_repo_days, store_actor_days
+from forgelake.streaming.runner import drain, store_batch
+from forgelake.streaming.upserts import Upserts
 
-ACTOR_SIGHTINGS = replace(ACTORS, layer="gold", name="actor_sightings")
+_STREAM = "gold"
 
-REPO_SIGHTINGS = TableSpec(
+_REPOS = TableSpec(
     "gold",
     "repo_sightings",
     {
@@ -36,10 +39,14 @@ REPO_SIGHTINGS = TableSpec(
     required=("repo_id",),
 )
 
-# The dates and types of the events that have been taken in but not published yet.
-UNPUBLISHED = TableSpec("gold", "unpublished", {"event_date": "date", "event_type": "string"})
+REPO_SIGHTINGS = Upserts(_REPOS, dimensions.merge_repo_sightings)
+ACTOR_SIGHTINGS = Upserts(replace(ACTORS, layer="gold", name="actor_sightings"), dimensions.merge_actor_sightings)
+REPO_ACTOR_DAYS = replace(ACTOR_DAYS, layer="gold")
 
-_DESCRIBING = ("event_type", "event_date", "actor_id", "actor_login", "is_bot", "repo_id", "repo_name")
+# The event facts that have been taken in but not published yet.
+UNPUBLISHED = TableSpec(
+    "gold", "unpublished_events", {**tables.FACT_EVENTS.columns, "batch_id": "bigint"}, partition_by=("batch_id",)
+)
 
 
 def update_gold(warehouse: Warehouse, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> None:
@@ -49,47 +56,73 @@ def update_gold(warehouse: Warehouse, max_bytes_per_batch: int = MAX_BYTES_PER_B
     the last batch is in, as a part of a backlog may show names that are long out of date. Every step may be
     repeated, so a failed update is simply started again.
     """
-    payload = F.when(is_type(PULL_REQUEST), F.col("payload")).alias("payload")
+    payload = F.when(is_type(PULL_REQUEST), F.col("payload"))
     events = warehouse.table(tables.EVENTS).stream(max_bytes_per_batch)
-    arriving = events.select("event_id", "created_at", *_DESCRIBING, payload)
-    drain(arriving, warehouse.progress("gold"), partial(_take_in, warehouse))
+    arriving = events.withColumn("payload", payload).drop("org_id", "org_login", "_ingest_file", "_ingest_ts")
+    drain(arriving, warehouse.progress(_STREAM), partial(_take_in, warehouse))
 
     unpublished = warehouse.table(UNPUBLISHED)
     if dates := unpublished.read().agg(F.collect_set("event_date")).first()[0]:
-        _publish(warehouse, dates, unpublished.read().select("event_type"))
-        unpublished.replace(unpublished.read().limit(0))
+        _publish(warehouse, dates, unpublished.read().drop("batch_id"))
+        unpublished.clear()
+
+
+def restart_updates(warehouse: Warehouse) -> None:
+    """Drop the summaries, after events have been withdrawn. The next update makes them anew from all events."""
+    sightings = (spec for each in (REPO_SIGHTINGS, ACTOR_SIGHTINGS) for spec in (each.table, each.changes))
+    warehouse.restart(_STREAM, *sightings, REPO_ACTOR_DAYS, UNPUBLISHED)
 
 
-def _take_in(warehouse: Warehouse, batch: DataFrame, _batch_id: int) -> None:
-    def merge(spec: TableSpec, new_rows: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> None:
-        table = warehouse.table(spec)
-        table.replace(merged(table.read().unionByName(new_rows)))
+def _take_in(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    def store(sightings: Upserts, rows: DataFrame) -> None:
+        sightings.store(warehouse, sightings.merge(rows), batch_id)
 
     run_side_by_side(
         warehouse.spark,
-        partial(merge, REPO_SIGHTINGS, dimensions.repo_sightings(batch), dimensions.merge_repo_sightings),
-        partial(merge, ACTOR_SIGHTINGS, dimensions.actor_sightings(batch), dimensions.merge_actor_sightings),
-        partial(merge, UNPUBLISHED, batch.select(*UNPUBLISHED.columns), lambda rows: rows.distinct()),
+        partial(store, REPO_SIGHTINGS, dimensions.repo_sightings(batch)),
+        partial(store, ACTOR_SIGHTINGS, dimensions.actor_sightings(batch)),
+        partial(store_actor_days, warehouse.table(REPO_ACTOR_DAYS), batch, batch_id),
+        partial(store_batch, warehouse.table(UNPUBLISHED), facts.event_facts(batch), batch_id),
     )
 
 
-def _publish(warehouse: Warehouse, dates: list[date], new_types: DataFrame) -> None:
+def _publish(warehouse: Warehouse, dates: list[date], new: DataFrame) -> None:
     touched = F.col("event_date").isin(dates)
-    events = warehouse.read(tables.EVENTS).where(touched)
+    daily = warehouse.table(tables.FACT_REPO_DAILY_METRICS)
+    types = warehouse.read(tables.DIM_EVENT_TYPE).unionByName(new.select("event_type"))
+
+    def sighted(sightings: Upserts, key: str) -> DataFrame:
+        return sightings.merge(sightings.unmerged(warehouse).join(new.select(key).distinct(), key, "left_semi"))
+
     run_side_by_side(
         warehouse.spark,
-        lambda: gold.merge_repo_versions(warehouse, dimensions.as_repo_states(warehouse.read(REPO_SIGHTINGS))),
-        lambda: warehouse.table(tables.FACT_REPO_DAILY_METRICS).replace_where(facts.daily_metrics(events), touched),
-        lambda: warehouse.table(tables.FACT_EVENTS).replace_where(facts.event_facts(events), touched),
-        lambda: warehouse.table(tables.DIM_ACTOR).replace(warehouse.read(ACTOR_SIGHTINGS).drop("as_of")),
-        lambda: gold.rebuild_event_types(warehouse, warehouse.read(tables.DIM_EVENT_TYPE).unionByName(new_types)),
+        lambda: gold.merge_repo_versions(warehouse, dimensions.as_repo_states(sighted(REPO_SIGHTINGS, "repo_id"))),
+        lambda: recompute_repo_days(daily, warehouse.read(REPO_ACTOR_DAYS), new),
+        lambda: _append_event_facts(warehouse, new, touched),
+        lambda: _update_actors(warehouse, sighted(ACTOR_SIGHTINGS, "actor_id").drop("as_of")),
+        lambda: gold.rebuild_event_types(warehouse, types),
         lambda: _extend_calendar(warehouse, dates),
     )
-    daily = warehouse.read(tables.FACT_REPO_DAILY_METRICS).where(touched)
-    languages = facts.language_trends(daily, warehouse.read(tables.DIM_REPO))
+    languages = facts.language_trends(daily.read().where(touched), warehouse.read(tables.DIM_REPO))
     warehouse.table(tables.FACT_LANGUAGE_TRENDS).replace_where(languages, touched)
 
 
+def _append_event_facts(warehouse: Warehouse, new: DataFrame, touched: Column) -> None:
+    """Add the facts that neither an interrupted update nor a full build has stored already."""
+    table = warehouse.table(tables.FACT_EVENTS)
+    stored = table.read().where(touched).select("event_id").join(new, "event_id", "left_semi")
+    table.append(new.join(stored, "event_id", "left_anti"))
+
+
+def _update_actors(warehouse: Warehouse, actors: DataFrame) -> None:
+    """Replace the dimension only if one of the actors differs from their stored row."""
+    table = warehouse.table(tables.DIM_ACTOR)
+    with Scratch(warehouse.spark, "actor-changes") as scratch:
+        actors = scratch.save(actors)
+        if not actors.exceptAll(table.read().join(actors, "actor_id", "left_semi")).isEmpty():
+            table.replace(table.read().join(actors, "actor_id", "left_anti").unionByName(actors))
+
+
 def _extend_calendar(warehouse: Warehouse, dates: Collection[date]) -> None:
     stored = tuple(warehouse.read(tables.DIM_DATE).agg(F.min("date"), F.max("date")).first())
     days = [*dates, *filter(None, stored)]

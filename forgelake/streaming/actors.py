@@ -7,6 +7,7 @@ from forgelake.model.tables import DIM_ACTOR
 from forgelake.storage.schema import TableSpec
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain
+from forgelake.streaming.upserts import Upserts
 
 INPUT_COLUMNS = ("event_id", "created_at", "event_date", "actor_id", "actor_login", "is_bot")
 
@@ -17,16 +18,17 @@ ACTORS = TableSpec(
     {**DIM_ACTOR.columns, "as_of": "struct<created_at:timestamp,event_id:string>"},
     required=("actor_id",),
 )
+ACTOR_UPSERTS = Upserts(ACTORS, merge_actor_sightings)
 
 
 def follow_actors(warehouse: Warehouse, events: DataFrame) -> None:
     """Upsert a stream of typed events into the live actor dimension. Earlier events are never read again.
 
-    The merge takes only minima and maxima, so a replayed batch changes nothing and the order of batches is free.
+    A batch stores one row per actor that it saw. The merge takes only minima and maxima, so a replayed batch changes
+    nothing and the order of batches is free.
     """
-    actors = warehouse.table(ACTORS)
 
-    def upsert(sightings: DataFrame, _batch_id: int) -> None:
-        actors.replace(merge_actor_sightings(actors.read().unionByName(sightings)))
+    def upsert(sightings: DataFrame, batch_id: int) -> None:
+        ACTOR_UPSERTS.store(warehouse, merge_actor_sightings(sightings), batch_id)
 
     drain(actor_sightings(events), warehouse.progress(ACTORS.name), upsert)

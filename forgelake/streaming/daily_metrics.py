@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from forgelake.functions.time import week_start
 from forgelake.model import facts
 from forgelake.model.tables import FACT_REPO_DAILY_METRICS
+from forgelake.operators.skew import lookup
 from forgelake.storage.schema import TableSpec
+from forgelake.storage.scratch import Scratch
+from forgelake.storage.table import Table
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain, store_batch
 
@@ -41,15 +44,28 @@ def follow_daily_metrics(warehouse: Warehouse, events: DataFrame) -> None:
     actor_days, metrics = warehouse.table(ACTOR_DAYS), warehouse.table(DAILY_METRICS)
 
     def update_dates(batch: DataFrame, batch_id: int) -> None:
-        week = week_start("event_date")
-        store_batch(actor_days, facts.actor_days(batch).withColumn("event_week", week), batch_id)
-        weeks, dates = batch.agg(F.collect_set(week), F.collect_set("event_date")).first()
+        store_actor_days(actor_days, batch, batch_id)
+        recompute_repo_days(metrics, actor_days.read(), batch)
+
+    drain(events.select(*INPUT_COLUMNS), warehouse.progress(DAILY_METRICS.name), update_dates)
+
+
+def store_actor_days(actor_days: Table, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch of typed events to a table in the shape of ``ACTOR_DAYS``."""
+    store_batch(actor_days, facts.actor_days(batch).withColumn("event_week", week_start("event_date")), batch_id)
+
+
+def recompute_repo_days(metrics: Table, actor_days: DataFrame, events: DataFrame) -> None:
+    """Recompute the daily fact for the repository-days of ``events``. The other rows of their dates are only copied."""
+    repo_day = ["repo_id", "event_date"]
+    with Scratch(metrics.spark, "repo-days") as scratch:
+        touched = scratch.save(events.select(*repo_day).distinct())
+        weeks, dates = touched.agg(F.collect_set(week_start("event_date")), F.collect_set("event_date")).first()
+        on_dates = F.col("event_date").isin(dates)
         all_batches = (
-            actor_days.read()
-            .where(F.col("event_week").isin(weeks) & F.col("event_date").isin(dates))
-            .groupBy("repo_id", "event_date", "actor_id")
+            lookup(actor_days.where(F.col("event_week").isin(weeks) & on_dates), touched, repo_day, "left_semi")
+            .groupBy(*repo_day, "actor_id")
             .agg(*facts.measure_sums(), F.max("is_human").alias("is_human"))
         )
-        metrics.replace_partitions(facts.roll_up_actor_days(all_batches))
-
-    drain(events.select(*INPUT_COLUMNS), warehouse.progress(DAILY_METRICS.name), update_dates)
+        others = metrics.read().where(on_dates).join(touched, repo_day, "left_anti")
+        metrics.rewrite_where(others.unionByName(facts.roll_up_actor_days(all_batches)), on_dates)

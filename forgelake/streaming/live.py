@@ -1,25 +1,67 @@
-"""Feed the live tables from a warehouse's own raw table and typed event table."""
+"""Feed the live tables from a warehouse's own raw table and typed event table, and read them."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from forgelake.model.tables import EVENTS
 from forgelake.sources.raw_schema import raw_table
+from forgelake.storage.schema import TableSpec
+from forgelake.storage.table import MAX_BYTES_PER_BATCH
 from forgelake.storage.warehouse import Warehouse
-from forgelake.streaming import actors, daily_metrics, fork_matches, hourly_activity, sessions
+from forgelake.streaming.actors import ACTOR_UPSERTS, ACTORS, follow_actors
+from forgelake.streaming.daily_metrics import ACTOR_DAYS, DAILY_METRICS, follow_daily_metrics
+from forgelake.streaming.fork_matches import CANDIDATES, FORK_MATCHES, follow_fork_matches
+from forgelake.streaming.hourly_activity import HOURLY_ACTIVITY, follow_hourly_activity
+from forgelake.streaming.sessions import SESSION_UPSERTS, SESSIONS, VISIT_UPSERTS, follow_sessions
+from forgelake.streaming.upserts import Upserts
+
+
+@dataclass(frozen=True)
+class _Follower:
+    """A stream over the typed events and all that it stores, its result first."""
+
+    follow: Callable[[Warehouse, DataFrame], None]
+    tables: tuple[TableSpec, ...] = ()
+    upserts: tuple[Upserts, ...] = ()
+
 
-_FROM_EVENTS = {
-    actors.ACTORS.name: actors.follow_actors,
-    daily_metrics.DAILY_METRICS.name: daily_metrics.follow_daily_metrics,
-    fork_matches.FORK_MATCHES.name: fork_matches.follow_fork_matches,
-    sessions.SESSIONS.name: sessions.follow_sessions,
+_FOLLOWERS = {
+    ACTORS.name: _Follower(follow_actors, upserts=(ACTOR_UPSERTS,)),
+    DAILY_METRICS.name: _Follower(follow_daily_metrics, tables=(DAILY_METRICS, ACTOR_DAYS)),
+    FORK_MATCHES.name: _Follower(follow_fork_matches, tables=(FORK_MATCHES, CANDIDATES)),
+    SESSIONS.name: _Follower(follow_sessions, upserts=(SESSION_UPSERTS, VISIT_UPSERTS)),
 }
 
-LIVE_TABLES = (hourly_activity.HOURLY_ACTIVITY.name, *_FROM_EVENTS)
+LIVE_TABLES = (HOURLY_ACTIVITY.name, *_FOLLOWERS)
+
+
+def update_live_table(warehouse: Warehouse, name: str, run_time: datetime, fold: bool = False) -> None:
+    """Take the rows that were loaded since the last update into one of ``LIVE_TABLES``.
+
+    Actors and sessions keep their recent changes apart. With ``fold``, the stored table alone is complete afterwards,
+    for readers in plain SQL, at the cost of rewriting it.
+    """
+    if name == HOURLY_ACTIVITY.name:
+        follow_hourly_activity(warehouse, raw_table(warehouse).stream(), run_time)
+        return
+    _FOLLOWERS[name].follow(warehouse, warehouse.table(EVENTS).stream(MAX_BYTES_PER_BATCH))
+    for upserts in _FOLLOWERS[name].upserts if fold else ():
+        upserts.fold(warehouse)
+
+
+def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current rows of one of ``LIVE_TABLES``."""
+    if name == HOURLY_ACTIVITY.name:
+        return warehouse.read(HOURLY_ACTIVITY)
+    follower = _FOLLOWERS[name]
+    return follower.upserts[0].read(warehouse) if follower.upserts else warehouse.read(follower.tables[0])
 
 
-def update_live_table(warehouse: Warehouse, name: str, run_time: datetime) -> None:
-    """Take the rows that were loaded since the last update into one of ``LIVE_TABLES``."""
-    if name == hourly_activity.HOURLY_ACTIVITY.name:
-        hourly_activity.follow_hourly_activity(warehouse, raw_table(warehouse).stream(), run_time)
-    else:
-        _FROM_EVENTS[name](warehouse, warehouse.table(EVENTS).stream())
+def restart_live_tables(warehouse: Warehouse) -> None:
+    """Empty the live tables that follow the typed events, so that their next update starts from the first event."""
+    for name, follower in _FOLLOWERS.items():
+        keyed = (spec for upserts in follower.upserts for spec in (upserts.table, upserts.changes))
+        warehouse.restart(name, *follower.tables, *keyed)

@@ -73,13 +73,17 @@ def stream_repo_daily_metrics(spark: SparkSession, data_dir: str, batches: int =
 def stream_dim_actor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The actor dimension, kept current from the typed events as they arrive."""
     events = open_lake(spark, data_dir).events.select(*actors.INPUT_COLUMNS, "_ingest_ts")
-    return _follow(actors.follow_actors, events, batches).read(actors.ACTORS).drop("as_of")
+    warehouse = _follow(actors.follow_actors, events, batches)
+    actors.ACTOR_UPSERTS.fold(warehouse)
+    return warehouse.read(actors.ACTORS).drop("as_of")
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each person's working sessions, open ones included, cut from the typed events as they arrive."""
     events = open_lake(spark, data_dir).events.select(*sessions.INPUT_COLUMNS, "_ingest_ts")
-    return _follow(sessions.follow_sessions, events, batches).read(sessions.SESSIONS).drop("end_week")
+    warehouse = _follow(sessions.follow_sessions, events, batches)
+    sessions.SESSION_UPSERTS.fold(warehouse)
+    return warehouse.read(sessions.SESSIONS).drop("version")
 
 
 def stream_fork_to_pull_request(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

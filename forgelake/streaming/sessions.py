@@ -1,6 +1,7 @@
 """Each person's activity, cut into working sessions as events arrive."""
 
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from forgelake.functions.events import is_human
 from forgelake.functions.time import shifted, utc_week
 from forgelake.operators.sessions import bursts, merge_spans
 from forgelake.operators.skew import lookup
-from forgelake.session import run_side_by_side
 from forgelake.storage.schema import TableSpec
-from forgelake.storage.staging import Staging
+from forgelake.storage.scratch import Scratch
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import drain, weeks_within_reach
+from forgelake.streaming.upserts import Upserts
 
 INPUT_COLUMNS = ("actor_id", "is_bot", "created_at", "repo_id")
 
@@ -23,84 +24,73 @@ SESSION_GAP = timedelta(minutes=30)
 _SESSION = {"actor_id": "bigint", "session_start": "timestamp", "session_end": "timestamp"}
 
 # One row per session and repository, so that a late event can tell whether its repository is new to the session.
+# In both tables, version is the batch that wrote a row, and a row without events withdraws the earlier ones of its key.
 SESSION_REPOS = TableSpec(
     "live",
     "session_repos",
-    {**_SESSION, "repo_id": "bigint", "events": "bigint", "end_week": "date"},
+    {**_SESSION, "repo_id": "bigint", "events": "bigint", "version": "bigint"},
     required=tuple(_SESSION),
-    partition_by=("end_week",),
+    cluster_by="session_end",
 )
 
 SESSIONS = TableSpec(
     "live",
     "actor_sessions",
-    {**_SESSION, "events": "bigint", "repos": "bigint", "end_week": "date"},
+    {**_SESSION, "events": "bigint", "repos": "bigint", "version": "bigint"},
     required=tuple(_SESSION),
-    partition_by=("end_week",),
     cluster_by="actor_id",
 )
 
 
+def _newest(keys: tuple[str, ...], rows: DataFrame) -> DataFrame:
+    values = (F.max_by(name, "version").alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values).where(F.col("events") > 0)
+
+
+VISIT_UPSERTS = Upserts(SESSION_REPOS, partial(_newest, (*_SESSION, "repo_id")))
+SESSION_UPSERTS = Upserts(SESSIONS, partial(_newest, tuple(_SESSION)))
+
+
 def follow_sessions(warehouse: Warehouse, events: DataFrame, gap: timedelta = SESSION_GAP) -> None:
     """Take a stream of typed events into the stored sessions of humans. A late event may extend or unite sessions.
 
-    Sessions are partitioned by the week in which they end. A batch rewrites only the weeks of its own events, and those
-    whose sessions reach back into them.
+    A batch writes only the sessions within reach of its own events. It starts from what earlier batches stored, so a
+    replay gives the same rows again.
     """
-    visits, sessions = warehouse.table(SESSION_REPOS), warehouse.table(SESSIONS)
-    progress = warehouse.progress(SESSIONS.name)
-    unconfirmed: list[Staging] = []
-
-    def release_confirmed() -> None:
-        while unconfirmed:
-            unconfirmed.pop().release()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        release_confirmed()
-        touched = weeks_within_reach(batch, gap)
-        if not touched:
-            return
-        # Counts add up, so a batch may be merged only once. Until its progress is saved, the merged rows stay staged
-        # and a replay publishes them again.
-        stored, staging = visits.read(), Staging(progress / f"merged/{batch_id}")
-        if (merged := staging.pending(stored.schema)) is None:
-            affected = stored.where(F.col("end_week").isin(touched | _weeks_reaching_into(stored, touched)))
-            merged = staging.stage(merge_visits(affected, batch, gap))
-        weeks = F.col("end_week").isin(touched.union(merged.agg(F.collect_set("end_week")).first()[0]))
-        run_side_by_side(
-            warehouse.spark,
-            lambda: visits.replace_where(merged, weeks),
-            lambda: sessions.replace_where(_per_session(merged), weeks),
-        )
-        unconfirmed.append(staging)
-
-    drain(events.where(is_human()).select("actor_id", "created_at", "repo_id"), progress, merge_batch)
-    release_confirmed()
-
-
-def merge_visits(stored: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
-    """Stored rows of ``SESSION_REPOS`` with new events merged in. Sessions that no event can reach pass through."""
-    reach = events.groupBy("actor_id").agg(shifted(F.min("created_at"), -gap).alias("reach"))
-    judged = lookup(stored, reach, "actor_id", "left")
-    reachable = (F.col("session_end") >= F.col("reach")).eqNullSafe(True)
+        with Scratch(warehouse.spark, "sessions") as scratch:
+            stored = _within_reach(VISIT_UPSERTS.unmerged(warehouse, before=batch_id), batch, gap, scratch)
+            changed = changed_visits(scratch.save(VISIT_UPSERTS.merge(stored)), batch, gap)
+            VISIT_UPSERTS.store(warehouse, changed.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+        visits = warehouse.read(VISIT_UPSERTS.changes).where(F.col("batch_id") == batch_id)
+        totals = F.sum("events").alias("events"), F.count(F.when(F.col("events") > 0, F.col("repo_id"))).alias("repos")
+        SESSION_UPSERTS.store(warehouse, visits.groupBy(*_SESSION, "version").agg(*totals), batch_id)
+
+    activity = events.where(is_human()).select("actor_id", "created_at", "repo_id")
+    drain(activity, warehouse.progress(SESSIONS.name), merge_batch)
+
+
+def changed_visits(stored: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The visits of some stored sessions with new events merged in, and with 0 events those that this has replaced."""
     names = {"start": "session_start", "end": "session_end", "rows": "events"}
-    new_spans = bursts(events, ["actor_id", "repo_id"], "created_at", gap).withColumnsRenamed(names)
-    spans = judged.where(reachable).drop("reach", "end_week").unionByName(new_spans)
+    old = stored.drop("version")
+    spans = old.unionByName(bursts(events, ["actor_id", "repo_id"], "created_at", gap).withColumnsRenamed(names))
     return (
         merge_spans(spans, "actor_id", "session_start", "session_end", gap)
+        .unionByName(old.withColumn("events", F.lit(0)))
         .groupBy(*_SESSION, "repo_id")
         .agg(F.sum("events").alias("events"))
-        .withColumn("end_week", utc_week("session_end"))
-        .unionByName(judged.where(~reachable).drop("reach"))
     )
 
 
-def _per_session(visits: DataFrame) -> DataFrame:
-    return visits.groupBy(*_SESSION, "end_week").agg(F.sum("events").alias("events"), F.count("repo_id").alias("repos"))
-
-
-def _weeks_reaching_into(stored: DataFrame, weeks: set[date]) -> set[date]:
-    """The other weeks that hold a session that was already running in one of ``weeks``."""
-    later = stored.where((F.col("end_week") > min(weeks)) & ~F.col("end_week").isin(weeks))
-    spans = later.groupBy("end_week").agg(utc_week(F.min("session_start"))).collect()
-    return {last for last, first in spans if any(first <= week < last for week in weeks)}
+def _within_reach(stored: DataFrame, events: DataFrame, gap: timedelta, scratch: Scratch) -> DataFrame:
+    """The sessions that an event of their actor may touch. Those of other weeks never reach the join."""
+    bounds = shifted(F.min("created_at"), -gap).alias("since"), shifted(F.max("created_at"), gap).alias("until")
+    reach = scratch.save(events.groupBy("actor_id").agg(*bounds))
+    earliest = F.timestamp_micros(F.lit(reach.agg(F.unix_micros(F.min("since"))).first()[0] or 0))
+    weeks = F.lit(sorted(weeks_within_reach(events, gap))).cast("array<date>")
+    in_those_weeks = F.exists(weeks, lambda week: week.between(utc_week("session_start"), utc_week("session_end")))
+    touched = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+    nearby = stored.where((F.col("session_end") >= earliest) & in_those_weeks)
+    return lookup(nearby, reach, "actor_id", "left_semi", touched)

@@ -1,12 +1,18 @@
 """Compare a Spark result with plain rows, or with what DuckDB computes from the same Parquet files."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from forgelake.storage.warehouse import Warehouse
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result, or of some of its columns, sorted with nulls first. Times are in UTC."""
@@ -33,6 +39,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+@contextmanager
+def counting_written_rows(warehouse: Warehouse) -> Iterator[Counter[str]]:
+    """After the block, the rows of the files that it has added to each table of a local warehouse."""
+    folder, written = Path(warehouse.folder.path.removeprefix("file:")), Counter()
+    before = set(folder.rglob("*.parquet"))
+    yield written
+    for file in set(folder.rglob("*.parquet")) - before:
+        written[file.relative_to(folder).parts[1]] += pq.read_metadata(file).num_rows
+
+
 def _run(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

@@ -12,7 +12,7 @@ from forgelake.plans.incremental import update_gold
 from forgelake.storage.files import Folder
 from forgelake.storage.warehouse import Warehouse
 from tests.building import at, event, events, stating
-from tests.comparing import rows_of
+from tests.comparing import counting_written_rows, rows_of
 from tests.crashing import crashing_at, crashing_before_progress_is_saved
 
 FIRST_SEEN = at("2026-05-01")
@@ -91,6 +91,19 @@ def test_updates_equal_full_builds_and_rewrite_only_the_dates_they_touch(spark,
     assert set(untouched) < set(warehouse.read(tables.FACT_EVENTS).inputFiles())
 
 
+def test_one_late_event_adds_one_fact_and_rewrites_no_dimension(spark, warehouse):
+    week = (event(f"2026-06-0{day}", actor_id=actor, repo_id=actor % 5) for actor in range(200) for day in range(1, 8))
+    warehouse.table(tables.EVENTS).append(events(spark, *week))
+    update_gold(warehouse)
+    warehouse.table(tables.EVENTS).append(events(spark, event("2026-06-03", actor_id=7, repo_id=3)))
+    with counting_written_rows(warehouse) as written:
+        update_gold(warehouse)
+    assert (written["fact_events"], written["dim_actor"], written["dim_repo"]) == (1, 0, 0)
+    assert written.total() <= 12
+    day = warehouse.read(tables.FACT_REPO_DAILY_METRICS).where("date_key = 20260603")
+    assert rows_of(day, "events_total", "unique_actors") == [(40, 40)] * 4 + [(41, 41)]
+
+
 def test_a_backlog_in_many_batches_does_not_bring_back_old_names(spark, warehouse):
     merge(warehouse, "2026-06-02", (1, "new/name", None))
     for day, name in (("2026-06-01", "old/name"), ("2026-06-02", "new/name")):

@@ -7,16 +7,18 @@ import pytest
 from forgelake.model.tables import EVENTS
 from forgelake.sources.replay import arrivals, raw_feed
 from forgelake.storage.schema import TableSpec
+from forgelake.storage.table import Table
 from forgelake.storage.warehouse import Warehouse
-from forgelake.streaming.actors import ACTORS
+from forgelake.streaming import upserts
+from forgelake.streaming.actors import ACTOR_UPSERTS, ACTORS
 from forgelake.streaming.daily_metrics import DAILY_METRICS
 from forgelake.streaming.fork_matches import FORK_MATCHES
 from forgelake.streaming.hourly_activity import HOURLY_ACTIVITY
-from forgelake.streaming.live import update_live_table
-from forgelake.streaming.sessions import SESSIONS
+from forgelake.streaming.live import read_live_table, update_live_table
+from forgelake.streaming.sessions import SESSION_UPSERTS, SESSIONS
 from tests.building import at, deliveries, delivery, event, events
-from tests.comparing import rows_of, values_of
-from tests.crashing import crashing_before_progress_is_saved
+from tests.comparing import counting_written_rows, rows_of, values_of
+from tests.crashing import crashing_at, crashing_before_progress_is_saved
 
 RUN_TIME = at("2026-07-14")
 
@@ -26,7 +28,7 @@ def update(warehouse: Warehouse, table: TableSpec, replayed: bool = False):
         with crashing_before_progress_is_saved():
             update_live_table(warehouse, table.name, RUN_TIME)
     update_live_table(Warehouse.at(warehouse.spark, warehouse.folder.path), table.name, RUN_TIME)
-    return warehouse.read(table)
+    return read_live_table(warehouse, table.name)
 
 
 @pytest.fixture
@@ -67,17 +69,43 @@ def test_an_id_counts_in_the_hour_of_its_first_valid_delivery_only(spark, wareho
 
 def test_late_events_unite_and_extend_sessions_across_the_end_of_a_week(warehouse, load):
     load(event("2026-06-07 23:20"), event("2026-06-08 00:20", repo_id=2), event("2026-06-24 12:00"))
-    later_week = update(warehouse, SESSIONS).where("end_week = '2026-06-22'").inputFiles()
+    first_files = update(warehouse, SESSIONS).inputFiles()
     load(event("2026-06-07 23:50"), event("2026-06-08 00:30", is_bot=True))
     update(warehouse, SESSIONS, replayed=True)
     # This event is out of reach of the next week, in which its session is now stored.
     load(event("2026-06-07 22:50", repo_id=2))
     sessions = update(warehouse, SESSIONS, replayed=True)
-    assert rows_of(sessions.drop("end_week")) == [
+    assert rows_of(sessions.drop("version")) == [
         (1, at("2026-06-07 22:50"), at("2026-06-08 00:20"), 4, 2),
         (1, at("2026-06-24 12:00"), at("2026-06-24 12:00"), 1, 1),
     ]
-    assert set(later_week) < set(sessions.inputFiles())
+    assert set(first_files) < set(sessions.inputFiles())
+
+
+@pytest.mark.parametrize("table", [ACTORS, SESSIONS], ids=lambda table: table.name)
+def test_one_late_event_writes_only_its_own_rows(warehouse, load, table):
+    load(*(event(f"2026-06-0{day} 12:00", actor_id=actor_id) for actor_id in range(200) for day in (1, 2, 3)))
+    update(warehouse, table)
+    load(event("2026-06-01 11:45", actor_id=7))
+    with counting_written_rows(warehouse) as written:
+        update(warehouse, table)
+    assert 0 < written.total() <= 4
+
+
+@pytest.mark.parametrize("keyed", [ACTOR_UPSERTS, SESSION_UPSERTS], ids=lambda keyed: keyed.table.name)
+def test_folding_changes_into_their_table_survives_a_crash_and_changes_no_row(warehouse, load, monkeypatch, keyed):
+    monkeypatch.setattr(upserts, "FOLD_EVERY", 1)
+    load(event("2026-06-01 12:00"))
+    update(warehouse, keyed.table)
+    load(event("2026-06-01 12:10"))
+    with crashing_at(Table, "clear"):
+        update_live_table(warehouse, keyed.table.name, RUN_TIME)
+    (merged,) = rows_of(update(warehouse, keyed.table))
+    update_live_table(warehouse, keyed.table.name, RUN_TIME, fold=True)
+    assert rows_of(warehouse.read(keyed.table)) == [merged]
+    assert warehouse.read(keyed.changes).isEmpty()
+    if keyed is SESSION_UPSERTS:
+        assert merged[:5] == (1, at("2026-06-01 12:00"), at("2026-06-01 12:10"), 2, 1)
 
 
 def test_a_fork_and_its_pull_request_match_once_whichever_comes_first(warehouse, load):
