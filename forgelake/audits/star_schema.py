@@ -5,11 +5,12 @@ from datetime import date
 from functools import reduce
 from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import total
 from forgelake.model import tables
+from forgelake.storage.schema import TableSpec
 from forgelake.storage.warehouse import Warehouse
 
 
@@ -38,6 +39,26 @@ def table_contents(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, contents)
 
 
+def contents_by_date(warehouse: Warehouse) -> DataFrame:
+    """Per date, what the stored events, the three facts and the actor dimension each say of it, side by side."""
+
+    def per_date(spec: TableSpec, day: str, **measures: Column) -> DataFrame:
+        rows = warehouse.read(spec).groupBy(F.col(day).alias("event_date"))
+        return rows.agg(*(measure.alias(name) for name, measure in measures.items()))
+
+    rows = F.count("*")
+    parts = (
+        per_date(tables.EVENTS, "event_date", events=rows),
+        per_date(tables.FACT_EVENTS, "event_date", fact_rows=rows),
+        per_date(tables.FACT_REPO_DAILY_METRICS, "event_date", repo_days=rows, repo_actors=F.sum("unique_actors")),
+        per_date(tables.FACT_LANGUAGE_TRENDS, "event_date", language_events=F.sum("events")),
+        per_date(tables.DIM_ACTOR, "first_seen_date", first_seen_actors=rows),
+        per_date(tables.DIM_ACTOR, "last_seen_date", last_seen_actors=rows, last_seen_bots=F.count_if("is_bot")),
+    )
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    return stacked.groupBy("event_date").agg(*(total(name).alias(name) for name in stacked.columns[1:]))
+
+
 def calendar_day(calendar: DataFrame, day: date) -> DataFrame:
     """The calendar's entry for one day."""
     return calendar.where(F.col("date") == day).select("date_key", "date", "day_name", "is_weekend")

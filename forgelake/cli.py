@@ -16,6 +16,7 @@ from forgelake.networks import queries as network_queries
 from forgelake.plans import daily, gold
 from forgelake.plans import queries as plan_queries
 from forgelake.plans.incremental import update_gold
+from forgelake.plans.rollback import roll_back_load
 from forgelake.reports import queries as report_queries
 from forgelake.session import build_session
 from forgelake.sketches import queries as sketch_queries
@@ -108,6 +109,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     daily.refresh(warehouse, options.landing, options.run_time, options.dates, options.calendar)
 
 
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw the events of one day's load, and repair the star schema."""
+    print(len(roll_back_load(Warehouse.at(spark, options.warehouse), options.load_date)), "dates repaired")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compact the event and daily facts and cluster them by repository."""
     for table, dates in gold.compact_facts(Warehouse.at(spark, options.warehouse), *options.dates).items():
@@ -116,7 +122,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a live table up to date with what has been loaded."""
-    update_live_table(Warehouse.at(spark, options.warehouse), options.table, options.run_time)
+    update_live_table(Warehouse.at(spark, options.warehouse), options.table, options.run_time, options.fold)
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -190,7 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, warehouse, landing, run_time, calendar)
     refresh.add_argument("--dates", help="the fact dates to rebuild; without them, update replaces gold", **date_range)
     command("compact", _compact, warehouse).add_argument("--dates", default=(), help="by default all", **date_range)
-    command("follow", _follow, warehouse, run_time).add_argument("table", choices=LIVE_TABLES)
+    command("rollback", _rollback, warehouse).add_argument("load_date", type=date.fromisoformat, help="in UTC")
+    follow = command("follow", _follow, warehouse, run_time)
+    follow.add_argument("table", choices=LIVE_TABLES)
+    follow.add_argument("--fold", action="store_true", help="then move all pending changes into the table itself")
     command("tables", _tables, warehouse)
 
     query = command("query", _query)

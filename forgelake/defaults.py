@@ -17,5 +17,8 @@ CHECK_DAY = date(2026, 6, 1)
 REFRESH_START = date(2026, 7, 7)
 REFRESH_END = date(2026, 7, 8)
 
+# Date of the load that is backed out.
+BAD_LOAD = date(2026, 7, 8)
+
 # Month whose newcomers are set against returning contributors.
 COHORT_MONTH = date(2026, 6, 1)

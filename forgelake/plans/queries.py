@@ -14,6 +14,8 @@ from forgelake.model import tables
 from forgelake.model.dimensions import repo_states
 from forgelake.plans import gold
 from forgelake.plans.incremental import update_gold
+from forgelake.plans.rollback import loaded_on, roll_back_load
+from forgelake.session import run_side_by_side
 from forgelake.sources.lake import open_lake
 from forgelake.storage.warehouse import Warehouse
 
@@ -137,6 +139,26 @@ def gold_incremental(spark: SparkSession, data_dir: str, first_load: datetime =
     return star_schema.table_contents(warehouse)
 
 
+def load_rollback(spark: SparkSession, data_dir: str, load_date: date = defaults.BAD_LOAD) -> DataFrame:
+    """Per date, what the typed events and the star schema hold after one day's load has been backed out."""
+    lake, warehouse = open_lake(spark, data_dir), Warehouse.scratch(spark)
+    events, dates = lake.events, gold.date_span(lake.events)
+    run_side_by_side(
+        spark,
+        lambda: warehouse.table(tables.EVENTS).append(events),
+        lambda: warehouse.table(tables.DIM_REPO).replace(lake.repo_versions),
+        lambda: gold.rebuild_calendar(warehouse, *gold.whole_years(*dates)),
+        lambda: gold.rebuild_actors(warehouse, events),
+        lambda: gold.rebuild_event_types(warehouse, events),
+        lambda: gold.rebuild_event_facts(warehouse, events, *dates),
+        lambda: gold.rebuild_daily_metrics(warehouse, events, *dates),
+        lambda: gold.rebuild_language_trends(warehouse, lake.daily_counts, lake.repo_versions, *dates),
+    )
+    roll_back_load(warehouse, load_date)
+    removed = events.groupBy("event_date").agg(F.count_if(loaded_on(load_date)).alias("removed_events"))
+    return removed.join(star_schema.contents_by_date(warehouse), "event_date", "left").fillna(0)
+
+
 def _arrived_before(events: DataFrame, moment: datetime) -> DataFrame:
     return events.where(F.col("_ingest_ts") < as_utc(moment))
 

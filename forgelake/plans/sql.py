@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+from forgelake import defaults
 from forgelake.model import sql as model
 from forgelake.plans.queries import EARLIER_FACT_LOAD, EARLIER_MERGES
 
@@ -99,3 +100,25 @@ STAR_SCHEMA_CONTENTS_AFTER_UPDATES = f"""
     UNION ALL SELECT 'dim_repo', count(*), NULL FROM versions
     UNION ALL SELECT 'fact_language_trends', count(DISTINCT (event_date, language)), count(*)
               FROM with_language WHERE language IS NOT NULL"""
+
+CONTENTS_AFTER_ROLLBACK = f"""
+    WITH judged AS (
+        SELECT *, timezone('UTC', _ingest_ts)::DATE <> DATE '{defaults.BAD_LOAD}' AS stays,
+               repo_id IN (SELECT repo_id FROM ({model.CURRENT_VERSIONS}) WHERE language IS NOT NULL) AS has_language
+        FROM silver_events
+    ), people AS (
+        SELECT min(event_date) AS first_day, max(event_date) AS last_day,
+               last(is_bot ORDER BY created_at, event_id) AS is_bot
+        FROM judged
+        WHERE stays AND actor_id IS NOT NULL
+        GROUP BY actor_id
+    )
+    SELECT event_date, count(*) FILTER (NOT stays) AS removed_events, count(*) FILTER (stays) AS events,
+           count(*) FILTER (stays) AS fact_rows, count(DISTINCT repo_id) FILTER (stays) AS repo_days,
+           count(DISTINCT (repo_id, actor_id)) FILTER (stays AND actor_id IS NOT NULL) AS repo_actors,
+           count(*) FILTER (stays AND has_language) AS language_events,
+           (SELECT count(*) FROM people WHERE first_day = event_date) AS first_seen_actors,
+           (SELECT count(*) FROM people WHERE last_day = event_date) AS last_seen_actors,
+           (SELECT count(*) FROM people WHERE last_day = event_date AND people.is_bot) AS last_seen_bots
+    FROM judged
+    GROUP BY event_date"""
