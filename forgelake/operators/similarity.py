@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.operators.hubs import Hubs, most_similar
 from forgelake.operators.ranking import top_per_key
-from forgelake.operators.skew import Salting, lookup
+from forgelake.operators.skew import lookup
 from forgelake.storage.scratch import Scratch, materialize
 
 # A member of more items than this is a hub.
 HUB_DEGREE = 256
 
-# The largest hubs each get one bit of a mask.
-_MASK_BITS = 63
+_ENDS = ("item", "size", "other", "other_size")
 
 
 def nearest_by_overlap(memberships: DataFrame, count: int, min_shared: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -21,8 +21,8 @@ def nearest_by_overlap(memberships: DataFrame, count: int, min_shared: int, hub_
     ``place``; ties go to the lower ``other``.
 
     Pairs are found through the members that they share, at a cost that grows with the square of a member's items.
-    Two things would make that explode, and both are answered without forming their pairs: a crowd of items with the
-    same members, and a member of nearly everything.
+    So a crowd of items with the same members is searched once, and only ordinary members are expanded in full. What
+    those give each item is a bound that the pairs of hubs have to beat before they are formed.
     """
     with Scratch(memberships.sparkSession, "overlap") as scratch:
         memberships = scratch.save(memberships)
@@ -58,86 +58,29 @@ def _stand_ins(memberships: DataFrame, count: int, min_shared: int) -> DataFrame
 
 
 def _nearest(memberships: DataFrame, count: int, min_shared: int, hub_degree: int, scratch: Scratch) -> DataFrame:
-    """The search itself, in which the largest hubs are never expanded, though they count in full.
-
-    Each item carries its hubs as a bit mask, which adds their part to the pairs that ordinary members bring
-    together. Of the pairs that share only hubs, just those are formed that can still reach the top.
-    """
-    hubs = scratch.save(_largest_hubs(memberships, hub_degree))
-    marked = memberships.join(F.broadcast(hubs), "member", "left")
-    items = scratch.save(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("size"), F.zeroifnull(F.bit_or("bit")).alias("hubs"))
-        .where(F.col("size") >= min_shared)
-    )
-    ordinary = marked.where(F.col("bit").isNull()).drop("bit")
-    pairs = _through_ordinary_members(ordinary, items, hub_degree).where(F.col("shared") >= min_shared)
-    if hubs.count() >= min_shared:
-        pairs = (
-            pairs.unionByName(_through_hubs_alone(items, count, min_shared, hub_degree))
-            .groupBy("item", "size", "other", "other_size")
-            .agg(F.max("shared").alias("shared"))
-        )
-    return _most_similar(pairs, ["item"], count).select("item", "other", "place", "shared", "similarity")
-
-
-def _largest_hubs(memberships: DataFrame, hub_degree: int) -> DataFrame:
-    """At most ``_MASK_BITS`` members, each with its own ``bit``."""
-    order = [F.desc("count"), "member"]
-    hubs = memberships.groupBy("member").count().where(F.col("count") > hub_degree).orderBy(*order).limit(_MASK_BITS)
-    numbered = hubs.agg(F.sort_array(F.collect_list("member")).alias("all")).select(F.posexplode("all"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("pos"))
-    return numbered.select(F.col("col").alias("member"), bit.alias("bit"))
-
-
-def _through_ordinary_members(ordinary: DataFrame, items: DataFrame, block: int) -> DataFrame:
-    """Both directions of every pair with an ordinary member in common, with its full number of shared members."""
-    described = lookup(ordinary, items, "item")
-    pairs = (
-        _meet(described, _as_other(described), Salting.of(ordinary, "member", block), spread_by="item")
-        .where(F.col("item") < F.col("other"))
-        .groupBy("item", "size", "other", "other_size")
-        .agg((F.count("*") + F.max(F.bit_count("common_hubs"))).alias("shared"))
-    )
-    ends = ("item", "size", "other", "other_size")
-    mirrored = (F.col(name).alias(alias) for name, alias in zip(ends[2:] + ends[:2], ends, strict=True))
-    return pairs.select(F.inline(F.array(F.struct(*ends), F.struct(*mirrored))), "shared")
-
-
-def _through_hubs_alone(items: DataFrame, count: int, min_shared: int, block: int) -> DataFrame:
-    """Each item's best partners if only hubs counted, which include all true best ones that share only hubs.
-
-    By hubs alone, items with the same mask and size have the same partners, and among partners with the same mask
-    the smaller is the more similar. So it is enough to set each distinct mask and size against the few smallest
-    items of each mask. One more than ``count`` is kept, as an item may find itself among them.
-    """
-    eligible = items.where(F.bit_count("hubs") >= min_shared)
-    profiles = _per_hub(eligible.select("hubs", "size").distinct())
-    smallest = _per_hub(top_per_key(eligible, ["hubs"], ["size", "item"], count + 1).drop("place"))
-    common = F.col("common_hubs")
-    scored = (
-        _meet(profiles, _as_other(smallest), Salting.of(profiles, "bit", block), spread_by="hubs")
-        # Two masks meet once for every common bit. The lowest stands for them all.
-        .where((common.bitwiseAND(-common) == F.col("bit")) & (F.bit_count(common) >= min_shared))
-        .withColumn("shared", F.bit_count(common).cast("bigint"))
+    hubs = Hubs(memberships, hub_degree, scratch)
+    pairs = _through_ordinary_members(hubs.ordinary, hubs.items.where(F.col("size") >= min_shared), min_shared)
+    found = most_similar(_both_ways(hubs.add_shared(pairs).where(F.col("shared") >= min_shared)), ["item"], count)
+    if hubs.count >= min_shared:
+        found = scratch.save(found)
+        offers = found.unionByName(hubs.best_partners(found, count, min_shared), allowMissingColumns=True)
+        found = most_similar(offers.groupBy(*_ENDS).agg(F.max("shared").alias("shared")), ["item"], count)
+    return found.select("item", "other", "place", "shared", "similarity")
+
+
+def _through_ordinary_members(ordinary: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
+    """Each pair once, with the ordinary members that it has ``shared``, unless no hubs could make that enough."""
+    described = lookup(ordinary, items.select("item", "size", "hubs"), "item").select("member", "item", "size", "hubs")
+    return (
+        described.join(described.toDF("member", "other", "other_size", "other_hubs"), "member")
+        .where(F.array("hubs", "item") < F.array("other_hubs", "other"))
+        .groupBy(*_ENDS, "hubs")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") + F.col("hubs") >= min_shared)
+        .drop("hubs")
     )
-    best = _most_similar(scored, ["hubs", "size"], count + 1).select("hubs", "size", "other", "other_size", "shared")
-    return lookup(eligible, best, ["hubs", "size"]).where(F.col("item") != F.col("other")).drop("hubs")
-
-
-def _per_hub(rows: DataFrame) -> DataFrame:
-    bits = F.lit([1 << position for position in range(_MASK_BITS)])
-    return rows.withColumn("bit", F.explode(F.filter(bits, lambda bit: F.col("hubs").bitwiseAND(bit) != 0)))
-
-
-def _as_other(items: DataFrame) -> DataFrame:
-    return items.withColumnsRenamed({"item": "other", "size": "other_size", "hubs": "other_hubs"})
-
-
-def _meet(left: DataFrame, right: DataFrame, salting: Salting, spread_by: str) -> DataFrame:
-    return salting.join(left, right, spread_by).withColumn("common_hubs", F.col("hubs").bitwiseAND(F.col("other_hubs")))
 
 
-def _most_similar(pairs: DataFrame, keys: list[str], count: int) -> DataFrame:
-    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    return top_per_key(pairs.withColumn("similarity", similarity), keys, [F.desc("similarity"), "other"], count)
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    mirrored = (F.col(name).alias(alias) for name, alias in zip(_ENDS[2:] + _ENDS[:2], _ENDS, strict=True))
+    return pairs.select(F.inline(F.array(F.struct(*_ENDS), F.struct(*mirrored))), "shared")

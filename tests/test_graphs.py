@@ -9,6 +9,7 @@ from forgelake.operators.ancestry import find_roots
 from forgelake.operators.centrality import bipartite_rank
 from forgelake.operators.components import connected_components
 from forgelake.operators.similarity import nearest_by_overlap
+from forgelake.operators.skew import Salting
 from tests.comparing import rows_of
 
 
@@ -92,3 +93,18 @@ def test_a_crowd_of_twins_is_not_paired(spark):
     crowd = spark.range(10_000 * 100).selectExpr("id div 100 AS item", "id % 100 AS member")
     nearest = nearest_by_overlap(crowd, count=1, min_shared=2)
     assert rows_of(nearest) == [(item, 0 if item else 1, 1, 100, 1.0) for item in range(10_000)]
+
+
+def test_many_independent_hubs_form_far_fewer_pairs_than_they_have(spark, monkeypatch):
+    chance, formed, join = Random(3), [], Salting.join
+    links = {(item, hub) for hub in range(80) for item in chance.sample(range(600), 150)}
+    links |= {(member % 60 * 10 + item, member) for member in range(100, 3_100) for item in chance.sample(range(10), 6)}
+
+    def counting_join(*given, **named):
+        joined = join(*given, **named)
+        formed.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(Salting, "join", counting_join)
+    assert_nearest_are_exact(spark, links)
+    assert formed and sum(formed) < 80 * 150**2 / 20
