@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.numbers import total
 from forgelake.operators.skew import ROWS_PER_SALT, SALT, Salting, lookup
-from forgelake.session import task_count, temporary_settings
-from forgelake.storage.scratch import Scratch, materialize
+from forgelake.session import separate_session, task_count
+from forgelake.storage.scratch import Scratch
 
 # Scores are saved this often, which keeps plans short and limits what a lost executor costs.
 _STEPS_PER_SAVE = 5
@@ -30,17 +30,17 @@ def bipartite_rank(links: DataFrame, steps: int, damping: float, rows_per_salt:
     what they got among their items, and the part ``1 - damping`` of all score is spread evenly again. Score moves
     along the links themselves, so the items of one member are never paired.
     """
-    spark = links.sparkSession
+    spark, own = links.sparkSession, separate_session(links.sparkSession, _FIXED_PLANS)
     with Scratch(spark, "rank") as scratch:
-        links = scratch.save(_with_degree(_with_degree(links, links, "item"), links, "member"))
+        links = scratch.save(_with_degree(_with_degree(links, links, "item"), links, "member"), reader=own)
         items = links.select("item", F.col("item_degree").alias("members")).distinct()
         item_count, link_count = items.agg(F.count("*"), total("members")).first()
         even_share = 1 / max(item_count, 1)
         tasks = task_count(spark, link_count, fewest_rows=rows_per_salt)
         hub_degree = max(rows_per_salt, link_count // (tasks * _SALTS_PER_TASK))
+        own.conf.set("spark.sql.shuffle.partitions", tasks)
 
         with (
-            temporary_settings(spark, _FIXED_PLANS | {"spark.sql.shuffle.partitions": str(tasks)}),
             _flow(links, "item", "member", hub_degree, scratch) as to_members,
             _flow(links, "member", "item", hub_degree, scratch) as to_items,
         ):
@@ -50,7 +50,7 @@ def bipartite_rank(links: DataFrame, steps: int, damping: float, rows_per_salt:
                 scores = to_items(to_members(scores)).withColumn("score", damped)
                 if step % _STEPS_PER_SAVE == 0 or step == steps:
                     scores = scratch.save(scores)
-        return materialize(items.join(scores, "item"), "rank")
+        return Scratch(spark, "rank").save(items.join(scores, "item"), reader=spark)
 
 
 def _with_degree(rows: DataFrame, links: DataFrame, side: str) -> DataFrame:

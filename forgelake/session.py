@@ -37,6 +37,15 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int = 20_000, most_r
     return max(1, busy_cores, math.ceil(rows / most_rows))
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the caller's settings and some of its own, for a job whose settings must affect no other."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*inherited, *settings.items()):
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block. When threads overlap, the last one out restores the caller's values."""
