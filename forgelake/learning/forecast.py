@@ -1,6 +1,6 @@
 """Forecast each repository's stars for the coming week."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import last_date
@@ -9,9 +9,6 @@ from forgelake.learning.features import recency_weight
 from forgelake.learning.models import Learned, fit_linear
 from forgelake.storage.scratch import materialize
 
-# Each repository gives one training example for each of this many weeks before the cutoff.
-TRAINING_WEEKS = 3
-
 _FEATURES = ("last_week", "week_before", "last_days", "monthly_rate", "faded_rate", "busy_week", "busy_month")
 
 
@@ -19,10 +16,11 @@ def forecast_stars(daily: DataFrame, days_held_out: int = 7) -> Learned:
     """``predicted_stars`` for the week after a cutoff, for each repository that had a star by then.
 
     The cutoff lies ``days_held_out`` before the last date of the daily fact, and nothing after it reaches the model.
+    It learns from every week of a repository between its first star and the cutoff.
     The default checks the forecast against the last week; with 0 it looks into the future. ``quality`` has the mean
     squared error of ln(1 + stars) for the model, for repeating the recent week, and for the best constant.
     """
-    examples = materialize(_examples(daily, days_held_out), "star-history")
+    examples = materialize(weekly_examples(daily, days_held_out), "star-history")
     log_stars = fit_linear(examples.where(F.col("weeks_back") > 0), _FEATURES, "outcome")
     forecast = examples.where(F.col("weeks_back") == 0).select(
         "repo_id", "recent_stars", "actual_stars", F.expm1(F.greatest(log_stars, F.lit(0.0))).alias("predicted_stars")
@@ -36,30 +34,42 @@ def forecast_stars(daily: DataFrame, days_held_out: int = 7) -> Learned:
     return Learned(forecast, errors.first().asDict())
 
 
-def _examples(daily: DataFrame, days_held_out: int) -> DataFrame:
-    """Each repository as it looked at the cutoff and at each training week before it, with the week that followed."""
-    age = F.col("age")
-
-    def within(measure: str, youngest: int, oldest: int) -> Column:
-        return total(F.when(age.between(youngest, oldest), F.col(measure)))
+def weekly_examples(daily: DataFrame, days_held_out: int) -> DataFrame:
+    """Each repository as it looked at the end of each week since its first star, with the week that followed.
 
-    known_stars = F.when(age >= 0, F.col("stars"))
-    return (
-        daily.withColumn("age", F.date_diff(last_date(daily), "event_date") - days_held_out)
-        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
-        .withColumn("age", age - 7 * F.col("weeks_back"))
-        .groupBy("repo_id", "weeks_back")
-        .agg(
-            total(known_stars).alias("known_stars"),
-            within("stars", 0, 6).alias("recent_stars"),
-            within("stars", -7, -1).alias("actual_stars"),
-            F.log1p(within("stars", 7, 13)).alias("week_before"),
-            F.log1p(within("stars", 0, 1)).alias("last_days"),
-            F.log1p(within("stars", 0, 27) / 4).alias("monthly_rate"),
-            F.log1p(total(known_stars * recency_weight(age)) / 3).alias("faded_rate"),
-            F.log1p(within("events_total", 0, 6) / 7).alias("busy_week"),
-            F.log1p(within("events_total", 0, 27) / 28).alias("busy_month"),
-        )
-        .where(F.col("known_stars") > 0)
-        .withColumns({"last_week": F.log1p("recent_stars"), "outcome": F.log1p("actual_stars")})
+    Weeks count back from the cutoff, and quiet ones are filled in. The windows run over one row per week.
+    """
+    age, weeks_back = F.date_diff(last_date(daily), "event_date") - days_held_out, F.floor(F.col("age") / 7)
+    sums = {
+        "stars": F.col("stars"),
+        "events": F.col("events_total"),
+        "final_stars": F.when(F.pmod("age", 7) < 2, F.col("stars")),
+        "faded_stars": F.col("stars") * recency_weight(F.col("age")),
+    }
+    active = (
+        daily.withColumn("age", age)
+        .groupBy("repo_id", weeks_back.alias("weeks_back"))
+        .agg(*(total(value).alias(name) for name, value in sums.items()))
     )
+    starred = active.where((F.col("weeks_back") >= 0) & (F.col("stars") > 0)).groupBy("repo_id")
+    weeks = starred.agg(F.explode(F.sequence(F.lit(-1), F.max("weeks_back"))).alias("weeks_back"))
+    in_time = Window.partitionBy("repo_id").orderBy(F.desc("weeks_back"))
+
+    def in_four_weeks(measure: str) -> Column:
+        return F.sum(measure).over(in_time.rowsBetween(-3, 0))
+
+    weight_of_week = recency_weight(7 * F.col("weeks_back"))
+    counts = {"recent_stars": F.col("stars"), "actual_stars": F.lead("stars").over(in_time)}
+    amounts = {
+        "outcome": counts["actual_stars"],
+        "last_week": F.col("stars"),
+        "week_before": F.lag("stars", default=0).over(in_time),
+        "last_days": F.col("final_stars"),
+        "monthly_rate": in_four_weeks("stars") / 4,
+        "faded_rate": F.zeroifnull(F.try_divide(F.sum("faded_stars").over(in_time), weight_of_week)) / 3,
+        "busy_week": F.col("events") / 7,
+        "busy_month": in_four_weeks("events") / 28,
+    }
+    filled = weeks.join(active, ["repo_id", "weeks_back"], "left").fillna(0)
+    logarithms = {name: F.log1p(amount) for name, amount in amounts.items()}
+    return filled.withColumns(counts | logarithms).where(F.col("weeks_back") >= 0).drop(*sums)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.learning.forecast import forecast_stars
+from forgelake.learning.interests import GROUPS
 from forgelake.learning.people import predict_returns, score_bots
 from forgelake.learning.recommendations import recommend_repos
 from forgelake.learning.segments import segment_repos
@@ -29,6 +30,6 @@ def repo_activity_segments(spark: SparkSession, data_dir: str, segments: int = 5
     return segment_repos(open_lake(spark, data_dir).events, segments).reported("the repository segments")
 
 
-def repo_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def repo_recommendations(spark: SparkSession, data_dir: str, count: int = 10, groups: int = GROUPS) -> DataFrame:
     """The repositories that each person is most likely to star next."""
-    return recommend_repos(open_lake(spark, data_dir).events, count).reported("the recommendations")
+    return recommend_repos(open_lake(spark, data_dir).events, count, groups).reported("the recommendations")

@@ -1,6 +1,7 @@
 """The models: their quality on held-out data, measured apart from their own reports, and what they must not see."""
 
 import itertools
+import random
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,10 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forgelake.learning.forecast import forecast_stars
+from forgelake.learning.forecast import forecast_stars, weekly_examples
+from forgelake.learning.interests import repo_directions, shard_vectors
 from forgelake.learning.people import predict_returns, score_bots
 from forgelake.learning.recommendations import Recommender, best_offers, first_visits, recommend_repos
 from forgelake.learning.segments import segment_repos
+from forgelake.model import facts
 from forgelake.model.sql import ACTORS, HUMAN_EVENTS
 from forgelake.sources.lake import open_lake
 from forgelake.storage.scratch import Scratch
@@ -55,6 +58,12 @@ def test_the_star_forecast_beats_both_baselines_without_seeing_its_week(lake, la
     assert after == pytest.approx(before, abs=1e-6)
 
 
+def test_every_week_since_the_first_star_is_an_example(spark):
+    rows = events(spark, *(event(day, "WatchEvent") for day in ("2026-01-04", "2026-01-05", "2026-01-11", "2026-03-01")))
+    examples = rows_of(weekly_examples(facts.daily_counts(rows), 7), "weeks_back", "recent_stars", "actual_stars")
+    assert examples == [(0, 0, 1), *((week, 0, 0) for week in range(1, 6)), (6, 2, 0), (7, 1, 2)]
+
+
 def test_the_return_model_ranks_held_out_people_better_than_their_volume(lake, large_export):
     learned = predict_returns(lake.events)
     people = f"""
@@ -115,10 +124,32 @@ def test_recommendations_are_unstarred_and_hit_more_stars_than_the_trend(lake, l
     assert learned.quality["hit_rate"] > 1.05 * learned.quality["trending_hit_rate"] > 0
 
 
+def test_recommendations_find_planted_interests(spark):
+    chance, rows = random.Random(0), []
+    for actor in range(600):
+        *early, late = chance.sample(range(actor % 6 * 12, actor % 6 * 12 + 12), 7)
+        rows += [event("2026-06-01", "WatchEvent", actor_id=actor, repo_id=repo) for repo in early]
+        rows.append(event("2026-06-30", "WatchEvent", actor_id=actor, repo_id=late))
+    quality = recommend_repos(events(spark, *rows), count=6, groups=6).quality
+    assert quality["hit_rate"] > 0.7 and quality["trending_hit_rate"] < 0.2
+
+
+def test_every_shard_of_a_hub_counts_by_its_links(spark):
+    pairs = [(actor << 32, repo) for actor in range(200) for repo in (0, 1 + actor % 4 << 32)]
+    with Scratch(spark, "test") as scratch:
+        links = scratch.save(spark.createDataFrame(pairs, "actor_id bigint, repo_id bigint"))
+        shards = scratch.save(shard_vectors(links, scratch, seed=1, shard_links=60))
+        assert [number for (number,) in rows_of(shards, "id")] == list(range(4 + 4))
+        weights, vectors = zip(*rows_of(shards.where("repo_id = 0"), "links", "features"), strict=True)
+        summed = np.array(weights) @ np.array(vectors)
+        ((weight, point),) = rows_of(repo_directions(shards).where("repo_id = 0"), "weight", "point")
+    assert (weight**2, point) == (pytest.approx(200), pytest.approx(summed / np.linalg.norm(summed)))
+
+
 def test_the_candidates_hold_the_best_of_all_repositories(spark, odd_export):
     with Scratch(spark, "test") as scratch:
         visits = scratch.save(first_visits(open_lake(spark, odd_export).events))
-        recommender = Recommender(visits, date(2026, 7, 1), scratch)
+        recommender = Recommender(visits, date(2026, 7, 1), scratch, groups=5)
         people, repos = map(set, zip(*rows_of(visits, "actor_id", "repo_id"), strict=True))
         all_pairs = spark.createDataFrame(list(itertools.product(people, repos)), "actor_id bigint, repo_id bigint")
         few, every = scratch.save(recommender.candidates(3)), scratch.save(recommender.chances(all_pairs))
