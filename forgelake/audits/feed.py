@@ -12,23 +12,27 @@ from forgelake.operators.skew import lookup
 ON_TIME_DAYS = 1
 
 
-def feed_gaps(events: DataFrame, shortfall: int = 4, least_expected: int = 10) -> DataFrame:
-    """Every hour from the first date to the last, with its events and those of that hour on the seven days before.
+def feed_gaps(events: DataFrame, shortfall: int = 4, least_usual: int = 10, history_days: int = 91) -> DataFrame:
+    """Every hour from the first date to the last, with its ``events``, the ``usual_events`` and whether it ``is_gap``.
 
-    A file that never landed leaves no row to count, so hours come from the calendar. One is a gap if the week before
-    had a mean of ``least_expected`` or more in that hour, and it has under one ``shortfall``-th of that mean.
+    A file that never landed leaves no row to count, so hours come from the calendar. Usual is the median, or the lower
+    middle, of the seven busiest instances of that hour in the ``history_days`` before. An outage cannot lower that,
+    even if late events trickle into it, and a few bursts cannot raise it. An hour is a gap if ``least_usual`` or more
+    are usual, and it has under one ``shortfall``-th of those.
     """
     days = events.agg(F.sequence(F.min("event_date"), F.max("event_date")).alias("days"))
     hours = days.select(F.explode("days").alias("event_date")).withColumn(
         "event_hour", F.explode(F.sequence(F.lit(0), F.lit(23)))
     )
-    week_before = Window.partitionBy("event_hour").orderBy("event_date").rowsBetween(-7, -1)
-    before = F.col("events_prev_7d")
+    history = Window.partitionBy("event_hour").orderBy("event_date").rowsBetween(-history_days, -1)
+    middle = F.floor(F.least(F.size("earlier"), F.lit(7)) / 2).cast("int")
+    usual = F.col("usual_events")
     return (
         hours.join(events.groupBy(*hours.columns).count(), hours.columns, "left")
-        .select(*hours.columns, F.zeroifnull("count").alias("events"))
-        .withColumn("events_prev_7d", F.zeroifnull(F.sum("events").over(week_before)))
-        .withColumn("is_gap", (before >= 7 * least_expected) & (7 * shortfall * F.col("events") < before))
+        .withColumn("events", F.zeroifnull("count"))
+        .withColumn("earlier", F.sort_array(F.collect_list("events").over(history), asc=False))
+        .select(*hours.columns, "events", F.zeroifnull(F.get("earlier", middle)).alias("usual_events"))
+        .withColumn("is_gap", (usual >= least_usual) & (shortfall * F.col("events") < usual))
     )
 
 

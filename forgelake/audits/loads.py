@@ -84,22 +84,22 @@ def layer_reconciliation(deliveries: DataFrame, events: DataFrame, run_time: dat
 def redelivery_conflicts(deliveries: DataFrame) -> DataFrame:
     """The ids that were delivered more than once. ``variants`` above 1 means that the copies disagree.
 
-    Copies are compared by a SHA-256 digest of their content, so no payload is shuffled.
+    Copies are compared by a SHA-256 digest of their content, so no payload is shuffled. The repeated ids are found
+    first, which spares all others the two distinct counts.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*_CONTENT)), 256))
+    copies = cleansing.unnest(deliveries).select("id", "_ingest_file", "_ingest_ts", digest.alias("digest"))
+    repeated = copies.groupBy("id").count().where(F.col("count") > 1).select("id")
     return (
-        cleansing.unnest(deliveries)
-        .where(F.col("id").isNotNull())
-        .select("id", "_ingest_file", "_ingest_ts", digest.alias("digest"))
+        lookup(copies.groupBy(*copies.columns).count(), repeated, "id")
         .groupBy("id")
         .agg(
-            F.count("*").alias("deliveries"),
+            F.sum("count").alias("deliveries"),
             F.count_distinct("_ingest_file").alias("files"),
             F.count_distinct("digest").alias("variants"),
             F.min("_ingest_ts").alias("first_ingest_ts"),
             F.max("_ingest_ts").alias("last_ingest_ts"),
         )
-        .where(F.col("deliveries") > 1)
     )
 
 

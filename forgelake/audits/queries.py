@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake import defaults
-from forgelake.audits import feed, loads, star_schema
+from forgelake.audits import feed, loads, profiles, star_schema
 from forgelake.sources.lake import open_lake
 
 
@@ -44,8 +44,16 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour's events against the same hour of the week before, with a flag on hours that look unloaded."""
-    return feed.feed_gaps(open_lake(spark, data_dir).events)
+    """Every hour's events against what is usual at that hour, with a flag on hours that look unloaded."""
+    return feed.feed_gaps(open_lake(spark, data_dir).watched_feed)
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full and how varied each column of the three base tables is, and over what range."""
+    lake = open_lake(spark, data_dir)
+    return profiles.data_dictionary(
+        {"bronze_events": lake.deliveries, "silver_events": lake.events, "repo_versions": lake.repo_versions}
+    )
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

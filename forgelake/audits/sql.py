@@ -48,20 +48,30 @@ REDELIVERY_CONFLICTS = """
     GROUP BY id
     HAVING count(*) > 1"""
 
-FEED_GAPS = """
+_HOURS_WITH_USUAL_EVENTS = """
     WITH hours AS (
         SELECT slot::DATE AS event_date, hour(slot)::INTEGER AS event_hour
         FROM (
             SELECT unnest(range(min(event_date)::TIMESTAMP, (max(event_date) + 1)::TIMESTAMP, INTERVAL 1 HOUR)) AS slot
-            FROM silver_events
+            FROM patchy_events
         )
+    ), counted AS (
+        SELECT h.*, count(e.event_hour) AS events
+        FROM hours h LEFT JOIN patchy_events e USING (event_date, event_hour)
+        GROUP BY ALL
     )
-    SELECT h.*, count(*) FILTER (e.event_date = h.event_date) AS events,
-           count(*) FILTER (e.event_date < h.event_date) AS events_prev_7d,
-           events_prev_7d >= 70 AND 28 * events < events_prev_7d AS is_gap
-    FROM hours h
-    LEFT JOIN silver_events e ON e.event_hour = h.event_hour AND e.event_date BETWEEN h.event_date - 7 AND h.event_date
-    GROUP BY h.event_date, h.event_hour"""
+    SELECT *, coalesce((
+               SELECT quantile_disc(events, 0.5)
+               FROM (
+                   SELECT events FROM counted earlier
+                   WHERE earlier.event_hour = this.event_hour
+                     AND earlier.event_date BETWEEN this.event_date - 91 AND this.event_date - 1
+                   ORDER BY events DESC LIMIT 7
+               )
+           ), 0) AS usual_events
+    FROM counted this"""
+
+FEED_GAPS = f"SELECT *, usual_events >= 10 AND 4 * events < usual_events AS is_gap FROM ({_HOURS_WITH_USUAL_EVENTS})"
 
 LATE_ARRIVALS = """
     SELECT event_date, count(*) AS events, count(*) FILTER (lag_days > 1) AS late_events,

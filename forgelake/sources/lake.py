@@ -40,6 +40,11 @@ class Lake(ABC):
         """Deliveries whose nested fields were kept as JSON text."""
         return self.deliveries
 
+    @property
+    def watched_feed(self) -> DataFrame:
+        """The dates and hours of the events of the feed that is checked for lost files."""
+        return self.events
+
     @property
     def calendar(self) -> DataFrame:
         """The date dimension."""
@@ -108,6 +113,11 @@ class ExportedLake(Lake):
     def repo_versions(self) -> DataFrame:
         return self._read("repo_versions", tables.DIM_REPO)
 
+    @cached_property
+    def watched_feed(self) -> DataFrame:
+        has_its_own = Folder(self.spark, self._folder).holds("patchy_events.parquet")
+        return self._read("patchy_events") if has_its_own else self.events
+
     def _read(self, name: str, spec: TableSpec | None = None) -> DataFrame:
         reader = self.spark.read if spec is None else self.spark.read.schema(spec.ddl)
         return reader.parquet(f"{self._folder}/{name}.parquet")

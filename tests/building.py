@@ -34,6 +34,7 @@ _SCHEMAS = {
     "bronze_text_events": pa.schema(_DELIVERY_COLUMNS),
     "silver_events": pa.schema({name: _ARROW_TYPES[kind] for name, kind in EVENTS.columns.items()}),
     "repo_versions": pa.schema({name: _ARROW_TYPES[kind] for name, kind in DIM_REPO.columns.items()}),
+    "patchy_events": pa.schema({"event_date": pa.date32(), "event_hour": pa.int32()}),
 }
 _event_numbers = itertools.count(1_000_000)
 
@@ -105,6 +106,7 @@ def deliveries(spark: SparkSession, *rows: Mapping) -> DataFrame:
 
 def write_export(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write all exported tables, empty where no rows are given, and return their folder."""
+    tables.setdefault("patchy_events", tables.get("silver_events", ()))
     for name, schema in _SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), schema), folder / f"{name}.parquet")
     return str(folder)
