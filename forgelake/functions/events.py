@@ -11,6 +11,7 @@ PUSH = "PushEvent"
 STAR = "WatchEvent"
 FORK = "ForkEvent"
 PULL_REQUEST = "PullRequestEvent"
+REVIEW = "PullRequestReviewEvent"
 ISSUE = "IssuesEvent"
 ISSUE_COMMENT = "IssueCommentEvent"
 RELEASE = "ReleaseEvent"

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake import defaults
-from forgelake.reports import activity, community, history, momentum, technology, workflow
+from forgelake.reports import activity, community, history, momentum, technology, trust, workflow
 from forgelake.reports.momentum import TOP
 from forgelake.sources.lake import open_lake
 
@@ -151,3 +151,13 @@ def events_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's full history of names, rebuilt from its events."""
     return history.repo_name_history(open_lake(spark, data_dir).events)
+
+
+def star_credibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each repository's stars are repeats, or come from bots or throwaway accounts."""
+    return trust.star_credibility(open_lake(spark, data_dir).events)
+
+
+def pr_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each repository's merged pull requests another person reviewed or approved first."""
+    return trust.pr_review_coverage(open_lake(spark, data_dir).events)

@@ -324,3 +324,54 @@ REPO_NAME_HISTORY = """
            effective_to IS NULL AS is_current
     FROM numbered
     GROUP BY repo_id, version, repo_name"""
+
+STAR_CREDIBILITY = """
+    WITH stars AS (
+        SELECT repo_id, CASE
+            WHEN actor_id IS NULL THEN 'anonymous'
+            WHEN row_number() OVER (PARTITION BY repo_id, actor_id ORDER BY created_at, event_id) > 1 THEN 'repeated'
+            WHEN is_bot THEN 'bot'
+            WHEN EXISTS (
+                SELECT 1 FROM silver_events other
+                WHERE other.actor_id = star.actor_id
+                  AND (other.event_type IS DISTINCT FROM 'WatchEvent' OR other.event_date <> star.event_date)
+            ) THEN 'credible'
+            ELSE 'throwaway'
+        END AS kind
+        FROM silver_events star
+        WHERE event_type = 'WatchEvent'
+    )
+    SELECT repo_id, count(*) AS stars, count(*) FILTER (kind = 'anonymous') AS anonymous_stars,
+           count(*) FILTER (kind = 'repeated') AS repeated_stars, count(*) FILTER (kind = 'bot') AS bot_stars,
+           count(*) FILTER (kind = 'throwaway') AS throwaway_stars,
+           count(*) FILTER (kind = 'credible') AS credible_stars, credible_stars / count(*) AS credible_share
+    FROM stars
+    GROUP BY repo_id"""
+
+PR_REVIEW_COVERAGE = f"""
+    WITH actions AS (
+        SELECT *, {json_integer("payload", "number")} AS number
+        FROM silver_events
+        WHERE event_type = 'PullRequestEvent' AND actor_id IS NOT NULL
+    ), openings AS (
+        SELECT DISTINCT ON (repo_id, number) * FROM actions WHERE action = 'opened' ORDER BY created_at, event_id
+    ), merges AS (
+        SELECT DISTINCT ON (repo_id, number)
+               repo_id, number, o.actor_id AS author, m.actor_id AS merger, o.created_at AS since, m.created_at AS until
+        FROM openings o JOIN actions m USING (repo_id, number)
+        WHERE m.action = 'merged' AND m.created_at >= o.created_at
+        ORDER BY m.created_at, m.event_id
+    ), reviews AS (
+        SELECT *, {json_integer("payload", "pull_request.number")} AS number,
+               {json_text("payload", "review.state")} AS state
+        FROM ({HUMAN_EVENTS})
+        WHERE event_type = 'PullRequestReviewEvent'
+    )
+    SELECT m.repo_id, count(DISTINCT m.number) AS merged, count(DISTINCT r.number) AS reviewed,
+           count(DISTINCT r.number) FILTER (state = 'approved') AS approved,
+           count(*) FILTER (r.number IS NULL AND author = merger) AS self_merged_unreviewed,
+           count(DISTINCT r.actor_id) AS reviewers
+    FROM merges m
+    LEFT JOIN reviews r
+      ON r.repo_id = m.repo_id AND r.number = m.number AND r.actor_id <> author AND r.created_at BETWEEN since AND until
+    GROUP BY m.repo_id"""

@@ -55,7 +55,7 @@ def pr_merge_times(events: DataFrame) -> DataFrame:
     A pull request runs from its first ``opened`` action to the first ``merged`` action at or after that.
     """
     pull_request = ["repo_id", "number"]
-    openings, merges = (_numbered(events, is_type(PULL_REQUEST, action), "number") for action in ("opened", "merged"))
+    openings, merges = (numbered(events, is_type(PULL_REQUEST, action), "number") for action in ("opened", "merged"))
     ended = with_first_follower(
         openings.groupBy(*pull_request).agg(F.min("created_at").alias("opened_at")),
         merges.select(*pull_request, F.col("created_at").alias("ended_at")),
@@ -72,8 +72,8 @@ def issue_response_times(events: DataFrame) -> DataFrame:
     An answer is a comment at or after the issue's first ``opened`` action, by a human other than its author.
     """
     issue = ["repo_id", "number"]
-    openings = _numbered(events, is_type(ISSUE, "opened"), "issue.number").groupBy(*issue)
-    comments = _numbered(events, is_type(ISSUE_COMMENT, "created") & is_human(), "issue.number")
+    openings = numbered(events, is_type(ISSUE, "opened"), "issue.number").groupBy(*issue)
+    comments = numbered(events, is_type(ISSUE_COMMENT, "created") & is_human(), "issue.number")
     ended = with_first_follower(
         openings.agg(F.min("created_at").alias("opened_at"), F.min_by("actor_id", event_order()).alias("author_id")),
         comments.select(*issue, "actor_id", F.col("created_at").alias("ended_at")),
@@ -95,7 +95,7 @@ def issue_backlog(events: DataFrame) -> DataFrame:
     was_open = F.lag("is_open", default=0).over(Window.partitionBy("repo_id", "number").orderBy("event_date"))
     backlog = F.sum("change").over(Window.partitionBy("repo_id").orderBy("event_date"))
     return (
-        _numbered(events, changes_state, "issue.number")
+        numbered(events, changes_state, "issue.number")
         .groupBy("repo_id", "number", "event_date")
         .agg(
             F.count_if(opens).alias("openings"),
@@ -146,7 +146,7 @@ def _waits_per_repo(items: DataFrame, ended: str) -> DataFrame:
     )
 
 
-def _numbered(events: DataFrame, wanted: Column, path: str) -> DataFrame:
+def numbered(events: DataFrame, wanted: Column, path: str) -> DataFrame:
     """The wanted events whose payload has an integer at ``path``, with that as ``number``."""
     candidates = events.where(wanted & F.col("repo_id").isNotNull())
     return with_costly_column(candidates, "number", payload_integer(path)).where(F.col("number").isNotNull())

@@ -51,6 +51,8 @@ READERS = LISTINGS | {
     reports.owner_activity_rollup: reports_sql.OWNER_ACTIVITY_ROLLUP,
     reports.push_commits: reports_sql.PUSH_COMMITS,
     reports.pr_merge_times: reports_sql.PR_MERGE_TIMES,
+    reports.star_credibility: reports_sql.STAR_CREDIBILITY,
+    reports.pr_review_coverage: reports_sql.PR_REVIEW_COVERAGE,
     reports.issue_backlog: reports_sql.ISSUE_BACKLOG,
     reports.issue_response_times: reports_sql.ISSUE_RESPONSE_TIMES,
     reports.release_cadence: reports_sql.RELEASE_CADENCE,
@@ -85,6 +87,7 @@ JOBS = {
     plans.fact_range_rebuild: plans_sql.DAILY_METRICS_AFTER_RANGE_REBUILD,
     plans.gold_build: plans_sql.STAR_SCHEMA_CONTENTS,
     plans.gold_incremental: plans_sql.STAR_SCHEMA_CONTENTS_AFTER_UPDATES,
+    plans.load_rollback: plans_sql.CONTENTS_AFTER_ROLLBACK,
     streaming.silver_build: streaming_sql.EVENTS_AFTER_LOAD,
     streaming.quarantine_readmission: streaming_sql.READMITTED_EVENTS,
     streaming.stream_hourly_activity: streaming_sql.HOURLY_ACTIVITY,

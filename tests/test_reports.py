@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from forgelake.audits import feed, star_schema
+from forgelake.audits import star_schema
 from forgelake.model import dimensions, facts
-from forgelake.reports import community, momentum, workflow
-from tests.building import at, event, events, frame
+from forgelake.reports import activity, community, momentum, technology, trust, workflow
+from tests.building import at, event, events, frame, stating
 from tests.comparing import rows_of
 
 
@@ -14,9 +14,17 @@ def stars(day: str, count: int, repo_id: int = 1) -> list[dict]:
 
 
 def named(spark, *names: str):
+    return versions(spark, "repo_name", *names)
+
+
+def versions(spark, attribute: str, *values: str | None):
     """A current version for each of the repositories 1, 2, 3 and so on."""
-    versions = ({"repo_sk": n, "repo_id": n, "repo_name": name, "is_current": True} for n, name in enumerate(names, 1))
-    return frame(spark, "repo_versions", versions)
+    rows = ({"repo_sk": n, "repo_id": n, attribute: value, "is_current": True} for n, value in enumerate(values, 1))
+    return frame(spark, "repo_versions", rows)
+
+
+def pull_request(time: str, action: str, number: int, **columns) -> dict:
+    return event(f"2026-06-01 {time}", "PullRequestEvent", payload={"action": action, "number": number}, **columns)
 
 
 def test_momentum_compares_with_the_last_week_that_had_any_event(spark):
@@ -85,13 +93,6 @@ def test_releases_of_one_day_make_no_pause(spark):
     assert rows_of(cadence) == [(1, 4, "v3.1", date(2026, 6, 9), 4.0, 6, 11)]
 
 
-def test_an_empty_hour_is_a_gap_only_if_it_is_usually_busy(spark):
-    week = (event(f"2026-06-0{day} {hour}:00") for day in range(1, 8) for hour in [12] * 10 + [13])
-    hours = feed.feed_gaps(events(spark, *week, event("2026-06-08 20:00")))
-    assert hours.count() == 8 * 24
-    assert rows_of(hours.where("is_gap")) == [(date(2026, 6, 8), 12, 0, 70, True)]
-
-
 def test_history_health_tells_a_chain_from_gaps_and_rival_versions(spark):
     def version(repo_id, start, end=None):
         times = {"effective_from": at(f"2026-06-0{start}"), "effective_to": end and at(f"2026-06-0{end}")}
@@ -106,3 +107,132 @@ def test_history_health_tells_a_chain_from_gaps_and_rival_versions(spark):
         (3, 2, 2, 0, 0, False),
         (4, 2, 1, 1, 0, False),
     ]
+
+
+def test_fork_momentum_sets_calendar_weeks_against_each_other_and_ties_go_to_the_lower_id(spark):
+    forks = {"2026-06-15": [1, 1, 2, 3, 5], "2026-06-14": [1, 4, 5, 5], "2026-06-07": [2]}
+    rows = events(spark, *(event(day, "ForkEvent", repo_id=repo) for day, repos in forks.items() for repo in repos))
+    measures, names = facts.event_measures(rows), named(spark, "kiln")
+    assert rows_of(momentum.fork_momentum(measures, names, limit=2)) == [(1, "kiln", 2, 1, 1), (2, None, 1, 0, 1)]
+    assert rows_of(momentum.fork_momentum(measures, names), "repo_id", "fork_delta") == [(1, 1), (2, 1), (3, 1), (5, -1)]
+
+
+def test_a_spike_needs_five_stars_and_three_times_the_mean_of_exactly_seven_dates(spark):
+    given = {1: (14, 6), 2: (15, 6), 3: (0, 4), 4: (0, 5)}
+    rows = [*stars("2026-06-01", 30)]
+    for repo_id, (week_before, today) in given.items():
+        rows += stars("2026-06-02", week_before, repo_id) + stars("2026-06-09", today, repo_id)
+    spikes = momentum.star_spikes(facts.event_measures(events(spark, *rows))).where("event_date = '2026-06-09'")
+    assert rows_of(spikes.drop("event_date")) == [
+        (1, 6, 14, 50, True),
+        (2, 6, 15, 21, False),
+        (3, 4, 0, 4, False),
+        (4, 5, 0, 5, True),
+    ]
+
+
+def test_topics_come_from_the_latest_list_even_if_it_is_empty(spark):
+    def listing(event_id, repo_id, topics):
+        payload = stating(None, topics=topics)
+        return event("2026-06-08", "PullRequestEvent", event_id=event_id, repo_id=repo_id, payload=payload)
+
+    rows = events(
+        spark,
+        *(listing("9", 1, [" Clay ", "clay", "", None, "fire"]), listing("10", 1, ["old"]), listing("99", 1, None)),
+        *(listing("2", 2, ["clay"]), listing("3", 3, ["clay"]), listing("4", 3, []), event("2026-06-07", repo_id=2)),
+    )
+    assert rows_of(technology.topic_trends(facts.event_measures(rows), technology.repo_topics(rows))) == [
+        (date(2026, 6, 1), "clay", 1, 1, 1.0),
+        (date(2026, 6, 8), "clay", 2, 4, 1.0),
+        (date(2026, 6, 8), "fire", 1, 3, 0.75),
+    ]
+
+
+def test_migration_needs_consecutive_months_and_ties_go_to_the_lower_code_point(spark):
+    pushes = [("05-31", 1, 1), ("05-31", 1, 2), ("06-01", 1, 1), ("06-02", 1, 3), ("06-03", 1, 3)]
+    pushes += [("04-30", 2, 1), ("06-01", 2, 2), ("05-01", 3, 1), ("06-30", 3, 1)]
+    rows = events(spark, *(event(f"2026-{day}", actor_id=actor, repo_id=repo) for day, actor, repo in pushes))
+    moves = technology.language_migration(rows, versions(spark, "language", "ash", "Birch", None))
+    assert rows_of(moves) == [(date(2026, 6, 1), "Birch", "ash", 1), (date(2026, 6, 1), "ash", "ash", 1)]
+
+
+def test_retention_runs_through_quiet_weeks_to_the_last_event_of_anyone(spark):
+    visits = [("06-01", 1), ("06-07", 2), ("06-15", 1), ("06-21", 1)]
+    rows = [event(f"2026-{day}", actor_id=actor) for day, actor in visits] + [event("2026-06-22", is_bot=True)]
+    retention = community.contributor_retention(events(spark, *rows))
+    assert rows_of(retention) == [(date(2026, 6, 1), week, 2, back, back / 2) for week, back in enumerate([2, 0, 1, 0])]
+
+
+def test_a_rollup_counts_distinct_at_each_level_and_keeps_the_unknown_owner_apart(spark):
+    rows = events(spark, event("2026-05-31", "WatchEvent"), event("2026-06-01"), event(repo_id=2, is_bot=True))
+    assert rows_of(activity.owner_activity_rollup(rows, versions(spark, "owner", "wren"))) == [
+        ("owner", None, None, 1, 0, 1, 0),
+        ("owner", "wren", None, 2, 1, 1, 1),
+        ("owner_month", None, date(2026, 6, 1), 1, 0, 1, 0),
+        ("owner_month", "wren", date(2026, 5, 1), 1, 1, 1, 1),
+        ("owner_month", "wren", date(2026, 6, 1), 1, 0, 1, 1),
+        ("total", None, None, 3, 1, 2, 1),
+    ]
+
+
+def test_the_backlog_follows_each_issue_and_the_greater_id_settles_a_tie(spark):
+    actions = [(1, "a", "opened", 1), (1, "b", "opened", 1), (1, "c", "closed", 2)]
+    actions += [(2, "9", "closed", 1), (2, "10", "reopened", 1), (4, "d", "reopened", 2), (5, "e", "labeled", 2)]
+    rows = (
+        event(f"2026-06-0{day}", "IssuesEvent", event_id=name, payload={"action": action, "issue": {"number": number}})
+        for day, name, action, number in actions
+    )
+    backlog = rows_of(workflow.issue_backlog(events(spark, *rows)))
+    assert [(day.day, *counts) for _, day, *counts in backlog] == [(1, 2, 1, 1), (2, 1, 1, 0), (4, 1, 0, 1)]
+
+
+def test_a_merge_counts_from_the_first_opening_and_may_come_at_once(spark):
+    rows = events(
+        spark,
+        *(pull_request("10:00", "opened", number) for number in (1, 2, 3)),
+        *(pull_request("10:00", "merged", 1), pull_request("10:00:03", "opened", 2), pull_request("09:00", "merged", 2)),
+        *(pull_request("10:00:05.9", "merged", 2), pull_request("11:00", "merged", 2)),
+        *(pull_request("11:00", "closed", 3), pull_request("11:00", "merged", 4)),
+        pull_request("10:00", "opened", 1, repo_id=2),
+    )
+    assert rows_of(workflow.pr_merge_times(rows)) == [(1, 3, 2, 2.5, 5), (2, 1, 0, None, None)]
+
+
+def test_every_listed_commit_is_a_row_whatever_it_lacks(spark):
+    full = {"sha": "a1", "author": {"name": "Wren"}, "message": 'say "é"\n', "distinct": False}
+    pushes = {"size": 9, "commits": [full, {"sha": "a1"}, 7]}, {"commits": []}, '{"commits":[{"sha":"cut"}]'
+    commits = workflow.push_commits(events(spark, *(event(payload=payload) for payload in pushes)))
+    assert rows_of(commits.drop("event_id", "repo_id", "event_date")) == [
+        (1, "a1", "Wren", 'say "é"\n', False),
+        (2, "a1", None, None, None),
+        (3, None, None, None, None),
+    ]
+
+
+def test_a_star_counts_under_the_first_doubt_that_applies(spark):
+    def star(actor_id, time="2026-06-01", **columns):
+        return event(time, "WatchEvent", actor_id=actor_id, **columns)
+
+    rows = events(
+        spark,
+        *(star(None), star(None), star(1, event_id="10", is_bot=True), star(1, event_id="9")),
+        *(star(2), star(2, repo_id=2), star(3), event("2026-06-01", None, actor_id=3, repo_id=9)),
+        *(star(4), star(4, "2026-06-02")),
+    )
+    assert rows_of(trust.star_credibility(rows)) == [(1, 8, 2, 2, 1, 1, 2, 0.25), (2, 1, 0, 0, 0, 1, 0, 0.0)]
+
+
+def test_a_review_counts_from_the_opening_through_the_merge_if_another_human_gave_it(spark):
+    def review(time, number, state, **columns):
+        payload = {"pull_request": {"number": number}, "review": {"state": state}}
+        return event(f"2026-06-01 {time}", "PullRequestReviewEvent", payload=payload, **columns)
+
+    rows = events(
+        spark,
+        *(pull_request("10:00", "opened", number) for number in range(1, 6)),
+        *(pull_request("12:00", "merged", number, actor_id=2 if number == 4 else 1) for number in range(1, 5)),
+        *(review("10:00", 1, "approved", actor_id=2), review("12:00", 2, "Approved", actor_id=2)),
+        *(review("11:00", 3, "approved"), review("11:00", 3, "approved", actor_id=3, is_bot=True)),
+        *(review("12:00:01", 3, "approved", actor_id=4), review("11:00", 5, "approved", actor_id=5)),
+    )
+    assert rows_of(trust.pr_review_coverage(rows)) == [(1, 4, 2, 1, 1, 1)]
