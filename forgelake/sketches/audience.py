@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from forgelake.functions.events import is_human
 from forgelake.functions.time import month_start, week_start
 from forgelake.model.dimensions import current_attribute
+from forgelake.operators.ranking import with_places
 from forgelake.operators.skew import lookup
 from forgelake.storage.schema import TableSpec
-from forgelake.storage.scratch import materialize
+from forgelake.storage.scratch import Scratch, materialize
 from forgelake.storage.warehouse import Warehouse
 
 # Sizes as powers of two. The first gives a standard error of 0.8% in 16 KiB, the second 0.6% in about 512 KiB.
@@ -67,15 +68,18 @@ def language_overlap(events: DataFrame, repo_versions: DataFrame) -> DataFrame:
         .groupBy("language")
         .agg(F.theta_sketch_agg("actor_id", _THETA_SIZE).alias("sketch"))
     )
-    audiences = materialize(audiences, "audiences")
-    later_languages = F.filter("languages", lambda language: language > F.col("language_a"))
+    with Scratch(events.sparkSession, "languages") as scratch:
+        numbered = with_places(scratch.save(audiences).withColumn("all", F.lit(0)), "all", ["language"], scratch)
+        audiences = materialize(numbered.select("place", "language", "sketch"), "audiences")
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _THETA_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        audiences.toDF("language_a", "sketch_a")
-        .withColumn("languages", audiences.agg(F.collect_list("language")).scalar())
-        .select("language_a", "sketch_a", F.explode(later_languages).alias("language_b"))
-        .join(audiences.toDF("language_b", "sketch_b"), "language_b")
+        audiences.where(F.col("place") > 0)
+        .select(F.explode(F.sequence(F.lit(0), F.col("place") - 1)).alias("a"), F.col("place").alias("b"))
+        .repartition(tasks, "a")
+        .join(audiences.toDF("a", "language_a", "sketch_a"), "a")
+        .join(audiences.toDF("b", "language_b", "sketch_b"), "b")
         .withColumn("either_estimate", either)
         .select("language_a", "language_b", "either_estimate", F.least(both, "either_estimate").alias("both_estimate"))
     )
