@@ -8,7 +8,7 @@ the item has one name twice, the document must have one name twice.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.inputs import rows_with_id, texts_of
+from forgelake.llm.inputs import rows_without, texts_of
 from forgelake.llm.tasks import Steps, keep
 from forgelake.llm.templates import is_placeholder, template_windows, templated
 
@@ -57,7 +57,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    return rows_with_id(docs, find_contamination(docs, benchmark).where(~F.col("contaminated")))
+    return rows_without(docs, keep(find_contamination(docs, benchmark).where("contaminated"), "contamination"))
 
 
 def _item_windows(benchmark: DataFrame, width: int, shortest_item: int) -> DataFrame:

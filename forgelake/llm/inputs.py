@@ -1,13 +1,17 @@
 """The columns that the corpus operators read, in the form that they all rely on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def whole_text() -> Column:
+    """The column ``text``, empty where it is null, and with U+FFFD for broken UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows with an id. A null text is empty, and broken UTF-8 becomes U+FFFD."""
-    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).where(F.col("doc_id").isNotNull())
+    """``doc_id`` and the ``whole_text`` of the rows with an id."""
+    return docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
 
 
 def bytes_of(docs: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, most_documents: int) ->
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
-def rows_with_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` is among those of ``ids``."""
-    wanted = ids.select("doc_id").alias("wanted")
-    return docs.alias("given").join(wanted, F.col("given.doc_id") == F.col("wanted.doc_id"), "left_semi")
+def rows_without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that have a ``doc_id`` which is not among those of ``dropped``."""
+    given, unwanted = docs.where(F.col("doc_id").isNotNull()).alias("given"), dropped.select("doc_id").alias("unwanted")
+    return given.join(unwanted, F.col("given.doc_id") == F.col("unwanted.doc_id"), "left_anti")

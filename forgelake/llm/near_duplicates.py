@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from forgelake.llm import minhash
-from forgelake.llm.inputs import bytes_of, rows_with_id
+from forgelake.llm.inputs import bytes_of, rows_without
 from forgelake.llm.tasks import Steps, keep, map_partitions, map_rows
 from forgelake.operators.components import connected_components
 from forgelake.operators.skew import lookup
@@ -73,7 +73,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """The rows of ``docs`` that stay: the one with the least id of each group, and one only if its row is repeated."""
-    kept = rows_with_id(docs, near_duplicate_groups(docs, percent, width).where("kept"))
+    kept = rows_without(docs, near_duplicate_groups(docs, percent, width).where("NOT kept"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     return kept.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
 

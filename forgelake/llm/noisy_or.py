@@ -4,32 +4,36 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The sum of weights at which an instance is as likely positive as not.
+EVEN_ODDS = 8.0
+
 _STEPS, _STEP_SIZE = 400, 0.25
-_LOWEST_LOGIT = -16.0
+_LEAST_LEAK = 0.01
 
 
 @dataclass(frozen=True)
 class Bags:
-    """Labelled bags of sparse instances.
+    """Labelled bags of sparse instances. Those without any feature add nothing, and need not be listed.
 
     Attributes:
         labels: 0 or 1 per bag.
-        blank_instances: Per bag, how many of its instances have no feature. They are not listed one by one.
-        bag_of_instance: Per listed instance, its bag.
+        bag_of_instance: Per instance, its bag.
         instance_of_entry: Per occurrence of a feature, its instance.
         feature_of_entry: Per occurrence of a feature, the feature.
     """
 
     labels: np.ndarray
-    blank_instances: np.ndarray
     bag_of_instance: np.ndarray
     instance_of_entry: np.ndarray
     feature_of_entry: np.ndarray
 
 
-def hazard(logits: np.ndarray) -> np.ndarray:
-    """``-log(1 - p)`` of instances. Hazards add up over a bag, which is the noisy-or in a form that cannot underflow."""
-    return np.logaddexp(0, logits)
+def hazard(evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` of instances with these sums of weights. Hazards add up over a bag, which is the noisy-or.
+
+    The logistic curve is lowered to be exactly 0 without evidence, or else any bag would be positive if large enough.
+    """
+    return np.logaddexp(0, evidence - EVEN_ODDS) - np.logaddexp(0, -EVEN_ODDS)
 
 
 def probability(hazards: np.ndarray) -> np.ndarray:
@@ -37,33 +41,33 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit_noisy_or(bags: Bags, first_guess: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
-    """The non-negative feature weights and the bias of an instance's logit, by projected Adam steps.
+def fit_noisy_or(bags: Bags, first_guess: np.ndarray, sparsity: float) -> np.ndarray:
+    """The non-negative weights of the features, by projected Adam steps.
 
-    ``sparsity`` is the L1 penalty, which lets a feature that explains many bags push out its chance companions. A leak
-    per bag takes the blame for positive labels that no instance explains. Without it they would raise the bias, and
-    with that the score of every large bag.
+    ``sparsity`` is the L1 penalty, which lets a feature that explains many bags push out its chance companions. While
+    fitting, each bag has one more instance, the leak, which takes the blame for labels that no feature explains.
     """
-    parameters = np.concatenate([first_guess, [-8.0, -4.0]])
-    lowest = np.concatenate([np.zeros(len(first_guess)), [_LOWEST_LOGIT] * 2])
+    parameters = np.append(first_guess, EVEN_ODDS / 2)
+    lowest = np.append(np.zeros(len(first_guess)), _LEAST_LEAK)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        gradient = _gradient(bags, parameters, sparsity)
+        gradient = _gradient(bags, parameters[:-1], parameters[-1], sparsity)
         mean += 0.1 * (gradient - mean)
         square += 0.02 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.98**step)) + 1e-8)
         parameters = np.maximum(lowest, parameters - _STEP_SIZE * min(1, 2 - 2 * step / _STEPS) * direction)
-    return parameters[:-2], float(parameters[-2])
-
-
-def _gradient(bags: Bags, parameters: np.ndarray, sparsity: float) -> np.ndarray:
-    """Of the bags' penalised negative log-likelihood, by the weights, the bias and the leak."""
-    weights, (bias, _), (blank, leak) = parameters[:-2], parameters[-2:], hazard(parameters[-2:])
-    sums = np.bincount(bags.instance_of_entry, weights[bags.feature_of_entry], len(bags.bag_of_instance))
-    listed = hazard(bias + sums)
-    total = np.bincount(bags.bag_of_instance, listed, len(bags.labels)) + bags.blank_instances * blank + leak
-    by_total = 1 - bags.labels / probability(total)
-    by_logit = by_total[bags.bag_of_instance] * probability(listed)
-    by_weight = np.bincount(bags.feature_of_entry, by_logit[bags.instance_of_entry], len(weights)) + sparsity
-    by_bias = by_logit.sum() + by_total @ bags.blank_instances * probability(blank)
-    return np.concatenate([by_weight, [by_bias, by_total.sum() * probability(leak)]])
+    return parameters[:-1]
+
+
+def _gradient(bags: Bags, weights: np.ndarray, leak: float, sparsity: float) -> np.ndarray:
+    """Of the bags' penalised negative log-likelihood, by the weights and the leak."""
+    evidence = np.bincount(bags.instance_of_entry, weights[bags.feature_of_entry], len(bags.bag_of_instance))
+    totals = np.bincount(bags.bag_of_instance, hazard(evidence), len(bags.labels)) + hazard(leak)
+    by_total = 1 - bags.labels / probability(totals)
+    by_evidence = by_total[bags.bag_of_instance] * _slope(evidence)
+    by_weight = np.bincount(bags.feature_of_entry, by_evidence[bags.instance_of_entry], len(weights)) + sparsity
+    return np.append(by_weight, by_total.sum() * _slope(leak))
+
+
+def _slope(evidence: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(EVEN_ODDS - evidence))

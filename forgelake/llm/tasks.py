@@ -37,7 +37,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow``, on executors that need not have this library installed."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
@@ -76,7 +76,8 @@ def _values(column: pa.Array) -> list:
     return [numbers[start:end] for start, end in itertools.pairwise(ends)]
 
 
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, from an archive in the shared folder. It is sent once per session."""
     context = spark.sparkContext
     if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
         return

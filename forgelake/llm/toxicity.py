@@ -6,17 +6,18 @@ Trained on document labels alone, the model can therefore point at the sentences
 
 import functools
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.inputs import binary_labels, labelled_sample, rows_with_id, texts_of
+from forgelake.llm.inputs import binary_labels, labelled_sample, texts_of, whole_text
 from forgelake.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
-from forgelake.llm.tasks import Steps, map_partitions, map_rows
+from forgelake.llm.tasks import Steps, map_partitions, map_rows, ship_library, tuples_of
 
 TOXIC_SCORE = 0.3
 
@@ -30,10 +31,9 @@ _LEAST_LIFT = 4.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of words, and of stems such as ``idio-``, and the logit of a sentence that has none of them."""
+    """The weights of words, and of stems such as ``idio-``. A sentence that has none of them scores 0."""
 
     weights: Mapping[str, float]
-    bias: float
 
     def score(self, docs: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:
         """One row per input row: ``doc_id``, ``score`` from 0 to 1, and the ``offending`` sentences. No shuffle.
@@ -44,26 +44,42 @@ class ToxicityModel:
         """
 
         def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-            @functools.lru_cache(_REMEMBERED_WORDS)
-            def weight(word: str) -> float:
-                return sum(self.weights.get(term, 0.0) for term in _terms(word))
-
-            for doc_id, text in rows:
-                sentences = list(_SENTENCE.finditer(text))
-                hazards = hazard(self.bias + np.array([sum(map(weight, _words(each[0]))) for each in sentences]))
-                scores, score = probability(hazards), float(probability(hazards.sum()))
-                worst = np.flatnonzero(scores >= min(threshold, scores.max(initial=0))) if score >= threshold else ()
-                yield doc_id, score, [(*sentences[index].span(), scores[index]) for index in worst]
+            judge = self._judge(threshold)
+            return ((doc_id, *judge(text)) for doc_id, text in rows)
 
         schema = "doc_id long, score double, offending array<struct<start int, end int, score double>>"
         return map_partitions(texts_of(docs), run, schema)
 
+    def harmless(self, docs: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:
+        """The rows of ``docs``, unchanged, that have an id and score below ``threshold``. No shuffle."""
+
+        @F.arrow_udf("double")
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            judge = self._judge(threshold)
+            for texts in batches:
+                yield pa.array([judge(text)[0] for (text,) in tuples_of([pa.record_batch({"text": texts})])], "double")
+
+        ship_library(docs.sparkSession)
+        return docs.where(F.col("doc_id").isNotNull() & (score(whole_text()) < threshold))
+
+    def _judge(self, threshold: float) -> Callable[[str], tuple[float, list[tuple]]]:
+        @functools.lru_cache(_REMEMBERED_WORDS)
+        def weight(word: str) -> float:
+            return sum(self.weights.get(term, 0.0) for term in _terms(word))
+
+        def judge(text: str) -> tuple[float, list[tuple]]:
+            sentences = list(_SENTENCE.finditer(text))
+            hazards = hazard(np.array([sum(map(weight, _words(each[0]))) for each in sentences]))
+            scores, score = probability(hazards), float(probability(hazards.sum()))
+            worst = np.flatnonzero(scores >= min(threshold, scores.max(initial=0))) if score >= threshold else ()
+            return score, [(*sentences[index].span(), scores[index]) for index in worst]
+
+        return judge
+
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_SCORE) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``. Rows that share an id go if one of them is toxic."""
-    scores = fit_toxicity_model(docs, labels).score(docs, threshold)
-    worst = scores.groupBy("doc_id").agg(F.max("score").alias("score"))
-    return rows_with_id(docs, worst.where(F.col("score") < threshold))
+    """The rows of ``docs`` that are harmless to a model which has learned from the labelled ones among them."""
+    return fit_toxicity_model(docs, labels).harmless(docs, threshold)
 
 
 def fit_toxicity_model(
@@ -84,9 +100,8 @@ def fit_toxicity_model(
         examples = steps.save(sample.select("label", "text").distinct())
         candidates = _candidate_terms(examples, most_terms)
         bags = _bags(examples, {term: index for index, term in enumerate(candidates)})
-    weights, bias = fit_noisy_or(bags, np.log(np.array(list(candidates.values()), float)), sparsity)
-    learned = {term: float(weight) for term, weight in zip(candidates, weights, strict=True) if weight > 0}
-    return ToxicityModel(learned, bias if learned else -np.inf)
+    weights = fit_noisy_or(bags, np.log(np.array(list(candidates.values()), float)), sparsity).tolist()
+    return ToxicityModel({term: weight for term, weight in zip(candidates, weights, strict=True) if weight > 0})
 
 
 def _words(text: str) -> dict[str, None]:
@@ -123,11 +138,10 @@ def _bags(examples: DataFrame, vocabulary: Mapping[str, int]) -> Bags:
 
         for label, text in rows:
             sentences = [[each for word in _words(part) for each in features(word)] for part in _SENTENCE.findall(text)]
-            listed = [sentence for sentence in sentences if sentence]
-            yield label, len(sentences) - len(listed), listed
+            yield label, list(filter(None, sentences))
 
-    reduced = map_partitions(examples, reduce, "label int, blank int, sentences array<array<int>>").toArrow()
+    reduced = map_partitions(examples, reduce, "label int, sentences array<array<int>>").toArrow()
     documents = reduced["sentences"].combine_chunks()
     sentences = documents.flatten()
-    columns = (*reduced.columns[:2], *map(pc.list_parent_indices, (documents, sentences)), sentences.flatten())
+    columns = (reduced["label"], *map(pc.list_parent_indices, (documents, sentences)), sentences.flatten())
     return Bags(*(column.to_numpy() for column in columns))
