@@ -4,9 +4,13 @@ Only the groups are wanted, so a bucket's pairs are never listed. Equal sets are
 its two most promising partners, which settles nearly every group. Later passes look only at buckets that still hold
 several groups, and only across those groups, until no plausible pair is left untried. Buckets are cut into tiles of
 bounded size, in which parity sketches rule out dissimilar pairs without ever ruling out a true link.
+
+Two more steps keep a crowded bucket from costing the square of its size. Members with too many shingles of their own
+leave it, as they can match nobody there. And passes within single blocks go on for as long as they unite its groups.
 """
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +26,7 @@ from forgelake.operators.components import connected_components
 from forgelake.operators.skew import lookup
 
 _FIRST_TRIES, _GROWTH_OF_TRIES = 2, 12
+_BLOCKS_OF_A_CROWD = 4
 _SET = ["doc_id", "digest"]
 _SIGNED = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch array<long>"
 
@@ -58,17 +63,20 @@ def near_duplicate_groups(
         sketches = steps.save(sets.join(candidates, "doc_id").select("doc_id", "n_shingles", "sketch"))
         bodies = steps.save(texts.join(candidates, "doc_id").distinct())
 
-        links = copies.select(F.col("doc_id").alias("node"), F.col("original").alias("neighbour"))
-        tiles, tries, groups = _first_tiles(members, block_size), _FIRST_TRIES, None
-        while True:
-            ranked = steps.save(_best_partners(tiles, sketches, percent, tries + 1))
-            confirmed = steps.save(_confirm(ranked.where(F.col("place") <= tries), bodies, percent, width))
-            if groups is None or not confirmed.isEmpty():
-                links = links.union(confirmed)
-                groups = connected_components(links).withColumnRenamed("node", "doc_id")
-            if tries > _FIRST_TRIES and ranked.where(F.col("place") > tries).isEmpty():
-                return keep(_name_groups(signed, groups), "near-duplicates")
-            tiles, tries = _tiles_across_groups(_with_group(members, groups), block_size), tries * _GROWTH_OF_TRIES
+        crowd = _BLOCKS_OF_A_CROWD * block_size
+        if has_crowds := not members.where(F.col("size") > crowd).isEmpty():
+            members = steps.save(_without_loners(members, bodies, crowd, percent, width))
+
+        linker = _Linker(copies, sketches, bodies, percent, width, steps)
+        for turn in itertools.count():
+            united, _ = linker.try_partners(_single_blocks(linker.grouped(members), block_size, turn), _FIRST_TRIES)
+            if not (has_crowds and united) or _census(linker.grouped(members)).where(f"others > {crowd}").isEmpty():
+                break
+        tries, has_more = _FIRST_TRIES, True
+        while has_more:
+            tries *= _GROWTH_OF_TRIES
+            _, has_more = linker.try_partners(_tiles_across_groups(linker.grouped(members), block_size), tries)
+        return keep(_name_groups(signed, linker.groups), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -78,6 +86,36 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return kept.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
 
 
+class _Linker:
+    """The links that are confirmed so far, and the ``groups`` that they form."""
+
+    def __init__(
+        self, copies: DataFrame, sketches: DataFrame, bodies: DataFrame, percent: int, width: int, steps: Steps
+    ):
+        self._links = copies.select(F.col("doc_id").alias("node"), F.col("original").alias("neighbour"))
+        self._sketches, self._bodies, self._percent, self._width, self._steps = sketches, bodies, percent, width, steps
+        self.groups: DataFrame | None = None
+
+    def grouped(self, members: DataFrame) -> DataFrame:
+        """The members with their ``component``."""
+        if self.groups is None:
+            return members.withColumn("component", F.col("doc_id"))
+        return _with_group(members, self.groups)
+
+    def try_partners(self, tiles: DataFrame, tries: int) -> tuple[bool, bool]:
+        """Check each document's best partners. Say whether any was a link, and whether any document has more to try."""
+        ranked = self._steps.save(_best_partners(tiles, self._sketches, self._percent, tries + 1))
+        most = ranked.agg(F.max("place")).first()[0] or 0
+        united = False
+        if most:
+            tried = ranked.where(F.col("place") <= tries)
+            confirmed = self._steps.save(_confirm(tried, self._bodies, self._percent, self._width))
+            self._links, united = self._links.union(confirmed), not confirmed.isEmpty()
+        if united or self.groups is None:
+            self.groups = connected_components(self._links).withColumnRenamed("node", "doc_id")
+        return united, most > tries
+
+
 def _sign(width: int, bands: int, seed: int, doc_id: int, text: bytes) -> tuple:
     hashes = minhash.shingle_hashes(text, width)
     if not len(hashes):
@@ -98,22 +136,49 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return lookup(keys, keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "bucket"), blocks)
+def _without_loners(members: DataFrame, bodies: DataFrame, crowd: int, percent: int, width: int) -> DataFrame:
+    """Take out of crowded buckets the texts that share too few shingles with all crowded texts together.
+
+    Such texts meet there through one common passage, and would otherwise all be compared with each other in vain.
+    """
+    is_crowded = F.col("size") > crowd
+    crowded = bodies.join(members.where(is_crowded), "doc_id", "left_semi")
+
+    def hashes(doc_id: int, text: bytes) -> tuple:
+        return doc_id, minhash.shingle_hashes(text, width).view(np.int64)
+
+    held = map_rows(crowded, hashes, "doc_id long, hashes array<long>")
+    shingles = held.select("doc_id", F.size("hashes").alias("n_shingles"), F.explode("hashes").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*"), F.min("doc_id"), F.min("n_shingles"))
+    own = holders.toDF("shingle", "holders", "doc_id", "n_shingles").where("holders = 1")
+    too_many = 100 * F.col("count") > (100 - percent) * F.col("n_shingles")
+    loners = own.groupBy("doc_id", "n_shingles").count().where(too_many).select("doc_id")
+    with_one_text = bodies.groupBy("doc_id").count().where("count = 1")
+    staying = members.where(is_crowded).join(loners.join(with_one_text, "doc_id"), "doc_id", "left_anti")
+    return members.where(~is_crowded).unionByName(staying)
+
+
+def _block(blocks: Column, turn: int = 0) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), blocks)
+
+
+def _single_blocks(members: DataFrame, block_size: int, turn: int) -> DataFrame:
+    """Each block alone. Every band and turn cuts a large group differently, so that its blocks still come together."""
+    tile = _block(F.ceil(F.col("size") / block_size), turn)
+    return members.select("bucket", tile.alias("tile"), "doc_id", "component")
 
 
-def _first_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Each block alone. Every band cuts a large group differently, so that its blocks still come together."""
-    tile = _block(F.ceil(F.col("size") / block_size))
-    return members.select("bucket", tile.alias("tile"), "doc_id", F.col("doc_id").alias("component"))
+def _census(members: DataFrame) -> DataFrame:
+    """Per bucket, its ``largest`` group with the count of its members there, and the number of all ``others``."""
+    groups = members.groupBy("bucket", "component").count().groupBy("bucket")
+    others = F.sum("count") - F.max("count")
+    return groups.agg(F.max(F.struct("count", "component")).alias("largest"), others.alias("others"))
 
 
 def _tiles_across_groups(members: DataFrame, block_size: int) -> DataFrame:
     """Tiles of two blocks in which any two members of different groups meet. The largest group never meets itself."""
-    census = members.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = census.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-    mixed = lookup(members, largest.where("groups > 1"), "bucket")
-    minor = F.ceil((F.col("size") - F.col("largest.count")) / block_size)
+    mixed = lookup(members, _census(members).where("others > 0"), "bucket")
+    minor = F.ceil(F.col("others") / block_size)
     major = F.ceil(F.col("largest.count") / block_size)
     in_largest = F.col("component") == F.col("largest.component")
     own = F.when(in_largest, minor + _block(major)).otherwise(_block(minor))

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from forgelake.llm import minhash
+from forgelake.llm import near_duplicates as grouping
 from forgelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from forgelake.llm.queries import near_duplicates
 from tests.comparing import rows_of, values_of
@@ -69,6 +70,20 @@ def test_crowds_and_chains_cut_into_small_blocks_match_brute_force(spark):
     assert rows_of(near_duplicate_groups(documents(spark, rows), percent=85, block_size=8)) == brute_force(rows, 85)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    rows = [(each, f"{prose(999, 100)} {prose(each, 20)}") for each in range(400)]
+    rows.append((400, f"{rows[7][1]} more"))
+    tiled, best_partners = [], grouping._best_partners
+
+    def counting(tiles, *more):
+        tiled.append(tiles.count())
+        return best_partners(tiles, *more)
+
+    monkeypatch.setattr(grouping, "_best_partners", counting)
+    assert rows_of(near_duplicate_groups(documents(spark, rows), percent=85, block_size=8)) == brute_force(rows, 85)
+    assert sum(tiled) < len(rows)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, [(2, prose(1, 99)), (1, prose(1, 100)), (3, "again"), (3, "again"), (4, None), (5, None)])
     kept = drop_near_duplicates(docs)
