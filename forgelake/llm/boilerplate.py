@@ -59,7 +59,7 @@ def extract_main_text(
     given = pages.select(F.col("page_id").cast("long"), url, html).withColumn("host", _host(F.col("url")))
     shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
     large_hosts = keep(given.groupBy("host").agg(shards.alias("shards")).where("shards > 1"), "hosts")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))).alias("shard")
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))).alias("shard")
     dealt = given.join(large_hosts, "host", "left").select("host", shard, "page_id", "url", "html")
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:

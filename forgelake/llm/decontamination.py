@@ -29,8 +29,8 @@ def find_contamination(
     """One row per input row, saying whether it holds an item of ``benchmark`` (``item_id``, ``text``).
 
     The columns are ``doc_id``, ``contaminated``, ``n_items``, and of the best-covered item, ties to the lower id:
-    ``item_id``, ``coverage``, and ``match``, which is ``verbatim`` or ``reparameterised``. They are null, 0 and null for
-    a clean document. Case, spacing and punctuation do not matter. Null and empty texts are clean, and so is all of a
+    ``item_id``, ``coverage``, and ``match``, which is ``verbatim`` or ``reparameterised``. A clean document has null, 0
+    and null there. Case, spacing and punctuation do not matter. Null and empty texts are clean, and so is all of a
     corpus if the benchmark is empty. Rows that share an id are judged together, rows without one are left out, and
     other columns are ignored. An item counts once however often it is repeated, and also if its id is null.
 

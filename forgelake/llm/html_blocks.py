@@ -33,7 +33,9 @@ _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg
 # Elements whose end tag may be left out, as the next of their kind ends them.
 _SELF_ENDING = frozenset("dd dt li p td th tr".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
     header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share

@@ -15,7 +15,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The distinct runs of ``width`` words, with A to Z lower-cased. A shorter text is one shingle, a blank one none."""
+    """The distinct runs of ``width`` words, with A to Z lower-cased. Fewer words are one shingle, or none."""
     words = text.lower().split()
     return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
 

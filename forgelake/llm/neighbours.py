@@ -89,7 +89,9 @@ def _asked(index: VectorIndex, queries: DataFrame) -> DataFrame:
     return usable_vectors(queries).where(F.size("embedding") == index.dimensions).distinct()
 
 
-def _probe(graph: CentroidGraph, homes: np.ndarray, ratio: float, fewest: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _probe(
+    graph: CentroidGraph, homes: np.ndarray, ratio: float, fewest: int, rows: Iterator[tuple]
+) -> Iterator[tuple]:
     """Widen a query's beam until it reaches past the ratio, and past the lists that hold its ``fewest`` vectors."""
     for batch in batched(rows, WALKS_AT_ONCE):
         beam = BEAM
@@ -133,7 +135,7 @@ def _merged(parts: list[tuple[np.ndarray, ...]], count: int) -> pa.RecordBatch:
 
 
 def _ranked(index: VectorIndex, pairs: DataFrame, k: int) -> DataFrame:
-    """From distinct vectors back to rows. As ties go by id, only the first ``k`` copies of a vector can be among them."""
+    """From distinct vectors back to rows. As ties go by id, only a vector's first ``k`` copies can be found."""
 
     def best(rows: DataFrame, count: int) -> DataFrame:
         distinct = rows.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -73,7 +73,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    statistics: DataFrame, labels: DataFrame, features: int = 384, width: float = 1.0, ridge: float = 0.02, seed: int = 0
+    statistics: DataFrame,
+    labels: DataFrame,
+    features: int = 384,
+    width: float = 1.0,
+    ridge: float = 0.02,
+    seed: int = 0,
 ) -> QualityModel:
     """Fit on all labelled rows of ``document_statistics``.
 

@@ -57,7 +57,8 @@ def language_mixture(spark: SparkSession, docs: DataFrame, data_dir: str, **boun
 
     Junk gets ``JUNK_SHARE`` of the tokens, and the languages share the rest by the square roots of their sizes.
     """
-    rated = docs.select("doc_id", "lang").join(read_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    rated = docs.select("doc_id", "lang").join(labels, "doc_id")
     domain = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, F.coalesce("lang", F.lit("unknown")))
     labelled = keep(rated.select("doc_id", domain.alias("domain")), "domains")
     weights = tempered_weights(labelled.where(F.col("domain") != JUNK))

@@ -5,7 +5,7 @@ A suffix per byte would take some hundred times the corpus in shuffles. The arra
 
 Adjacent suffixes of the array are then compared. Where their common phrases enclose a window, it is a repeat. Where
 they hold its core but end inside it, the window lies on the edge of a repeat, and a check of its own bytes decides.
-Equal cores are contiguous in the array, so any twin of such a window is itself on an edge in at least one of its copies.
+Equal cores are contiguous in the array, so any twin of such a window is on an edge in at least one of its copies.
 """
 
 import functools

@@ -15,7 +15,9 @@ _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
-_UNIT_SYMBOLS = "$ € £ ¥ ° % mm cm m km ft mi mg g kg lb lbs oz ml l min h hr mph kph percent foot feet inch inches"
+_UNIT_SYMBOLS = """
+    $ € £ ¥ ° % mm cm m km ft mi mg g kg lb lbs oz ml l min h hr mph kph percent foot feet inch inches
+"""
 _UNIT_NOUNS = """
     meter metre centimeter centimetre kilometer kilometre yard mile gram kilogram ounce pound ton liter litre cup pint
     gallon second minute hour day week month year cent dollar euro degree
@@ -64,4 +66,5 @@ def template_windows(templates: DataFrame, key: str, widths: list[int]) -> DataF
     placeholders = functools.reduce(operator.add, (is_placeholder(code).cast("int") for code in codes))
     words, part = (F.slice(column, start + 1, width).alias(column) for column in ("words", "template"))
     fingerprint = F.when(2 * placeholders > width, F.xxhash64(words)).otherwise(F.xxhash64(*codes))
-    return sized.withColumn("start", F.explode(starts)).select(key, start, fingerprint.alias("fingerprint"), words, part)
+    windows = sized.withColumn("start", F.explode(starts))
+    return windows.select(key, start, fingerprint.alias("fingerprint"), words, part)

@@ -57,7 +57,7 @@ def test_document_labels_teach_which_sentence_offends(spark):
     for each in range(200):
         before, after = (prose(each + shift, 9 * chance.randint(1, 20)) for shift in (0, 1_000))
         if each % 4 == 0:
-            planted[each] = f"{prose(-each, 3)} {chance.choice(INSULTS)}!"
+            planted[each] = f"{prose(2_000 + each, 3)} {chance.choice(INSULTS)}!"
         rows.append((each, f"{before} {planted.get(each, '')} {after}"))
     planted[301] = f"{INSULTS[0]}."
     rows += [(300, prose(5_000, 90_000)), (301, f"{prose(5_001, 90_000)} {planted[301]}"), (302, None)]
@@ -80,11 +80,14 @@ def test_without_labels_nothing_is_toxic_and_quality_is_open(spark):
         assert values_of(fit_toxicity_model(docs, unlabelled).score(docs), "score") == [0] * len(rows)
 
 
-@pytest.mark.parametrize(("query", "label", "least_f1"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize(
+    ("query", "label", "least_f1"), [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.9)]
+)
 def test_held_out_labels_of_the_sample_are_predicted(spark, large_export, query, label, least_f1):
     scored = by_id(query(spark, large_export))
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in scored.items())
     assert not any(scored[each].held_out for each in values_of(training_labels(spark, large_export, label), "doc_id"))
     truth = stored(large_export, "labels", "doc_id", label)
-    actual, predicted = np.transpose([(value, scored[each].predicted) for each, value in truth if scored[each].held_out])
+    held_out = [(value, scored[each].predicted) for each, value in truth if scored[each].held_out]
+    actual, predicted = np.transpose(held_out)
     assert 2 * (actual & predicted).sum() / (actual.sum() + predicted.sum()) >= least_f1

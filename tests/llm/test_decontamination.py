@@ -22,7 +22,8 @@ def benchmark(spark, rows):
 
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
-    ((_, words, template),) = templated(documents(spark, [(1, "The price: Émile paid $1,200.50 for two kg.")]), "doc_id").collect()
+    docs = documents(spark, [(1, "The price: Émile paid $1,200.50 for two kg.")])
+    ((_, words, template),) = templated(docs, "doc_id").collect()
     assert words == ["the", "price", "émile", "paid", "$", "1,200.50", "for", "two", "kg"]
     assert [code if 0 < code <= 3 else 0 for code in template] == [0, 0, NAME, 0, UNIT, NUMBER, 0, NUMBER, UNIT]
 

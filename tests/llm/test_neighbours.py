@@ -57,8 +57,8 @@ def test_clustered_vectors_get_balanced_lists_of_which_a_query_opens_few(spark):
 
 def test_ties_go_to_the_lower_id_among_many_copies(spark):
     rows = vectors(spark, [*((each, [1, 0]) for each in range(10, 500)), (11, [1, 0]), (3, [2, 0]), (1, [0, 1])])
-    found = rows_of(nearest_neighbours(build_index(rows), rows.where("vec_id IN (1, 11, 400)")), "query_id", "rank", "vec_id")
-    assert [other for _, _, other in found] == [3, 10, 11, 12, 13] + [3, 10, 12, 13, 14] + [3, 10, 11, 12, 13]
+    found = rows_of(nearest_neighbours(build_index(rows), rows.where("vec_id IN (1, 11, 400)")))
+    assert [other for _, _, other, _ in found] == [3, 10, 11, 12, 13] + [3, 10, 12, 13, 14] + [3, 10, 11, 12, 13]
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forgelake.llm.__main__ import main
 from forgelake.llm.pii import find_personal_data, passes_luhn, passes_mod_97, redact_personal_data, spans_in
 from forgelake.llm.queries import personal_data
 from tests.comparing import rows_of
@@ -29,7 +30,8 @@ PLAIN = {
 
 def plain_spans(text: str) -> list[tuple]:
     matches = ((kind, match, holds) for kind, (pattern, holds) in PLAIN.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match, holds in matches if holds(match[0])), key=lambda span: span[1])
+    spans = ((kind, *match.span()) for kind, match, holds in matches if holds(match[0]))
+    return sorted(spans, key=lambda span: span[1])
 
 
 def found(text: str) -> list[tuple[str, str]]:
@@ -80,7 +82,7 @@ def test_odd_and_very_long_texts(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
-def test_the_sample_matches_the_plain_patterns(spark, sample_export):
+def test_the_sample_matches_the_plain_patterns_also_from_the_command_line(spark, sample_export, tmp_path):
     expected = []
     for doc_id, text in sorted(stored(sample_export, "documents", "doc_id", "text")):
         spans = plain_spans(text)
@@ -88,3 +90,5 @@ def test_the_sample_matches_the_plain_patterns(spark, sample_export):
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert rows_of(personal_data(spark, sample_export).drop("spans")) == expected
+    main(["personal_data", sample_export, str(tmp_path / "result")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")).drop("spans")) == expected

@@ -8,7 +8,7 @@ from forgelake.llm.tasks import keep
 from tests.comparing import rows_of, values_of
 from tests.llm.corpus import CLASHING, prose
 
-ITEM = prose(-1, 30)
+ITEM = prose(999, 30)
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", **dict.fromkeys(CLASHING, "string")},
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
