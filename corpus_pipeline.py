@@ -2,8 +2,8 @@
 
 ``sf_dir`` is a folder with ``documents``, ``labels`` and ``benchmark`` as Parquet. A stage takes all that the stage
 before it kept, and all but the last return rows of their input unchanged, whatever other columns those have. Rows
-without an id go in the first stage. Null and empty texts pass the filters, and go in the mixing, as they hold no tokens.
-An empty table passes through all stages.
+without an id go in the first stage. Null and empty texts pass the filters, and go in the mixing, as they hold no
+tokens. An empty table passes through all stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession

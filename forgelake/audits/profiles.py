@@ -20,7 +20,7 @@ def data_dictionary(named_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row per column, with a struct's fields in its place: its nulls, about how many values it has, and their range.
+    """One row per column or field of a struct: its nulls, about how many values it has, and their range.
 
     Integers get a lowest and highest number, times and dates a first and last instant, and text its greatest length.
     All but the number of distinct values is exact. Each task sends on one row of a fixed size.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _MARK = "envelope_mark"
 
-# A number with a fraction or an exponent: the first pattern may take part of a string for one, the second skips strings.
+# A number with a fraction or an exponent: the first pattern may also match in a string, the second skips strings.
 _ANY_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
 _NEXT_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'

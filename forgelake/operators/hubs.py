@@ -66,7 +66,8 @@ class Hubs:
         """
         floors = found.where(F.col("place") == count).select("item", F.col("similarity").alias("floor"))
         eligible = self.items.where(F.col("hubs") >= min_shared)
-        hopeful = eligible.join(floors, "item", "left").fillna({"floor": 0.0}).where(_may_reach(F.col("hubs"), F.lit(0)))
+        with_floor = eligible.join(floors, "item", "left").fillna({"floor": 0.0})
+        hopeful = with_floor.where(_may_reach(F.col("hubs"), F.lit(0)))
         askers = hopeful.groupBy(*_PROFILE).agg(F.min("item").alias("item"), F.min("floor").alias("floor"))
         askers = self._scratch.save(askers)
         answerers = top_per_key(eligible, ["digest"], ["size", "item"], count + 1).select("item", "size", "hubs")
@@ -103,7 +104,7 @@ class Hubs:
         return met.where(is_first_in_word & (most_shared >= min_shared) & _may_reach(most_shared, F.col("other_size")))
 
     def _as_bits(self, memberships: DataFrame, hubs: DataFrame) -> DataFrame:
-        """Each item's hubs as the ``bits`` of each ``word`` that has any, with the number of hubs in ``later`` words."""
+        """Each item's hubs as the ``bits`` of each ``word`` that has any, with the count in ``later`` words."""
         numbered = with_places(hubs.withColumn("all", F.lit(0)), "all", ["count", "member"], self._scratch)
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("place") % _WORD_BITS).cast("int"))
         placed = numbered.select("member", F.floor(F.col("place") / _WORD_BITS).alias("word"), bit.alias("bit"))

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 # File streams ignore files that are much older than the newest one they have seen, unless told not to.
 NEVER_TOO_OLD = "36500d"
 
-# A job to which the order of rows is nothing works off a backlog in batches of this much Parquet, to keep retries short.
+# Jobs that take rows in any order work off a backlog in batches of this much Parquet, to keep retries short.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 _GENERATION = "_generation-"

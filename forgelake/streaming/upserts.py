@@ -41,7 +41,7 @@ class Upserts:
         return self.merge(self.unmerged(warehouse))
 
     def unmerged(self, warehouse: Warehouse, before: int | None = None) -> DataFrame:
-        """All stored rows, or those from ``before`` a batch, for a caller that picks some keys and merges only those."""
+        """All stored rows, or those from ``before`` a batch, for a caller that merges only some keys."""
         changes = warehouse.read(self.changes)
         earlier = changes if before is None else changes.where(F.col("batch_id") < before)
         return warehouse.read(self.table).unionByName(earlier.drop("batch_id"))

@@ -62,7 +62,7 @@ def test_json_holds_nothing_unless_all_of_it_is_well_formed(spark):
 def test_members_keep_their_numbers_as_spelled(spark):
     values = ["0.12345678901234567890123", "1e400", '{"a":[1.50,-2E-3,7],"b":"c:1.50, \\"[2.0]"}', "1" * 30]
     kept = {f'{{"id":1.0,"payload":{value}}}': value for value in values} | {'{"payload":"[1.0]"}': "[1.0]"}
-    broken = ['{"payload":1},"k":1', '{"payload":1.5},"k":1', '{"payload":01.5}', '{"payload":1.}', '{"payload":1,2.5:1}']
+    broken = ['{"payload":' + rest for rest in ('1},"k":1', '1.5},"k":1', "01.5}", "1.}", "1,2.5:1}")]
     assert_maps(spark, lambda text: exact_members(text)["payload"], kept | dict.fromkeys(broken))
 
 

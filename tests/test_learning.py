@@ -59,7 +59,7 @@ def test_the_star_forecast_beats_both_baselines_without_seeing_its_week(lake, la
 
 
 def test_every_week_since_the_first_star_is_an_example(spark):
-    rows = events(spark, *(event(day, "WatchEvent") for day in ("2026-01-04", "2026-01-05", "2026-01-11", "2026-03-01")))
+    rows = events(spark, *(event(f"2026-{day}", "WatchEvent") for day in ("01-04", "01-05", "01-11", "03-01")))
     examples = rows_of(weekly_examples(facts.daily_counts(rows), 7), "weeks_back", "recent_stars", "actual_stars")
     assert examples == [(0, 0, 1), *((week, 0, 0) for week in range(1, 6)), (6, 2, 0), (7, 1, 2)]
 

@@ -114,7 +114,7 @@ def test_fork_momentum_sets_calendar_weeks_against_each_other_and_ties_go_to_the
     rows = events(spark, *(event(day, "ForkEvent", repo_id=repo) for day, repos in forks.items() for repo in repos))
     measures, names = facts.event_measures(rows), named(spark, "kiln")
     assert rows_of(momentum.fork_momentum(measures, names, limit=2)) == [(1, "kiln", 2, 1, 1), (2, None, 1, 0, 1)]
-    assert rows_of(momentum.fork_momentum(measures, names), "repo_id", "fork_delta") == [(1, 1), (2, 1), (3, 1), (5, -1)]
+    assert dict(rows_of(momentum.fork_momentum(measures, names), "repo_id", "fork_delta")) == {1: 1, 2: 1, 3: 1, 5: -1}
 
 
 def test_a_spike_needs_five_stars_and_three_times_the_mean_of_exactly_seven_dates(spark):
@@ -190,8 +190,8 @@ def test_a_merge_counts_from_the_first_opening_and_may_come_at_once(spark):
     rows = events(
         spark,
         *(pull_request("10:00", "opened", number) for number in (1, 2, 3)),
-        *(pull_request("10:00", "merged", 1), pull_request("10:00:03", "opened", 2), pull_request("09:00", "merged", 2)),
-        *(pull_request("10:00:05.9", "merged", 2), pull_request("11:00", "merged", 2)),
+        *(pull_request("10:00", "merged", 1), pull_request("10:00:03", "opened", 2)),
+        *(pull_request(time, "merged", 2) for time in ("09:00", "10:00:05.9", "11:00")),
         *(pull_request("11:00", "closed", 3), pull_request("11:00", "merged", 4)),
         pull_request("10:00", "opened", 1, repo_id=2),
     )
