@@ -6,9 +6,10 @@ articles may quote the same passage, and removes what no repetition can reveal:
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ class TemplateRule:
         tokens: Its least length. The edge of a block is a token too, so that a row of short labels is a long run.
         pages: The least number of distinct pages that hold it,
         share: and their least share of the distinct pages that are compared.
+        slot_share: No share is asked in a slot that is filled with repeats on this share of the pages that have it.
+            That catches adverts and teasers which take turns, so that none of them is on many pages.
         article_pages: The same inside an element that calls itself the article or the main part,
         article_share: where only what nearly every page has is taken for a template.
     """
@@ -38,10 +41,19 @@ class TemplateRule:
     tokens: int = 6
     pages: int = 2
     share: float = 0.3
+    slot_share: float = 0.6
     article_pages: int = 6
     article_share: float = 0.85
 
 
+class _Cover(NamedTuple):
+    """Which tokens of a page lie in runs that another page holds, that many do, and that nearly all do."""
+
+    repeated: np.ndarray
+    common: np.ndarray
+    everywhere: np.ndarray
+
+
 def extract_main_text(
     pages: DataFrame, rule: TemplateRule = TemplateRule(), shard_pages: int = 256, shard_bytes: int = 16 << 20
 ) -> DataFrame:
@@ -88,8 +100,11 @@ def main_texts(pages: Sequence[list[Block]], rule: TemplateRule) -> list[tuple[s
         starts = np.flatnonzero(holders >= max(least_pages, least_share * len(identities.dictionary)))
         return np.split(mask_of(starts, starts + rule.tokens, len(symbols)), np.cumsum(sizes + 1)[:-1])
 
-    masks = zip(pages, covered(rule.pages, rule.share), covered(rule.article_pages, rule.article_share), strict=True)
-    return [_unique_runs(*page, rule.tokens) for page in masks]
+    masks = covered(rule.pages, 0), covered(rule.pages, rule.share), covered(rule.article_pages, rule.article_share)
+    covers = list(map(_Cover, *masks))
+    distinct = dict(zip(identities.indices.to_pylist(), zip(pages, covers, strict=True), strict=True))
+    rotating = _rotating_slots(distinct.values(), rule)
+    return [_unique_runs(page, cover, rotating, rule.tokens) for page, cover in zip(pages, covers, strict=True)]
 
 
 def pages_holding_run(symbols: np.ndarray, page_of: np.ndarray, length: int) -> np.ndarray:
@@ -107,13 +122,33 @@ def pages_holding_run(symbols: np.ndarray, page_of: np.ndarray, length: int) ->
     return np.bincount(ranks[suffix_array[opens_page]])[ranks]
 
 
-def _unique_runs(page: list[Block], common: np.ndarray, everywhere: np.ndarray, length: int) -> tuple[str, int, int]:
-    content_zone, start = _content_zone(page), 1
+def _placed(page: list[Block]) -> Iterator[tuple[Block, slice]]:
+    """Each block with its place in the page's token stream."""
+    start = 1
+    for block in page:
+        yield block, slice(start, start + len(block.words))
+        start += len(block.words) + 1
+
+
+def _rotating_slots(pages: Collection[tuple[list[Block], _Cover]], rule: TemplateRule) -> set[int]:
+    present, filled = Counter(), Counter()
+    for page, cover in pages:
+        majority = Counter()
+        for block, place in _placed(page):
+            if block.zone < Zone.MAIN:
+                majority[block.slot] += 2 * np.count_nonzero(cover.repeated[place]) - len(block.words)
+        present.update(majority.keys())
+        filled.update((+majority).keys())
+    common = max(rule.article_pages, rule.share * len(pages))
+    return {slot for slot, count in filled.items() if count >= max(common, rule.slot_share * present[slot])}
+
+
+def _unique_runs(page: list[Block], cover: _Cover, rotating: set[int], length: int) -> tuple[str, int, int]:
+    content_zone = _content_zone(page)
     kept, n_repeated, n_marked = [], 0, 0
-    for zone, words in page:
-        repeated = (everywhere if zone >= Zone.MAIN else common)[start : start + len(words)]
-        unique = _without_runs(words, repeated, length)
-        start += len(words) + 1
+    for (zone, slot, words), place in _placed(page):
+        template = cover.everywhere if zone >= Zone.MAIN else cover.repeated if slot in rotating else cover.common
+        unique = _without_runs(words, template[place], length)
         if zone == content_zone:
             kept += unique
         else:

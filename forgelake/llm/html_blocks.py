@@ -18,9 +18,10 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """The words between two block-level tags."""
+    """The words between two block-level tags. Blocks have the same ``slot`` if the same elements enclose them."""
 
     zone: Zone
+    slot: int
     words: list[str]
 
 
@@ -61,16 +62,17 @@ class _Element(NamedTuple):
     tag: str
     zone: Zone
     title_zone: Zone
+    slot: int
 
 
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", Zone.UNMARKED, Zone.UNMARKED)]
+        self._open = [_Element("", Zone.UNMARKED, Zone.UNMARKED, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._zone = Zone.UNMARKED
+        self._zone, self._slot = Zone.UNMARKED, 0
         self._only_links = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -79,7 +81,10 @@ class _Reader(HTMLParser):
         if tag not in _INLINE and tag not in _UNSEEN:
             self._end_block()
         if tag not in _VOID:
-            self._open.append(_element(self._open[-1], tag, dict(attrs)))
+            parent, attributes = self._open[-1], dict(attrs)
+            is_plain = tag in _INLINE or tag == "p" and not attributes
+            slot = parent.slot if is_plain else hash((parent.slot, tag, attributes.get("class")))
+            self._open.append(_Element(tag, *_zones(parent, tag, attributes), slot))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -96,6 +101,7 @@ class _Reader(HTMLParser):
         if zone != self._zone:
             self._end_block()
             self._zone = zone
+        self._slot = self._open[-1].slot
         self._pieces.append(data)
         self._only_links = self._only_links and (self._open_tags["a"] > 0 or not any(map(str.isalnum, data)))
 
@@ -106,12 +112,12 @@ class _Reader(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             is_menu = self._only_links and self._zone == Zone.UNMARKED
-            self.blocks.append(Block(Zone.FURNITURE if is_menu else self._zone, words))
+            self.blocks.append(Block(Zone.FURNITURE if is_menu else self._zone, self._slot, words))
         self._pieces, self._only_links = [], True
 
 
-def _element(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    """A new element. An article's own header is furniture, but for the title in it."""
+def _zones(parent: _Element, tag: str, attributes: dict[str, str | None]) -> tuple[Zone, Zone]:
+    """The zone of a new element, and that of a title in it. They differ in an article's own header."""
     role, names = attributes.get("role"), _furniture_names(attributes)
     if parent.zone == Zone.HIDDEN or tag in _UNSEEN or _is_invisible(attributes):
         zone = Zone.HIDDEN
@@ -121,12 +127,12 @@ def _element(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
         zone = max(parent.zone, Zone.MAIN)
     elif tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or names:
         is_own_header = parent.zone >= Zone.MAIN and (tag == "header" or names == {"header"})
-        return _Element(tag, Zone.FURNITURE, parent.zone if is_own_header else Zone.FURNITURE)
+        return Zone.FURNITURE, parent.zone if is_own_header else Zone.FURNITURE
     elif parent.zone != Zone.FURNITURE and ("article" in (tag, role) or attributes.get("itemprop") == "articleBody"):
         zone = Zone.ARTICLE
     else:
-        return _Element(tag, parent.title_zone if tag in ("h1", "h2") else parent.zone, parent.title_zone)
-    return _Element(tag, zone, zone)
+        return parent.title_zone if tag in ("h1", "h2") else parent.zone, parent.title_zone
+    return zone, zone
 
 
 def _furniture_names(attributes: dict[str, str | None]) -> frozenset[str]:

@@ -64,6 +64,12 @@ def test_an_unmarked_template_goes_also_inside_a_block():
     assert texts(*(unmarked(f"{body} Follow us for more stories like this.") for body in bodies)) == bodies
 
 
+def test_unmarked_adverts_that_take_turns_go_while_a_rare_quote_stays():
+    bodies = [prose(seed, 60) + (f" {prose(99, 20)}" if seed < 4 else "") for seed in range(40)]
+    adverts = (f'<div class="c1">{prose(100 + seed % 10, 8)}</div>' for seed in range(40))
+    assert texts(*(f'{advert}<div class="c2">{body}</div>' for advert, body in zip(adverts, bodies))) == bodies
+
+
 def test_articles_lose_what_all_of_them_have_but_keep_quotes_and_copies():
     bodies = [prose(seed, 60) + (f" {prose(99, 30)}" if seed < 5 else "") for seed in range(10)] + [prose(0, 60)] * 30
     assert texts(*(f"<article><p>{body}</p><p>{NOTICE}</p></article>" for body in bodies)) == bodies
