@@ -199,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rollback", _rollback, warehouse).add_argument("load_date", type=date.fromisoformat, help="in UTC")
     follow = command("follow", _follow, warehouse, run_time)
     follow.add_argument("table", choices=LIVE_TABLES)
-    follow.add_argument("--fold", action="store_true", help="then move all pending changes into the table itself")
+    follow.add_argument("--fold", action="store_true", help="then merge the recent changes into the older rows")
     command("tables", _tables, warehouse)
 
     query = command("query", _query)

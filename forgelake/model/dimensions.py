@@ -8,11 +8,26 @@ from pyspark.sql import functions as F
 from forgelake.functions.events import LANGUAGE_PATH, PULL_REQUEST, event_order, is_type, payload_at
 from forgelake.functions.time import date_key, is_weekend
 from forgelake.operators.columns import with_costly_column
+from forgelake.operators.merging import Merge
 from forgelake.operators.versioning import Versioning
 
 # A rename opens a version of a repository, while a new language corrects the current one.
 REPO_VERSIONING = Versioning(key="repo_id", surrogate="repo_sk", tracked=("repo_name",), overwritten=("language",))
 
+# Sightings merge by minima and maxima alone, and so in any order and any number of times.
+MERGE_ACTORS = Merge(
+    ("actor_id",),
+    {
+        **{name: f"max(struct(as_of, actor_login, is_bot)).{name}" for name in ("actor_login", "is_bot")},
+        "first_seen_date": "min(first_seen_date)",
+        "last_seen_date": "max(last_seen_date)",
+        "as_of": "max(as_of)",
+    },
+)
+MERGE_REPOS = Merge(
+    ("repo_id",), {"named": "max(named)", "first_seen_ts": "min(first_seen_ts)", "stated": "max(stated)"}
+)
+
 
 def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
     """One row per day of an inclusive range; none if it is reversed. ``day_of_week`` counts from 1 on Sunday."""
@@ -44,19 +59,9 @@ def actor_sightings(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_actor_sightings(sightings: DataFrame) -> DataFrame:
-    """Merge sightings into one per actor. The result can be merged again, in any order and any number of times."""
-    merged = sightings.groupBy("actor_id").agg(
-        F.max(F.struct("as_of", "actor_login", "is_bot")).alias("newest"),
-        F.min("first_seen_date").alias("first_seen_date"),
-        F.max("last_seen_date").alias("last_seen_date"),
-    )
-    return merged.select("*", "newest.*").select(*sightings.columns)
-
-
 def actors(events: DataFrame) -> DataFrame:
     """One row per actor: login and bot flag of their latest event, and the first and last day seen."""
-    return merge_actor_sightings(actor_sightings(events)).drop("as_of")
+    return MERGE_ACTORS(actor_sightings(events)).drop("as_of")
 
 
 def event_types(events: DataFrame) -> DataFrame:
@@ -81,13 +86,6 @@ def repo_sightings(events: DataFrame) -> DataFrame:
     return names.unionByName(languages, allowMissingColumns=True)
 
 
-def merge_repo_sightings(sightings: DataFrame) -> DataFrame:
-    """Merge sightings into one per repository. Like those of actors, they can be merged again in any order."""
-    return sightings.groupBy("repo_id").agg(
-        F.max("named").alias("named"), F.min("first_seen_ts").alias("first_seen_ts"), F.max("stated").alias("stated")
-    )
-
-
 def as_repo_states(merged: DataFrame) -> DataFrame:
     """Merged sightings in the shape in which the repository history takes them."""
     return merged.select(
@@ -105,7 +103,7 @@ def repo_states(events: DataFrame) -> DataFrame:
 
     It takes one shuffle, which carries a single row per repository and task.
     """
-    return as_repo_states(merge_repo_sightings(repo_sightings(events)))
+    return as_repo_states(MERGE_REPOS(repo_sightings(events)))
 
 
 def current_attribute(repo_versions: DataFrame, attribute: str) -> DataFrame:

@@ -25,7 +25,7 @@ from forgelake.streaming.daily_metrics import ACTOR_DAYS, recompute_repo_days, s
 from forgelake.streaming.runner import drain, store_batch
 from forgelake.streaming.upserts import Upserts
 
-_STREAM = "gold"
+_STREAM = "gold_summaries"
 
 _REPOS = TableSpec(
     "gold",
@@ -39,8 +39,8 @@ _REPOS = TableSpec(
     required=("repo_id",),
 )
 
-REPO_SIGHTINGS = Upserts(_REPOS, dimensions.merge_repo_sightings)
-ACTOR_SIGHTINGS = Upserts(replace(ACTORS, layer="gold", name="actor_sightings"), dimensions.merge_actor_sightings)
+REPO_SIGHTINGS = Upserts(_REPOS, dimensions.MERGE_REPOS)
+ACTOR_SIGHTINGS = Upserts(replace(ACTORS, layer="gold", name="actor_sightings"), dimensions.MERGE_ACTORS)
 REPO_ACTOR_DAYS = replace(ACTOR_DAYS, layer="gold")
 
 # The event facts that have been taken in but not published yet.
@@ -69,8 +69,7 @@ def update_gold(warehouse: Warehouse, max_bytes_per_batch: int = MAX_BYTES_PER_B
 
 def restart_updates(warehouse: Warehouse) -> None:
     """Drop the summaries, after events have been withdrawn. The next update makes them anew from all events."""
-    sightings = (spec for each in (REPO_SIGHTINGS, ACTOR_SIGHTINGS) for spec in (each.table, each.changes))
-    warehouse.restart(_STREAM, *sightings, REPO_ACTOR_DAYS, UNPUBLISHED)
+    warehouse.restart(_STREAM, *REPO_SIGHTINGS.stored, *ACTOR_SIGHTINGS.stored, REPO_ACTOR_DAYS, UNPUBLISHED)
 
 
 def _take_in(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

@@ -55,6 +55,11 @@ class Warehouse:
         """The stored rows of a table; none if it has not been written yet."""
         return self._registered(spec).read()
 
+    def create_view(self, spec: TableSpec, query: str) -> None:
+        """Give a SQL query the name of a table in the catalog."""
+        with self._registering:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._database(spec.layer)}.{spec.name} AS {query}")
+
     def holds(self, spec: TableSpec) -> bool:
         """Whether a table has been created."""
         return self.folder.holds(f"{spec.layer}/{spec.name}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from forgelake.model.dimensions import actor_sightings, merge_actor_sightings
+from forgelake.model.dimensions import MERGE_ACTORS, actor_sightings
 from forgelake.model.tables import DIM_ACTOR
 from forgelake.storage.schema import TableSpec
 from forgelake.storage.warehouse import Warehouse
@@ -18,7 +18,7 @@ ACTORS = TableSpec(
     {**DIM_ACTOR.columns, "as_of": "struct<created_at:timestamp,event_id:string>"},
     required=("actor_id",),
 )
-ACTOR_UPSERTS = Upserts(ACTORS, merge_actor_sightings)
+ACTOR_UPSERTS = Upserts(ACTORS, MERGE_ACTORS)
 
 
 def follow_actors(warehouse: Warehouse, events: DataFrame) -> None:
@@ -29,6 +29,7 @@ def follow_actors(warehouse: Warehouse, events: DataFrame) -> None:
     """
 
     def upsert(sightings: DataFrame, batch_id: int) -> None:
-        ACTOR_UPSERTS.store(warehouse, merge_actor_sightings(sightings), batch_id)
+        ACTOR_UPSERTS.store(warehouse, MERGE_ACTORS(sightings), batch_id)
 
+    ACTOR_UPSERTS.create_view(warehouse)
     drain(actor_sightings(events), warehouse.progress(ACTORS.name), upsert)

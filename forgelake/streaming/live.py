@@ -41,8 +41,7 @@ LIVE_TABLES = (HOURLY_ACTIVITY.name, *_FOLLOWERS)
 def update_live_table(warehouse: Warehouse, name: str, run_time: datetime, fold: bool = False) -> None:
     """Take the rows that were loaded since the last update into one of ``LIVE_TABLES``.
 
-    Actors and sessions keep their recent changes apart. With ``fold``, the stored table alone is complete afterwards,
-    for readers in plain SQL, at the cost of rewriting it.
+    Actors and sessions keep their recent changes apart for some batches. ``fold`` merges them in at once.
     """
     if name == HOURLY_ACTIVITY.name:
         follow_hourly_activity(warehouse, raw_table(warehouse).stream(), run_time)
@@ -63,5 +62,5 @@ def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
 def restart_live_tables(warehouse: Warehouse) -> None:
     """Empty the live tables that follow the typed events, so that their next update starts from the first event."""
     for name, follower in _FOLLOWERS.items():
-        keyed = (spec for upserts in follower.upserts for spec in (upserts.table, upserts.changes))
+        keyed = (spec for upserts in follower.upserts for spec in upserts.stored)
         warehouse.restart(name, *follower.tables, *keyed)

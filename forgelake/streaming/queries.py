@@ -75,7 +75,7 @@ def stream_dim_actor(spark: SparkSession, data_dir: str, batches: int = 3) -> Da
     events = open_lake(spark, data_dir).events.select(*actors.INPUT_COLUMNS, "_ingest_ts")
     warehouse = _follow(actors.follow_actors, events, batches)
     actors.ACTOR_UPSERTS.fold(warehouse)
-    return warehouse.read(actors.ACTORS).drop("as_of")
+    return warehouse.read(actors.ACTOR_UPSERTS.folded).drop("as_of")
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_actor_sessions(spark: SparkSession, data_dir: str, batches: int = 3)
     events = open_lake(spark, data_dir).events.select(*sessions.INPUT_COLUMNS, "_ingest_ts")
     warehouse = _follow(sessions.follow_sessions, events, batches)
     sessions.SESSION_UPSERTS.fold(warehouse)
-    return warehouse.read(sessions.SESSIONS).drop("version")
+    return warehouse.read(sessions.SESSION_UPSERTS.folded).drop("version")
 
 
 def stream_fork_to_pull_request(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

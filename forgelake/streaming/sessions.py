@@ -1,13 +1,13 @@
 """Each person's activity, cut into working sessions as events arrive."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import is_human
 from forgelake.functions.time import shifted, utc_week
+from forgelake.operators.merging import Merge
 from forgelake.operators.sessions import bursts, merge_spans
 from forgelake.operators.skew import lookup
 from forgelake.storage.schema import TableSpec
@@ -42,13 +42,13 @@ SESSIONS = TableSpec(
 )
 
 
-def _newest(keys: tuple[str, ...], rows: DataFrame) -> DataFrame:
-    values = (F.max_by(name, "version").alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*values).where(F.col("events") > 0)
+def _newest_wins(table: TableSpec, *keys: str) -> Upserts:
+    newest = {name: f"max_by({name}, version)" for name in table.columns if name not in keys}
+    return Upserts(table, Merge(keys, newest, kept="events > 0"))
 
 
-VISIT_UPSERTS = Upserts(SESSION_REPOS, partial(_newest, (*_SESSION, "repo_id")))
-SESSION_UPSERTS = Upserts(SESSIONS, partial(_newest, tuple(_SESSION)))
+VISIT_UPSERTS = _newest_wins(SESSION_REPOS, *_SESSION, "repo_id")
+SESSION_UPSERTS = _newest_wins(SESSIONS, *_SESSION)
 
 
 def follow_sessions(warehouse: Warehouse, events: DataFrame, gap: timedelta = SESSION_GAP) -> None:
@@ -67,6 +67,7 @@ def follow_sessions(warehouse: Warehouse, events: DataFrame, gap: timedelta = SE
         totals = F.sum("events").alias("events"), F.count(F.when(F.col("events") > 0, F.col("repo_id"))).alias("repos")
         SESSION_UPSERTS.store(warehouse, visits.groupBy(*_SESSION, "version").agg(*totals), batch_id)
 
+    SESSION_UPSERTS.create_view(warehouse)
     activity = events.where(is_human()).select("actor_id", "created_at", "repo_id")
     drain(activity, warehouse.progress(SESSIONS.name), merge_batch)
 

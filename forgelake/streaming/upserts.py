@@ -1,20 +1,20 @@
 """A keyed table that a stream updates at the cost of its batch, not of the table.
 
-A batch stores only the rows that it changes, beside the table. Readers merge the two, and now and then a batch folds
-the earlier changes into the table.
+A batch stores only the rows that it changes. Now and then one folds the earlier changes into the older rows. The table
+itself is a view that merges the two parts, so readers never see a replaced row.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.operators.merging import Merge
 from forgelake.storage.schema import TableSpec
 from forgelake.storage.warehouse import Warehouse
 from forgelake.streaming.runner import store_batch
 
-# Every so many batches, the changes are folded in if they have reached this part of the size of the table's folder.
+# Every so many batches, the changes are folded in if they have reached this part of the size of the older rows' folder.
 FOLD_EVERY, _FOLD_AT = 8, 0.1
 
 
@@ -23,12 +23,22 @@ class Upserts:
     """A table and its pending changes.
 
     Attributes:
-        table: The rows as of the last fold. It has no partitions, so that it can be replaced in one step.
+        table: The name and the columns that readers see.
         merge: Reduces rows to one per key. It must not mind seeing a row again, which makes a fold safe to repeat.
     """
 
     table: TableSpec
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Merge
+
+    @property
+    def stored(self) -> tuple[TableSpec, TableSpec]:
+        """Both parts."""
+        return self.folded, self.changes
+
+    @property
+    def folded(self) -> TableSpec:
+        """The rows as of the last fold. They have no partitions, so that they can be replaced in one step."""
+        return replace(self.table, name=f"{self.table.name}_folded")
 
     @property
     def changes(self) -> TableSpec:
@@ -36,6 +46,11 @@ class Upserts:
         columns = {**self.table.columns, "batch_id": "bigint"}
         return replace(self.table, name=f"{self.table.name}_changes", columns=columns, partition_by=("batch_id",))
 
+    def create_view(self, warehouse: Warehouse) -> None:
+        """Make the current rows available to SQL under the table's name."""
+        parts = (f"SELECT {', '.join(self.table.columns)} FROM {warehouse.table(part).name}" for part in self.stored)
+        warehouse.create_view(self.table, self.merge.sql(" UNION ALL ".join(parts)))
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current rows."""
         return self.merge(self.unmerged(warehouse))
@@ -44,19 +59,19 @@ class Upserts:
         """All stored rows, or those from ``before`` a batch, for a caller that merges only some keys."""
         changes = warehouse.read(self.changes)
         earlier = changes if before is None else changes.where(F.col("batch_id") < before)
-        return warehouse.read(self.table).unionByName(earlier.drop("batch_id"))
+        return warehouse.read(self.folded).unionByName(earlier.drop("batch_id"))
 
     def store(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
         """Store the changes of a batch in place of those of an earlier try at it."""
         changes = warehouse.table(self.changes)
         store_batch(changes, rows, batch_id)
         is_due = batch_id > 0 and batch_id % FOLD_EVERY == 0
-        if is_due and changes.folder.size() >= _FOLD_AT * warehouse.table(self.table).folder.size():
+        if is_due and changes.folder.size() >= _FOLD_AT * warehouse.table(self.folded).folder.size():
             self.fold(warehouse, before=batch_id)
 
     def fold(self, warehouse: Warehouse, before: int | None = None) -> None:
-        """Move changes into the table. None of them may belong to a batch that the stream could still replay."""
+        """Move changes to the older rows. None of them may belong to a batch that the stream could still replay."""
         rows = self.merge(self.unmerged(warehouse, before))
         ordered = rows.sortWithinPartitions(self.table.cluster_by) if self.table.cluster_by else rows
-        warehouse.table(self.table).replace(ordered)
+        warehouse.table(self.folded).replace(ordered)
         warehouse.table(self.changes).clear(None if before is None else F.col("batch_id") < before)

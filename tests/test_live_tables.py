@@ -94,15 +94,18 @@ def test_one_late_event_writes_only_its_own_rows(warehouse, load, table):
 
 @pytest.mark.parametrize("keyed", [ACTOR_UPSERTS, SESSION_UPSERTS], ids=lambda keyed: keyed.table.name)
 def test_folding_changes_into_their_table_survives_a_crash_and_changes_no_row(warehouse, load, monkeypatch, keyed):
+    def in_sql() -> list[tuple]:
+        return rows_of(warehouse.spark.table(f"{warehouse.namespace}_live.{keyed.table.name}"))
+
     monkeypatch.setattr(upserts, "FOLD_EVERY", 1)
     load(event("2026-06-01 12:00"))
-    update(warehouse, keyed.table)
+    assert rows_of(update(warehouse, keyed.table)) == in_sql()
     load(event("2026-06-01 12:10"))
     with crashing_at(Table, "clear"):
         update_live_table(warehouse, keyed.table.name, RUN_TIME)
     (merged,) = rows_of(update(warehouse, keyed.table))
     update_live_table(warehouse, keyed.table.name, RUN_TIME, fold=True)
-    assert rows_of(warehouse.read(keyed.table)) == [merged]
+    assert rows_of(warehouse.read(keyed.folded)) == in_sql() == [merged]
     assert warehouse.read(keyed.changes).isEmpty()
     if keyed is SESSION_UPSERTS:
         assert merged[:5] == (1, at("2026-06-01 12:00"), at("2026-06-01 12:10"), 2, 1)
