@@ -26,14 +26,19 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, the same in every run. Tasks thin theirs first, so one task sees only twice that."""
+    lot = F.pmod(F.xxhash64(key), F.lit(max(1, rows.count())))
+    return rows.where(lot < 2 * size + 64).orderBy(lot, key).limit(size)
+
+
 def labelled_sample(texts: DataFrame, labels: DataFrame, most_documents: int) -> DataFrame:
     """The texts of at most ``most_documents`` labelled ids, chosen by hash, with the columns of their label row.
 
     ``labels`` has one row per ``doc_id``. The bound makes the chosen rows safe to broadcast, so no text is shuffled.
     """
     present = labels.join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
-    return texts.join(F.broadcast(chosen), "doc_id")
+    return texts.join(F.broadcast(hash_sample(present, "doc_id", most_documents)), "doc_id")
 
 
 def rows_without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
