@@ -38,9 +38,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return language_mixture(spark, docs, sf_dir, budget=TOKEN_BUDGET, max_rate=1.0).draw(docs)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each document's place and checksum in them, with their folder."""
-    return export_token_ids(docs)
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token files, and return each document's place and checksum in them."""
+    return export_token_ids(docs, folder)
 
 
 STAGES = [
@@ -52,11 +52,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet and read again by the next stage."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and read again by the next stage.
+
+    The token files go to the new ``token_folder``, or else to a folder under the checkpoint folder, which is logged.
+    """
     *cleaning, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Steps(spark, "pipeline") as steps:
         for _, stage in cleaning:
             docs = steps.save(stage(spark, docs, sf_dir))
-        return keep(last_stage(spark, docs, sf_dir), last_name)
+        return keep(last_stage(spark, docs, sf_dir, token_folder), last_name)
