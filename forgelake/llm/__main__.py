@@ -1,6 +1,7 @@
 """Run one corpus operator on a folder of tables, and write its whole result as Parquet."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("tables", help="the folder of the input tables")
     parser.add_argument("output", help="a new folder for the result")
     options = parser.parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("forgelake").setLevel(logging.INFO)
     by_name[options.query](spark or build_session(options.master), options.tables).write.parquet(options.output)
 
 

@@ -3,6 +3,7 @@
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from forgelake.llm.toxicity import TOXIC_SCORE, fit_toxicity_model
 from forgelake.llm.vector_index import build_index
 from forgelake.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 GOOD_SCORE = 0.7
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
@@ -95,15 +98,15 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_token_ids(docs: DataFrame, folder: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
-    """Write ``docs`` as token files and read them back: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``, ``folder``.
+    """Write ``docs`` as token files and read them back: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
     By default the files go to a new folder under the checkpoint folder, and the tokenizer comes from ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
     folder = folder or (scratch_folder(spark, "corpus") / "tokens").path
     write_token_files(docs, folder, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
-    stored = read_token_files(spark, folder)
-    return stored.withColumns({"ids_crc32": F.crc32("ids"), "folder": F.lit(folder)}).drop("ids")
+    log.info("The token files are in %s", folder)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

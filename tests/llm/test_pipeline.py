@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, tmp_pat
         return name, lambda *given: results.setdefault(name, keep(stage(*given), "test"))
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [recording(*stage) for stage in corpus_pipeline.STAGES])
-    encoded = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "n_tokens")
+    encoded = rows_of(corpus_pipeline.run(spark, folder, f"{folder}/tokens"), "doc_id", "start", "n_tokens")
     *filtered, _ = results.values()
     assert all(rows.columns == list(SCHEMAS["documents"]) for rows in filtered)
     harmless, distinct, unleaked, mixed = (values_of(rows, "doc_id") for rows in filtered)
@@ -48,6 +48,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, tmp_pat
     assert sum(each % 4 == 0 for each in mixed) / len(mixed) > 0.3
     assert [doc_id for doc_id, _, _ in encoded] == mixed
     assert [start for _, start, _ in encoded[1:]] == [start + length for _, start, length in encoded[:-1]]
+    assert list(tmp_path.glob("tokens/shards/*.svb"))
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):

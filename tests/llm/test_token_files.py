@@ -87,4 +87,4 @@ def test_an_empty_table_gives_no_shard_and_no_folder_is_written_twice(spark, tmp
 def test_the_sample_matches_the_tokenizer(spark, sample_export):
     texts = stored(sample_export, "documents", "doc_id", "text")
     expected = [(*row, zlib.crc32(ids)) for *row, ids in in_order(texts, end_id=2)]
-    assert rows_of(token_ids(spark, sample_export).drop("folder")) == expected
+    assert rows_of(token_ids(spark, sample_export)) == expected
