@@ -8,7 +8,6 @@ they hold its core but end inside it, the window lies on the edge of a repeat, a
 Equal cores are contiguous in the array, so any twin of such a window is on an edge in at least one of its copies.
 """
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np

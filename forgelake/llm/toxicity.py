@@ -136,11 +136,14 @@ def _bags(examples: DataFrame, vocabulary: Mapping[str, int]) -> Bags:
         def features(word: str) -> list[int]:
             return [vocabulary[term] for term in _terms(word) if term in vocabulary]
 
-        for label, text in rows:
+        for order, label, text in rows:
             sentences = [[each for word in _words(part) for each in features(word)] for part in _SENTENCE.findall(text)]
-            yield label, list(filter(None, sentences))
+            yield order, label, list(filter(None, sentences))
 
-    reduced = map_partitions(examples, reduce, "label int, sentences array<array<int>>").toArrow()
+    # Sums in a fixed order give the same model however the rows were partitioned.
+    keyed = examples.select(F.xxhash64("label", "text").alias("order"), "label", "text")
+    schema = "order long, label int, sentences array<array<int>>"
+    reduced = map_partitions(keyed, reduce, schema).toArrow().sort_by("order")
     documents = reduced["sentences"].combine_chunks()
     sentences = documents.flatten()
     columns = (reduced["label"], *map(pc.list_parent_indices, (documents, sentences)), sentences.flatten())
