@@ -3,9 +3,14 @@
 Hubs are put in one order, rarest first. Two items are brought together only by the first hub that they share, and can
 then share no more hubs than either has from there on. That bounds their similarity before they meet, so an item that
 already has good neighbours asks few of its hubs, and of those only the items of a fitting size (Xiao, Wang, Lin and
-Shang, "Top-k set similarity joins", 2009).
+Shang, "Top-k set similarity joins", 2009). The rest is compared as bit sets, block against block, and only each item's
+few best partners of a block ever become rows.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +20,12 @@ from forgelake.operators.skew import Salting, lookup
 from forgelake.storage.scratch import Scratch
 
 _WORD_BITS = 63
-# The items of a hub are asked in cells, within which sizes and remaining hubs differ by less than this factor.
-_CELL_RATIO = 1.3
+# The items of a hub are asked in cells, within which sizes differ by less than this factor.
+_CELL_RATIO = 4.0
+_BLOCK_ITEMS = 1_024
 _ROUNDING = 1e-12
 _PROFILE = ["digest", "size"]
-_AS_OTHER = {name: f"other_{name}" for name in ("size", "bits", "later")} | {"item": "other"}
+_AS_OTHER = {"item": "other", "size": "other_size", "bits": "other_bits"}
 
 
 def most_similar(pairs: DataFrame, keys: list[str], count: int) -> DataFrame:
@@ -38,7 +44,7 @@ class Hubs:
     """
 
     def __init__(self, memberships: DataFrame, degree: int, scratch: Scratch):
-        self._block, self._scratch = degree, scratch
+        self._scratch = scratch
         hubs = scratch.save(memberships.groupBy("member").count().where(F.col("count") > degree))
         self.count = hubs.count()
         self.ordinary = lookup(memberships, hubs, "member", "left_anti")
@@ -54,7 +60,7 @@ class Hubs:
         own = lookup(pairs, self._words.select("item", "word", "bits"), "item", "left")
         theirs = self._words.select("item", "word", "bits").withColumnsRenamed(_AS_OTHER)
         counted = lookup(own, theirs, ["other", "word"], "left").groupBy(*pairs.columns)
-        summed = counted.agg(total(F.bit_count(_common_bits())).alias("common"))
+        summed = counted.agg(total(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))).alias("common"))
         return summed.withColumn("shared", F.col("shared") + F.col("common")).drop("common")
 
     def best_partners(self, found: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -73,35 +79,42 @@ class Hubs:
         answerers = top_per_key(eligible, ["digest"], ["size", "item"], count + 1).select("item", "size", "hubs")
         postings = self._scratch.save(self._per_hub(answerers))
 
-        def best(candidates: DataFrame) -> DataFrame:
-            pairs = candidates.select("item", "size", "other", "other_size", F.lit(0).alias("shared")).distinct()
-            return most_similar(self.add_shared(pairs).where(F.col("shared") >= min_shared), ["item"], count + 1)
-
         # A first guess from each hub's purest items gives a bound also to those whom no ordinary member helps.
         purest = top_per_key(postings, ["hub"], [F.desc(F.col("hubs") / F.col("size")), "item"], count + 1)
         purest = purest.select("hub", "item", "size").withColumnsRenamed(_AS_OTHER)
-        guesses = best(lookup(self._per_hub(askers), purest, "hub"))
+        tried = lookup(self._per_hub(askers), purest, "hub").select("item", "size", "other", "other_size").distinct()
+        scored = self.add_shared(tried.withColumn("shared", F.lit(0))).where(F.col("shared") >= min_shared)
+        guesses = most_similar(scored, ["item"], count + 1)
         guessed = askers.join(guesses.where(F.col("place") > count).select("item", "similarity"), "item", "left")
         bounded = self._scratch.save(guessed.select("item", "size", F.greatest("floor", "similarity").alias("floor")))
 
-        partners = best(self._candidates(self._per_hub(bounded), postings, min_shared)).join(askers, ["item", "size"])
+        candidates = self._candidates(self._per_hub(bounded), postings, count + 1, min_shared)
+        partners = most_similar(candidates, ["item"], count + 1).join(askers, ["item", "size"])
         offers = lookup(hopeful.select("item", *_PROFILE), partners.drop("item", "floor"), _PROFILE)
         return offers.where(F.col("item") != F.col("other")).drop("digest")
 
-    def _candidates(self, probes: DataFrame, postings: DataFrame, min_shared: int) -> DataFrame:
-        """The pairs that may reach the asker's ``floor``, by cell first and then by the bits of their first word."""
+    def _candidates(self, probes: DataFrame, postings: DataFrame, count: int, min_shared: int) -> DataFrame:
+        """Each asker's best ``count`` pairs in every block of the cells that may reach its ``floor``."""
         enough = F.col("rest") >= min_shared
-        bands = (F.floor(F.log(_CELL_RATIO, name)).alias(name) for name in ("size", "rest"))
-        postings = postings.where(enough).withColumn("cell", F.struct("hub", *bands))
-        cells = postings.groupBy("hub", "cell").agg(F.min("size").alias("least_size"), F.max("rest").alias("most_rest"))
+        cell = F.struct("hub", F.floor(F.log(_CELL_RATIO, "size")).alias("band"))
+        offered = postings.where(enough).withColumn("cell", cell)
+        cells = offered.groupBy("hub", "cell").agg(F.min("size").alias("least_size"), F.max("rest").alias("most_rest"))
         cell_may_reach = _may_reach(F.least("rest", "most_rest"), F.col("least_size"))
         asked = lookup(probes.where(enough & _may_reach(F.col("rest"), F.lit(0))), cells, "hub", only_if=cell_may_reach)
-        asked = self._scratch.save(asked.select("cell", "floor", "bit", *_AS_OTHER))
-        offered = postings.select("cell", *_AS_OTHER).withColumnsRenamed(_AS_OTHER)
-        met = Salting.of(asked, "cell", self._block).join(asked, offered, spread_by="item")
-        most_shared = F.bit_count(_common_bits()) + F.least("later", "other_later")
-        is_first_in_word = _common_bits().bitwiseAND(F.col("bit") - 1) == 0
-        return met.where(is_first_in_word & (most_shared >= min_shared) & _may_reach(most_shared, F.col("other_size")))
+        asking = self._scratch.save(self._in_blocks(asked, "askers", "floor"))
+        answering = self._in_blocks(lookup(offered, asking.select("cell").distinct(), "cell"), "answerers")
+        tiles = Salting.of(asking, "cell", rows_per_salt=1).join(asking, answering.drop("block"), spread_by="block")
+        item = dict(self.items.dtypes)["item"]
+        schema = f"item {item}, size bigint, other {item}, other_size bigint, shared bigint"
+        return tiles.select("cell.hub", "askers", "answerers").mapInArrow(_best_of_tiles(count, min_shared), schema)
+
+    def _in_blocks(self, entries: DataFrame, name: str, *carried: str) -> DataFrame:
+        """The items of each cell with all their ``words``, in arrays of about ``_BLOCK_ITEMS``."""
+        words = self._words.groupBy("item").agg(F.collect_list(F.struct("word", "bits")).alias("words"))
+        blocks = entries.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ITEMS).alias("blocks"))
+        dealt = lookup(entries, blocks, "cell").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+        gathered = F.collect_list(F.struct("item", "size", "words", *carried)).alias(name)
+        return lookup(dealt, words, "item").groupBy("cell", "block").agg(gathered)
 
     def _as_bits(self, memberships: DataFrame, hubs: DataFrame) -> DataFrame:
         """Each item's hubs as the ``bits`` of each ``word`` that has any, with the count in ``later`` words."""
@@ -121,8 +134,48 @@ class Hubs:
         return expanded.withColumns({"hub": F.struct("word", "bit"), "rest": rest})
 
 
-def _common_bits() -> Column:
-    return F.col("bits").bitwiseAND(F.col("other_bits"))
+def _best_of_tiles(count: int, min_shared: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The comparison of two blocks. Its parts are nested, so that they travel to executors without this library."""
+
+    def unpacked(block: pa.StructArray) -> list[np.ndarray]:
+        words = block.field("words")
+        columns = block.field("item"), block.field("size"), words.value_parent_indices(), *words.flatten().flatten()
+        return [column.to_numpy(zero_copy_only=False) for column in columns]
+
+    def best(hub: dict, askers: pa.StructArray, answerers: pa.StructArray) -> dict[str, pa.Array | np.ndarray]:
+        """A pair that shares an earlier hub too is left to that one."""
+        _, sizes, owners, words, bits = unpacked(askers)
+        others, other_sizes, other_owners, other_words, other_bits = unpacked(answerers)
+        shared = np.zeros((len(askers), len(answerers)), np.int64)
+        met_before = np.zeros(shared.shape, bool)
+        for word in np.intersect1d(words, other_words):
+            own, theirs = words == word, other_words == word
+            pairs, common = np.ix_(owners[own], other_owners[theirs]), bits[own, None] & other_bits[theirs]
+            shared[pairs] += np.bitwise_count(common)
+            if word <= hub["word"]:
+                met_before[pairs] |= (common & (hub["bit"] - 1) if word == hub["word"] else common) != 0
+        similarity = np.where(shared >= min_shared, shared / (sizes[:, None] + other_sizes - shared), -1)
+        last = max(0, len(answerers) - count)
+        floors = np.maximum(np.partition(similarity, last)[:, last], askers.field("floor").to_numpy() - _ROUNDING)
+        rows, columns = np.nonzero(similarity >= floors[:, None])
+        order = np.lexsort((others[columns], -similarity[rows, columns], rows))
+        top = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
+        top = top[~met_before[rows[top], columns[top]]]
+        rows, columns = rows[top], columns[top]
+        return {
+            "item": askers.field("item").take(rows),
+            "size": sizes[rows],
+            "other": answerers.field("item").take(columns),
+            "other_size": other_sizes[columns],
+            "shared": shared[rows, columns],
+        }
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hub, askers, answerers in zip(*batch.columns, strict=True):
+                yield pa.record_batch(best(hub.as_py(), askers.values, answerers.values))
+
+    return compare
 
 
 def _similarity(shared: Column, other_size: Column) -> Column:

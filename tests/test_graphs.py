@@ -8,8 +8,8 @@ import pytest
 from forgelake.operators.ancestry import find_roots
 from forgelake.operators.centrality import bipartite_rank
 from forgelake.operators.components import connected_components
+from forgelake.operators.hubs import Hubs
 from forgelake.operators.similarity import nearest_by_overlap
-from forgelake.operators.skew import Salting
 from tests.comparing import rows_of
 
 
@@ -95,16 +95,18 @@ def test_a_crowd_of_twins_is_not_paired(spark):
     assert rows_of(nearest) == [(item, 0 if item else 1, 1, 100, 1.0) for item in range(10_000)]
 
 
-def test_many_independent_hubs_form_far_fewer_pairs_than_they_have(spark, monkeypatch):
-    chance, formed, join = Random(3), [], Salting.join
+@pytest.mark.parametrize("last", [200, 3_100], ids=["few others", "close communities"])
+def test_many_independent_hubs_form_far_fewer_pairs_than_they_have(spark, monkeypatch, last):
+    chance, formed, candidates = Random(3), [], Hubs._candidates
     links = {(item, hub) for hub in range(80) for item in chance.sample(range(600), 150)}
-    links |= {(member % 60 * 10 + item, member) for member in range(100, 3_100) for item in chance.sample(range(10), 6)}
+    links |= {(member % 60 * 10 + item, member) for member in range(100, last) for item in chance.sample(range(10), 6)}
 
-    def counting_join(*given, **named):
-        joined = join(*given, **named)
-        formed.append(joined.count())
-        return joined
+    def counting(*given):
+        pairs = candidates(*given)
+        formed.append(pairs.count())
+        return pairs
 
-    monkeypatch.setattr(Salting, "join", counting_join)
+    monkeypatch.setattr(Hubs, "_candidates", counting)
+    monkeypatch.setattr("forgelake.operators.hubs._BLOCK_ITEMS", 64)
     assert_nearest_are_exact(spark, links)
     assert formed and sum(formed) < 80 * 150**2 / 20
