@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,7 +68,15 @@ class ToxicityModel:
         def weight(word: str) -> float:
             return sum(self.weights.get(term, 0.0) for term in _terms(word))
 
+        # Most texts hold no term even as a part of a word, and need not be cut into sentences.
+        spellings = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in self.weights:
+            spellings.add_word(term.removesuffix("-").casefold())
+        spellings.make_automaton()
+
         def judge(text: str) -> tuple[float, list[tuple]]:
+            if not (self.weights and any(spellings.iter(text.casefold()))):
+                return 0.0, []
             sentences = list(_SENTENCE.finditer(text))
             hazards = hazard(np.array([sum(map(weight, _words(each[0]))) for each in sentences]))
             scores, score = probability(hazards), float(probability(hazards.sum()))
