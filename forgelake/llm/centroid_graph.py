@@ -31,6 +31,10 @@ class CentroidGraph:
     def __len__(self) -> int:
         return len(self.centroids)
 
+    def wider(self, beam: int) -> int:
+        """The next beam to try. A walk whose edges would reach every centroid anyway gives way to all of them."""
+        return len(self) if 4 * beam * self.edges.shape[1] >= len(self) else 4 * beam
+
     def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Per unit vector, the ``beam`` nearest centroids that a best-first walk finds, and their squared distances.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from forgelake.llm.centroid_graph import CentroidGraph, unit_vectors
-from forgelake.llm.tasks import keep, map_batches, map_partitions, tuples_of
+from forgelake.llm.tasks import keep, map_batches, map_partitions, spread, tuples_of
 from forgelake.llm.vector_index import BEAM, WALKS_AT_ONCE, VectorIndex, in_blocks, listed_schema, usable_vectors
 from forgelake.operators.skew import lookup
 
@@ -50,7 +50,7 @@ def nearest_neighbours(
     ratio = ratio or ratio_for_recall(index, queries, k, recall)
     asked = _asked(index, queries)
     probe = functools.partial(_probe, index.graph, index.homes, ratio, k + 1)
-    probes = keep(map_partitions(asked, probe, listed_schema(asked)), "probes")
+    probes = keep(map_partitions(spread(asked), probe, listed_schema(asked)), "probes")
     tiles = lookup(in_blocks(probes, index.dimensions).toDF("list", "query_ids", "queries"), index.postings, "list")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ def _probe(
             opened |= np.cumsum(homes[found], axis=1) - homes[found] < fewest
             done = ~opened[:, -1] | (beam >= len(graph))
             yield from ((*batch[row], found[row, opened[row]].astype(np.int32)) for row in np.flatnonzero(done))
-            batch, beam = [batch[row] for row in np.flatnonzero(~done)], 4 * beam
+            batch, beam = [batch[row] for row in np.flatnonzero(~done)], graph.wider(beam)
 
 
 def _best_pairs(tiles: Iterable[tuple[_Block, _Block]], count: int) -> Iterator[pa.RecordBatch]:

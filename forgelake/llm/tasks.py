@@ -33,6 +33,11 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return Steps(rows.sparkSession, purpose).save(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out for work that is heavy for their size, which adaptive execution would leave to a few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:

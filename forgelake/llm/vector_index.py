@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.llm.centroid_graph import CentroidGraph, unit_vectors
-from forgelake.llm.tasks import Steps, keep, map_partitions
+from forgelake.llm.inputs import hash_sample
+from forgelake.llm.tasks import Steps, keep, map_partitions, spread
 from forgelake.operators.skew import lookup
 
 BEAM = 32
@@ -88,7 +89,7 @@ def build_index(
     graph = CentroidGraph.fit(sample, max(1, min(math.ceil(count / list_size), len(sample) // 4)), seed)
     post = functools.partial(_post, graph, replicas, closure)
     with Steps(rows.sparkSession, "postings") as steps:
-        posted = steps.save(map_partitions(vectors.hint("rebalance"), post, listed_schema(vectors)))
+        posted = steps.save(map_partitions(spread(vectors), post, listed_schema(vectors)))
         homes = np.zeros(len(graph), np.int64)
         for home, size in posted.groupBy(F.col("lists")[0]).count().collect():
             homes[home] = size
@@ -114,8 +115,7 @@ def in_blocks(listed: DataFrame, dimensions: int) -> DataFrame:
 def _sample(vectors: DataFrame, count: int, dimensions: int, size: int) -> np.ndarray:
     if not count:
         return np.ones((1, dimensions), np.float32)
-    lot = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count))
-    chosen = vectors.where(lot < 2 * size + 64).orderBy(lot, "vec_id").limit(size).toArrow()["embedding"]
+    chosen = hash_sample(vectors, "vec_id", size).toArrow()["embedding"]
     parts = (part.flatten().to_numpy().reshape(-1, dimensions) for part in chosen.chunks)
     return np.concatenate([unit_vectors(part).astype(np.float32) for part in parts])
 
