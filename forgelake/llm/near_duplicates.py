@@ -67,15 +67,16 @@ def near_duplicate_groups(
         if has_crowds := not members.where(F.col("size") > crowd).isEmpty():
             members = steps.save(_without_loners(members, bodies, crowd, percent, width))
 
-        linker = _Linker(copies, sketches, bodies, percent, width, steps)
+        linker = _Linker(copies, bodies, percent, width, steps)
         for turn in itertools.count():
-            united, _ = linker.try_partners(_single_blocks(linker.grouped(members), block_size, turn), _FIRST_TRIES)
+            blocks = _single_blocks(linker.grouped(members), sketches, block_size, turn)
+            united, _ = linker.try_partners(blocks, _FIRST_TRIES)
             if not (has_crowds and united) or _census(linker.grouped(members)).where(f"others > {crowd}").isEmpty():
                 break
         tries, has_more = _FIRST_TRIES, True
         while has_more:
-            tries *= _GROWTH_OF_TRIES
-            _, has_more = linker.try_partners(_tiles_across_groups(linker.grouped(members), block_size), tries)
+            tiles, tries = _tiles_across_groups(linker.grouped(members), sketches, block_size), tries * _GROWTH_OF_TRIES
+            _, has_more = linker.try_partners(tiles, tries)
         return keep(_name_groups(signed, linker.groups), "near-duplicates")
 
 
@@ -89,11 +90,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
 class _Linker:
     """The links that are confirmed so far, and the ``groups`` that they form."""
 
-    def __init__(
-        self, copies: DataFrame, sketches: DataFrame, bodies: DataFrame, percent: int, width: int, steps: Steps
-    ):
+    def __init__(self, copies: DataFrame, bodies: DataFrame, percent: int, width: int, steps: Steps):
         self._links = copies.select(F.col("doc_id").alias("node"), F.col("original").alias("neighbour"))
-        self._sketches, self._bodies, self._percent, self._width, self._steps = sketches, bodies, percent, width, steps
+        self._bodies, self._percent, self._width, self._steps = bodies, percent, width, steps
         self.groups: DataFrame | None = None
 
     def grouped(self, members: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ class _Linker:
 
     def try_partners(self, tiles: DataFrame, tries: int) -> tuple[bool, bool]:
         """Check each document's best partners. Say whether any was a link, and whether any document has more to try."""
-        ranked = self._steps.save(_best_partners(tiles, self._sketches, self._percent, tries + 1))
+        ranked = self._steps.save(_best_partners(tiles, self._percent, tries + 1))
         most = ranked.agg(F.max("place")).first()[0] or 0
         united = False
         if most:
@@ -162,10 +161,15 @@ def _block(blocks: Column, turn: int = 0) -> Column:
     return F.pmod(F.xxhash64("doc_id", "bucket", F.lit(turn)), blocks)
 
 
-def _single_blocks(members: DataFrame, block_size: int, turn: int) -> DataFrame:
+def _gathered(placed: DataFrame, sketches: DataFrame, *block: str) -> DataFrame:
+    """One row per block of a bucket, with its ``members`` and their sketches."""
+    members = F.collect_list(F.struct("doc_id", "component", "n_shingles", "sketch")).alias("members")
+    return lookup(placed, sketches, "doc_id").groupBy("bucket", *block).agg(members)
+
+
+def _single_blocks(members: DataFrame, sketches: DataFrame, block_size: int, turn: int) -> DataFrame:
     """Each block alone. Every band and turn cuts a large group differently, so that its blocks still come together."""
-    tile = _block(F.ceil(F.col("size") / block_size), turn)
-    return members.select("bucket", tile.alias("tile"), "doc_id", "component")
+    return _gathered(members.withColumn("block", _block(F.ceil(F.col("size") / block_size), turn)), sketches, "block")
 
 
 def _census(members: DataFrame) -> DataFrame:
@@ -175,25 +179,24 @@ def _census(members: DataFrame) -> DataFrame:
     return groups.agg(F.max(F.struct("count", "component")).alias("largest"), others.alias("others"))
 
 
-def _tiles_across_groups(members: DataFrame, block_size: int) -> DataFrame:
+def _tiles_across_groups(members: DataFrame, sketches: DataFrame, block_size: int) -> DataFrame:
     """Tiles of two blocks in which any two members of different groups meet. The largest group never meets itself."""
     mixed = lookup(members, _census(members).where("others > 0"), "bucket")
     minor = F.ceil(F.col("others") / block_size)
     major = F.ceil(F.col("largest.count") / block_size)
     in_largest = F.col("component") == F.col("largest.component")
     own = F.when(in_largest, minor + _block(major)).otherwise(_block(minor))
-    others = F.sequence(F.lit(0), F.when(in_largest, minor).otherwise(minor + major) - 1)
-    meetings = mixed.select("bucket", "doc_id", "component", own.alias("own"), F.explode(others).alias("other"))
-    tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
-    return meetings.where("own != other").select("bucket", tile.alias("tile"), "doc_id", "component")
+    placed = mixed.withColumns({"own": own, "meets": F.when(in_largest, minor).otherwise(minor + major)})
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("meets") - 1), F.col("own")))
+    meetings = _gathered(placed, sketches, "own", "meets").withColumn("other", others)
+    tiles = meetings.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return tiles.agg(F.flatten(F.collect_list("members")).alias("members"))
 
 
-def _best_partners(tiles: DataFrame, sketches: DataFrame, percent: int, count: int) -> DataFrame:
+def _best_partners(tiles: DataFrame, percent: int, count: int) -> DataFrame:
     """Up to ``count`` plausible partners from other groups per document, with their ``place`` by promise."""
-    member = F.struct("doc_id", "component", "n_shingles", "sketch")
-    gathered = lookup(tiles, sketches, "doc_id").groupBy("bucket", "tile").agg(F.collect_list(member).alias("members"))
     packed = F.flatten("members.sketch").alias("sketches")
-    columns = gathered.select("members.doc_id", "members.component", "members.n_shingles", packed)
+    columns = tiles.select("members.doc_id", "members.component", "members.n_shingles", packed)
 
     def propose(rows: Iterator[tuple]) -> Iterator[tuple]:
         return (proposal for tile in rows for proposal in _plausible_partners(percent, count, *tile))

@@ -76,7 +76,7 @@ def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark,
     tiled, best_partners = [], grouping._best_partners
 
     def counting(tiles, *more):
-        tiled.append(tiles.count())
+        tiled.append(tiles.selectExpr("explode(members)").count())
         return best_partners(tiles, *more)
 
     monkeypatch.setattr(grouping, "_best_partners", counting)
