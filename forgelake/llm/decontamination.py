@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.inputs import rows_without, texts_of
 from forgelake.llm.tasks import Steps, keep
-from forgelake.llm.templates import is_placeholder, template_windows, templated
+from forgelake.llm.templates import is_placeholder, seeded_windows, template_windows, templated, window_seeds
 
 # A larger index of item windows is shuffled with the documents' windows instead of being broadcast.
 MOST_BROADCAST_BYTES = 256 << 20
@@ -43,11 +43,7 @@ def find_contamination(
     """
     texts = texts_of(docs)
     with Steps(docs.sparkSession, "contamination") as steps:
-        index = steps.save(_item_windows(benchmark, width, shortest_item))
-        weight = _BYTES_PER_WORD * F.size("item_words") + F.octet_length(F.array_join("item_words", ""))
-        n_bytes, widths = index.agg(F.sum(weight), F.collect_set(F.size("item_words"))).first()
-        windows = template_windows(templated(texts, "doc_id"), "doc_id", sorted(widths) or [width])
-        matches = windows.join(F.broadcast(index) if (n_bytes or 0) <= MOST_BROADCAST_BYTES else index, "fingerprint")
+        matches = _matches(texts, steps.save(_item_windows(benchmark, width, shortest_item)), width)
         covered = _covered_words(steps.save(matches), min_consistency)
         held = covered.where(F.col("covered") >= F.least(F.lit(enough_words), enough_share * F.col("n_words")))
         verdicts = keep(_best_items(held), "contamination")
@@ -66,10 +62,21 @@ def _item_windows(benchmark: DataFrame, width: int, shortest_item: int) -> DataF
     items = benchmark.select(item.alias("item"), "text").where(F.col("text").isNotNull()).distinct()
     templates = templated(items, "item").union(templated(items, "item", with_names=False))
     sized = templates.withColumn("item", F.col("item").withField("n_words", F.size("template")))
-    windows = template_windows(sized, "item", list(range(min(shortest_item, width), width + 1)))
-    fitting = windows.where(F.size("words") == F.least(F.lit(width), "item.n_words"))
+    windows = template_windows(sized, list(range(min(shortest_item, width), width + 1)))
+    return windows.where(F.size("words") == F.least(F.lit(width), "item.n_words")).distinct()
+
+
+def _matches(texts: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:
+    """Each window of a text with each window of an item that has its fingerprint."""
+    weight = _BYTES_PER_WORD * F.size("words") + F.octet_length(F.array_join("words", ""))
+    n_bytes, found = item_windows.agg(F.sum(weight), F.collect_set(F.size("words"))).first()
+    widths = sorted(found) or [width]
     own = (F.col("start").alias("item_start"), F.col("words").alias("item_words"))
-    return fitting.select("item.*", "fingerprint", *own).distinct()
+    index, seeds = item_windows.select("item.*", "fingerprint", *own).distinct(), window_seeds(item_windows, widths)
+    # A window has no more seeds than words, so the one bound holds for both.
+    if (n_bytes or 0) <= MOST_BROADCAST_BYTES:
+        index, seeds = F.broadcast(index), F.broadcast(seeds)
+    return seeded_windows(texts, "doc_id", widths, seeds).join(index, "fingerprint")
 
 
 def _covered_words(matches: DataFrame, min_consistency: float) -> DataFrame:

@@ -1,7 +1,6 @@
 """Texts as templates, in which numbers, names and units are typed placeholders. All of it is SQL functions."""
 
-import functools
-import operator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +34,7 @@ def templated(texts: DataFrame, key: str, with_names: bool = True) -> DataFrame:
 
     A name is a word that starts with a capital and a small letter, unless it is a common opening of a sentence.
     """
-
-    def code(token: Column, word: Column) -> Column:
-        known = F.when((word >= "0") & (word < ":") | word.isin(_NUMBER_WORDS), NUMBER).when(word.isin(_UNITS), UNIT)
-        if with_names:
-            known = known.when((token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(_OPENERS), NAME)
-        return known.otherwise(F.xxhash64(word))
-
-    tokens = texts.select(key, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
-    words = tokens.withColumn("words", F.split(F.lower(F.array_join("tokens", " ")), " "))
-    template = F.slice(F.zip_with("tokens", "words", code), 1, F.size("tokens"))
-    return words.select(key, "words", template.alias("template"))
+    return _with_template(_tokenized(texts, key), with_names)
 
 
 def is_placeholder(code: Column) -> Column:
@@ -53,18 +42,79 @@ def is_placeholder(code: Column) -> Column:
     return code.between(NUMBER, UNIT)
 
 
-def template_windows(templates: DataFrame, key: str, widths: list[int]) -> DataFrame:
-    """Every window of each of the ``widths``: ``key``, ``start``, ``fingerprint``, ``words`` and ``template``.
+def template_windows(templates: DataFrame, widths: list[int]) -> DataFrame:
+    """Every window of each of the ``widths``, with its ``start``, ``fingerprint``, ``words`` and ``template``.
 
-    A window that is mostly placeholders would match any table of numbers or list of names. Its fingerprint is that of
-    its words, so that it only matches them.
+    A window that is mostly placeholders would match any table of numbers or list of names. It is ``literal``: its
+    fingerprint is that of its words, so that it only matches them.
     """
-    start, width, template = F.col("start"), F.col("width"), F.col("template")
+    width, n_words = F.col("width"), F.size("template")
     sized = templates.withColumn("width", F.explode(F.lit(widths)))
-    starts = F.when(F.size(template) >= width, F.sequence(F.lit(0), F.size(template) - width))
-    codes = [F.when(width > shift, template[start + shift]).otherwise(0) for shift in range(max(widths))]
-    placeholders = functools.reduce(operator.add, (is_placeholder(code).cast("int") for code in codes))
-    words, part = (F.slice(column, start + 1, width).alias(column) for column in ("words", "template"))
-    fingerprint = F.when(2 * placeholders > width, F.xxhash64(words)).otherwise(F.xxhash64(*codes))
-    windows = sized.withColumn("start", F.explode(starts))
-    return windows.select(key, start, fingerprint.alias("fingerprint"), words, part)
+    placed = sized.withColumn("start", F.explode(F.when(n_words >= width, F.sequence(F.lit(0), n_words - width))))
+    cut = placed.withColumns({name: F.slice(name, F.col("start") + 1, width) for name in ("words", "template")})
+    judged = cut.withColumn("literal", 2 * F.size(F.filter("template", is_placeholder)) > width).drop("width")
+    return judged.withColumn("fingerprint", _by_kind(F.xxhash64))
+
+
+def window_seeds(windows: DataFrame, widths: list[int]) -> DataFrame:
+    """The distinct ``seed`` hashes, by one of which ``seeded_windows`` finds any occurrence of the ``windows``."""
+    length, stride = _seed_spacing(widths)
+    shifted = windows.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
+    return shifted.select(_by_kind(lambda name: F.xxhash64(*_run(name, length))).alias("seed")).distinct()
+
+
+def seeded_windows(texts: DataFrame, key: str, widths: list[int], seeds: DataFrame) -> DataFrame:
+    """Those ``template_windows`` of the texts that hold one of the ``seeds``, which loses no match.
+
+    A seed is half a window. They are taken from a text just often enough for each window to hold a whole one, so every
+    word is read once at most, in generated code, and whole windows are built only around the few seeds that are known.
+    """
+    length, stride = _seed_spacing(widths)
+    at, last = F.col("at"), F.size("tokens") - length
+    places = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))))
+    tokens = dict(zip((f"word_{shift}" for shift in range(length)), _run("tokens", length), strict=True))
+    read = _tokenized(texts, key).withColumn("at", places)
+    read = read.withColumns({name: F.lower(token) for name, token in tokens.items()})
+    hashes = F.array(F.xxhash64(*(_code(token, F.col(name)) for name, token in tokens.items())), F.xxhash64(*tokens))
+
+    # A seed answers for the windows that start after the seed before it, up to its own place.
+    first = F.greatest(at - stride + 1, F.lit(0))
+    around = F.slice("tokens", first + 1, at - first + max(widths)).alias("tokens")
+    probes = read.withColumn("seed", F.explode(hashes)).select(key, "seed", at, first.alias("first"), around)
+    windows = template_windows(_with_template(probes.join(seeds, "seed", "left_semi")), widths)
+    own = windows.withColumn("start", F.col("first") + F.col("start")).where(F.col("start") <= at)
+    return own.drop("seed", "at", "first")
+
+
+def _tokenized(texts: DataFrame, key: str) -> DataFrame:
+    return texts.select(key, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
+
+
+def _with_template(tokenized: DataFrame, with_names: bool = True) -> DataFrame:
+    words = tokenized.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+    template = F.zip_with("tokens", "words", lambda token, word: _code(token, word, with_names))
+    return words.withColumn("template", template).drop("tokens")
+
+
+def _code(token: Column, word: Column, with_names: bool = True) -> Column:
+    """The template's entry for a ``token``, whose lower case is ``word``."""
+    known = F.when((word >= "0") & (word < ":") | word.isin(_NUMBER_WORDS), NUMBER).when(word.isin(_UNITS), UNIT)
+    if with_names:
+        known = known.when((token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(_OPENERS), NAME)
+    return known.otherwise(F.xxhash64(word))
+
+
+def _by_kind(digest: Callable[[str], Column]) -> Column:
+    """The digest of a literal window's words, or of any other's template."""
+    return F.when(F.col("literal"), digest("words")).otherwise(digest("template"))
+
+
+def _seed_spacing(widths: list[int]) -> tuple[int, int]:
+    """The words of a seed, and the longest step between seeds at which the narrowest window still holds one."""
+    length = (min(widths) + 1) // 2
+    return length, min(widths) - length + 1
+
+
+def _run(name: str, length: int) -> list[Column]:
+    """So many entries of an array, from the place ``at`` on."""
+    return [F.col(name)[F.col("at") + shift] for shift in range(length)]

@@ -1,11 +1,14 @@
 """Benchmark items in documents: as they are, in parts, and with other numbers, names and units."""
 
+import random
 import re
 
+import pytest
+
 from forgelake.llm import decontamination
 from forgelake.llm.decontamination import drop_contaminated, find_contamination
 from forgelake.llm.queries import benchmark_contamination
-from forgelake.llm.templates import NAME, NUMBER, UNIT, templated
+from forgelake.llm.templates import NAME, NUMBER, UNIT, seeded_windows, template_windows, templated, window_seeds
 from tests.comparing import rows_of, values_of
 from tests.llm.corpus import documents, prose, stored, table, with_clashing_columns
 
@@ -28,6 +31,22 @@ def test_numbers_names_and_units_become_typed_placeholders(spark):
     assert [code if 0 < code <= 3 else 0 for code in template] == [0, 0, NAME, 0, UNIT, NUMBER, 0, NUMBER, UNIT]
 
 
+@pytest.mark.parametrize("widths", [[8], [5, 8], [1]])
+def test_seeds_lose_no_matching_window(spark, widths):
+    # Made-up texts of so few words that windows of every kind recur at every offset, in either case.
+    draw = random.Random(7)
+    texts = [" ".join(draw.choices(["sum", "Sum", "of", "7", "km"], k=size)) for size in (*range(14), 150, 40_000)]
+    docs, items = documents(spark, list(enumerate(texts))), documents(spark, list(enumerate(texts[:-1])))
+    wanted = template_windows(templated(items, "doc_id"), widths)
+
+    def matching(windows):
+        return set(rows_of(windows.join(wanted, "fingerprint", "left_semi"), "doc_id", "start", "fingerprint"))
+
+    expected = matching(template_windows(templated(docs, "doc_id"), widths))
+    assert any(doc_id == len(texts) - 1 for doc_id, _, _ in expected)
+    assert matching(seeded_windows(docs, "doc_id", widths, window_seeds(wanted, widths))) == expected
+
+
 def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, monkeypatch):
     cases = [
         (f"{prose(2, 30_000)} {QUESTION}", 1, "verbatim"),
