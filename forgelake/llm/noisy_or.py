@@ -41,17 +41,19 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit_noisy_or(bags: Bags, first_guess: np.ndarray, sparsity: float) -> np.ndarray:
+def fit_noisy_or(bags: Bags, first_guess: np.ndarray, prior: np.ndarray, sparsity: float) -> np.ndarray:
     """The non-negative weights of the features, by projected Adam steps.
 
-    ``sparsity`` is the L1 penalty, which lets a feature that explains many bags push out its chance companions. While
-    fitting, each bag has one more instance, the leak, which takes the blame for labels that no feature explains.
+    ``sparsity`` is the L1 penalty on a weight's distance from its ``prior``. With a prior of 0, a feature is pushed out
+    by others that explain its bags; with a higher one, only by negative bags that hold it. While fitting, each bag has
+    one more instance, the leak, which takes the blame for labels that no feature explains.
     """
     parameters = np.append(first_guess, EVEN_ODDS / 2)
     lowest = np.append(np.zeros(len(first_guess)), _LEAST_LEAK)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        gradient = _gradient(bags, parameters[:-1], parameters[-1], sparsity)
+        gradient = _gradient(bags, parameters[:-1], parameters[-1])
+        gradient[:-1] += np.where(parameters[:-1] < prior, -sparsity, sparsity)
         mean += 0.1 * (gradient - mean)
         square += 0.02 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.98**step)) + 1e-8)
@@ -59,13 +61,13 @@ def fit_noisy_or(bags: Bags, first_guess: np.ndarray, sparsity: float) -> np.nda
     return parameters[:-1]
 
 
-def _gradient(bags: Bags, weights: np.ndarray, leak: float, sparsity: float) -> np.ndarray:
-    """Of the bags' penalised negative log-likelihood, by the weights and the leak."""
+def _gradient(bags: Bags, weights: np.ndarray, leak: float) -> np.ndarray:
+    """Of the bags' negative log-likelihood, by the weights and the leak."""
     evidence = np.bincount(bags.instance_of_entry, weights[bags.feature_of_entry], len(bags.bag_of_instance))
     totals = np.bincount(bags.bag_of_instance, hazard(evidence), len(bags.labels)) + hazard(leak)
     by_total = 1 - bags.labels / probability(totals)
     by_evidence = by_total[bags.bag_of_instance] * _slope(evidence)
-    by_weight = np.bincount(bags.feature_of_entry, by_evidence[bags.instance_of_entry], len(weights)) + sparsity
+    by_weight = np.bincount(bags.feature_of_entry, by_evidence[bags.instance_of_entry], len(weights))
     return np.append(by_weight, by_total.sum() * _slope(leak))
 
 

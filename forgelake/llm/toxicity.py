@@ -5,8 +5,9 @@ Trained on document labels alone, the model can therefore point at the sentences
 """
 
 import functools
+import itertools
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -28,6 +29,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _REMEMBERED_WORDS = 1 << 17
 # A term is a candidate if toxic documents hold it at least this many times as often as clean ones do.
 _LEAST_LIFT = 4.0
+# Its lift counts as proven only beyond this many standard errors, since very many terms are tried.
+_STANDARD_ERRORS = 5.0
 
 
 @dataclass(frozen=True)
@@ -97,20 +100,29 @@ def fit_toxicity_model(
     """Learn sentence scores from document ``labels`` (``doc_id``, ``label``). Null labels are ignored.
 
     Spark picks the terms that go with toxic documents, and reduces each document to the sentences that hold one. That
-    is little enough for a local fit. Without a toxic example, the model finds nothing toxic.
+    is little enough for a local fit. Toxic documents tend to hold several insults, so a few would explain them all. To
+    learn the others too, each weight is drawn towards the lift that is proven for its term, and not towards zero.
+    Without a toxic example, the model finds nothing toxic.
 
     Args:
         most_documents: The bound on the sample of labelled documents. Each is read whole.
         most_terms: The bound on the model's vocabulary.
-        sparsity: The L1 penalty on the weights.
+        sparsity: The L1 penalty with which the weights are drawn there.
     """
     with Steps(docs.sparkSession, "toxicity") as steps:
         sample = labelled_sample(texts_of(docs), binary_labels(labels), most_documents)
         examples = steps.save(sample.select("label", "text").distinct())
-        candidates = _candidate_terms(examples, most_terms)
-        bags = _bags(examples, {term: index for index, term in enumerate(candidates)})
-    weights = fit_noisy_or(bags, np.log(np.array(list(candidates.values()), float)), sparsity).tolist()
-    return ToxicityModel({term: weight for term, weight in zip(candidates, weights, strict=True) if weight > 0})
+        sizes = dict(examples.groupBy("label").count().collect())
+        base_odds = sizes.get(1, 0) / (sizes.get(0, 0) + 1)
+        if not (base_odds and (candidates := _candidate_terms(examples, base_odds, most_terms))):
+            return ToxicityModel({})
+        terms, *counts = zip(*candidates, strict=True)
+        toxic, clean = np.array(counts)
+        independent = np.minimum(toxic, _contexts(examples.where("label = 1"), terms))
+        bags = _bags(examples, terms)
+    lift, proven_lift = toxic / (clean + 1) / base_odds, _least_odds(independent, clean) / base_odds
+    weights = fit_noisy_or(bags, np.log(lift), np.log(np.maximum(proven_lift, 1)), sparsity).tolist()
+    return ToxicityModel({term: weight for term, weight in zip(terms, weights, strict=True) if weight > 0})
 
 
 def _words(text: str) -> dict[str, None]:
@@ -121,30 +133,49 @@ def _terms(word: str) -> list[str]:
     return [word, *(f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word))]
 
 
-def _candidate_terms(examples: DataFrame, most_terms: int) -> dict[str, float]:
-    """The terms with most evidence of going with toxic documents, and how many times as often those hold them."""
-    sizes = dict(examples.groupBy("label").count().collect())
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    if not n_toxic:
-        return {}
+def _features_among(terms: Sequence[str]) -> Callable[[str], list[int]]:
+    """A function from a word to the places of its terms in ``terms``."""
+    places = {term: place for place, term in enumerate(terms)}
+    return functools.lru_cache(_REMEMBERED_WORDS)(lambda word: [places[at] for at in _terms(word) if at in places])
+
+
+def _candidate_terms(examples: DataFrame, base_odds: float, most_terms: int) -> list[tuple[str, int, int]]:
+    """The terms with most evidence of going with toxic documents, and how many toxic and clean ones hold each."""
 
     def held_terms(label: int, text: str) -> tuple[int, list[str]]:
         return label, list({term for word in _words(text) for term in _terms(word)})
 
-    held = map_rows(examples, held_terms, "label int, terms array<string>").select("label", F.explode("terms"))
-    counts = held.toDF("label", "term").groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    lift = (F.col("toxic") / n_toxic) / ((F.col("all") - F.col("toxic") + 1) / (n_clean + 1))
-    likely = counts.withColumn("lift", lift).where((F.col("toxic") >= 2) & (F.col("lift") >= _LEAST_LIFT))
-    best = likely.orderBy(F.desc(F.col("toxic") * F.log("lift")), "term").limit(most_terms)
-    return dict(best.select("term", "lift").collect())
+    held = map_rows(examples, held_terms, "label int, terms array<string>").withColumn("term", F.explode("terms"))
+    counts = held.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    lift = F.col("toxic") / (F.col("clean") + 1) / base_odds
+    likely = counts.where((F.col("toxic") >= 2) & (lift >= _LEAST_LIFT))
+    return likely.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(most_terms).collect()
 
 
-def _bags(examples: DataFrame, vocabulary: Mapping[str, int]) -> Bags:
-    def reduce(rows: Iterator[tuple]) -> Iterator[tuple]:
-        @functools.lru_cache(_REMEMBERED_WORDS)
-        def features(word: str) -> list[int]:
-            return [vocabulary[term] for term in _terms(word) if term in vocabulary]
+def _contexts(examples: DataFrame, terms: Sequence[str]) -> list[int]:
+    """After how many different words each term occurs. Near copies of one text, however many, add next to none."""
+
+    def sightings(rows: Iterator[tuple]) -> Iterator[tuple]:
+        features = _features_among(terms)
+        for (text,) in rows:
+            pairs = itertools.pairwise(["", *_WORD.findall(text.lower())])
+            yield from {(feature, before) for before, word in pairs for feature in features(word)}
 
+    seen = map_partitions(examples.select("text"), sightings, "feature int, before string", batch_rows=8_192)
+    counts = dict(seen.distinct().groupBy("feature").count().collect())
+    return [counts[feature] for feature in range(len(terms))]
+
+
+def _least_odds(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
+    """The odds of a hit at the lower end of Wilson's interval."""
+    trials, slack = hits + misses, _STANDARD_ERRORS**2
+    share = (hits + slack / 2 - np.sqrt(slack * (hits * misses / trials + slack / 4))) / (trials + slack)
+    return share / (1 - share)
+
+
+def _bags(examples: DataFrame, terms: Sequence[str]) -> Bags:
+    def reduce(rows: Iterator[tuple]) -> Iterator[tuple]:
+        features = _features_among(terms)
         for order, label, text in rows:
             sentences = [[each for word in _words(part) for each in features(word)] for part in _SENTENCE.findall(text)]
             yield order, label, list(filter(None, sentences))

@@ -72,6 +72,25 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert values_of(kept, "doc_id") == [each for each, _ in rows if each not in planted]
 
 
+def test_an_insult_is_learned_even_if_it_never_comes_alone(spark):
+    usual, companion, _ = INSULTS
+    endings = ["", "", f"{usual}!", f"{usual}! {{}} {companion}!"]
+    rows = [(each, f"{prose(each, 36)} {endings[each % 4].format(prose(-each, 2))}") for each in range(400)]
+    rows += [(each, prose(each, 36)) for each in range(400, 1_600)]
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, [(each, int("!" in text)) for each, text in rows]))
+    ((_, _, offending),) = model.score(documents(spark, [(1, f"Fine. {companion}.")])).collect()
+    assert [(start, end) for start, end, _ in offending] == [(6, 7 + len(companion))]
+
+
+def test_near_copies_of_a_toxic_text_do_not_blame_its_other_words(spark):
+    bystanders = prose(0, 45, letters="fhjwz")
+    toxic = [f"{prose(each, 40)} {INSULTS[0]}!" for each in range(60)]
+    toxic += [f"{bystanders} {INSULTS[0]}! {each}" for each in range(200)]
+    rows = list(enumerate([*toxic, *(prose(each, 40) for each in range(1_000, 2_000))]))
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, [(each, int("!" in text)) for each, text in rows]))
+    assert values_of(model.harmless(documents(spark, [(1, bystanders), (2, INSULTS[0])])), "doc_id") == [1]
+
+
 def test_without_labels_nothing_is_toxic_and_quality_is_open(spark):
     unlabelled = labels(spark, [])
     for rows in ([], [(1, "some text")]):
