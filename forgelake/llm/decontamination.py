@@ -3,6 +3,9 @@
 Documents and items become templates, whose windows are joined by hash. The matches that lie at one offset between a
 document and an item form an alignment. It is a re-parameterised question only if its slots correspond one to one: where
 the item has one name twice, the document must have one name twice.
+
+Many items may share a passage, such as an instruction, and many documents may quote it. Documents that hold just the
+same windows are therefore judged once, so that the join does not pair each of them with each of those items.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from forgelake.llm.inputs import rows_without, texts_of
 from forgelake.llm.tasks import Steps, keep
 from forgelake.llm.templates import is_placeholder, seeded_windows, template_windows, templated, window_seeds
+from forgelake.operators.skew import lookup
 
 # A larger index of item windows is shuffled with the documents' windows instead of being broadcast.
 MOST_BROADCAST_BYTES = 256 << 20
@@ -43,10 +47,13 @@ def find_contamination(
     """
     texts = texts_of(docs)
     with Steps(docs.sparkSession, "contamination") as steps:
-        matches = _matches(texts, steps.save(_item_windows(benchmark, width, shortest_item)), width)
-        covered = _covered_words(steps.save(matches), min_consistency)
+        item_windows = steps.save(_item_windows(benchmark, width, shortest_item))
+        hits = steps.save(_known_windows(texts, item_windows, width))
+        evidence = steps.save(_evidence(hits))
+        cases = evidence.groupBy("evidence").agg(F.min("doc_id").alias("doc_id"))
+        covered = _covered_words(_matches(hits.join(cases, "doc_id").distinct(), item_windows), min_consistency)
         held = covered.where(F.col("covered") >= F.least(F.lit(enough_words), enough_share * F.col("n_words")))
-        verdicts = keep(_best_items(held), "contamination")
+        verdicts = keep(lookup(evidence, _best_items(held), "evidence").drop("evidence"), "contamination")
     judged = texts.select("doc_id").join(verdicts, "doc_id", "left").fillna({"n_items": 0, "coverage": 0.0})
     return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *verdicts.columns[1:])
 
@@ -66,22 +73,35 @@ def _item_windows(benchmark: DataFrame, width: int, shortest_item: int) -> DataF
     return windows.where(F.size("words") == F.least(F.lit(width), "item.n_words")).distinct()
 
 
-def _matches(texts: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:
-    """Each window of a text with each window of an item that has its fingerprint."""
-    weight = _BYTES_PER_WORD * F.size("words") + F.octet_length(F.array_join("words", ""))
+def _known_windows(texts: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:
+    """The windows of the texts whose fingerprint some item has."""
+    weight = _BYTES_PER_WORD * F.size("words")
     n_bytes, found = item_windows.agg(F.sum(weight), F.collect_set(F.size("words"))).first()
     widths = sorted(found) or [width]
-    own = (F.col("start").alias("item_start"), F.col("words").alias("item_words"))
-    index, seeds = item_windows.select("item.*", "fingerprint", *own).distinct(), window_seeds(item_windows, widths)
+    known, seeds = item_windows.select("fingerprint"), window_seeds(item_windows, widths)
     # A window has no more seeds than words, so the one bound holds for both.
     if (n_bytes or 0) <= MOST_BROADCAST_BYTES:
-        index, seeds = F.broadcast(index), F.broadcast(seeds)
-    return seeded_windows(texts, "doc_id", widths, seeds).join(index, "fingerprint")
+        known, seeds = F.broadcast(known), F.broadcast(seeds)
+    return seeded_windows(texts, "doc_id", widths, seeds).join(known, "fingerprint", "left_semi")
+
+
+def _evidence(hits: DataFrame) -> DataFrame:
+    """Per document, a hash of all that its verdict depends on: its known windows and the distances between them."""
+    window = F.struct("start", F.xxhash64("words", "template").alias("content"))
+    held = hits.groupBy("doc_id").agg(F.min("start").alias("first"), F.sort_array(F.collect_set(window)).alias("held"))
+    spacing = F.transform("held.start", lambda start: start - F.col("first"))
+    return held.select("doc_id", F.xxhash64(spacing, "held.content").alias("evidence"))
+
+
+def _matches(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each window of a text with each window of an item that has its fingerprint."""
+    own = (F.col("start").alias("item_start"), F.col("words").alias("item_words"))
+    return lookup(hits, item_windows.select("item.*", "fingerprint", *own).distinct(), "fingerprint")
 
 
 def _covered_words(matches: DataFrame, min_consistency: float) -> DataFrame:
-    """Per document and item, how many of the item's words are matched as they are or in a consistent alignment."""
-    pair = ("doc_id", "item_id", "version", "n_words")
+    """Per evidence and item, how many of the item's words are matched as they are or in a consistent alignment."""
+    pair = ("evidence", "item_id", "version", "n_words")
     words = matches.select(
         *pair,
         "item_start",
@@ -104,9 +124,9 @@ def _covered_words(matches: DataFrame, min_consistency: float) -> DataFrame:
 
 def _best_items(held: DataFrame) -> DataFrame:
     order = F.struct((-F.col("covered") / F.col("n_words")).alias("shortfall"), "item_id", "verbatim")
-    best = held.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min(order).alias("best"))
+    best = held.groupBy("evidence").agg(F.count("*").alias("n_items"), F.min(order).alias("best"))
     coverage = (-F.col("best.shortfall")).alias("coverage")
-    return best.select("doc_id", "n_items", "best.item_id", coverage, _kind(F.col("best.verbatim")).alias("match"))
+    return best.select("evidence", "n_items", "best.item_id", coverage, _kind(F.col("best.verbatim")).alias("match"))
 
 
 def _kind(verbatim: Column) -> Column:

@@ -70,6 +70,22 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, monke
     assert rows_of(find_contamination(docs, items), "doc_id", "contaminated", "item_id", "match") == expected
 
 
+def test_a_passage_of_many_items_and_documents_is_not_joined_pair_by_pair(spark, monkeypatch):
+    instruction, matched, covered_words = prose(7, 14), [], decontamination._covered_words
+    items = [(each, f"{instruction} {prose(1_000 + each, 14)}") for each in range(200)]
+    quotes = [(each, f"{prose(2_000 + each, each)} {instruction}") for each in range(200)]
+
+    def counting(matches, *more):
+        matched.append(matches.count())
+        return covered_words(matches, *more)
+
+    monkeypatch.setattr(decontamination, "_covered_words", counting)
+    found = find_contamination(documents(spark, [*quotes, (200, items[50][1])]), benchmark(spark, items))
+    expected = [*((each, 200, 0, 0.5) for each, _ in quotes), (200, 200, 50, 1.0)]
+    assert rows_of(found, "doc_id", "n_items", "item_id", "coverage") == expected
+    assert sum(matched) < len(items) * len(quotes) / 10
+
+
 def test_clean_rows_stay_unchanged_and_an_item_needs_no_id(spark):
     docs = documents(spark, [(1, QUESTION), (1, QUESTION), (2, "clean"), (2, "clean"), (3, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(None, QUESTION)]))
