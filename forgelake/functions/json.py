@@ -4,6 +4,10 @@ Wherever a value is read as text, a JSON string gives its content, JSON null giv
 own JSON text.
 """
 
+import functools
+import operator
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,8 +60,9 @@ def exact_members(text: Column) -> Column:
 
 
 def json_fields(text: Column, *names: str) -> Column:
-    """The named top-level members of a JSON object, as a struct of texts. One pass reads them all."""
-    return parse_json(text, "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">")
+    """The named top-level members of a JSON object, in one pass, as a struct of texts. Without any, it may be null."""
+    members = parse_json(text, "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">")
+    return F.when(_may_have_key(text, *names), members)
 
 
 def json_at(text: Column, path: str, value_type: str = "string") -> Column:
@@ -66,4 +71,10 @@ def json_at(text: Column, path: str, value_type: str = "string") -> Column:
     value = parse_json(text, "".join(f"struct<`{name}`: " for name in names) + value_type + ">" * len(names))
     for name in names:
         value = value[name]
-    return value
+    return F.when(_may_have_key(text, names[-1]), value)
+
+
+def _may_have_key(text: Column, *names: str) -> Column:
+    """False only for a text that has none of the keys, even spelled with escapes. Such a text need not be parsed."""
+    openings = ('"' + re.match(r"\w*", name)[0] for name in names)
+    return functools.reduce(operator.or_, map(text.contains, (*openings, "\\u")))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import is_bot_login
-from forgelake.functions.json import exact_members, json_at
+from forgelake.functions.json import exact_members, json_at, json_fields
 from forgelake.functions.numbers import parse_integer, rounded_ratio
 from forgelake.functions.time import date_key, hour_start, parse_instant, shifted, utc_date, utc_hour, utc_week
 from tests.building import at
@@ -59,6 +59,13 @@ def test_json_holds_nothing_unless_all_of_it_is_well_formed(spark):
     assert_maps(spark, lambda text: json_at(text, "a.b"), found | dict.fromkeys(absent + broken))
 
 
+def test_fields_are_found_however_their_keys_are_spelled(spark):
+    found = dict.fromkeys(['{"a/b":"x"}', '{"a\\/b":"x"}', '{"\\u0061/b":"x"}'], "x")
+    absent = dict.fromkeys(['{"z":"x"}', '{"c":"a/b"}', '{"c":{"a/b":"x"}}', "{}", None])
+    assert_maps(spark, lambda text: json_fields(text, "z", "a/b")["a/b"], found | absent)
+    assert_maps(spark, lambda text: json_at(text, "a/b"), found | absent)
+
+
 def test_members_keep_their_numbers_as_spelled(spark):
     values = ["0.12345678901234567890123", "1e400", '{"a":[1.50,-2E-3,7],"b":"c:1.50, \\"[2.0]"}', "1" * 30]
     kept = {f'{{"id":1.0,"payload":{value}}}': value for value in values} | {'{"payload":"[1.0]"}': "[1.0]"}
