@@ -71,16 +71,19 @@ class ToxicityModel:
         def weight(word: str) -> float:
             return sum(self.weights.get(term, 0.0) for term in _terms(word))
 
-        # Most texts hold no term even as a part of a word, and need not be cut into sentences.
+        # Most texts and sentences hold no term even as a part of a word, and need not be cut any further.
         spellings = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for term in self.weights:
             spellings.add_word(term.removesuffix("-").casefold())
         spellings.make_automaton()
 
+        def is_suspect(text: str) -> bool:
+            return bool(self.weights) and any(spellings.iter(text.casefold()))
+
         def judge(text: str) -> tuple[float, list[tuple]]:
-            if not (self.weights and any(spellings.iter(text.casefold()))):
+            if not is_suspect(text):
                 return 0.0, []
-            sentences = list(_SENTENCE.finditer(text))
+            sentences = [each for each in _SENTENCE.finditer(text) if is_suspect(each[0])]
             hazards = hazard(np.array([sum(map(weight, _words(each[0]))) for each in sentences]))
             scores, score = probability(hazards), float(probability(hazards.sum()))
             worst = np.flatnonzero(scores >= min(threshold, scores.max(initial=0))) if score >= threshold else ()
