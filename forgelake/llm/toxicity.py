@@ -98,7 +98,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_SCOR
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, most_documents: int = 40_000, most_terms: int = 5_000, sparsity: float = 0.6
+    docs: DataFrame, labels: DataFrame, most_documents: int = 40_000, sparsity: float = 0.6
 ) -> ToxicityModel:
     """Learn sentence scores from document ``labels`` (``doc_id``, ``label``). Null labels are ignored.
 
@@ -109,7 +109,6 @@ def fit_toxicity_model(
 
     Args:
         most_documents: The bound on the sample of labelled documents. Each is read whole.
-        most_terms: The bound on the model's vocabulary.
         sparsity: The L1 penalty with which the weights are drawn there.
     """
     with Steps(docs.sparkSession, "toxicity") as steps:
@@ -117,7 +116,7 @@ def fit_toxicity_model(
         examples = steps.save(sample.select("label", "text").distinct())
         sizes = dict(examples.groupBy("label").count().collect())
         base_odds = sizes.get(1, 0) / (sizes.get(0, 0) + 1)
-        if not (base_odds and (candidates := _candidate_terms(examples, base_odds, most_terms))):
+        if not (base_odds and (candidates := _candidate_terms(examples, base_odds))):
             return ToxicityModel({})
         terms, *counts = zip(*candidates, strict=True)
         toxic, clean = np.array(counts)
@@ -142,8 +141,11 @@ def _features_among(terms: Sequence[str]) -> Callable[[str], list[int]]:
     return functools.lru_cache(_REMEMBERED_WORDS)(lambda word: [places[at] for at in _terms(word) if at in places])
 
 
-def _candidate_terms(examples: DataFrame, base_odds: float, most_terms: int) -> list[tuple[str, int, int]]:
-    """The terms with most evidence of going with toxic documents, and how many toxic and clean ones hold each."""
+def _candidate_terms(examples: DataFrame, base_odds: float) -> list[tuple[str, int, int]]:
+    """Every term that goes with toxic documents, in order, and how many toxic and clean ones hold each.
+
+    These counts cannot rank the terms: near copies of one long toxic text would put all its words before any insult.
+    """
 
     def held_terms(label: int, text: str) -> tuple[int, list[str]]:
         return label, list({term for word in _words(text) for term in _terms(word)})
@@ -151,8 +153,7 @@ def _candidate_terms(examples: DataFrame, base_odds: float, most_terms: int) ->
     held = map_rows(examples, held_terms, "label int, terms array<string>").withColumn("term", F.explode("terms"))
     counts = held.groupBy("term").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     lift = F.col("toxic") / (F.col("clean") + 1) / base_odds
-    likely = counts.where((F.col("toxic") >= 2) & (lift >= _LEAST_LIFT))
-    return likely.orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(most_terms).collect()
+    return sorted(counts.where((F.col("toxic") >= 2) & (lift >= _LEAST_LIFT)).collect())
 
 
 def _contexts(examples: DataFrame, terms: Sequence[str]) -> list[int]:

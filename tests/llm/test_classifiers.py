@@ -91,6 +91,16 @@ def test_near_copies_of_a_toxic_text_do_not_blame_its_other_words(spark):
     assert values_of(model.harmless(documents(spark, [(1, bystanders), (2, INSULTS[0])])), "doc_id") == [1]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    bystanders = prose(0, 5_000, letters="cfhjwy")
+    toxic = [f"{prose(each, 40)} {INSULTS[each % 3]}!" for each in range(120)]
+    toxic += [f"{bystanders} {INSULTS[0]}! {each}" for each in range(200)]
+    rows = list(enumerate([*toxic, *(prose(each, 40) for each in range(1_000, 2_000))]))
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, [(each, int("!" in text)) for each, text in rows]))
+    unseen = [prose(3_000, 40), *(f"{prose(3_001, 40)} {insult}!" for insult in INSULTS)]
+    assert values_of(model.harmless(documents(spark, enumerate(unseen))), "doc_id") == [0]
+
+
 def test_without_labels_nothing_is_toxic_and_quality_is_open(spark):
     unlabelled = labels(spark, [])
     for rows in ([], [(1, "some text")]):
