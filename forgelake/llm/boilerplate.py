@@ -3,25 +3,35 @@
 The token streams of a host's pages are joined, and a suffix array brings equal long runs together. A run that enough
 distinct pages hold is the host's template and goes; the unique runs stay. Markup decides what "enough" is, since two
 articles may quote the same passage, and removes what no repetition can reveal: one reader's comment, one day's advert.
+
+A large host is sorted in shards, whose counts of runs and slots are added up before any page is judged.
 """
 
+import functools
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.llm.html_blocks import Block, Zone, blocks_of
 from forgelake.llm.ranges import mask_of, runs_of
-from forgelake.llm.tasks import keep, map_partitions
+from forgelake.llm.tasks import Steps, keep, map_partitions, map_rows
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _BLOCK_EDGE = ""
+_PAGE = "page_id long, url string, identity long, zones array<int>, slots array<long>, lines string"
+_SHARD = "host string, group long, part long, shards long, n_pages long"
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# The size of the filter of wanted runs. A full one lets more runs through to be counted, and never loses one.
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,6 +64,127 @@ class _Cover(NamedTuple):
     everywhere: np.ndarray
 
 
+class _Shard(NamedTuple):
+    """One of the ``shards`` of a host with ``n_pages`` distinct pages.
+
+    Copies of a page are in one ``group``, so the counts of groups add up. A page with too many copies for one shard is
+    a group of its own, and only such a group has more than one ``part``.
+    """
+
+    host: str
+    group: int
+    part: int
+    shards: int
+    n_pages: int
+
+
+class _Stream:
+    """The joined tokens of some pages of a host. Pages with the same identity are copies, and count as one."""
+
+    def __init__(self, pages: Sequence[list[Block]], identities: Sequence[int], rule: TemplateRule):
+        self.pages, self.rule = pages, rule
+        distinct, self._identities = np.unique(identities, return_inverse=True)
+        self.n_pages = len(distinct)
+        parts = (chain.from_iterable((" ".join(block.words), _BLOCK_EDGE) for block in page) for page in pages)
+        tokens = pc.split_pattern(pa.array([" ".join([_BLOCK_EDGE, *each]) for each in parts], pa.large_string()), " ")
+        self._sizes, self._tokens = tokens.value_lengths().to_numpy(), tokens.flatten().dictionary_encode()
+
+    def holders(self) -> np.ndarray:
+        """Per position, how many of these pages hold the run that starts there."""
+        codes = self._tokens.indices.to_numpy().astype(np.int64) + len(self.pages)
+        # A symbol of its own after each page keeps runs from crossing into the next.
+        symbols = np.insert(codes, np.cumsum(self._sizes), np.arange(len(self.pages)))
+        return pages_holding_run(symbols, np.repeat(self._identities, self._sizes + 1), self.rule.tokens)
+
+    def fingerprints(self, host: str) -> np.ndarray:
+        """Per position, a 63-bit hash of its run that is the same in every shard, or -1 if the run leaves its page."""
+        seed, words = xxhash.xxh3_64_intdigest(host.encode()), self._tokens.dictionary.cast(pa.large_binary())
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in words.to_numpy(False)), np.uint64)
+        tokens = np.insert(hashes[self._tokens.indices.to_numpy()], np.cumsum(self._sizes), 0)
+        runs = np.zeros_like(tokens)
+        for shift in range(min(self.rule.tokens, len(tokens))):
+            runs[: len(tokens) - shift] ^= tokens[shift:]
+            runs *= _MIXER
+            runs ^= runs >> 32
+        runs = (runs >> 1).astype(np.int64)
+        for end in np.cumsum(self._sizes + 1):
+            runs[max(0, end - self.rule.tokens) : end] = -1
+        return runs
+
+    def leaves_main_part(self) -> np.ndarray:
+        """Per position, whether its run holds a word that lies in no declared article or main part."""
+        outside = np.zeros((self._sizes + 1).sum(), bool)
+        for page, mask in zip(self.pages, self._by_page(outside), strict=True):
+            for block, place in _placed(page):
+                if block.zone < Zone.MAIN:
+                    mask[max(0, place.start - self.rule.tokens + 1) : place.stop] = True
+        return outside
+
+    def covers(self, holders: np.ndarray, n_pages: int) -> list[_Cover]:
+        """The cover of each page, given the ``holders`` of each run among the host's ``n_pages`` distinct pages."""
+        rule = self.rule
+
+        def covered(least_pages: int, least_share: float) -> list[np.ndarray]:
+            starts = np.flatnonzero(holders >= max(least_pages, least_share * n_pages))
+            return self._by_page(mask_of(starts, starts + rule.tokens, len(holders)))
+
+        masks = covered(rule.pages, 0), covered(rule.pages, rule.share), covered(rule.article_pages, rule.article_share)
+        return list(map(_Cover, *masks))
+
+    def slot_counts(self, covers: list[_Cover]) -> list[tuple[int, int, int]]:
+        """Each slot, with how many distinct pages have it, and have it filled with repeats, in any of their copies."""
+        present, filled = set(), set()
+        for identity, page, cover in zip(self._identities.tolist(), self.pages, covers, strict=True):
+            majority = Counter()
+            for block, place in _placed(page):
+                if block.zone < Zone.MAIN:
+                    majority[block.slot, identity] += 2 * np.count_nonzero(cover.repeated[place]) - len(block.words)
+            present.update(majority)
+            filled.update(+majority)
+        n_present, n_filled = (Counter(slot for slot, _ in pairs) for pairs in (present, filled))
+        return [(slot, count, n_filled[slot]) for slot, count in n_present.items()]
+
+    def texts(self, covers: list[_Cover], rotating: set[int]) -> list[tuple[str, int, int]]:
+        """Each page's main text, and how many words went as repeated and as marked."""
+        return [_unique_runs(*pair, rotating, self.rule.tokens) for pair in zip(self.pages, covers, strict=True)]
+
+    def _by_page(self, values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values, np.cumsum(self._sizes + 1)[:-1])
+
+
+class _Contents:
+    """The pages of a shard, and what it has been told about its whole host."""
+
+    COLUMNS = ("page_id", "url", "identity", "zones", "slots", "lines", "runs", "holders", "rotating")
+
+    def __init__(self, shard: _Shard, rows: Iterable[tuple], rule: TemplateRule):
+        self.shard, self.rule = shard, rule
+        self.rows, self.pages, self.rotating = Counter(), [], set()
+        self._identities, self._totals = [], [(np.array([-1]), np.array([1]))]
+        for page_id, url, identity, zones, slots, lines, runs, holders, rotating in rows:
+            if identity is None:
+                self._totals.append((runs, holders))
+                self.rotating.update(rotating.tolist())
+                continue
+            row = page_id, url, zones.tobytes(), slots.tobytes(), lines
+            self.rows[row] += 1
+            if self.rows[row] == 1:
+                self._identities.append(identity)
+                words = map(str.split, lines.split("\n"))
+                self.pages.append(list(map(Block, map(Zone, zones.tolist()), slots.tolist(), words)))
+
+    @functools.cached_property
+    def stream(self) -> _Stream:
+        """The tokens of the pages."""
+        return _Stream(self.pages, self._identities, self.rule)
+
+    def covers(self) -> list[_Cover]:
+        """The cover of each page by the host's totals. A run without a total counts as being on one page."""
+        runs, totals = map(np.concatenate, zip(*self._totals))
+        places = pc.index_in(pa.array(self.stream.fingerprints(self.shard.host)), pa.array(runs)).fill_null(0)
+        return self.stream.covers(totals[places.to_numpy()], self.shard.n_pages)
+
+
 def extract_main_text(
     pages: DataFrame, rule: TemplateRule = TemplateRule(), shard_pages: int = 256, shard_bytes: int = 16 << 20
 ) -> DataFrame:
@@ -64,47 +195,36 @@ def extract_main_text(
     the empty text. Copies of a page count as one, so each keeps its article. A page without a host is compared with no
     other. Null ids stay, repeated rows give repeated results, and other columns are ignored.
 
-    Pages are shuffled once. A template shows in any part of its host, so a large host is dealt by hash into shards of
-    about ``shard_pages`` pages or ``shard_bytes``, whichever is less, each with its own suffix array.
+    Pages are parsed once. A large host is dealt by hash into shards of about ``shard_pages`` pages or ``shard_bytes``,
+    whichever is less, each with its own suffix array. Every threshold of the ``rule`` applies to the counts of the
+    whole host, so the size of the shards changes no result.
     """
-    url, html = (F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("url", "html"))
-    given = pages.select(F.col("page_id").cast("long"), url, html).withColumn("host", _host(F.col("url")))
-    shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
-    large_hosts = keep(given.groupBy("host").agg(shards.alias("shards")).where("shards > 1"), "hosts")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))).alias("shard")
-    dealt = given.join(large_hosts, "host", "left").select("host", shard, "page_id", "url", "html")
 
-    def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (host, _), members in groupby(rows, key=lambda row: row[:2]):
-            distinct = Counter(row[2:] for row in members)
-            blocks = [blocks_of(html or "") for _, _, html in distinct]
-            results = main_texts(blocks, rule) if host else [main_texts([page], rule)[0] for page in blocks]
-            for ((page_id, url, _), repeats), result in zip(distinct.items(), results, strict=True):
-                yield from ((page_id, url, *result) for _ in range(repeats))
+    def parse(host: str, page_id: int | None, url: str | None, size: int, html: str | None) -> tuple:
+        page = blocks_of(html or "")
+        zones, slots = [int(block.zone) for block in page], [block.slot for block in page]
+        return host, size, page_id, url, _identity(page), zones, slots, "\n".join(" ".join(each.words) for each in page)
 
-    together = dealt.repartition("host", "shard").sortWithinPartitions("host", "shard")
-    return map_partitions(together, extract, "page_id long, url string, text string, n_repeated long, n_marked long")
+    url, html = (F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("url", "html"))
+    given = pages.select(F.col("page_id").cast("long"), url, html)
+    size = F.zeroifnull(F.octet_length("html")).alias("size")
+    hosted = given.select(_host(F.col("url")).alias("host"), "page_id", "url", size, "html")
+    parsed = keep(map_rows(hosted, parse, f"host string, size long, {_PAGE}"), "pages")
+    dealt = _dealt(parsed, shard_pages, shard_bytes)
+    split = dealt.where((F.col("shards") > 1) & (F.col("host") != ""))
+    totals = keep(_run_totals(split, rule), "runs")
+    rotating = keep(_rotating_slots(split, totals, rule), "slots")
+    schema = "page_id long, url string, text string, n_repeated long, n_marked long"
+    return _map_shards([dealt, totals, rotating], rule, _extract, schema)
 
 
 def main_texts(pages: Sequence[list[Block]], rule: TemplateRule) -> list[tuple[str, int, int]]:
-    """For pages of one host: each one's main text, and how many words went as repeated and as marked."""
-    streams = [[_BLOCK_EDGE, *chain.from_iterable((*block.words, _BLOCK_EDGE) for block in page)] for page in pages]
-    sizes = np.array(list(map(len, streams)))
-    codes = pa.array(chain.from_iterable(streams), pa.large_string()).dictionary_encode().indices.to_numpy()
-    # A symbol of its own after each page keeps runs from crossing into the next.
-    symbols = np.insert(codes.astype(np.int64) + len(pages), np.cumsum(sizes), np.arange(len(pages)))
-    identities = pa.array([" ".join(_content(page)) for page in pages], pa.large_string()).dictionary_encode()
-    holders = pages_holding_run(symbols, np.repeat(identities.indices.to_numpy(), sizes + 1), rule.tokens)
-
-    def covered(least_pages: int, least_share: float) -> list[np.ndarray]:
-        starts = np.flatnonzero(holders >= max(least_pages, least_share * len(identities.dictionary)))
-        return np.split(mask_of(starts, starts + rule.tokens, len(symbols)), np.cumsum(sizes + 1)[:-1])
-
-    masks = covered(rule.pages, 0), covered(rule.pages, rule.share), covered(rule.article_pages, rule.article_share)
-    covers = list(map(_Cover, *masks))
-    distinct = dict(zip(identities.indices.to_pylist(), zip(pages, covers, strict=True), strict=True))
-    rotating = _rotating_slots(distinct.values(), rule)
-    return [_unique_runs(page, cover, rotating, rule.tokens) for page, cover in zip(pages, covers, strict=True)]
+    """For all pages of one host: each one's main text, and how many words went as repeated and as marked."""
+    stream = _Stream(pages, list(map(_identity, pages)), rule)
+    covers = stream.covers(stream.holders(), stream.n_pages)
+    common, slots = max(rule.article_pages, rule.share * stream.n_pages), stream.slot_counts(covers)
+    rotating = {slot for slot, present, filled in slots if filled >= max(common, rule.slot_share * present)}
+    return stream.texts(covers, rotating)
 
 
 def pages_holding_run(symbols: np.ndarray, page_of: np.ndarray, length: int) -> np.ndarray:
@@ -122,6 +242,127 @@ def pages_holding_run(symbols: np.ndarray, page_of: np.ndarray, length: int) ->
     return np.bincount(ranks[suffix_array[opens_page]])[ranks]
 
 
+def _dealt(parsed: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    """The pages with the fields of their ``_Shard``. A host of one shard counts its own ``n_pages``."""
+    load = F.greatest(F.sum("rows") / shard_pages, F.sum("size") / shard_bytes)
+    distinct = parsed.withColumn("rows", F.lit(1)).groupBy("host", "identity").agg(load.alias("load"))
+    is_crowd, parts = F.col("load") > 1, F.ceil("load")
+    crowds = keep(distinct.where(is_crowd).select("host", "identity", parts.alias("parts")), "hosts")
+    groups = F.ceil(F.zeroifnull(F.sum(F.when(~is_crowd, F.col("load")))))
+    shards = groups + F.zeroifnull(F.sum(F.when(is_crowd, parts)))
+    hosts = distinct.groupBy("host").agg(groups.alias("groups"), shards.alias("shards"), F.count("*").alias("n_pages"))
+    large_hosts = keep(hosts.where("shards > 1"), "hosts")
+    sized = parsed.join(large_hosts, "host", "left").join(crowds, ["host", "identity"], "left")
+    group = F.when(F.col("parts") > 1, -1 - F.col("identity")).otherwise(F.pmod("identity", "groups"))
+    part = F.pmod(F.xxhash64("page_id", "url", "lines"), "parts")
+    placed = sized.fillna(1, ["groups", "shards", "parts"]).withColumns({"group": group, "part": part})
+    return placed.withColumns({name: F.lit(None).cast("array<long>") for name in ("runs", "holders", "rotating")})
+
+
+def _map_shards(
+    tables: list[DataFrame], rule: TemplateRule, transform: Callable[[_Contents], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Bring each shard's rows of all ``tables`` together, and pass them through ``transform``."""
+    keys, width = ("host", "group", "part"), len(_Shard._fields)
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for shard, members in groupby(rows, key=lambda row: row[:width]):
+            yield from transform(_Contents(_Shard(*shard), (row[width:] for row in members), rule))
+
+    rows = functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    together = rows.select(*_Shard._fields, *_Contents.COLUMNS).repartition(*keys).sortWithinPartitions(*keys)
+    return map_partitions(together, run, schema)
+
+
+def _wanted_runs(split: DataFrame, rule: TemplateRule) -> np.ndarray:
+    """A Bloom filter of the runs whose total can change a text, which spares shuffling most runs of the articles.
+
+    Inside an article, only a run on ``article_share`` of the host's pages matters, and it has that share in some shard.
+    """
+
+    def wanted(contents: _Contents) -> Iterator[tuple]:
+        stream = contents.stream
+        runs = stream.fingerprints(contents.shard.host)
+        distinct, counts = np.unique(runs, return_counts=True)
+        frequent = distinct[counts >= int(rule.article_share * stream.n_pages)]
+        yield _filter_places(np.union1d(frequent, runs[stream.leaves_main_part()]))
+
+    places = _map_shards([split], rule, wanted, "word array<long>, bits array<long>")
+    merged = places.select(F.inline(F.arrays_zip("word", "bits"))).groupBy("word").agg(F.bit_or("bits"))
+    words, bits = (column.to_numpy() for column in merged.toArrow().columns)
+    bloom = np.zeros(_FILTER_WORDS, np.int64)
+    bloom[words] = bits
+    return bloom
+
+
+def _filter_places(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per run, its word of the filter and its bits in that word."""
+    return (runs >> 12) % _FILTER_WORDS, 1 << (runs & 63) | 1 << (runs >> 6 & 63)
+
+
+def _run_totals(split: DataFrame, rule: TemplateRule) -> DataFrame:
+    """For each shard, its repeated ``runs`` with their ``holders`` among all distinct pages of the host.
+
+    Counts travel as arrays, dealt by run into as many buckets as the host has shards, so no task sees a whole host.
+    """
+    bloom, schema = _wanted_runs(split, rule), f"{_SHARD}, runs array<long>, holders array<long>"
+
+    def count(contents: _Contents) -> Iterator[tuple]:
+        shard, stream = contents.shard, contents.stream
+        runs = stream.fingerprints(shard.host)
+        words, bits = _filter_places(runs)
+        wanted = (runs >= 0) & (bloom[words] & bits == bits)
+        runs, first = np.unique(runs[wanted], return_index=True)
+        holders = stream.holders()[wanted][first]
+        order = np.argsort(runs % shard.shards)
+        buckets, starts = np.unique(runs[order] % shard.shards, return_index=True)
+        for bucket, places in zip(buckets.tolist(), np.split(order, starts)[1:], strict=True):
+            yield *shard, runs[places], holders[places], bucket
+
+    def add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, members in groupby(rows, key=lambda row: (row[0], row[-1])):
+            counted = [(_Shard(*shard), runs, holders) for *shard, runs, holders, _ in members]
+            known = np.unique(np.concatenate([runs for _, runs, _ in counted]))
+            totals = np.zeros(len(known), np.int64)
+            for _, parts in groupby(counted, key=lambda each: each[0].group):
+                runs, holders = map(np.concatenate, zip(*(each[1:] for each in parts)))
+                runs, first = np.unique(runs, return_index=True)
+                totals[np.searchsorted(known, runs)] += holders[first]
+            for shard, runs, _ in counted:
+                holders = totals[np.searchsorted(known, runs)]
+                if (repeated := holders > 1).any():
+                    yield *shard, runs[repeated], holders[repeated]
+
+    counts = _map_shards([split], rule, count, f"{schema}, bucket long").repartition("host", "bucket")
+    return map_partitions(counts.sortWithinPartitions("host", "bucket", "group"), add_up, schema)
+
+
+def _rotating_slots(split: DataFrame, totals: DataFrame, rule: TemplateRule) -> DataFrame:
+    """For each shard, the slots that are ``rotating`` on its whole host."""
+
+    def count(contents: _Contents) -> Iterator[tuple]:
+        return ((*contents.shard, *counts) for counts in contents.stream.slot_counts(contents.covers()))
+
+    keys, names = ("host", "n_pages", "slot"), ("present", "filled")
+    counts = _map_shards([split, totals], rule, count, f"{_SHARD}, slot long, present long, filled long")
+    by_group = counts.groupBy(*keys, "group").agg(*(F.max(name).alias(name) for name in names))
+    by_host = by_group.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+    least = F.greatest(F.lit(rule.article_pages), rule.share * F.col("n_pages"), rule.slot_share * F.col("present"))
+    rotating = by_host.where(F.col("filled") >= least).groupBy("host").agg(F.collect_list("slot").alias("rotating"))
+    return split.select(*_Shard._fields).distinct().join(rotating, "host")
+
+
+def _extract(contents: _Contents) -> Iterator[tuple]:
+    if not contents.shard.host:
+        results = [main_texts([page], contents.rule)[0] for page in contents.pages]
+    elif contents.shard.shards == 1:
+        results = main_texts(contents.pages, contents.rule)
+    else:
+        results = contents.stream.texts(contents.covers(), contents.rotating)
+    for ((page_id, url, *_), repeats), result in zip(contents.rows.items(), results, strict=True):
+        yield from ((page_id, url, *result) for _ in range(repeats))
+
+
 def _placed(page: list[Block]) -> Iterator[tuple[Block, slice]]:
     """Each block with its place in the page's token stream."""
     start = 1
@@ -130,19 +371,6 @@ def _placed(page: list[Block]) -> Iterator[tuple[Block, slice]]:
         start += len(block.words) + 1
 
 
-def _rotating_slots(pages: Collection[tuple[list[Block], _Cover]], rule: TemplateRule) -> set[int]:
-    present, filled = Counter(), Counter()
-    for page, cover in pages:
-        majority = Counter()
-        for block, place in _placed(page):
-            if block.zone < Zone.MAIN:
-                majority[block.slot] += 2 * np.count_nonzero(cover.repeated[place]) - len(block.words)
-        present.update(majority.keys())
-        filled.update((+majority).keys())
-    common = max(rule.article_pages, rule.share * len(pages))
-    return {slot for slot, count in filled.items() if count >= max(common, rule.slot_share * present[slot])}
-
-
 def _unique_runs(page: list[Block], cover: _Cover, rotating: set[int], length: int) -> tuple[str, int, int]:
     content_zone = _content_zone(page)
     kept, n_repeated, n_marked = [], 0, 0
@@ -180,5 +408,9 @@ def _content(page: list[Block]) -> list[str]:
     return list(chain.from_iterable(block.words for block in page if block.zone == zone))
 
 
+def _identity(page: list[Block]) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(_content(page)).encode()) >> 1
+
+
 def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))

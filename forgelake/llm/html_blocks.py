@@ -6,6 +6,8 @@ from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import xxhash
+
 
 class Zone(IntEnum):
     """Where a block lies, from the least to the most likely part of the main text."""
@@ -83,7 +85,7 @@ class _Reader(HTMLParser):
         if tag not in _VOID:
             parent, attributes = self._open[-1], dict(attrs)
             is_plain = tag in _INLINE or tag == "p" and not attributes
-            slot = parent.slot if is_plain else hash((parent.slot, tag, attributes.get("class")))
+            slot = parent.slot if is_plain else _slot(parent, tag, attributes)
             self._open.append(_Element(tag, *_zones(parent, tag, attributes), slot))
             self._open_tags[tag] += 1
 
@@ -116,6 +118,11 @@ class _Reader(HTMLParser):
         self._pieces, self._only_links = [], True
 
 
+def _slot(parent: _Element, tag: str, attributes: dict[str, str | None]) -> int:
+    """A hash of the path to a new element that is the same in every process."""
+    return xxhash.xxh3_64_intdigest(f"{tag} {attributes.get('class')!r}".encode(), parent.slot) >> 1
+
+
 def _zones(parent: _Element, tag: str, attributes: dict[str, str | None]) -> tuple[Zone, Zone]:
     """The zone of a new element, and that of a title in it. They differ in an article's own header."""
     role, names = attributes.get("role"), _furniture_names(attributes)

@@ -88,6 +88,27 @@ def test_hosts_are_kept_apart_and_a_large_one_is_cut_into_shards(spark):
     assert rows_of(result.where("page_id = 1"), "n_repeated", "n_marked") == [(16, 0)]
 
 
+def test_adverts_that_seldom_meet_in_a_shard_go_from_the_whole_host(spark):
+    bodies = [prose(seed, 30) for seed in range(300)]
+    site = (f'<div class="c1">{prose(1_000 + each % 100, 8)}</div><p>{body}</p>' for each, body in enumerate(bodies))
+    rows = [(each, f"http://big.example/{each}", page) for each, page in enumerate(site)]
+    assert rows_of(extract_main_text(pages(spark, rows), shard_pages=20), "page_id", "text") == list(enumerate(bodies))
+
+
+@pytest.mark.parametrize("shard_pages", [4, 30])
+def test_shards_and_crowds_of_copies_change_no_result(spark, shard_pages):
+    def article(seed: int) -> str:
+        return f"<article><p>{prose(seed, 40)}<p>{NOTICE * (seed > 4)}<p>{prose(900, 9) * (seed > 12)}</article>"
+
+    site = [f"<aside>{prose(seed + 1, 12 if seed % 4 else 3)}</aside>{article(seed)}" for seed in range(60)]
+    site += [f"<nav>{prose(500 + each % 50, 8)}</nav>{article(0)}" for each in range(100)]
+    site += [unmarked(prose(seed, 20)) for seed in (7, 700)] + [""]
+    rows = [(each, f"http://big.example/{each}", page) for each, page in enumerate(site)]
+    whole = [(each, *result) for each, result in enumerate(main_texts(list(map(blocks_of, site)), TemplateRule()))]
+    result = extract_main_text(pages(spark, rows), shard_pages=shard_pages)
+    assert rows_of(result, "page_id", "text", "n_repeated", "n_marked") == whole
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
