@@ -2,7 +2,8 @@
 
 Documents and items become templates, whose windows are joined by hash. The matches that lie at one offset between a
 document and an item form an alignment. It is a re-parameterised question only if its slots correspond one to one: where
-the item has one name twice, the document must have one name twice.
+the item has one name twice, the document must have one name twice. A window that is mostly placeholders is widened
+until it holds enough ordinary words to tell its item from a table of numbers.
 
 Many items may share a passage, such as an instruction, and many documents may quote it. Documents that hold just the
 same windows are therefore judged once, so that the join does not pair each of them with each of those items.
@@ -13,7 +14,14 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.inputs import rows_without, texts_of
 from forgelake.llm.tasks import Steps, keep
-from forgelake.llm.templates import is_placeholder, seeded_windows, template_windows, templated, window_seeds
+from forgelake.llm.templates import (
+    is_placeholder,
+    seeded_windows,
+    template_windows,
+    templated,
+    widened_windows,
+    window_seeds,
+)
 from forgelake.operators.skew import lookup
 
 # A larger index of item windows is shuffled with the documents' windows instead of being broadcast.
@@ -69,8 +77,9 @@ def _item_windows(benchmark: DataFrame, width: int, shortest_item: int) -> DataF
     items = benchmark.select(item.alias("item"), "text").where(F.col("text").isNotNull()).distinct()
     templates = templated(items, "item").union(templated(items, "item", with_names=False))
     sized = templates.withColumn("item", F.col("item").withField("n_words", F.size("template")))
-    windows = template_windows(sized, list(range(min(shortest_item, width), width + 1)))
-    return windows.where(F.size("words") == F.least(F.lit(width), "item.n_words")).distinct()
+    widths = list(range(min(shortest_item, width), width + 1))
+    windows = template_windows(sized, widths).where(F.size("words") == F.least(F.lit(width), "item.n_words"))
+    return windows.unionByName(widened_windows(sized, widths)).distinct()
 
 
 def _known_windows(texts: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:

@@ -48,23 +48,46 @@ def template_windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     A window that is mostly placeholders would match any table of numbers or list of names. It is ``literal``: its
     fingerprint is that of its words, so that it only matches them.
     """
-    width, n_words = F.col("width"), F.size("template")
-    sized = templates.withColumn("width", F.explode(F.lit(widths)))
-    placed = sized.withColumn("start", F.explode(F.when(n_words >= width, F.sequence(F.lit(0), n_words - width))))
-    cut = placed.withColumns({name: F.slice(name, F.col("start") + 1, width) for name in ("words", "template")})
-    judged = cut.withColumn("literal", 2 * F.size(F.filter("template", is_placeholder)) > width).drop("width")
-    return judged.withColumn("fingerprint", _by_kind(F.xxhash64))
+    return _windows(templates.withColumn("width", F.explode(F.lit(widths))).withColumn("widened", F.lit(False)))
+
+
+def widened_windows(templates: DataFrame, widths: list[int]) -> DataFrame:
+    """The literal windows of the widest kind, each grown in every shortest way until it can match by its template.
+
+    That takes as many ordinary words as any other window of that width has, or else the whole text. A text with fewer
+    of them than even the narrowest window needs is a bare list of values, and has no wording to be known by.
+    """
+    width, enough, fewest = max(widths), (max(widths) + 1) // 2, (min(widths) + 1) // 2
+    at, first, n_words, n_ordinary = F.col("at"), F.col("first"), F.size("template"), F.size("ordinary")
+    places = F.array_compact(F.transform("template", lambda code, place: F.when(~is_placeholder(code), place)))
+    starts = F.when(n_ordinary >= fewest, F.sequence(F.lit(0), F.greatest(n_words - width, F.lit(0))))
+    placed = templates.where(n_words >= min(widths)).withColumn("ordinary", places).withColumn("at", F.explode(starts))
+
+    def ordinary_before(end: Column) -> Column:
+        return F.size(F.filter("ordinary", lambda place: place < end))
+
+    size, needed = F.least(F.lit(width), n_words), F.least(F.lit(enough), n_ordinary)
+    before, through = ordinary_before(at), ordinary_before(at + size)
+    firsts = F.sequence(F.greatest(through - needed, F.lit(0)), F.least(before, n_ordinary - needed))
+    grown = placed.where(2 * (through - before) < size).withColumn("first", F.explode(firsts))
+    start, end = F.least(at, F.col("ordinary")[first]), F.greatest(at + size, F.col("ordinary")[first + needed - 1] + 1)
+    spans = grown.withColumns({"widened": F.lit(True), "start": start, "width": end - start})
+    return _cut(spans.drop("ordinary", "at", "first"))
 
 
 def window_seeds(windows: DataFrame, widths: list[int]) -> DataFrame:
-    """The distinct ``seed`` hashes, by one of which ``seeded_windows`` finds any occurrence of the ``windows``."""
+    """The distinct ``seed`` hashes, by one of which ``seeded_windows`` finds any occurrence of the ``windows``.
+
+    Each has the ``shapes`` of its windows, so that a wide one is built only where it may match.
+    """
     length, stride = _seed_spacing(widths)
     shifted = windows.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
-    return shifted.select(_by_kind(lambda name: F.xxhash64(*_run(name, length))).alias("seed")).distinct()
+    seed = _by_kind(lambda name: F.xxhash64(*_run(name, length))).alias("seed")
+    return shifted.groupBy(seed).agg(F.collect_set(F.struct(F.size("words").alias("width"), "widened")).alias("shapes"))
 
 
 def seeded_windows(texts: DataFrame, key: str, widths: list[int], seeds: DataFrame) -> DataFrame:
-    """Those ``template_windows`` of the texts that hold one of the ``seeds``, which loses no match.
+    """The windows of the texts that hold one of the ``seeds`` and have one of its shapes, which loses no match.
 
     A seed is half a window. They are taken from a text just often enough for each window to hold a whole one, so every
     word is read once at most, in generated code, and whole windows are built only around the few seeds that are known.
@@ -81,11 +104,25 @@ def seeded_windows(texts: DataFrame, key: str, widths: list[int], seeds: DataFra
     first = F.greatest(at - stride + 1, F.lit(0))
     around = F.slice("tokens", first + 1, at - first + max(widths)).alias("tokens")
     probes = read.withColumn("seed", F.explode(hashes)).select(key, "seed", at, first.alias("first"), around)
-    windows = template_windows(_with_template(probes.join(seeds, "seed", "left_semi")), widths)
+    windows = _windows(_with_template(probes.join(seeds, "seed")).select("*", F.inline("shapes")).drop("shapes"))
     own = windows.withColumn("start", F.col("first") + F.col("start")).where(F.col("start") <= at)
     return own.drop("seed", "at", "first")
 
 
+def _windows(sized: DataFrame) -> DataFrame:
+    """Every window of each row's ``width``."""
+    last = F.size("template") - F.col("width")
+    return _cut(sized.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))))
+
+
+def _cut(spans: DataFrame) -> DataFrame:
+    """Each row's window of ``width`` words from ``start`` on. One that was ``widened`` is never literal."""
+    width = F.col("width")
+    cut = spans.withColumns({name: F.slice(name, F.col("start") + 1, width) for name in ("words", "template")})
+    literal = ~F.col("widened") & (2 * F.size(F.filter("template", is_placeholder)) > width)
+    return cut.withColumn("literal", literal).drop("width").withColumn("fingerprint", _by_kind(F.xxhash64))
+
+
 def _tokenized(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
 

@@ -70,6 +70,24 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, monke
     assert rows_of(find_contamination(docs, items), "doc_id", "contaminated", "item_id", "match") == expected
 
 
+def test_questions_full_of_numbers_are_caught_with_other_values(spark):
+    drive = "{} drives {} km in {} hours and {} {} in {} {}. What is his average speed?"
+    median = "Find the median of {}."
+    items = [drive.format("Tom", 120, 2, 90, "km", 3, "hours"), median.format([*range(20)]), "What is 15% of 80 kg?"]
+    copy = drive.format("Ben", 150, 4, 60, "km", 5, "hours")
+    cases = [
+        *((f"{prose(shift, shift)} {copy} {prose(9, shift)}", 0) for shift in range(6)),
+        (median.format([*range(50, 70)]), 1),
+        ("What is 20% of 35 lbs?", 2),
+        (drive.format("Ben", 7, 7, 7, "miles", 7, "days"), None),
+        (f"Ticket numbers of {[*range(100, 400)]}", None),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
+    verdicts = [(None, 0.0, None) if item is None else (item, 1.0, "reparameterised") for _, item in cases]
+    assert [row[1:] for row in rows_of(found, "doc_id", "item_id", "coverage", "match")] == verdicts
+
+
 def test_a_passage_of_many_items_and_documents_is_not_joined_pair_by_pair(spark, monkeypatch):
     instruction, matched, covered_words = prose(7, 14), [], decontamination._covered_words
     items = [(each, f"{instruction} {prose(1_000 + each, 14)}") for each in range(200)]
