@@ -3,11 +3,13 @@
 import functools
 import math
 import operator
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from forgelake.llm.inputs import labelled_sample, texts_of
+from forgelake.llm.inputs import texts_of
 from forgelake.llm.tasks import Steps, keep
 
 # The model has one row per bucket, and at most this many numbers in all, so it is safe to broadcast.
@@ -22,10 +24,12 @@ def domain_posteriors(
 
     The table has one row per ``doc_id`` with its ``n_tokens``, which are its words, and a ``posterior`` per domain. A
     null or blank text has no tokens and gets the prior. Rows that share an id count as one text. Null domains are
-    ignored, and of several for one id the first by name holds.
+    ignored, and of several for one id the first by name holds. The domains and their priors come from all labelled ids
+    that are among the documents.
 
     Args:
-        most_documents: The bound on the sample of labelled documents that the classifier learns from.
+        most_documents: The bound on the sample of labelled documents that the classifier learns its words from. It is
+            drawn per domain, and holds at least one document of each.
         evidence: The number of independent words that a long text is worth. Naive Bayes takes all words to be
             independent, and would put even a text of two halves wholly in one domain.
     """
@@ -33,8 +37,10 @@ def domain_posteriors(
     given = labelled.select(F.col("doc_id").cast("long"), F.col("domain").cast("string")).dropna()
     labels = given.groupBy("doc_id").agg(F.min("domain").alias("domain"))
     with Steps(docs.sparkSession, "domains") as steps:
-        examples = steps.save(labelled_sample(texts, labels, most_documents))
-        sizes = dict(sorted(examples.groupBy("domain").count().collect()))
+        present = steps.save(labels.join(texts.select("doc_id"), "doc_id", "left_semi"))
+        sizes = dict(sorted(present.groupBy("domain").count().collect()))
+        chosen = _sample_by_domain(present, _quota(sizes.values(), most_documents))
+        examples = steps.save(texts.join(F.broadcast(chosen), "doc_id"))
         buckets = min(_BUCKETS, _MOST_WEIGHTS // max(1, len(sizes)))
         model = steps.save(_word_weights(_words(examples, "domain", buckets), list(sizes)))
         weights = model.columns[1:]
@@ -49,6 +55,24 @@ def domain_posteriors(
         return list(sizes), keep(odds.select("doc_id", "n_tokens", posterior.alias("posterior")), "domains")
 
 
+def _quota(sizes: Collection[int], total: int) -> int:
+    """The most documents that one domain gives to a sample of ``total``. Large ones share what small ones leave."""
+    for place, size in enumerate(sorted(sizes)):
+        if size > (even := total // (len(sizes) - place)):
+            return max(1, even)
+        total -= size
+    return max(sizes, default=1)
+
+
+def _sample_by_domain(labels: DataFrame, quota: int) -> DataFrame:
+    """At most ``quota`` rows of each domain, the same in every run. Tasks thin theirs first, to about twice that."""
+    sized = labels.join(F.broadcast(labels.groupBy("domain").count()), "domain")
+    lot = F.pmod(F.xxhash64("doc_id"), F.col("count"))
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(lot, "doc_id"))
+    ranked = sized.where(lot < 2 * quota + 64).withColumn("place", place)
+    return ranked.where(F.col("place") <= quota).select("doc_id", "domain")
+
+
 def _words(texts: DataFrame, key: str, buckets: int) -> DataFrame:
     """The bucket of each word. The empty pieces at a text's ends have none, and keep a blank text in the result."""
     words = texts.select(key, F.explode(F.split("text", r"\s+")).alias("word"))

@@ -37,6 +37,17 @@ def test_unlabelled_texts_get_their_domain_and_blends_get_both(corpus):
     assert rows[500].posterior == pytest.approx([0.5, 0.5])
 
 
+def test_a_rare_domain_is_learned_from_a_small_sample_and_keeps_its_true_prior(spark):
+    rows = [(each, blend(each, 100, 0) if each < 1_000 else blend(each, 0, 100)) for each in range(1_003)]
+    labelled = [(each, "north" if each < 1_000 else "south") for each in range(1_002)]
+    docs, known = documents(spark, [*rows, (2_000, None)]), table(spark, labelled, doc_id="int64", domain="string")
+    domains, members = domain_posteriors(docs, known, most_documents=10)
+    found = by_id(members)
+    assert domains == ["north", "south"]
+    assert found[1_002].posterior[1] > 0.5
+    assert found[2_000].posterior == pytest.approx([1_000 / 1_002, 2 / 1_002])
+
+
 def test_expected_tokens_match_the_targets_and_copies_follow_the_rates(corpus):
     mixture = fit_mixture(*corpus, {"north": 1, "south": 1, "west": 5})
     rows = by_id(mixture.rates)
