@@ -1,15 +1,16 @@
 """Compare a Spark result with plain rows, or with what DuckDB computes from the same Parquet files."""
 
 import math
+import os
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.storage.warehouse import Warehouse
 
@@ -49,6 +50,27 @@ def counting_written_rows(warehouse: Warehouse) -> Iterator[Counter[str]]:
         written[file.relative_to(folder).parts[1]] += pq.read_metadata(file).num_rows
 
 
+@contextmanager
+def counting_scratch_bytes(spark: SparkSession) -> Iterator[Counter[str]]:
+    """After the block, the bytes that it has left in ``shuffles`` and in ``tables`` under the checkpoint folder."""
+
+    def files() -> set[tuple[str, str]]:
+        kinds = ("shuffles", "spark.local.dir", ".data"), ("tables", "spark.checkpoint.dir", ".parquet")
+        return {
+            (kind, os.path.join(folder, name))
+            for kind, setting, ending in kinds
+            for folder, _, names in os.walk(spark.conf.get(setting))
+            for name in names
+            if name.endswith(ending)
+        }
+
+    before, used = files(), Counter()
+    yield used
+    for kind, file in files() - before:
+        with suppress(FileNotFoundError):
+            used[kind] += os.path.getsize(file)
+
+
 def _run(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

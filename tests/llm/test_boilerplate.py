@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from forgelake.llm.boilerplate import TemplateRule, extract_main_text, main_texts, pages_holding_run
 from forgelake.llm.html_blocks import blocks_of
 from forgelake.llm.queries import main_text
-from tests.comparing import rows_of
+from tests.comparing import counting_scratch_bytes, rows_of
 from tests.llm.corpus import prose, stored, table, with_clashing_columns
 
 NOTICE = "We bake fresh bread every morning and deliver it to your door."
@@ -109,6 +109,17 @@ def test_shards_and_crowds_of_copies_change_no_result(spark, shard_pages):
     assert rows_of(result, "page_id", "text", "n_repeated", "n_marked") == whole
 
 
+def test_a_large_host_leaves_less_on_disk_than_the_size_of_its_pages(spark):
+    bodies = [prose(seed, 600) for seed in range(600)]
+    site = [f"<div>{NOTICE}</div><article>{body}</article>" for body in bodies]
+    rows = [(each, f"http://big.example/{each}", page) for each, page in enumerate(site)]
+    with counting_scratch_bytes(spark) as used:
+        result = extract_main_text(pages(spark, rows)).select("page_id", "text", "n_repeated")
+        found = sorted(map(tuple, result.collect()))
+    assert found == [(each, body, len(NOTICE.split())) for each, body in enumerate(bodies)]
+    assert 0 < used.total() < sum(map(len, site))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 

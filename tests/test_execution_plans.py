@@ -11,7 +11,7 @@ from forgelake.model.tables import EVENTS
 from forgelake.operators.dedupe import first_unseen
 from forgelake.operators.skew import lookup
 from forgelake.reports import queries as reports
-from forgelake.session import temporary_settings
+from forgelake.session import build_session, separate_session, temporary_settings
 from forgelake.sources.lake import open_lake
 from forgelake.storage.key_index import KeyIndex
 from tests.building import event, events
@@ -75,6 +75,19 @@ def test_a_load_does_not_shuffle_the_stored_ids(spark, warehouse):
     assert "Exchange" not in from_join_to_scan
 
 
+def test_a_separate_session_inherits_only_what_a_session_may_set(spark, tmp_path):
+    zone, folder = "spark.sql.session.timeZone", "spark.checkpoint.dir"
+    given = {name: spark.conf.get(name) for name in (zone, folder)}
+    build_session(settings={**given, folder: str(tmp_path)})
+    try:
+        with temporary_settings(spark, {"spark.forgelake.buckets": "3"}):
+            own = separate_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    finally:
+        build_session(settings=given)
+    assert [own.conf.get(name) for name in (zone, "spark.forgelake.buckets")] == [given[zone], "3"]
+    assert [each.conf.get("spark.sql.adaptive.enabled") for each in (spark, own)] == ["true", "false"]
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, plan_of):
     like_a_large_job = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

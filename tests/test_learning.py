@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelake.learning.forecast import forecast_stars, weekly_examples
-from forgelake.learning.interests import repo_directions, shard_vectors
+from forgelake.learning.interests import block_count, repo_directions, shard_vectors
 from forgelake.learning.people import predict_returns, score_bots
 from forgelake.learning.recommendations import Recommender, best_offers, first_visits, recommend_repos
 from forgelake.learning.segments import segment_repos
@@ -19,7 +19,7 @@ from forgelake.model.sql import ACTORS, HUMAN_EVENTS
 from forgelake.sources.lake import open_lake
 from forgelake.storage.scratch import Scratch
 from tests.building import event, events
-from tests.comparing import assert_matches_sql, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, counting_scratch_bytes, rows_of, sql_rows
 
 LAST_DATE = "(SELECT max(event_date) FROM silver_events)"
 
@@ -158,6 +158,29 @@ def test_the_candidates_hold_the_best_of_all_repositories(spark, odd_export):
             assert rows_of(best_offers(few, weights, 3)) == rows_of(best_offers(every, weights, 3))
 
 
+def test_only_people_who_read_past_the_first_page_have_their_offers_shuffled(spark):
+    chance, day = random.Random(0), date(2026, 6, 1)
+    starred = {actor: chance.sample(range(500), 3) for actor in range(300)}
+    starred |= {300: range(156), 301: range(157), 302: range(380)}
+    rows = [(actor, repo, day, day) for actor, repos in starred.items() for repo in repos]
+    rows += [(actor, 500 + actor % 7, day, None) for actor in starred]
+    with Scratch(spark, "test") as scratch:
+        schema = "actor_id bigint, repo_id bigint, first_date date, starred_on date"
+        visits = scratch.save(spark.createDataFrame(rows, schema))
+        recommender = Recommender(visits, day, scratch, groups=1)
+        with counting_scratch_bytes(spark) as used:
+            few = recommender.candidates(100)
+            offers = len(few.collect())
+        every = recommender.chances(visits.select("actor_id").distinct().crossJoin(visits.select("repo_id").distinct()))
+        weights = {"trend": 0.6, "interest": 0.3, "own_work": 0.1}
+        assert rows_of(best_offers(few, weights, 100)) == rows_of(best_offers(every, weights, 100))
+    assert 0 < used["shuffles"] < 4 * offers
+
+
+def test_the_factorisation_has_few_blocks_of_bounded_size():
+    assert [block_count(links, cores=12) for links in (0, 30_000, 300_000, 20_000_000, 10**9)] == [1, 2, 4, 4, 200]
+
+
 def test_with_one_kind_of_label_there_is_a_score_but_no_quality(spark):
     learned = score_bots(events(spark, *(event(actor_id=actor_id) for actor_id in (1, 2, 5, None))))
     assert rows_of(learned.predictions, "actor_id", "bot_score") == [(1, 0.0), (2, 0.0), (5, 0.0)]
