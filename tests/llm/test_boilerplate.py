@@ -120,6 +120,14 @@ def test_a_large_host_leaves_less_on_disk_than_the_size_of_its_pages(spark):
     assert 0 < used.total() < sum(map(len, site))
 
 
+def test_a_full_filter_of_wanted_runs_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr("forgelake.llm.boilerplate._MOST_FILTER_WORDS", 1)
+    bodies = [prose(seed, 40) + (f" {prose(99, 20)}" if seed < 30 else "") for seed in range(60)]
+    site = (f"<aside>{prose(200 + each, 30)}</aside><article>{body}<p>{NOTICE}" for each, body in enumerate(bodies))
+    rows = [(each, f"http://big.example/{each}", page) for each, page in enumerate(site)]
+    assert rows_of(extract_main_text(pages(spark, rows), shard_pages=10), "page_id", "text") == list(enumerate(bodies))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
