@@ -2,13 +2,19 @@
 
 import itertools
 import random
+import subprocess
+import sys
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from forgelake.learning import least_squares
+from forgelake.learning.factorisation import item_vectors
 from forgelake.learning.forecast import forecast_stars, weekly_examples
 from forgelake.learning.interests import block_count, repo_directions, shard_vectors
 from forgelake.learning.people import predict_returns, score_bots
@@ -177,6 +183,38 @@ def test_only_people_who_read_past_the_first_page_have_their_offers_shuffled(spa
     assert 0 < used["shuffles"] < 4 * offers
 
 
+@pytest.mark.parametrize(("users", "blocks", "steps"), [(1, 4, 2), (300, 1, 1), (300, 3, 10)])
+def test_the_factorisation_gives_the_vectors_of_sparks_own_fit(spark, users, blocks, steps):
+    chance = random.Random(0)
+    pairs = [(user, 0) for user in range(users)]
+    for user in range(1, users):
+        pairs += [(user, item) for item in chance.sample(range(1, 400), chance.choice([0, 0, 1, 1, 2, 5, 30, 31, 90]))]
+    model = ALS(rank=32, alpha=40.0, regParam=5.0, maxIter=steps, implicitPrefs=True, seed=1).setNumBlocks(blocks)
+    with Scratch(spark, "test") as scratch:
+        links = scratch.save(spark.createDataFrame(pairs, "user int, item int"))
+        ids, vectors = zip(*rows_of(item_vectors(links, model, scratch)), strict=True)
+        expected = dict(rows_of(model.fit(links.withColumn("rating", F.lit(1.0))).itemFactors))
+    assert list(ids) == list(expected)
+    np.testing.assert_allclose(vectors, list(expected.values()), rtol=0, atol=1e-6)
+
+
+def test_vectors_are_not_shuffled_to_the_block_that_solved_them(spark):
+    people = 30_000
+    with Scratch(spark, "test") as scratch:
+        links = scratch.save(spark.range(people).selectExpr("id AS actor_id", "id DIV 3 AS repo_id"))
+        with counting_scratch_bytes(spark) as used:
+            shards = shard_vectors(links, scratch, seed=1)
+            assert shards.count() == people // 3
+    bytes_of_their_vectors = people * 32 * 4
+    assert 0 < used["shuffles"] < 3 * bytes_of_their_vectors
+
+
+def test_the_solver_loads_on_an_executor_without_the_library():
+    task = cloudpickle.dumps(lambda: least_squares.solve)
+    load = "import pickle, sys; sys.modules['forgelake'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", load], input=task, check=True)
+
+
 def test_the_factorisation_has_few_blocks_of_bounded_size():
     assert [block_count(links, cores=12) for links in (0, 30_000, 300_000, 20_000_000, 10**9)] == [1, 2, 4, 4, 200]
 
