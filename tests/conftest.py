@@ -14,7 +14,9 @@ from tests.odd_export import write_odd_export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    scratch = tmp_path_factory.mktemp("spark")
+    # A suite that imports this fixture sets it up again, and must name the folders that the running session uses.
+    scratch = tmp_path_factory.getbasetemp() / "spark"
+    scratch.mkdir(exist_ok=True)
     settings = {
         # A zone with daylight saving and an odd offset, so that any result that depends on the session shows.
         "spark.sql.session.timeZone": "America/St_Johns",

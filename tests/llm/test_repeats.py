@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,8 @@ from forgelake.llm.difference_cover import suffix_array
 from forgelake.llm.phrases import Phrasing
 from forgelake.llm.queries import repeated_spans
 from forgelake.llm.repeats import remove_repeats
-from forgelake.llm.tasks import Steps
+from forgelake.llm.tasks import Steps, map_batches
+from forgelake.session import temporary_settings
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose, stored, table
 
@@ -86,6 +88,40 @@ def test_patchworks_of_shared_and_periodic_pieces_match_brute_force(spark, windo
     assert removed(spark, rows, window=window, depth=depth) == brute_force(rows, window)
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark, monkeypatch):
+    small, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def weighed(batches):
+        for batch in batches:
+            (small if batch.nbytes < 4_000_000 else large).add(batch.nbytes)
+            yield batch
+
+    def map_weighed(rows, transform, schema):
+        return map_batches(rows, lambda batches: weighed(transform(weighed(batches))), schema)
+
+    monkeypatch.setattr("forgelake.llm.tasks.map_batches", map_weighed)
+    own, shared = [random.Random(seed).randbytes(250_000).hex() + chr(65 + seed) for seed in range(48)], prose(1, 99)
+    docs = documents(spark, [(doc_id, text + shared) for doc_id, text in enumerate(own)]).coalesce(1)
+    settings = spark.conf.getAll
+    assert {row.doc_id: row.kept.decode() for row in remove_repeats(docs).collect()} == dict(enumerate(own))
+    assert large.value == 0
+    assert small.value > sum(map(len, own))
+    assert spark.conf.getAll == settings
+
+
+def test_texts_are_cut_inside_characters_without_being_sorted_or_sent_to_python(spark, capsys):
+    shared = prose(1, 99)
+    # In UTF-8, é and © end with the same byte, and € and ₭ begin with the same two.
+    rows = [(1, f"é{shared}€ ÿ\0😀 ©{shared}₭"), (2, shared), (3, "é"), (4, None)]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = remove_repeats(documents(spark, rows))
+        result.explain()
+        found = sorted((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result.collect())
+    assert found == brute_force(rows, 400)
+    assert found[0][-1] == b"\xc3\xac" + " ÿ\0😀 ".encode() + b"\xc2\xad"
+    assert not re.search("Sort|Arrow|Python", capsys.readouterr().out)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert removed(spark, []) == []
 
